@@ -1,6 +1,6 @@
 """Addresses that do not stand for exactly one aircraft."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.measures import number_of, smallest
@@ -17,13 +17,17 @@ CONFLICT_SPREAD = 0.125
 _MOMENT = ["icao24", "created_at"]
 
 
+def position_spread() -> Column:
+    """The extent of a group's positions in degrees, along the axis on which it is greater."""
+    return F.greatest(*(F.max(axis) - F.min(axis) for axis in ("lat", "lon")))
+
+
 def conflicting_moments(logs: DataFrame, spread: float = CONFLICT_SPREAD) -> DataFrame:
     """The addresses and times at which one address was in two places."""
-    lat_spread, lon_spread = (F.max(axis) - F.min(axis) for axis in ("lat", "lon"))
     return (
         located_reports(logs)
         .groupBy(*_MOMENT)
-        .agg(F.greatest(lat_spread, lon_spread).alias("spread"))
+        .agg(position_spread().alias("spread"))
         .where(F.col("spread") > spread)
         .select(*_MOMENT)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import ColumnOrName, as_column, first_that_applies
 from flightpulse.functions.text import null_if_empty
-from flightpulse.settings import VELOCITY_BANDS
+from flightpulse.settings import MAX_ALTITUDE, MAX_GROUND_SPEED, VELOCITY_BANDS
 
 
 def velocity_band(velocity: ColumnOrName = "velocity") -> Column:
@@ -19,6 +19,15 @@ def velocity_band(velocity: ColumnOrName = "velocity") -> Column:
     return first_that_applies([*cases, (velocity.isNotNull(), lowest)])
 
 
+def believable_readings() -> dict[str, Column]:
+    """``velocity`` and ``altitude`` with the impossible values turned into nulls."""
+    velocity, altitude = F.col("velocity"), F.col("altitude")
+    return {
+        "velocity": F.when(velocity.between(0, MAX_GROUND_SPEED), velocity),
+        "altitude": F.when(F.abs(altitude) <= MAX_ALTITUDE, altitude),
+    }
+
+
 def distinct_aircraft() -> Column:
     """The exact number of different non-empty addresses in a group."""
     return F.count_distinct(null_if_empty("icao24"))

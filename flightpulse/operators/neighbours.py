@@ -11,9 +11,6 @@ from flightpulse.functions.geo import EARTH_RADIUS_KM, distance_km, earth_centre
 from flightpulse.operators.keyed import first_per_key
 from flightpulse.session import materialize
 
-# Cells this many times as wide as the reach balance the copies made against the candidates met.
-_CELL_REACHES = 6
-
 # Cells are 2 ** level kilometres wide: from a millimetre to more than the earth's diameter.
 _FINEST_LEVEL = -20
 _COARSEST_LEVEL = math.ceil(math.log2(2 * EARTH_RADIUS_KM))
@@ -22,20 +19,25 @@ _AXES = ("x", "y", "z")
 
 
 def candidates_within_reach(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], axes: Sequence[tuple[Column, float]]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    axes: Sequence[tuple[Column, float]],
+    cell_reaches: int = 6,
 ) -> DataFrame:
     """Pairs of rows, as the structs ``a`` and ``b``, that have equal keys and may be near.
 
     ``axes`` gives each coordinate with its reach. Every pair that is within reach on all axes comes
     out exactly once, along with some others that the caller's own condition has to reject. A right
-    row lies in one cell, and a left row is copied to the cells that its reach overlaps.
+    row lies in one cell, and a left row is copied to the cells that its reach overlaps. Cells are
+    ``cell_reaches`` reaches wide: narrower ones mean more copies and fewer false candidates.
     """
     probes = left.withColumn("a", F.struct(*left.columns))
     homes = right.withColumn("b", F.struct(*right.columns))
     cells = [f"_cell_{number}" for number in range(len(axes))]
     for cell, (coordinate, reach) in zip(cells, axes, strict=True):
         low, own, high = (
-            F.floor((coordinate + shift) / (_CELL_REACHES * reach)) for shift in (-reach, 0, reach)
+            F.floor((coordinate + shift) / (cell_reaches * reach)) for shift in (-reach, 0, reach)
         )
         probes = probes.withColumn(cell, F.explode(F.sequence(low, high)))
         homes = homes.withColumn(cell, own)

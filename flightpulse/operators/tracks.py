@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from flightpulse.functions.geo import distance_km, has_position
 from flightpulse.functions.measures import Measure, partials
 from flightpulse.functions.text import non_empty
-from flightpulse.functions.times import period_number
+from flightpulse.functions.times import period_number, seconds_between
 from flightpulse.operators.keyed import latest_per_key
-from flightpulse.settings import LEG_GAP
+from flightpulse.settings import LEG_GAP, MAX_GROUND_SPEED
 
 TRACK = ("icao24", "callsign")
 LEG = (*TRACK, "started_at")
@@ -77,6 +77,12 @@ def step_km() -> Column:
     return distance_km("previous.lat", "previous.lon", "lat", "lon")
 
 
+def can_be_flown(earlier: Column, later: Column) -> Column:
+    """Whether an aircraft can get from one struct of time and position to the other."""
+    metres = 1000 * distance_km(earlier.lat, earlier.lon, later.lat, later.lon)
+    return metres <= MAX_GROUND_SPEED * seconds_between(earlier.created_at, later.created_at)
+
+
 def summarise_runs(
     steps: DataFrame, keys: Sequence[str], starts_run: Column, **measures: Measure
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flightpulse.plans import dashboard, feed, flights, streams, traffic, upkeep
+from flightpulse.plans import dashboard, feed, flights, learning, streams, traffic, upkeep
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (feed, streams, upkeep, dashboard, traffic, flights)
+    for module in (feed, streams, upkeep, dashboard, traffic, flights, learning)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -12,7 +12,9 @@ from flightpulse.analytics import (
     paths,
     patterns,
     proximity,
+    similarity,
     simplify,
+    untangle,
 )
 from flightpulse.plans.defaults import NOW
 from flightpulse.sources.dataset import load
@@ -98,3 +100,13 @@ def address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of addresses that shared callsigns."""
     return addresses.linked_addresses(load(spark, data_dir, "flight_logs"))
+
+
+def shared_address_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of shared addresses, each assigned to the track of one real aircraft."""
+    return untangle.split_shared_addresses(load(spark, data_dir, "flight_logs"))
+
+
+def similar_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flight, another aircraft's flight along nearly the same path."""
+    return similarity.similar_paths(load(spark, data_dir, "flight_logs"))

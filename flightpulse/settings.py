@@ -33,5 +33,6 @@ LEG_GAP = timedelta(minutes=15)
 # Lower edges of the velocity map's colour bands, in metres per second.
 VELOCITY_BANDS = (0, 50, 100, 200, 300)
 
-# No airliner covers more metres per second over the ground.
+# No airliner covers more metres per second over the ground, or flies more metres high.
 MAX_GROUND_SPEED = 400.0
+MAX_ALTITUDE = 15_000.0

@@ -1,0 +1,14 @@
+"""Every plan whose result SQL can state gives the same rows as that SQL in DuckDB."""
+
+import pytest
+
+from flightpulse.plans import sql
+from flightpulse.plans.catalog import PLANS
+from tests.compare import assert_same_result, run_sql
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_plan_equals_its_sql(spark, data_dir, name):
+    expected = run_sql(data_dir, sql.statement(name))
+    assert expected.num_rows > 0
+    assert_same_result(PLANS[name](spark, data_dir), expected)
