@@ -13,8 +13,10 @@ from flightpulse.functions.times import (
     seconds_between,
     start_of_day,
     utc_date,
+    within,
 )
 from flightpulse.operators.current_state import state_from_history
+from flightpulse.operators.spans import spans_per_period
 from flightpulse.schemas import REPORT_COLUMNS
 from flightpulse.settings import STATE_LIFETIME
 
@@ -108,3 +110,24 @@ def feed_watchdog(
             F.floor(seconds_between("last_report", "check_time")).alias("stale_seconds"),
         )
     )
+
+
+def feed_outages(
+    logs: DataFrame, since: datetime, now: datetime, longer_than: timedelta = CHECK_INTERVAL
+) -> DataFrame:
+    """The silences from ``since`` to ``now``, each from the report before it to the one after.
+
+    These are the ranges to replay from the topic. ``since`` and ``now`` end a silence as well.
+    """
+    edges = logs.sparkSession.range(1).select(
+        F.explode(F.array(moment(since), moment(now))).alias("created_at")
+    )
+    heard = logs.where(within("created_at", since, now)).select("created_at").union(edges)
+    # This window holds one row per period, whatever the size of the history.
+    next_heard = F.lead("first_seen").over(Window.orderBy("period"))
+    return (
+        spans_per_period(heard, [], "created_at", longer_than)
+        .select(F.col("last_seen").alias("silent_from"), next_heard.alias("silent_until"))
+        .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
+        .where(F.col("silent_seconds") > longer_than.total_seconds())
+    )

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import first_that_applies
@@ -98,3 +98,39 @@ def delivery_delay(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> D
         .join(exact_median(timed, hour, "delay", "median_delay"), hour)
         .select(*hour, "messages", "median_delay", "max_delay", "late", "out_of_order")
     )
+
+
+def topic_audit(messages: DataFrame) -> DataFrame:
+    """Per topic partition, whether keying by address keeps each aircraft's reports in order.
+
+    It does not for messages that are ``keyless`` or ``wrongly_keyed``, nor for the ``split_keys``
+    that also occur in another partition. ``missing_offsets`` hints at lost messages, and
+    ``busiest_key_share`` at a sender that floods the partition.
+    """
+    has_key = (F.length("msg_key") > 0).eqNullSafe(True)
+    # This window holds one row per topic partition.
+    is_split = F.count("*").over(Window.partitionBy("msg_key")) > 1
+    per_key = (
+        with_json_object(messages, "report", F.col("msg_value").cast("string"), "icao24 string")
+        .groupBy("topic_partition", "msg_key")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.count_if(F.col("msg_key") != F.col("report.icao24").cast("binary")).alias("wrong"),
+        )
+        .withColumn("is_split", is_split)
+    )
+
+    def if_keyed(column: str) -> Column:
+        return F.when(has_key, F.col(column)).otherwise(0)
+
+    return per_key.groupBy("topic_partition").agg(
+        F.sum("rows").alias("messages"),
+        (F.max("last") - F.min("first") + 1 - F.sum("rows")).alias("missing_offsets"),
+        F.sum(F.col("rows") - if_keyed("rows")).alias("keyless"),
+        F.sum(if_keyed("wrong")).alias("wrongly_keyed"),
+        F.count_if(has_key).alias("keys"),
+        F.count_if(has_key & F.col("is_split")).alias("split_keys"),
+        (F.max(if_keyed("rows")) / F.sum("rows")).alias("busiest_key_share"),
+    )

@@ -2,13 +2,15 @@
 
 import logging
 import math
-from datetime import datetime
+from collections import Counter
 from typing import NamedTuple
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import first_that_applies
-from flightpulse.functions.times import floor_time, moment
+from flightpulse.functions.times import INSTANT, within
+from flightpulse.sources.partitioning import Partition, partition_of_folder
 from flightpulse.sources.table import Snapshot, Table
 
 log = logging.getLogger(__name__)
@@ -16,57 +18,63 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-class Layout(NamedTuple):
-    """How one partition is stored."""
-
+class FolderSize(NamedTuple):
     files: int
-    size: int
-    rows: int
+    bytes: int
+
+
+def folder_sizes(snapshot: Snapshot) -> dict[str, FolderSize]:
+    """What each folder holds, from Spark's file listing; no file is opened."""
+    files = snapshot.table.spark.read.load(snapshot.paths(), format="binaryFile")
+    folder = F.regexp_extract("path", r".*/data/(.+)/[^/]+$", 1)
+    sizes = files.groupBy(folder).agg(F.count("*"), F.sum("length"))
+    return {name: FolderSize(count, size) for name, count, size in sizes.collect()}
 
 
-def partition_layouts(snapshot: Snapshot) -> dict[datetime | None, Layout]:
-    """The layout of each partition, from a scan of the partitioning column alone."""
-    per_file = (
-        snapshot.read()
-        .groupBy("_metadata.file_path", "_metadata.file_size", _partition(snapshot.table))
-        .count()
-    )
-    per_partition = per_file.groupBy("_partition").agg(
-        F.count("*"), F.sum("file_size"), F.sum("count")
-    )
-    return {start: Layout(*figures) for start, *figures in per_partition.collect()}
+def files_per_partition(table: Table) -> Counter[Partition]:
+    files = Counter()
+    for folder, size in folder_sizes(table.snapshot()).items():
+        files[partition_of_folder(folder)] += size.files
+    return files
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[datetime | None, Layout]:
-    """Rewrite the partitions that need at most half their files; returns the layouts before.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Rewrite each partition's small files into few; returns by how many files the table shrank.
 
-    Files come out sorted by time, so that time filters skip most of each. The new files are counted
-    before they replace the old, and a stream may keep appending meanwhile.
+    Folders whose files reach half the target are left alone, so a run costs little more than what
+    has arrived since the last. New files are sorted by time, which lets time filters skip most of
+    each. Their rows are counted before they replace the old, and a stream may keep appending.
     """
     everything = table.snapshot()
-    before = partition_layouts(everything)
-    needed = {start: math.ceil(layout.size / target_bytes) for start, layout in before.items()}
-    files = {start: count for start, count in needed.items() if 2 * count <= before[start].files}
-    if not files:
-        return before
-
-    # Each partition owns a range of task numbers, over which its rows are spread by hash.
-    scattered, partition = everything.only(files), F.col("_partition")
-    cases, tasks = [], 0
-    for start, count in files.items():
-        is_this = partition.isNull() if start is None else partition == moment(start)
-        cases.append((is_this, tasks + F.pmod("_hash", count)))
-        tasks += count
-    rows = (
-        scattered.read()
-        .select("*", _partition(table), F.hash(*table.schema.names).alias("_hash"))
-        .repartitionById(tasks, first_that_applies(cases))
-    )
-    expected_rows = sum(before[start].rows for start in files)
-    table.replace(scattered, rows, expected_rows=expected_rows, sort=True)
-    log.info("compacted %d partitions into %d files", len(files), tasks)
-    return before
-
-
-def _partition(table: Table):
-    return floor_time(*table.partitioning).alias("_partition")
+    small = {
+        folder: size
+        for folder, size in folder_sizes(everything).items()
+        if size.bytes / size.files < target_bytes / 2
+    }
+    files, sizes = Counter(), Counter()
+    for folder, size in small.items():
+        files[partition_of_folder(folder)] += size.files
+        sizes[partition_of_folder(folder)] += size.bytes
+    needed = {partition: math.ceil(size / target_bytes) for partition, size in sizes.items()}
+    planned = {partition: count for partition, count in needed.items() if count < files[partition]}
+    if not planned:
+        return 0
+
+    scattered = everything.only(planned).narrowed(lambda folder: folder in small)
+    rows = scattered.read()
+    gathered = rows.repartitionById(sum(planned.values()), _file_number(table, planned))
+    table.replace(scattered, gathered, expected_rows=rows.count(), sort=True)
+    saved = sum(files[partition] - count for partition, count in planned.items())
+    log.info("%s: %d fewer files in %d partitions", table.path, saved, len(planned))
+    return saved
+
+
+def _file_number(table: Table, planned: dict[Partition, int]) -> Column:
+    """Each partition owns a range of numbers, over which its rows are spread by hash."""
+    time, length = table.partitioning
+    cases, first = [], 0
+    for start, count in planned.items():
+        holds = F.isnull(time) if start is None else within(time, start, start + (length - INSTANT))
+        cases.append((holds, first + F.pmod(F.hash(*table.schema.names), count)))
+        first += count
+    return first_that_applies(cases)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from flightpulse.analytics.traffic import daily_figures
 from flightpulse.jobs.snapshots import publish_snapshots
 from flightpulse.jobs.statistics import upsert_figures
-from flightpulse.sources.topic import stream_folder
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.ingest import Ingest
 
@@ -20,5 +19,5 @@ def process_polls(
     Every stage skips what it has done before, so polls that were already processed change nothing.
     """
     publish_snapshots(polls, warehouse.topic)
-    Ingest(warehouse, airline_codes, now).catch_up(stream_folder(warehouse.spark, warehouse.topic))
+    Ingest(warehouse, airline_codes, now).catch_up(warehouse.topic.stream())
     upsert_figures(warehouse.daily, daily_figures(warehouse.history.read()), now)

@@ -13,7 +13,8 @@ from flightpulse.functions.text import non_empty
 from flightpulse.session import materialize, run_side_by_side
 from flightpulse.settings import HOME_BOX, Box
 from flightpulse.sources.messages import decode
-from flightpulse.sources.table import Table, TimePartitioning
+from flightpulse.sources.partitioning import TimePartitioning
+from flightpulse.sources.table import Table
 from flightpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

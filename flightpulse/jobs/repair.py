@@ -1,15 +1,20 @@
-"""Put the history right after outages, retried batches and changes to the airline list."""
+"""Put the history right after outages, retried batches, wrong clocks and new airline codes."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightpulse.analytics.clocks import local_time_points
+from flightpulse.functions.geo import has_position
 from flightpulse.operators.airlines import with_airline
-from flightpulse.operators.joins import join_null_safe
+from flightpulse.operators.joins import broadcast_if_small, join_null_safe
 from flightpulse.operators.keyed import latest_per_key
+from flightpulse.operators.tracks import TRACK
 from flightpulse.schemas import REPORT_COLUMNS
 from flightpulse.session import materialize
+from flightpulse.settings import LOCAL_TIME_OFFSET
 from flightpulse.sources.messages import as_history_rows, is_trackable
 from flightpulse.sources.table import Table
 from flightpulse.sources.topic import ARRIVAL_ORDER
@@ -27,7 +32,7 @@ def add_missed_reports(history: Table, reports: DataFrame) -> DataFrame:
         reports.where(is_trackable()), ["report_time", "icao24", "callsign"], ARRIVAL_ORDER
     )
     replayed = materialize(as_history_rows(distinct))
-    stored = history.snapshot().only(history.partitioning.starts(replayed)).read()
+    stored = history.snapshot().only(history.partitioning.partitions_of(replayed)).read()
     known = stored.select(*identity).distinct()
     missed = materialize(join_null_safe(replayed, known, identity, "left_anti"))
     log.info("added %d missed reports", history.append(missed))
@@ -62,7 +67,28 @@ def relabel_airlines(history: Table, airline_codes: DataFrame) -> DataFrame:
         .where(~F.col("old_airline").eqNullSafe(F.col("new_airline")))
         .select("id", "callsign", "old_airline", "new_airline", "created_at")
     )
-    outdated = everything.only(history.partitioning.starts(changes))
+    outdated = everything.only(history.partitioning.partitions_of(changes))
     if outdated.folders:
         history.replace(outdated, with_airline(outdated.read(), airline_codes))
     return changes.drop("created_at")
+
+
+def correct_local_times(history: Table, offset: timedelta = LOCAL_TIME_OFFSET) -> DataFrame:
+    """Move the reports that were stored in local time back to UTC, rewriting only their days.
+
+    Returns the moved rows with their time before and after.
+    """
+    everything = history.snapshot()
+    point = [*TRACK, "created_at"]
+    misplaced = materialize(local_time_points(everything.read(), offset))
+    affected = everything.only(history.partitioning.partitions_of(misplaced))
+    corrections = misplaced.withColumn("in_utc", F.col("created_at") - F.lit(offset))
+    rows = (
+        join_null_safe(affected.read(), broadcast_if_small(corrections), point, "left")
+        .withColumnRenamed("created_at", "stored_at")
+        .withColumn("corrected_at", F.when(has_position(), F.col("in_utc")))
+        .withColumn("created_at", F.coalesce("corrected_at", "stored_at"))
+    )
+    if affected.folders:
+        history.replace(affected, rows)
+    return rows.dropna(subset="corrected_at").select("id", *TRACK, "stored_at", "corrected_at")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.times import from_epoch_seconds
 from flightpulse.operators.joins import broadcast_if_small
-from flightpulse.sources import topic
 from flightpulse.sources.messages import encoded_message
+from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.snapshots import STATE_FIELDS, aircraft_states
-from flightpulse.sources.table import Table, TimePartitioning
+from flightpulse.sources.table import Table
+from flightpulse.sources.topic import FolderTopic
 from flightpulse.sources.warehouse import Warehouse
 
 TOPIC_PARTITIONS = 12
@@ -31,10 +32,9 @@ def snapshot_messages(polls: DataFrame) -> DataFrame:
     )
 
 
-def publish_snapshots(polls: DataFrame, topic_folder: str) -> None:
-    """Publish the polls that the folder topic does not hold yet."""
-    published = topic.read_folder(polls.sparkSession, topic_folder, "poll_id bigint")
-    topic.publish_to_folder(snapshot_messages(_not_among(polls, published)), topic_folder)
+def publish_snapshots(polls: DataFrame, topic: FolderTopic) -> None:
+    """Publish the polls that the topic does not hold yet."""
+    topic.publish(snapshot_messages(_not_among(polls, topic.read("poll_id bigint"))))
 
 
 def archive_table(warehouse: Warehouse) -> Table:

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.measures import Measure, partials
 
-BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 32 * 2**20
 SALTS = 1024
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast once a count has shown that it is small.
+def broadcast_if_small(lookup: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark a table of text, numbers and times for broadcast once it has been measured as small.
 
-    A larger one is returned as it is and takes part in an ordinary shuffle join.
+    A larger one is returned as it is and takes part in a shuffle join, whose hot keys Spark's
+    adaptive execution splits.
     """
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROW_LIMIT else lookup
+    texts = [name for name, data_type in lookup.dtypes if data_type == "string"]
+    row_bytes = 8 * (len(lookup.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+    [(size,)] = lookup.agg(F.sum(row_bytes)).collect()
+    return F.broadcast(lookup) if (size or 0) <= byte_limit else lookup
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match each other."""
+    """An inner, left, semi or anti join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -18,7 +18,6 @@ from flightpulse.functions.geo import distance_km, has_position
 from flightpulse.functions.measures import Measure, partials
 from flightpulse.functions.text import non_empty
 from flightpulse.functions.times import period_number, seconds_between
-from flightpulse.operators.keyed import latest_per_key
 from flightpulse.settings import LEG_GAP, MAX_GROUND_SPEED
 
 TRACK = ("icao24", "callsign")
@@ -34,8 +33,10 @@ def located_reports(logs: DataFrame) -> DataFrame:
 
 
 def track_points(logs: DataFrame) -> DataFrame:
-    """One point per track and time: the one stored last."""
-    return latest_per_key(located_reports(logs), ["created_at", *TRACK], ["id"])
+    """One point per track and time: the one stored last. Tasks drop copies before they shuffle."""
+    point = ("created_at", *TRACK)
+    values = (F.max_by(name, "id").alias(name) for name in logs.columns if name not in point)
+    return located_reports(logs).groupBy(*point).agg(*values)
 
 
 def track_slice() -> WindowSpec:

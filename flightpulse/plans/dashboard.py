@@ -13,9 +13,15 @@ from flightpulse.session import new_work_folder
 from flightpulse.sources.dataset import load
 
 
-def flight_path(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The last hour's points of the selected airlines, in time order."""
-    return dashboard.flight_path(load(spark, data_dir, "flight_logs"), now, SELECTED_AIRLINES)
+def flight_path(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    airlines: dashboard.Selection = SELECTED_AIRLINES,
+    callsigns: dashboard.Selection = None,
+) -> DataFrame:
+    """The last hour's points of the selected airlines and callsigns, in time order."""
+    return dashboard.flight_path(load(spark, data_dir, "flight_logs"), now, airlines, callsigns)
 
 
 def saved_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +70,11 @@ def airline_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.airline_options(load(spark, data_dir, "flight_logs"))
 
 
-def callsign_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def callsign_options(
+    spark: SparkSession, data_dir: str, airlines: dashboard.Selection = SELECTED_AIRLINES
+) -> DataFrame:
     """The sorted list of the selected airlines' callsigns."""
-    return dashboard.callsign_options(load(spark, data_dir, "flight_logs"), SELECTED_AIRLINES)
+    return dashboard.callsign_options(load(spark, data_dir, "flight_logs"), airlines)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

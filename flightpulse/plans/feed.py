@@ -12,22 +12,26 @@ from flightpulse.jobs import snapshots
 from flightpulse.jobs.end_to_end import process_polls
 from flightpulse.jobs.quarantine import screen_messages
 from flightpulse.plans.defaults import HISTORY_START, NOW
-from flightpulse.sources import messages, topic
+from flightpulse.sources import messages
 from flightpulse.sources.airline_lists import default_airline_codes
-from flightpulse.sources.dataset import load
+from flightpulse.sources.dataset import load, stream
+from flightpulse.sources.topic import FolderTopic
 from flightpulse.sources.warehouse import Warehouse
+from flightpulse.streaming.relay import SnapshotRelay
 
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one message per polled aircraft and read them back at full precision."""
-    folder = Warehouse.scratch(spark, "publish").topic
-    snapshots.publish_snapshots(load(spark, data_dir, "feed_snapshots"), folder)
-    report = F.from_json("value_text", schemas.REPORT.replace("float", "double"))
-    return (
-        messages.as_text(topic.read_folder(spark, folder))
-        .select(F.col("key_text").alias("msg_key"), F.inline(F.array(report)))
-        .withColumnRenamed("timestamp", "epoch_seconds")
-    )
+    """Publish one message per polled aircraft and read them back."""
+    topic = Warehouse.scratch(spark, "publish").topic
+    snapshots.publish_snapshots(load(spark, data_dir, "feed_snapshots"), topic)
+    return _as_published(topic)
+
+
+def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the polls as a stream that resumes where it stopped, and read the messages back."""
+    warehouse = Warehouse.scratch(spark, "relay")
+    SnapshotRelay(warehouse, warehouse.topic).catch_up(stream(spark, data_dir, "feed_snapshots"))
+    return _as_published(warehouse.topic)
 
 
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +86,30 @@ def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.delivery_delay(load(spark, data_dir, "flight_messages"))
 
 
-def feed_watchdog(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offsets, faulty keys and flooding senders, per topic partition."""
+    return feed_quality.topic_audit(load(spark, data_dir, "flight_messages"))
+
+
+def feed_watchdog(
+    spark: SparkSession, data_dir: str, since: datetime = HISTORY_START, now: datetime = NOW
+) -> DataFrame:
     """Whether reports reached the history in each ten minutes, and how stale it was."""
-    return audits.feed_watchdog(load(spark, data_dir, "flight_logs"), HISTORY_START, now)
+    return audits.feed_watchdog(load(spark, data_dir, "flight_logs"), since, now)
+
+
+def feed_outages(
+    spark: SparkSession, data_dir: str, since: datetime = HISTORY_START, now: datetime = NOW
+) -> DataFrame:
+    """The stretches of more than ten minutes for which the history has no report."""
+    return audits.feed_outages(load(spark, data_dir, "flight_logs"), since, now)
+
+
+def _as_published(topic: FolderTopic) -> DataFrame:
+    """Each message's key and fields, at the full precision in which they were sent."""
+    report = F.from_json("value_text", schemas.REPORT.replace("float", "double"))
+    return (
+        messages.as_text(topic.read())
+        .select(F.col("key_text").alias("msg_key"), F.inline(F.array(report)))
+        .withColumnRenamed("timestamp", "epoch_seconds")
+    )

@@ -13,7 +13,7 @@ from flightpulse.jobs.restore import scratch_copy
 from flightpulse.plans.defaults import DAILY_RUNS, NOW
 from flightpulse.schemas import HISTORY
 from flightpulse.sources.dataset import load
-from flightpulse.sources.table import TimePartitioning
+from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.ingest import labelled_reports
@@ -115,6 +115,11 @@ def airline_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.relabel_airlines(history, load(spark, data_dir, "airline_codes"))
 
 
+def local_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the reports that were stored in local time back into their flights, and list them."""
+    return repair.correct_local_times(scratch_copy(spark, data_dir, "flight_logs").history)
+
+
 def replay_missed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topic's reports that the history lacks, and list them."""
     history = scratch_copy(spark, data_dir, "flight_logs").history

@@ -1,11 +1,19 @@
-"""A folder of exported tables, each a Parquet file or folder called ``NAME.parquet``."""
+"""Read tables by name from a folder: an export, or a warehouse that the jobs keep.
+
+An export has each table as a Parquet file or folder called ``NAME.parquet``.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightpulse import schemas
-from flightpulse.sources.topic import stream_folder
+from flightpulse.sources.airline_lists import default_airline_codes, default_carrier_classes
+from flightpulse.sources.files import Folder, read_parquet, stream_parquet
+from flightpulse.sources.table import Table, is_table
+from flightpulse.sources.topic import ARRIVAL_ORDER
 
-_SCHEMAS = {
+SCHEMAS = {
     "flight_logs": schemas.HISTORY,
     "flight_messages": schemas.MESSAGES,
     "feed_snapshots": schemas.POLLS,
@@ -17,12 +25,43 @@ _SCHEMAS = {
     "dashboard_views": schemas.DASHBOARD_VIEWS,
 }
 
+_BUILT_IN = {"airline_codes": default_airline_codes, "carrier_classes": default_carrier_classes}
+
+# The tables that hold JSON, with columns that spread their rows evenly if they have any.
+_JSON_TABLES = {"flight_messages": ARRIVAL_ORDER, "feed_snapshots": ()}
+
+# Compressed JSON is worth a task from the first size; from the second, Spark splits it unaided.
+_MIN_TASK_BYTES = 512 * 2**10
+_SPLIT_BYTES = 32 * 2**20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the ``SCHEMAS``' tables. A missing airline list is replaced by the built-in one."""
+    export = Folder(spark, f"{data_dir}/{name}.parquet")
+    if not export.exists():
+        if is_table(spark, f"{data_dir}/{name}"):
+            return Table(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
+        if name in _BUILT_IN:
+            return _BUILT_IN[name](spark)
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return _spread_for_parsing(read_parquet(spark, SCHEMAS[name], export.path), name, export)
+
+
+def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An exported table as a stream."""
+    export = Folder(spark, f"{data_dir}/{name}.parquet")
+    return _spread_for_parsing(stream_parquet(spark, SCHEMAS[name], export.path), name, export)
+
 
+def _spread_for_parsing(rows: DataFrame, name: str, export: Folder) -> DataFrame:
+    """Deal out the JSON of one file that is too small to give every core a piece.
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported topic as a stream."""
-    return stream_folder(spark, f"{data_dir}/flight_messages.parquet")
+    Parsing costs far more than reading. Folders and large files are left as they are.
+    """
+    if name not in _JSON_TABLES or not export.is_file():
+        return rows
+    size, cores = export.file_size(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    if tasks < 2 or size >= cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, *_JSON_TABLES[name])

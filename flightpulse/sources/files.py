@@ -1,14 +1,39 @@
-"""Folder operations on any file system that Spark can read, with Spark's own credentials."""
+"""Files and folders on any file system that Spark can read, with Spark's own credentials."""
 
 import threading
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A backlog of files is worked off in batches of at most this size for each core of the cluster.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # HDFS refuses to rename onto an existing name. Local disks do not, so threads take turns.
 _PUBLISHING = threading.Lock()
 
 
+def read_parquet(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    """Parquet files, or all those below folders. Declaring the schema saves inferring one."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(str, paths))
+
+
+def stream_parquet(
+    spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the files below a folder as they appear, or a single file."""
+    path = str(path)
+    if Folder(spark, path).is_file():
+        # The file source takes a folder or a pattern, but no plain file name.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 class Folder:
     """A folder whose content is addressed by relative names."""
 
@@ -24,8 +49,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
-    def is_file(self) -> bool:
-        return self._file_system.isFile(self._locate(""))
+    def is_file(self, name: str = "") -> bool:
+        return self._file_system.isFile(self._locate(name))
+
+    def file_size(self, name: str = "") -> int:
+        return self._file_system.getFileStatus(self._locate(name)).getLen()
 
     def create(self) -> None:
         self._file_system.mkdirs(self._locate(""))
@@ -47,23 +75,34 @@ class Folder:
 
     def write_new_text(self, name: str, text: str) -> bool:
         """Make a file appear whole. Returns false, changing nothing, if the name is taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(self._locate(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        published = self.publish(draft, name)
-        if not published:
-            self.remove(draft)
-        return published
 
-    def publish(self, draft: str, name: str) -> bool:
-        """Give a finished draft its name in one step, unless the name is taken."""
+        def write(path: str) -> None:
+            stream = self._file_system.create(self._hadoop_path(path), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        return self.publish(name, write)
+
+    def publish(self, name: str, write: Callable[[str], None]) -> bool:
+        """Let ``write`` fill a hidden path, then give that its name in one step.
+
+        Returns false, discarding the draft, if the name is taken.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
         with _PUBLISHING:
-            if self.exists(name):
-                return False
-            return self._file_system.rename(self._locate(draft), self._locate(name))
+            if not self.exists(name) and self._rename(draft, name):
+                return True
+        self.remove(draft)
+        if not self.exists(name):
+            raise OSError(f"could not publish {name} in {self.path}")
+        return False
+
+    def _rename(self, old_name: str, new_name: str) -> bool:
+        return self._file_system.rename(self._locate(old_name), self._locate(new_name))
 
     def remove(self, name: str) -> None:
+        """Delete an entry that the caller has itself made in this run."""
         self._file_system.delete(self._locate(name), True)

@@ -1,8 +1,8 @@
 """Parquet tables that change in one step.
 
-Plain Parquet has no ``DELETE`` or ``MERGE``, and overwriting it in place loses rows when a job stops
-halfway. So Spark writes every change to a new folder, and a small numbered JSON file then lists the
-folders that make up the table::
+Plain Parquet has no ``DELETE`` or ``MERGE``, and overwriting it in place loses rows when a job
+stops halfway. So Spark writes every change to a new folder, and a small numbered JSON file then
+lists the folders that make up the table::
 
     <table>/data/<write>/day=2025-11-02/part-....parquet
     <table>/commits/000000000007.json
@@ -12,24 +12,24 @@ batch that it holds, which makes a redelivered batch harmless.
 """
 
 import json
+import threading
+import time
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightpulse.functions.times import DAY, HOUR, floor_time, period_number, utc_date
 from flightpulse.sources.files import Folder
+from flightpulse.sources.partitioning import Partition, TimePartitioning, partition_of_folder
 
-# A writer removes a folder of its own this many commits after replacing it, which leaves running
-# readers time to finish.
-GRACE_COMMITS = 100
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# No job is expected to read or write a table for longer. Replaced files are kept this long.
+LONGEST_JOB = timedelta(hours=12)
 
 
 class ConcurrentChange(RuntimeError):
@@ -37,7 +37,7 @@ class ConcurrentChange(RuntimeError):
 
 
 class RowCountMismatch(RuntimeError):
-    """Written files hold another number of rows than they should; the table is unchanged."""
+    """A write left another number of rows than it should have."""
 
 
 class Batch(NamedTuple):
@@ -47,78 +47,46 @@ class Batch(NamedTuple):
     number: int
 
 
-class TimePartitioning(NamedTuple):
-    """One folder per UTC day or hour of ``column``, and one for null times."""
-
-    column: str
-    length: timedelta = DAY
-
-    def folder_columns(self) -> dict[str, Column]:
-        day = {"day": utc_date(self.column)}
-        hour = {"hour": F.pmod(period_number(self.column, HOUR), 24)}
-        return {DAY: day, HOUR: day | hour}[self.length]
-
-    def starts(self, rows: DataFrame) -> set[datetime | None]:
-        """The partitions that ``rows`` fall in, each named by the time at which it starts."""
-        partitions = rows.select(floor_time(self.column, self.length)).distinct()
-        return {start for (start,) in partitions.collect()}
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle so that a partition is written as few files; Spark splits the large ones."""
-        return (
-            rows.withColumn("_partition", period_number(self.column, self.length))
-            .hint("rebalance", "_partition")
-            .drop("_partition")
-        )
-
-
-def _partition_start(folder: str) -> datetime | None:
-    values = dict(part.split("=") for part in folder.split("/")[1:])
-    if values["day"] == _NULL_PARTITION:
-        return None
-    return datetime.fromisoformat(values["day"]) + int(values.get("hour", 0)) * HOUR
-
-
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
+    made_at: float = 0.0
     last_replacement: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
-
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Some or all partitions of a table, as they were at one commit."""
+    """Some or all folders of a table, as they were at one commit."""
 
     table: "Table"
     version: int
     folders: tuple[str, ...]
 
-    def partitions(self) -> set[datetime | None]:
-        return set(map(_partition_start, self.folders))
+    def read(self) -> DataFrame:
+        return self.table.spark.read.schema(self.table.schema).parquet(*self.paths())
+
+    def paths(self) -> list[str]:
+        return [f"{self.table.path}/data/{folder}" for folder in self.folders]
 
-    def only(self, starts: Iterable[datetime | None]) -> "Snapshot":
-        """Narrow to the partitions that start at the given times."""
-        return self._narrowed(set(starts).__contains__)
+    def partitions(self) -> set[Partition]:
+        return set(map(partition_of_folder, self.folders))
+
+    def only(self, partitions: Iterable[Partition]) -> "Snapshot":
+        """Narrow to the given partitions."""
+        wanted = set(partitions)
+        return self.narrowed(lambda folder: partition_of_folder(folder) in wanted)
 
     def covering(self, first: datetime = datetime.min, last: datetime = datetime.max) -> "Snapshot":
         """Narrow to the partitions that can hold times from ``first`` to ``last``."""
         length = self.table.partitioning.length
-        return self._narrowed(
-            lambda start: start is not None and first - start < length and start <= last
-        )
+        timed = self.partitions() - {None}
+        return self.only(start for start in timed if first - start < length and start <= last)
 
-    def _narrowed(self, wanted: Callable[[datetime | None], bool]) -> "Snapshot":
-        folders = tuple(folder for folder in self.folders if wanted(_partition_start(folder)))
-        return Snapshot(self.table, self.version, folders)
-
-    def read(self) -> DataFrame:
-        paths = [f"{self.table.path}/data/{folder}" for folder in self.folders]
-        return self.table.spark.read.schema(self.table.schema).parquet(*paths)
+    def narrowed(self, is_wanted: Callable[[str], bool]) -> "Snapshot":
+        """Narrow to the folders that pass a test."""
+        return Snapshot(self.table, self.version, tuple(filter(is_wanted, self.folders)))
 
 
 class Table:
@@ -130,14 +98,19 @@ class Table:
         path: str,
         schema: str | StructType,
         partitioning: TimePartitioning | None = None,
+        longest_job: timedelta = LONGEST_JOB,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
+        self.longest_job = longest_job
         self._data = Folder(spark, f"{self.path}/data")
         self._commits = Folder(spark, f"{self.path}/commits")
-        self._own_writes_last_used: dict[str, int] = {}
+        self._committing = threading.Lock()
+        self._newest_seen = _Commit()
+        self._own_writes: set[str] = set()
+        self._own_writes_replaced_at: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         commit = self._last_commit()
@@ -148,7 +121,9 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this stream batch has been committed before."""
-        return batch is not None and self._last_commit().holds(batch)
+        if batch is None:
+            return False
+        return batch.number <= self._last_commit().batches.get(batch.stream, -1)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number, which is 0 for a batch that is already in."""
@@ -185,25 +160,47 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         return self.replace(self.snapshot(), rows)
 
-    def retired_folders(self) -> list[str]:
-        """Data folders that the table does not use, those of writes still under way included.
+    def unused_folders(self) -> list[str]:
+        """The data folders that no job can still need: replaced ones and those of failed writes.
 
-        A job removes only what it wrote itself, so these are left to the storage's own cleanup.
+        A job removes only what it wrote itself, so deleting these is left to the storage's owner.
         """
-        written = [folder for write in self._data.names() for folder in self._folders_of(write)]
-        in_use = set(self._last_commit().folders)
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in in_use]
+        horizon = time.time() - self.longest_job.total_seconds()
+        newest = self._last_commit()
+        version_then = bisect_right(
+            range(1, newest.version + 1),
+            horizon,
+            key=lambda version: self._read_commit(version).made_at,
+        )
+        needed = {*newest.folders, *self._read_commit(version_then).folders}
+        old_writes = (write for write in self._data.names() if _started_at(write) <= horizon)
+        folders = (folder for write in old_writes for folder in self._folders_of(write))
+        return [f"{self._data.path}/{folder}" for folder in folders if folder not in needed]
+
+    def _read_commit(self, version: int) -> _Commit:
+        if version == 0:
+            return _Commit()
+        return _Commit(**json.loads(self._commits.read_text(_commit_name(version))))
 
     def _last_commit(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()
+        """Versions have no gaps, so a few probes find the newest without listing them all."""
+        commit = self._newest_seen
+        version, step = commit.version, 1
+        while step:
+            if self._commits.exists(_commit_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version != commit.version:
+            commit = self._newest_seen = self._read_commit(version)
+        return commit
 
     def _write(self, rows: DataFrame, sort: bool = False) -> tuple[list[str], int]:
-        write = uuid.uuid4().hex
+        write = f"{int(time.time())}-{uuid.uuid4().hex}"
         folder_columns = self.partitioning.folder_columns() if self.partitioning else {}
         counter = Observation()
         rows = (
-            rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+            rows.to(self.schema)
             .observe(counter, F.count("*").alias("rows"))
             .withColumns(folder_columns)
         )
@@ -217,35 +214,54 @@ class Table:
         return self._folders_of(write), row_count
 
     def _folders_of(self, write: str) -> list[str]:
-        folders = [write]
+        found = [write]
         for _ in self.partitioning.folder_columns() if self.partitioning else ():
-            folders = [f"{folder}/{name}" for folder in folders for name in self._data.names(folder)]
-        return folders
+            found = [f"{folder}/{name}" for folder in found for name in self._data.names(folder)]
+        return found
 
     def _commit(self, added: list[str], replaced: Snapshot | None, batch: Batch | None) -> None:
         given_up = set(replaced.folders) if replaced else set()
-        while True:
-            last = self._last_commit()
-            if replaced and last.last_replacement > replaced.version:
-                raise ConcurrentChange(f"{self.path} changed after version {replaced.version}")
-            version = last.version + 1
-            commit = _Commit(
-                version=version,
-                last_replacement=version if replaced else last.last_replacement,
-                folders=[folder for folder in last.folders if folder not in given_up] + added,
-                batches=last.batches | ({batch.stream: batch.number} if batch else {}),
-            )
-            if self._commits.write_new_text(f"{version:012}.json", json.dumps(asdict(commit))):
-                break
-        self._remove_own_replaced_writes(added, commit)
-
-    def _remove_own_replaced_writes(self, added: list[str], commit: _Commit) -> None:
-        """Keep a long-running stream from piling up the versions that it has itself superseded."""
-        last_used = self._own_writes_last_used
-        own = last_used.keys() | {folder.partition("/")[0] for folder in added}
-        in_use = {folder.partition("/")[0] for folder in commit.folders}
-        last_used.update(dict.fromkeys(own & in_use, commit.version))
-        for write, version in list(last_used.items()):
-            if commit.version - version > GRACE_COMMITS:
+        with self._committing:
+            while True:
+                last = self._last_commit()
+                if replaced and last.last_replacement > replaced.version:
+                    raise ConcurrentChange(f"{self.path} changed after version {replaced.version}")
+                commit = _Commit(
+                    version=last.version + 1,
+                    made_at=time.time(),
+                    last_replacement=last.version + 1 if replaced else last.last_replacement,
+                    folders=[folder for folder in last.folders if folder not in given_up] + added,
+                    batches=last.batches | ({batch.stream: batch.number} if batch else {}),
+                )
+                text = json.dumps(asdict(commit))
+                if self._commits.write_new_text(_commit_name(commit.version), text):
+                    break
+            self._newest_seen = commit
+            self._own_writes |= _writes_of(added)
+            self._remove_own_replaced_writes(commit)
+
+    def _remove_own_replaced_writes(self, commit: _Commit) -> None:
+        """Keep a long-running stream from piling up versions that nobody reads any more."""
+        for write in self._own_writes - _writes_of(commit.folders):
+            replaced_at = self._own_writes_replaced_at.setdefault(write, commit.made_at)
+            if commit.made_at - replaced_at > self.longest_job.total_seconds():
                 self._data.remove(write)
-                del last_used[write]
+                self._own_writes.remove(write)
+                del self._own_writes_replaced_at[write]
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a ``Table`` has been written at ``path``."""
+    return Folder(spark, path).exists(f"commits/{_commit_name(1)}")
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012}.json"
+
+
+def _started_at(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
+def _writes_of(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}

@@ -1,6 +1,6 @@
 """The report topic, on Kafka or as a folder of Parquet files.
 
-Both give the columns of ``schemas.MESSAGES``, so every job runs on either.
+Both kinds give the columns of ``schemas.MESSAGES``, so every job runs on either.
 """
 
 import uuid
@@ -10,25 +10,76 @@ from pyspark.sql import functions as F
 
 from flightpulse import schemas
 from flightpulse.functions.times import INSTANT, period_start
-from flightpulse.sources.files import Folder
+from flightpulse.sources.files import Folder, read_parquet, stream_parquet
 
 # Messages that agree in their report time are ordered by these columns.
 ARRIVAL_ORDER = ("msg_offset", "topic_partition")
 
+# A backlog is worked off in batches of at most this many messages for each core of the cluster.
+BATCH_MESSAGES_PER_CORE = 2_000_000
 
-def stream_kafka(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest", **options: str
-) -> DataFrame:
-    """Subscribe to a topic. Needs Spark's Kafka connector on the class path.
 
-    ``starting_offsets`` matters on the first start only; later starts resume from the checkpoint.
+class KafkaTopic:
+    """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
+
+    ``options`` go to the connector and override the defaults chosen here.
     """
-    options |= {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": starting_offsets,
-    }
-    return from_kafka_records(spark.readStream.load(format="kafka", **options))
+
+    def __init__(
+        self, spark: SparkSession, servers: str, name: str, options: dict[str, str] | None = None
+    ):
+        self.spark = spark
+        self.name = name
+        self.options = {"kafka.bootstrap.servers": servers} | (options or {})
+
+    def read_options(self) -> dict[str, str]:
+        """``minPartitions`` splits by offset the partition that a flooding sender fills."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"subscribe": self.name, "minPartitions": str(cores)} | self.options
+
+    def stream_options(self) -> dict[str, str]:
+        """A job's first start skips what is on the topic; later starts resume where it stopped."""
+        batch_size = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        defaults = {"startingOffsets": "latest", "maxOffsetsPerTrigger": str(batch_size)}
+        return defaults | self.read_options()
+
+    def read(self) -> DataFrame:
+        """Every message that the topic still holds."""
+        return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options()))
+
+    def stream(self) -> DataFrame:
+        records = self.spark.readStream.load(format="kafka", **self.stream_options())
+        return from_kafka_records(records)
+
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        """Send messages at least once, whatever the label. A failed delivery fails the job."""
+        to_kafka_records(messages).write.save(format="kafka", topic=self.name, **self.options)
+
+
+class FolderTopic:
+    """A folder that takes a topic's place where there is no broker."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def read(self, schema: str = schemas.MESSAGES) -> DataFrame:
+        """Everything published so far."""
+        paths = [self.folder.path] if self.folder.exists() else []
+        return read_parquet(self.spark, schema, *paths)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All messages from the first on. The stream may start before any is published."""
+        if not self.folder.exists():
+            self.folder.create()
+        return stream_parquet(self.spark, schemas.MESSAGES, self.folder.path, files_per_batch)
+
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        """Add the messages in one step. Publishing again under the same ``label`` does nothing."""
+        self.folder.publish(f"segment-{label or uuid.uuid4().hex}", messages.write.parquet)
+
+
+Topic = KafkaTopic | FolderTopic
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -43,37 +94,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-
-
-def publish_to_kafka(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
-    """Send messages at least once. A failed delivery fails the job."""
-    options |= {"kafka.bootstrap.servers": servers, "topic": topic}
-    to_kafka_records(messages).write.save(format="kafka", **options)
-
-
-def stream_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the messages in a folder as its files appear, or those of a single file."""
-    path = str(path)
-    if Folder(spark, path).is_file():
-        # The file source takes a folder or a pattern, but no plain file name.
-        parent, separator, name = path.rpartition("/")
-        path = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def read_folder(spark: SparkSession, path: str, schema: str = schemas.MESSAGES) -> DataFrame:
-    """Everything published to a folder so far; nothing if it does not exist yet."""
-    paths = [str(path)] if Folder(spark, path).exists() else []
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-
-
-def publish_to_folder(messages: DataFrame, path: str) -> None:
-    """Add the messages as one segment, which stays hidden from readers until it is complete."""
-    folder = Folder(messages.sparkSession, path)
-    segment = f"segment-{uuid.uuid4().hex}"
-    messages.write.parquet(f"{folder.path}/_{segment}")
-    if not folder.publish(f"_{segment}", segment):
-        raise OSError(f"could not publish {segment} in {path}")

@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 
 from flightpulse import schemas
 from flightpulse.session import new_work_folder
-from flightpulse.sources.table import Table, TimePartitioning
+from flightpulse.sources.partitioning import TimePartitioning
+from flightpulse.sources.table import Table
+from flightpulse.sources.topic import FolderTopic
 
 
 class Warehouse:
-    """Names the places of tables, folder topics and stream checkpoints below ``root``."""
+    """Names the places of tables, the folder topic and stream checkpoints below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,10 +33,10 @@ class Warehouse:
         """Where a streaming job keeps its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    @property
-    def topic(self) -> str:
-        """The folder that takes the topic's place where there is no broker."""
-        return f"{self.root}/topic"
+    @cached_property
+    def topic(self) -> FolderTopic:
+        """The topic to use where there is no broker."""
+        return FolderTopic(self.spark, f"{self.root}/flight_messages.parquet")
 
     @cached_property
     def history(self) -> Table:
@@ -48,8 +50,10 @@ class Warehouse:
 
     @cached_property
     def daily(self) -> Table:
+        """Reports and mean altitude per day."""
         return self.table("daily_stats", schemas.DAILY_STATS)
 
     @cached_property
     def hourly(self) -> Table:
+        """Reports, mean velocity and leading airline per hour."""
         return self.table("hourly_flight_stats", schemas.HOURLY_STATS)

@@ -14,7 +14,8 @@ from flightpulse.operators.spans import spans_per_period, with_session_start
 from flightpulse.operators.tracks import TRACK, along_tracks, earlier_in_leg
 from flightpulse.settings import HOME_BOX, LEG_GAP, STATE_LIFETIME, Box
 from flightpulse.sources.messages import is_trackable, reports, reports_in_box
-from flightpulse.sources.table import Batch, TimePartitioning
+from flightpulse.sources.partitioning import TimePartitioning
+from flightpulse.sources.table import Batch
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.job import StreamJob
@@ -109,7 +110,7 @@ class PresenceSessions(StreamJob):
             & (F.col("stay.first_seen") <= F.col("span.last_seen") + F.lit(STATE_LIFETIME))
         )
         affected = everything.read().alias("stay").join(spans.alias("span"), reached, "left_semi")
-        stored = everything.only(by_day.starts(affected))
+        stored = everything.only(by_day.partitions_of(affected))
         stays = (
             with_session_start(stored.read().unionByName(spans), ["icao24"], STATE_LIFETIME)
             .groupBy("icao24", F.col("started_at").alias("first_seen"))
@@ -164,7 +165,7 @@ class BoxCrossings(StreamJob):
             period_number(F.col("created_at") + F.lit(LEG_GAP), HOUR),
         )
         redone = rows.select(*TRACK, F.explode(hours_affected).alias("hour")).distinct()
-        hours = self.table.partitioning.starts(
+        hours = self.table.partitioning.partitions_of(
             redone.select(period_start("hour", HOUR).alias("crossed_at"))
         )
         if not hours:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flightpulse.functions.times import HOUR, epoch_seconds
 from flightpulse.operators.keyed import latest_per_key
 from flightpulse.sources.messages import is_trackable, reports
-from flightpulse.sources.table import Batch, TimePartitioning
+from flightpulse.sources.partitioning import TimePartitioning
+from flightpulse.sources.table import Batch
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.job import StreamJob
@@ -40,22 +41,35 @@ class UniqueReports(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         by_hour = self.table.partitioning
-        seen = self.table.snapshot().only(by_hour.starts(rows)).read()
+        seen = self.table.snapshot().only(by_hour.partitions_of(rows)).read()
         new = latest_per_key(rows, _IDENTITY, ARRIVAL_ORDER).join(seen, _IDENTITY, "left_anti")
         self.table.append(by_hour.gather(new), batch)
 
 
-def drop_recent_repeats(report_stream: DataFrame, within: timedelta) -> DataFrame:
-    """The cheaper choice where copies arrive close together: forget a report ``within`` after it came.
+class RecentlyUniqueReports(UniqueReports):
+    """The cheaper choice where copies arrive close together: the table is never read back.
 
-    The watermark follows the time of arrival, which the broker sets, so neither a late report nor
-    one with a wrong clock is lost or makes others late. Topic partitions must not lag each other
-    by more than ``within``.
+    Spark's state store remembers a report until ``memory`` after it came. The watermark follows the
+    time of arrival, which the broker sets, so neither a late report nor one with a wrong clock is
+    lost or makes others late. A message is lost if it is read more than ``memory`` behind those
+    that arrived with it, so work off a long backlog with ``UniqueReports``.
     """
-    return (
-        report_stream.where(is_trackable())
-        .withColumn("_arrival", F.timestamp_seconds(epoch_seconds("received_at")))
-        .withWatermark("_arrival", f"{within.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(_IDENTITY)
-        .drop("_arrival")
-    )
+
+    name = "recently_unique_reports"
+
+    def __init__(self, warehouse: Warehouse, memory: timedelta = timedelta(hours=12)):
+        super().__init__(warehouse)
+        self.memory = memory
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return (
+            reports(messages)
+            .where(is_trackable())
+            .withColumn("arrival", F.timestamp_seconds(epoch_seconds("received_at")))
+            .withWatermark("arrival", f"{self.memory.total_seconds()} seconds")
+            .dropDuplicatesWithinWatermark(_IDENTITY)
+            .select(*self.table.schema.names)
+        )
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(self.table.partitioning.gather(rows), batch)

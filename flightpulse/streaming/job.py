@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightpulse.operators.joins import join_null_safe
+from flightpulse.sources.partitioning import Partition
 from flightpulse.sources.table import Batch, Table
 from flightpulse.sources.warehouse import Warehouse
 
@@ -97,9 +98,9 @@ def supervise(
         time.sleep(pause.total_seconds())
 
 
-def merge_into(table: Table, changes: DataFrame, combine: Combine, batch: Batch) -> set:
-    """Rewrite the partitions that ``changes`` fall in, and return them. Others are not even read."""
-    touched = table.partitioning.starts(changes)
+def merge_into(table: Table, changes: DataFrame, combine: Combine, batch: Batch) -> set[Partition]:
+    """Rewrite and return the partitions that ``changes`` fall in. Others are not even read."""
+    touched = table.partitioning.partitions_of(changes)
     if touched:
         stored = table.snapshot().only(touched)
         table.replace(stored, table.partitioning.gather(combine(stored.read(), changes)), batch)

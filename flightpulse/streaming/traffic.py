@@ -16,14 +16,18 @@ from flightpulse.functions.text import non_empty
 from flightpulse.functions.times import HOUR, floor_time
 from flightpulse.operators.boxes import in_boxes
 from flightpulse.sources.messages import reports, reports_in_box
-from flightpulse.sources.table import Batch, Table, TimePartitioning
+from flightpulse.sources.partitioning import Partition, TimePartitioning
+from flightpulse.sources.table import Batch, Table
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.ingest import labelled_reports
 from flightpulse.streaming.job import StreamJob, add_up, merge_into, supersede
 
 
 def _recompute(
-    table: Table, tallies: Table, partitions: set, figures: Callable[[DataFrame], DataFrame]
+    table: Table,
+    tallies: Table,
+    partitions: set[Partition],
+    figures: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Derive partitions of ``table`` anew from the same partitions of ``tallies``."""
     if partitions:
