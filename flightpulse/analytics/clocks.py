@@ -12,8 +12,8 @@ from flightpulse.operators.tracks import (
     TRACK,
     can_be_flown,
     leg_steps,
+    located_reports,
     summarise_legs,
-    track_points,
 )
 from flightpulse.session import materialize
 from flightpulse.settings import LEG_GAP, LOCAL_TIME_OFFSET
@@ -23,8 +23,8 @@ def local_time_points(logs: DataFrame, offset: timedelta = LOCAL_TIME_OFFSET) ->
     """The track and ``created_at`` of each point that belongs ``offset`` earlier.
 
     Such a point is a leg of its own where it stands. Moved back, it lies within the leg gap of a
-    point of its track, and near enough to that point for one aircraft to have sent both. Lone
-    points lie more than a leg gap apart, so no point is compared with more than three of them.
+    report of its track, and near enough to that report for one aircraft to have sent both. Lone
+    points lie more than a leg gap apart, so no report is compared with more than three of them.
     """
     legs = summarise_legs(
         leg_steps(logs), points=number_of(), lat=smallest("lat"), lon=smallest("lon")
@@ -37,7 +37,7 @@ def local_time_points(logs: DataFrame, offset: timedelta = LOCAL_TIME_OFFSET) ->
         F.struct(moved_time, "lat", "lon").alias("moved"),
         F.explode(F.sequence(period - 1, period + 1)).alias("period"),
     )
-    witnesses = track_points(logs).select(
+    witnesses = located_reports(logs).select(
         *TRACK,
         F.struct("created_at", "lat", "lon").alias("witness"),
         period_number("created_at", LEG_GAP).alias("period"),

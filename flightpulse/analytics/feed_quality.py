@@ -1,16 +1,16 @@
 """How well the feed answers and how punctually the topic delivers."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import first_that_applies
 from flightpulse.functions.text import null_if_empty
-from flightpulse.functions.times import HOUR, floor_time, moment
+from flightpulse.functions.times import EPOCH, HOUR, floor_time, moment
 from flightpulse.operators.ordered import exact_median, with_previous
 from flightpulse.session import materialize
-from flightpulse.sources.json_objects import with_json_object
+from flightpulse.sources.messages import decode
 from flightpulse.sources.snapshots import (
     HTTP_OK,
     HTTP_RATE_LIMITED,
@@ -70,10 +70,10 @@ def delivery_delay(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> D
     message before it with the same key, in whichever hour, reports a later time.
     """
     sent = F.col("sent")
-    received = (F.col("received_at") - moment(datetime(1970, 1, 1))).cast("decimal(20,6)")
+    received = (F.col("received_at") - moment(EPOCH)).cast("decimal(20,6)")
     timed = materialize(
-        with_json_object(messages, "report", F.col("msg_value").cast("string"), "timestamp bigint")
-        .withColumn("sent", F.col("report.timestamp"))
+        decode(messages, "timestamp")
+        .withColumnRenamed("timestamp", "sent")
         .where(sent.isNotNull())
         .select(
             "topic_partition",
@@ -111,13 +111,13 @@ def topic_audit(messages: DataFrame) -> DataFrame:
     # This window holds one row per topic partition.
     is_split = F.count("*").over(Window.partitionBy("msg_key")) > 1
     per_key = (
-        with_json_object(messages, "report", F.col("msg_value").cast("string"), "icao24 string")
+        decode(messages, "icao24")
         .groupBy("topic_partition", "msg_key")
         .agg(
             F.count("*").alias("rows"),
             F.min("msg_offset").alias("first"),
             F.max("msg_offset").alias("last"),
-            F.count_if(F.col("msg_key") != F.col("report.icao24").cast("binary")).alias("wrong"),
+            F.count_if(F.col("msg_key") != F.col("icao24").cast("binary")).alias("wrong"),
         )
         .withColumn("is_split", is_split)
     )

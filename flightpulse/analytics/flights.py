@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.geo import grid_cell, inside
-from flightpulse.functions.measures import largest, number_of, smallest, total, velocity_band
+from flightpulse.functions.measures import (
+    first_label,
+    first_point,
+    largest,
+    last_point,
+    number_of,
+    smallest,
+    total,
+    velocity_band,
+)
 from flightpulse.functions.times import seconds_between
 from flightpulse.operators.boxes import in_boxes, row_box
 from flightpulse.operators.ordered import exact_median
@@ -25,7 +34,7 @@ def flight_legs(logs: DataFrame) -> DataFrame:
         leg_steps(logs, "lat", "lon"),
         ended_at=largest("created_at"),
         points=number_of(),
-        airline=largest(F.when(F.isnull("previous"), F.col("airline"))),
+        airline=first_label("airline"),
         distance_km=total(F.coalesce(step_km(), F.lit(0.0))),
         max_altitude=largest("altitude"),
         velocity_sum=total("velocity"),
@@ -40,21 +49,20 @@ def flight_legs(logs: DataFrame) -> DataFrame:
 
 def route_flows(logs: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     """Legs, aircraft and median duration between the cells where flights appear and disappear."""
-    place = F.struct("created_at", *grid_cell(cells_per_degree))
+    route = ["from_row", "from_col", "to_row", "to_col"]
     first, last = F.col("first"), F.col("last")
+    ends = {"first": first_point("lat", "lon"), "last": last_point("lat", "lon")}
     legs = materialize(
-        summarise_legs(leg_steps(logs), first=smallest(place), last=largest(place))
+        summarise_legs(leg_steps(logs), **ends)
         .where(first.created_at < last.created_at)
         .select(
-            first.cell_row.alias("from_row"),
-            first.cell_col.alias("from_col"),
-            last.cell_row.alias("to_row"),
-            last.cell_col.alias("to_col"),
+            *grid_cell(cells_per_degree, first.lat, first.lon),
+            *grid_cell(cells_per_degree, last.lat, last.lon),
             "icao24",
-            seconds_between(first.created_at, last.created_at).alias("seconds"),
+            seconds_between(first.created_at, last.created_at),
         )
+        .toDF(*route, "icao24", "seconds")
     )
-    route = ["from_row", "from_col", "to_row", "to_col"]
     return (
         legs.groupBy(*route)
         .agg(F.count("*").alias("legs"), F.count_distinct("icao24").alias("aircraft"))

@@ -1,5 +1,6 @@
 """Paths for drawing and playback, and the motion along them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,45 +15,55 @@ from flightpulse.functions.times import (
     seconds_between,
     utc_date,
 )
-from flightpulse.operators.ordered import BLOCK, OrderedGroups, with_previous
-from flightpulse.operators.tracks import TRACK, leg_steps, located_reports, step_km
+from flightpulse.operators.crowds import in_crowded_group
+from flightpulse.operators.ordered import BLOCK, OrderedGroups, with_previous, with_row_number
+from flightpulse.operators.tracks import TRACK, leg_steps, located_reports, step_km, timed_reports
+
+# One aircraft gives at most 5760 reports a day, one per poll.
+LONG_PATH_POINTS = 10_000
 
 _PATH_POINT = ("created_at", "lat", "lon", "velocity", "altitude")
 _DAILY_TRACK = (*TRACK, "report_date")
 
 
-def trajectory_segments(logs: DataFrame) -> DataFrame:
-    """Each track's daily path in segments of bounded size, in the order of ``segment``.
+def trajectory_segments(logs: DataFrame, max_points: int = 100) -> DataFrame:
+    """Each track's daily path in pages of at most ``max_points``, numbered from 1 as ``segment``.
 
-    An ordinary path is one segment. Read this instead of ``trajectories`` where one track may have
-    more points in a day than fit in a row.
+    Read this instead of ``trajectories`` where a day's path may have more points than fit in a row.
     """
-    rows = located_reports(logs).select(
-        *TRACK, utc_date("created_at").alias("report_date"), "id", *_PATH_POINT
-    )
-    groups = OrderedGroups(rows, _DAILY_TRACK, ["created_at", "id"])
-    in_order = F.sort_array(
-        F.collect_list(F.struct("created_at", "id", F.struct(*_PATH_POINT).alias("point")))
-    )
-    # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
-    return (
-        groups.rows.repartition(*_DAILY_TRACK, BLOCK)
-        .groupBy(*_DAILY_TRACK, F.col(BLOCK).alias("segment"))
-        .agg(F.count("*").alias("points"), in_order["point"].alias("path"))
-    )
+    reports = located_reports(logs).withColumn("report_date", utc_date("created_at"))
+    numbered = with_row_number(reports, _DAILY_TRACK, ["created_at", "id"], "point_no")
+    paged = numbered.withColumn("segment", F.ceil(F.col("point_no") / max_points))
+    return _paths(paged, [*_DAILY_TRACK, "segment"])
 
 
-def trajectories(logs: DataFrame) -> DataFrame:
+def trajectories(logs: DataFrame, long_path_points: int = LONG_PATH_POINTS) -> DataFrame:
     """Each track's daily path as one time-ordered list, repeats included.
 
-    The segments are collected and sorted in parallel; the last step only strings them together.
+    A long path is sorted and packed in pieces by many tasks; the last step only strings them up.
     """
-    segments = F.sort_array(F.collect_list(F.struct("segment", "path")))
-    return (
-        trajectory_segments(logs)
+    logs = logs.withColumn("report_date", utc_date("created_at"))
+    reports = located_reports(logs)
+    is_long = in_crowded_group(timed_reports(logs), _DAILY_TRACK, long_path_points)
+    if is_long is None:
+        return _paths(reports, _DAILY_TRACK)
+
+    blocks = OrderedGroups(reports.where(is_long), _DAILY_TRACK, ["created_at", "id"]).rows
+    pieces = F.sort_array(F.collect_list(F.struct(BLOCK, "path")))
+    long_paths = (
+        _paths(blocks, [*_DAILY_TRACK, BLOCK])
         .groupBy(*_DAILY_TRACK)
-        .agg(F.sum("points").alias("points"), F.flatten(segments["path"]).alias("path"))
+        .agg(F.sum("points").alias("points"), F.flatten(pieces["path"]).alias("path"))
     )
+    return _paths(reports.where(~is_long), _DAILY_TRACK).unionByName(long_paths)
+
+
+def _paths(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    entry = F.struct("created_at", "id", F.struct(*_PATH_POINT).alias("point"))
+    path = F.sort_array(F.collect_list(entry))["point"]
+    # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
+    groups = reports.repartition(*keys).groupBy(*keys)
+    return groups.agg(F.count("*").alias("points"), path.alias("path"))
 
 
 def track_motion(logs: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from flightpulse.operators.tracks import (
     earlier_in_leg,
     summarise_legs,
     summarise_runs,
-    track_points,
     track_slice,
 )
 from flightpulse.settings import LEG_GAP
@@ -36,7 +35,7 @@ def frozen_positions(logs: DataFrame, at_least: timedelta = timedelta(minutes=2)
 
     previous = F.col("previous")
     repeats = along_tracks(
-        track_points(logs),
+        logs,
         lookback=2 * LEG_GAP,
         previous=earlier_in_leg("lat", "lon", "velocity"),
         before_previous=earlier_in_leg("lat", "lon", steps=2),
@@ -67,7 +66,7 @@ def holding_patterns(logs: DataFrame) -> DataFrame:
     longest = LOOP_DURATION[1]
     recent = track_slice().orderBy("second").rangeBetween(-(longest // SECOND), 0)
     points = along_tracks(
-        track_points(logs).withColumn("second", epoch_seconds("created_at")),
+        logs.withColumn("second", epoch_seconds("created_at")),
         previous=earlier_in_leg(),
         trail=F.collect_list(F.struct("created_at", "lat", "lon", "velocity")).over(recent),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightpulse.functions.times import DAY, period_number
 from flightpulse.operators.joins import broadcast_if_small, join_null_safe
 from flightpulse.operators.ordered import with_row_number
+from flightpulse.session import materialize
 
 _POINT_COLUMNS = ("id", "created_at", "airline", "callsign", "icao24", "lat", "lon")
 
@@ -26,7 +27,7 @@ def saved_view_paths(logs: DataFrame, views: DataFrame) -> DataFrame:
         F.isnull("callsigns").alias("any_callsign"),
         F.explode(days).alias("day"),
     )
-    shown = (
+    shown = materialize(
         logs.dropna(subset=["airline", "callsign"])
         .withColumn("day", period_number("created_at", DAY))
         .join(broadcast_if_small(view_days), "day")

@@ -13,6 +13,7 @@ two footprints. Three steps, each on what the one before left open, avoid compar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightpulse.functions.columns import evaluated_once
 from flightpulse.functions.geo import grid_cell
 from flightpulse.functions.measures import set_of
 from flightpulse.operators.joins import broadcast_if_small
@@ -21,6 +22,7 @@ from flightpulse.operators.tracks import LEG, leg_steps, summarise_legs
 from flightpulse.session import materialize
 
 _SORT_ORDERS = 8
+_SIGNATURE_LENGTH = 8
 _BITMAPS = ("bits_0", "bits_1")
 
 # Keeps floating-point error from excluding a pair that lies exactly on a bound.
@@ -78,14 +80,18 @@ def _whole() -> Column:
     return F.struct("footprint", "cells", "holders")
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    """From the structs ``own`` and ``other``, the match that ``other`` offers, if it offers one."""
+def _with_similarity(pairs: DataFrame) -> DataFrame:
+    """Compare the footprints in the structs ``own`` and ``other``."""
+    own, other, shared = F.col("own.cells"), F.col("other.cells"), F.col("shared")
+    counted = pairs.withColumn("shared", evaluated_once(F.size(F.array_intersect(own, other))))
+    return counted.withColumn("similarity", shared / (F.size(own) + F.size(other) - shared))
+
+
+def _offers(pairs: DataFrame) -> DataFrame:
+    """The match that ``other`` offers to ``own``, if another aircraft holds it."""
     own, other = F.col("own"), F.col("other")
-    shared = F.size(F.array_intersect(own.cells, other.cells))
     return pairs.where(_other_than(own.holders[0].icao24, other.holders).isNotNull()).select(
-        own.footprint.alias("footprint"),
-        (shared / (F.size(own.cells) + F.size(other.cells) - shared)).alias("similarity"),
-        other.holders.alias("partners"),
+        own.footprint.alias("footprint"), "similarity", other.holders.alias("partners")
     )
 
 
@@ -95,21 +101,25 @@ def _best(matches: DataFrame) -> DataFrame:
 
 
 def _twins(footprints: DataFrame) -> DataFrame:
-    return _scored(footprints.select(_whole().alias("own"), _whole().alias("other")))
+    with_itself = {"own": _whole(), "other": _whole(), "similarity": F.lit(1.0)}
+    return _offers(footprints.withColumns(with_itself))
 
 
 def _sorted_neighbours(footprints: DataFrame) -> DataFrame:
-    signature = F.sort_array(F.transform("cells", lambda cell: F.hash(cell, "sort_order")))
-    signed = footprints.withColumn(
-        "sort_order", F.explode(F.lit(list(range(_SORT_ORDERS))))
-    ).select("sort_order", signature.alias("signature"), "footprint", _whole().alias("entry"))
-    later, earlier = F.col("entry"), F.col("previous.entry")
-    both_ways = F.array(
-        F.struct(later.alias("own"), earlier.alias("other")),
-        F.struct(earlier.alias("own"), later.alias("other")),
+    hashes = F.sort_array(F.transform("cells", lambda cell: F.hash(cell, "sort_order")))
+    signed = (
+        footprints.withColumn("sort_order", F.explode(F.lit(list(range(_SORT_ORDERS)))))
+        .withColumn("signature", evaluated_once(F.slice(hashes, 1, _SIGNATURE_LENGTH)))
+        .select("sort_order", "signature", "footprint", _whole().alias("own"))
+    )
+    turned = F.struct(F.col("other").alias("own"), F.col("own").alias("other"))
+    return _offers(
+        with_previous(signed, ["sort_order"], ["signature", "footprint"], ["own"])
+        .withColumn("other", F.col("previous.own"))
+        .transform(_with_similarity)
+        .where(F.col("similarity") > 0)
+        .select("similarity", F.inline(F.array(F.struct("own", "other"), turned)))
     )
-    neighbours = with_previous(signed, ["sort_order"], ["signature", "footprint"], ["entry"])
-    return _scored(neighbours.select(F.inline(both_ways))).where(F.col("similarity") > 0)
 
 
 def _exact_matches(open_footprints: DataFrame, footprints: DataFrame) -> DataFrame:
@@ -120,15 +130,14 @@ def _exact_matches(open_footprints: DataFrame, footprints: DataFrame) -> DataFra
     )
     popularity = broadcast_if_small(materialize(postings.groupBy("cell").count()))
     rarest_first = Window.partitionBy("outline.footprint").orderBy("count", "cell")
+    fitting_sizes = F.sequence(_size_class(size * wanted), _size_class(size / wanted))
     probes = (
         open_footprints.withColumn("outline", _outline())
         .select("outline", "wanted", F.explode("cells").alias("cell"))
         .join(popularity, "cell")
         .withColumn("rarer_cells", F.row_number().over(rarest_first) - 1)
         .where(F.col("rarer_cells") <= size * (1 - wanted))
-        .withColumn(
-            "size_class", F.explode(F.sequence(_size_class(size * wanted), _size_class(size / wanted)))
-        )
+        .withColumn("size_class", F.explode(fitting_sizes))
         .withColumnRenamed("outline", "probe")
     )
     probe, outline = F.col("probe"), F.col("outline")
@@ -143,7 +152,7 @@ def _exact_matches(open_footprints: DataFrame, footprints: DataFrame) -> DataFra
     for side in ("own", "other"):
         lookup = footprints.select(F.col("footprint").alias(f"{side}_id"), _whole().alias(side))
         candidates = candidates.join(lookup, f"{side}_id")
-    return _scored(candidates)
+    return _offers(_with_similarity(candidates))
 
 
 def _size_class(size: Column) -> Column:

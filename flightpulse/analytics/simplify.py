@@ -1,27 +1,33 @@
 """Reduce every leg to the points needed to draw it, by the Douglas-Peucker rule in the flat plane.
 
-A leg of ordinary size is simplified in one piece inside a task. A leg with too many points for that
-is first split by the same rule with distributed aggregations, until every piece is small enough.
+A track of ordinary size is simplified inside one task. A longer one is first cut into legs, and
+those are split by the same rule with distributed aggregations until every piece is small enough.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import clamp, first_that_applies
 from flightpulse.functions.measures import largest, number_of, smallest
 from flightpulse.functions.times import period_number
-from flightpulse.operators.joins import broadcast_if_small, join_null_safe, with_group_measures
-from flightpulse.operators.kernels import douglas_peucker
+from flightpulse.operators.crowds import in_crowded_group
+from flightpulse.operators.joins import join_null_safe, with_group_measures
+from flightpulse.operators.kernels import simplified_legs
 from flightpulse.operators.ordered import with_row_number
 from flightpulse.operators.spans import spans_per_period, with_session_start
-from flightpulse.operators.tracks import LEG, TRACK, located_reports, track_points
+from flightpulse.operators.tracks import LEG, TRACK, located_reports, timed_reports, track_points
 from flightpulse.session import materialize
 from flightpulse.settings import LEG_GAP
 
-POINTS_PER_PIECE = 100_000
+POINTS_PER_PIECE = 50_000
+
+_POINT = ("created_at", "id", "lat", "lon")
+_RESULT = ("id", *LEG, "point_no", "created_at", "lat", "lon")
 
 # A piece is named by its leg and its first time. Neighbouring pieces share their end point.
 _PIECE = ["leg", "piece"]
@@ -31,49 +37,59 @@ def simplify_paths(
     logs: DataFrame, tolerance: float = 0.01, points_per_piece: int = POINTS_PER_PIECE
 ) -> DataFrame:
     """The kept points, numbered within their leg. ``tolerance`` is in degrees."""
-    spans = spans_per_period(located_reports(logs), TRACK, "created_at", LEG_GAP)
-    leg_size = F.sum("reports").over(Window.partitionBy(*LEG))
-    legs = materialize(
-        with_session_start(spans, TRACK, LEG_GAP).select(
-            *LEG, "period", (leg_size > points_per_piece).alias("oversized")
-        )
+    is_long = in_crowded_group(timed_reports(logs), TRACK, points_per_piece)
+    if is_long is None:
+        return _simplify_tracks(logs, tolerance)
+    return _simplify_tracks(logs.where(~is_long), tolerance).unionByName(
+        _simplify_long_tracks(logs.where(is_long), tolerance, points_per_piece)
     )
-    points = join_null_safe(
-        track_points(logs).withColumn("period", period_number("created_at", LEG_GAP)),
-        broadcast_if_small(legs),
+
+
+def _simplify_tracks(logs: DataFrame, tolerance: float) -> DataFrame:
+    return _kept_points(located_reports(logs), TRACK, tolerance).select(*_RESULT)
+
+
+def _simplify_long_tracks(logs: DataFrame, tolerance: float, points_per_piece: int) -> DataFrame:
+    points = materialize(track_points(logs).select(*TRACK, *_POINT))
+    spans = spans_per_period(points, TRACK, "created_at", LEG_GAP)
+    legs = join_null_safe(
+        points.withColumn("period", period_number("created_at", LEG_GAP)),
+        with_session_start(spans, TRACK, LEG_GAP),
         [*TRACK, "period"],
     ).select(
         F.struct(*LEG).alias("leg"),
         F.col("started_at").alias("piece"),
-        F.struct("created_at", "id", "lat", "lon").alias("point"),
-        "oversized",
+        F.struct(*_POINT).alias("point"),
     )
+    pieces = _split(legs, tolerance, points_per_piece).select(*_PIECE, "point.*")
+    kept = materialize(_kept_points(pieces, _PIECE, tolerance).select("leg.*", *_POINT).distinct())
+    return with_row_number(kept, LEG, ["created_at"], "point_no").select(*_RESULT)
 
-    kept = _simplify_pieces(points.where(~F.col("oversized")), tolerance)
-    if not legs.where("oversized").isEmpty():
-        pieces = _split(points.where("oversized").drop("oversized"), tolerance, points_per_piece)
-        once_each = materialize(_simplify_pieces(pieces, tolerance).drop("point_no").distinct())
-        kept = kept.unionByName(with_row_number(once_each, ["leg"], ["point"], "point_no"))
-    return kept.select(
-        "point.id", "leg.*", "point_no", "point.created_at", "point.lat", "point.lon"
-    )
 
+def _kept_points(reports: DataFrame, line: Sequence[str], tolerance: float) -> DataFrame:
+    """Simplify the legs within each ``line``, a group of reports that is known to fit in a task."""
+    gap = np.timedelta64(LEG_GAP)
 
-def _simplify_pieces(points: DataFrame, tolerance: float) -> DataFrame:
-    @F.arrow_udf("array<boolean>")
-    def keep_flags(lon: pa.Array, lat: pa.Array) -> pa.Array:
-        lengths = lon.value_lengths().to_numpy()
-        flags = douglas_peucker(lon.flatten().to_numpy(), lat.flatten().to_numpy(), lengths, tolerance)
-        return pa.ListArray.from_arrays([0, *lengths.cumsum()], flags)
+    @F.arrow_udf("array<struct<index:bigint,leg_start:bigint,point_no:bigint>>")
+    def picks(lines: pa.Array) -> pa.Array:
+        columns = (lines.flatten().field(name).to_numpy() for name in _POINT)
+        counts, *fields = simplified_legs(lines.value_lengths().to_numpy(), *columns, gap, tolerance)
+        picked = pa.StructArray.from_arrays(fields, ["index", "leg_start", "point_no"])
+        return pa.ListArray.from_arrays([0, *counts.cumsum()], picked)
 
-    kept = F.filter("line", lambda _, index: F.col("keep")[index])
+    points = F.col("points")
     return (
-        points.repartition(*_PIECE)
-        .groupBy("piece", "leg")
-        .agg(F.sort_array(F.collect_list("point")).alias("line"))
-        .withColumn("keep", keep_flags("line.lon", "line.lat"))
-        .select("leg", F.posexplode(kept).alias("index", "point"))
-        .select("leg", "point", (F.col("index") + 1).cast("bigint").alias("point_no"))
+        reports.repartition(*line)
+        .groupBy(*line)
+        .agg(F.collect_list(F.struct(*_POINT)).alias("points"))
+        .withColumn("picks", picks(points))
+        .select("*", F.inline("picks"))
+        .select(
+            *line,
+            points[F.col("leg_start")].created_at.alias("started_at"),
+            "point_no",
+            *(points[F.col("index")][name].alias(name) for name in _POINT),
+        )
     )
 
 

@@ -1,10 +1,13 @@
 """Untangle the reports of a shared address into one track per real aircraft.
 
 A *fix* is one position of an address at one time. Callsigns do most of the work: the fixes of one
-callsign form a track, across gaps that an aircraft can have flown, unless that callsign is itself in
-two places at once. All other fixes are *loose* and are placed by how aircraft move. Each picks the
-fix that best explains where it came from and the one that best explains where it went. Loose fixes
-that pick each other form a chain, and a chain joins the one named track that it fits best.
+callsign form a track, across gaps that an aircraft can have flown, unless that callsign is itself
+in two places at once. All other fixes are *loose* and are placed by how aircraft move.
+
+A fix has two *ends*, facing forward and backward in time. A loose end picks the end facing it that
+best explains the hop between them. Loose fixes that pick each other form a chain, and a chain joins
+the named track that it fits best. Short hops are settled first, so the wider searches meet only the
+few ends that are still open.
 """
 
 from datetime import timedelta
@@ -14,32 +17,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.addresses import CONFLICT_SPREAD, conflicting_moments, position_spread
-from flightpulse.functions.geo import distance_km, earth_centred
+from flightpulse.functions.geo import earth_centred
 from flightpulse.functions.measures import believable_readings
 from flightpulse.functions.text import null_if_empty, strip
-from flightpulse.functions.times import epoch_seconds, period_number, seconds_between
+from flightpulse.functions.times import EPOCH, moment, period_number, seconds_between
 from flightpulse.operators.components import with_component
 from flightpulse.operators.joins import broadcast_if_small
-from flightpulse.operators.keyed import first_per_key
+from flightpulse.operators.keyed import first_per_key, latest_per_key
 from flightpulse.operators.neighbours import candidates_within_reach
-from flightpulse.operators.tracks import located_reports
+from flightpulse.operators.tracks import SLICE_LENGTH, located_reports
 from flightpulse.session import materialize
 from flightpulse.settings import LEG_GAP, MAX_GROUND_SPEED
 
-# A callsign's track survives a silence of this length if the aircraft can have covered the distance.
+# A callsign's track survives a silence this long if the aircraft can have covered the distance.
 NAMED_GAP = timedelta(hours=1)
 
-# A loose fix looks this far in time, and further only in a direction in which it found nothing.
-SEARCH_STEPS = (timedelta(seconds=90), LEG_GAP)
+# How far in time each search looks.
+SEARCH_STEPS = (timedelta(minutes=1), timedelta(minutes=4), LEG_GAP)
 
 # How far a hop may deviate from steady flight for one unit of misfit, and the misfit allowed.
 _POSITION_NOISE_KM = 0.3
-_SPEED_NOISE_SHARE = 0.15
+_SPEED_NOISE_SHARE = 0.1
+_COURSE_NOISE_SHARE = 0.15
+_VELOCITY_NOISE = 10.0
+_USUAL_ACCELERATION = 0.3
 _ALTITUDE_NOISE_M = 100.0
 _USUAL_CLIMB_RATE = 8.0
-_MAX_MISFIT = 4.0
+_MAX_MISFIT = 3.0
 
 _FIX = ["icao24", "created_at", "lat", "lon"]
+_END = ["fix", "forward"]
+_AXES = ("x", "y", "z")
 
 
 def split_shared_addresses(logs: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def split_shared_addresses(logs: DataFrame) -> DataFrame:
     reports = located_reports(logs).join(shared, "icao24", "left_semi")
     fixes = materialize(_with_named_track(materialize(_fixes(reports))))
     placed = fixes.where(F.col("track_id").isNotNull()).unionByName(_place_loose_fixes(fixes))
-    tracks = placed.select(*_FIX, "track_id", F.col("name").alias("track_callsign"))
+    tracks = placed.select(*_FIX, "track_id", F.col("label").alias("track_callsign"))
     return reports.join(tracks, _FIX).select(
         "id", "icao24", "callsign", "created_at", "lat", "lon", "track_id", "track_callsign"
     )
@@ -61,31 +69,40 @@ def split_shared_addresses(logs: DataFrame) -> DataFrame:
 def _fixes(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*_FIX).agg(
         F.min("id").alias("fix"),
-        F.max(null_if_empty(F.upper(strip("callsign")))).alias("name"),
+        F.max(null_if_empty(F.upper(strip("callsign")))).alias("label"),
         *(F.min(reading).alias(name) for name, reading in believable_readings().items()),
     )
 
 
+def _place() -> Column:
+    """The row's time and position as plain numbers, which are cheap to compare pair by pair."""
+    axes = (axis.alias(name) for name, axis in zip(_AXES, earth_centred(), strict=True))
+    return F.struct(seconds_between(moment(EPOCH), "created_at").alias("second"), *axes)
+
+
+def _length(*parts: Column) -> Column:
+    return F.sqrt(sum(F.pow(part, 2) for part in parts))
+
+
 def _hop(start: Column, end: Column) -> tuple[Column, Column, Column]:
-    """The seconds and kilometres between two fixes, and whether an aircraft can cover them."""
-    seconds = F.abs(seconds_between(start.created_at, end.created_at))
-    kilometres = distance_km(start.lat, start.lon, end.lat, end.lon)
-    return seconds, kilometres, kilometres <= seconds * MAX_GROUND_SPEED / 1000 + _POSITION_NOISE_KM
+    """The seconds and kilometres between two places, and whether an aircraft can cover them."""
+    seconds = F.abs(end.second - start.second)
+    km = _length(*(end[axis] - start[axis] for axis in _AXES))
+    return seconds, km, km <= seconds * (MAX_GROUND_SPEED / 1000) + _POSITION_NOISE_KM
 
 
 def _with_named_track(fixes: DataFrame) -> DataFrame:
     """Add ``track_id``, null for loose fixes. The windows see one row per callsign and period."""
     fixes = fixes.withColumn("period", period_number("created_at", LEG_GAP))
-    span = ["icao24", "name", "period"]
-    place = F.struct("created_at", "lat", "lon")
-    in_order = Window.partitionBy("icao24", "name").orderBy("period")
-    stretch = Window.partitionBy("icao24", "name", "stretch")
+    span = ["icao24", "label", "period"]
+    in_order = Window.partitionBy("icao24", "label").orderBy("period")
+    stretch = Window.partitionBy("icao24", "label", "stretch")
     silence, _, can_be_flown = _hop(F.col("last_before"), F.col("first"))
     continues = (silence <= LEG_GAP.total_seconds()) | (
         can_be_flown & (silence <= NAMED_GAP.total_seconds())
     )
     spans = (
-        fixes.where(F.col("name").isNotNull())
+        fixes.where(F.col("label").isNotNull())
         .groupBy(*span, "created_at")
         .agg(
             *(F.min(column).alias(column) for column in ("fix", "lat", "lon")),
@@ -94,8 +111,8 @@ def _with_named_track(fixes: DataFrame) -> DataFrame:
         .groupBy(*span)
         .agg(
             F.min("fix").alias("fix"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
+            F.min(_place()).alias("first"),
+            F.max(_place()).alias("last"),
             F.max("spread").alias("spread"),
         )
         .withColumn("last_before", F.lag("last").over(in_order))
@@ -109,65 +126,104 @@ def _with_named_track(fixes: DataFrame) -> DataFrame:
 
 
 def _place_loose_fixes(fixes: DataFrame) -> DataFrame:
-    loose = fixes.where(F.isnull("track_id"))
-    picks = _picks(loose, fixes)
-    picked_back = picks.select(F.col("partner").alias("fix"), F.col("fix").alias("partner"))
-    mutual = picks.join(picked_back, ["fix", "partner"], "left_semi").select("fix", "partner")
-    chained = with_component(loose, "fix", mutual)
-    best_named = F.min(F.when(F.col("home.track_id").isNotNull(), F.struct("cost", "home")))
+    links = _links(materialize(_with_track_neighbours(fixes)))
+    between_loose = links.where(F.isnull("home")).select("fix", "partner")
+    chained = materialize(with_component(fixes.where(F.isnull("track_id")), "fix", between_loose))
+    home, duration = F.min("home"), seconds_between(F.min("created_at"), F.max("created_at"))
     chains = (
-        chained.join(picks, "fix", "left")
+        chained.join(links, "fix", "left")
         .groupBy("component")
-        .agg(best_named["home"].alias("home"), F.max("name").alias("own_name"))
+        .agg(F.when(duration < home.room, home).alias("home"), F.max("label").alias("own_label"))
     )
     return (
         chained.join(chains, "component")
         .withColumn("track_id", F.coalesce("home.track_id", "component"))
-        .withColumn("name", F.coalesce("home.name", "own_name"))
+        .withColumn("label", F.coalesce("home.label", "own_label"))
         .select(*fixes.columns)
     )
 
 
-def _picks(loose: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Each loose fix's best ``partner`` before it and after it, with the partner's ``home`` track."""
-    searching = loose.withColumn("forward", F.explode(F.lit([True, False])))
-    picks = []
-    for reach in SEARCH_STEPS:
-        hops = _plausible_hops(searching, fixes, reach.total_seconds())
-        best = first_per_key(hops, ["fix", "forward"], ["cost", "partner"], 1, "rank")
-        picks.append(materialize(best))
-        searching = searching.join(picks[-1], ["fix", "forward"], "left_anti")
-    return reduce(DataFrame.unionByName, picks)
+def _with_track_neighbours(fixes: DataFrame) -> DataFrame:
+    """The loose fixes, and one fix per named track and time with the places before and after."""
+    fixes = fixes.withColumn("place", _place())
+    track_slice = Window.partitionBy("track_id", period_number("created_at", SLICE_LENGTH))
+    in_order = track_slice.orderBy("created_at")
+    return (
+        latest_per_key(fixes.dropna(subset="track_id"), ["track_id", "created_at"], ["fix"])
+        .withColumn("before", F.lag("place").over(in_order))
+        .withColumn("after", F.lead("place").over(in_order))
+        .unionByName(fixes.where(F.isnull("track_id")), allowMissingColumns=True)
+        .drop("created_at", "lat", "lon")
+    )
 
 
-def _plausible_hops(searching: DataFrame, fixes: DataFrame, reach_seconds: float) -> DataFrame:
-    reach_km = reach_seconds * MAX_GROUND_SPEED / 1000 + _POSITION_NOISE_KM
-    axes = [(epoch_seconds("created_at"), reach_seconds)]
-    axes += [(axis, reach_km) for axis in earth_centred()]
-    a, b = F.col("a"), F.col("b")
-    seconds, kilometres, can_be_flown = _hop(a, b)
-    expected_km = F.coalesce((a.velocity + b.velocity) / 2, a.velocity, b.velocity) * seconds / 1000
-    off_pace = (kilometres - expected_km) / (_POSITION_NOISE_KM + _SPEED_NOISE_SHARE * expected_km)
-    off_level = (a.altitude - b.altitude) / (_ALTITUDE_NOISE_M + _USUAL_CLIMB_RATE * seconds)
-    # A position that repeats exactly is one aircraft's frozen report, whatever its velocity says.
-    misfit = F.when(kilometres == 0, 0.0).otherwise(
-        F.hypot(F.coalesce(off_pace, F.lit(1.0)), F.coalesce(off_level, F.lit(1.0)))
+def _links(fixes: DataFrame) -> DataFrame:
+    """The loose ends that found a ``partner``: one that picked them too, or one with a ``home``."""
+    beyond = F.when(F.col("forward"), F.col("after")).otherwise(F.col("before"))
+    # A hop must fit in the ``room`` that a named track leaves, and keep to the track's course.
+    ends = (
+        fixes.withColumn("forward", F.explode(F.lit([True, False])))
+        .withColumn("room", F.coalesce(_hop(F.col("place"), beyond)[0], F.lit(float("inf"))))
+        .withColumn("on_course", F.coalesce(beyond, "before", "after"))
+        .drop("before", "after")
     )
-    in_direction = F.when(a.forward, b.created_at > a.created_at).otherwise(
-        b.created_at < a.created_at
+    pair = Window.partitionBy(F.least("fix", "partner"), F.greatest("fix", "partner"))
+    links = []
+    for reach in SEARCH_STEPS:
+        picks = first_per_key(_plausible_hops(ends, reach), _END, ["cost", "partner"], 1, "rank")
+        settled = materialize(
+            picks.withColumn("is_mutual", F.count("*").over(pair) == 2)
+            .where(F.col("is_mutual") | F.col("home").isNotNull())
+            .select(*_END, "partner", "home")
+        )
+        links.append(settled)
+        ends = ends.where(F.col("room") > reach.total_seconds()).join(settled, _END, "left_anti")
+    return reduce(DataFrame.unionByName, links)
+
+
+def _plausible_hops(ends: DataFrame, reach: timedelta) -> DataFrame:
+    limit, forward = reach.total_seconds(), F.col("forward")
+    # Ends that face each other within the limit are half of it apart at most, once both lean in.
+    leaning = F.col("place.second") + F.when(forward, limit / 4).otherwise(-limit / 4)
+    reach_km = limit * MAX_GROUND_SPEED / 1000 + _POSITION_NOISE_KM
+    pairs = candidates_within_reach(
+        ends.where(F.isnull("track_id")).withColumn("side", forward),
+        ends.withColumn("side", ~forward),
+        ["icao24", "side"],
+        [(leaning, limit / 2), *((F.col("place")[axis], reach_km) for axis in _AXES)],
+        cell_reaches=4,
     )
-    names_agree = F.coalesce(a["name"] == b["name"], F.lit(True))
+    a, b = F.col("a"), F.col("b")
+    seconds, _, can_be_flown = _hop(a.place, b.place)
+    is_ahead = (a.forward == (b.place.second > a.place.second)) & (seconds > 0)
+    labels_agree = F.coalesce(a.label == b.label, F.lit(True))
+    is_possible = is_ahead & (seconds <= limit) & (seconds < b.room) & can_be_flown & labels_agree
+    home = F.struct("cost", "b.track_id", "b.label", "b.room")
     return (
-        candidates_within_reach(searching, fixes, ["icao24"], axes, cell_reaches=2)
-        .where(in_direction & (seconds <= reach_seconds) & names_agree & can_be_flown)
-        .withColumn("misfit", misfit)
+        pairs.withColumn("misfit", F.when(is_possible, _misfit(a, b)))
         .where(F.col("misfit") <= _MAX_MISFIT)
-        .select(
-            "a.fix",
-            "a.forward",
-            b.fix.alias("partner"),
-            F.struct("b.track_id", "b.name").alias("home"),
-            # The longer the hop, the more room there is for a stranger to fit by chance.
-            (F.col("misfit") + 3 * F.log(seconds)).alias("cost"),
-        )
+        # The longer the hop, the more room there is for a stranger to fit by chance.
+        .withColumn("cost", F.col("misfit") + 3 * F.log(seconds))
+        .withColumn("home", F.when(b.track_id.isNotNull(), home))
+        .select("a.fix", "a.forward", b.fix.alias("partner"), "cost", "home")
+    )
+
+
+def _misfit(a: Column, b: Column) -> Column:
+    """How unlike steady flight a hop is. A comparison that lacks a reading counts as middling."""
+    seconds, km, _ = _hop(a.place, b.place)
+    expected_km = F.coalesce((a.velocity + b.velocity) / 2, a.velocity, b.velocity) * seconds / 1000
+    progress = (a.place.second - b.place.second) / (b.on_course.second - b.place.second)
+    drift = (
+        a.place[axis] - b.place[axis] - progress * (b.on_course[axis] - b.place[axis])
+        for axis in _AXES
     )
+    deviations = (
+        (km - expected_km) / (_POSITION_NOISE_KM + _SPEED_NOISE_SHARE * expected_km),
+        _length(*drift) / (_POSITION_NOISE_KM + _COURSE_NOISE_SHARE * km),
+        (a.velocity - b.velocity) / (_VELOCITY_NOISE + _USUAL_ACCELERATION * seconds),
+        (a.altitude - b.altitude) / (_ALTITUDE_NOISE_M + _USUAL_CLIMB_RATE * seconds),
+    )
+    # A position that repeats exactly is one aircraft's frozen report, whatever its velocity says.
+    misfit = _length(*(F.coalesce(deviation, F.lit(1.0)) for deviation in deviations))
+    return F.when(km == 0, 0.0).otherwise(misfit)

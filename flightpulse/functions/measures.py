@@ -1,9 +1,9 @@
 """Velocity bands and aggregates that can be computed in stages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import ColumnOrName, as_column, first_that_applies
@@ -48,10 +48,14 @@ def most_frequent(value: str, count: str) -> Column:
 
 
 class Measure(NamedTuple):
-    """An aggregate in two stages: over a part of a group, and over the parts' results."""
+    """An aggregate in two stages: over a part of a group, and over the parts' results.
+
+    Parts are also told apart by the columns in ``split_by``.
+    """
 
     partial: Column
     merge: Callable[[str], Column]
+    split_by: tuple[str, ...] = ()
 
 
 def total(value: ColumnOrName) -> Measure:
@@ -70,6 +74,24 @@ def largest(value: ColumnOrName) -> Measure:
     return Measure(F.max(value), F.max)
 
 
+def first_point(*columns: str) -> Measure:
+    """The time and the numeric ``columns`` of the earliest point, as a struct."""
+    fields = (F.min_by(name, "created_at").alias(name) for name in ("created_at", *columns))
+    return Measure(F.struct(*fields), F.min)
+
+
+def last_point(*columns: str) -> Measure:
+    """The time and the numeric ``columns`` of the latest point, as a struct."""
+    fields = (F.max_by(name, "created_at").alias(name) for name in ("created_at", *columns))
+    return Measure(F.struct(*fields), F.max)
+
+
+def first_label(column: str) -> Measure:
+    """The earliest point's text. Spark groups by text in a hash table, but sorts to aggregate it."""
+    since = F.struct(F.min("created_at").alias("since"), column)
+    return Measure(since, lambda parts: F.min(parts)[column], split_by=(column,))
+
+
 def set_of(value: ColumnOrName) -> Measure:
     """The sorted distinct values; only for values from a bounded domain."""
     return Measure(
@@ -78,5 +100,8 @@ def set_of(value: ColumnOrName) -> Measure:
     )
 
 
-def partials(measures: dict[str, Measure]) -> list[Column]:
-    return [measure.partial.alias(name) for name, measure in measures.items()]
+def partials(rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """The first stage: ``keys`` and each measure's partial results."""
+    split_by = [column for measure in measures.values() for column in measure.split_by]
+    results = F.struct(*(measure.partial.alias(name) for name, measure in measures.items()))
+    return rows.groupBy(*keys, *split_by).agg(results.alias("_part")).select(*keys, "_part.*")

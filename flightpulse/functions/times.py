@@ -17,9 +17,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_EPOCH = datetime(1970, 1, 1)
-_FIRST_SECOND = (datetime.min - _EPOCH) // SECOND
-_LAST_SECOND = (datetime.max - _EPOCH) // SECOND
+EPOCH = datetime(1970, 1, 1)
+
+_FIRST_SECOND = (datetime.min - EPOCH) // SECOND
+_LAST_SECOND = (datetime.max - EPOCH) // SECOND
 
 
 def utc_now() -> datetime:
@@ -41,7 +42,7 @@ def moment(value: datetime) -> Column:
 
 
 def within(time: ColumnOrName, start: datetime, end: datetime) -> Column:
-    """Both ends are included. The comparison reaches the Parquet scan."""
+    """Both ends are included."""
     return as_column(time).between(moment(start), moment(end))
 
 
@@ -71,7 +72,7 @@ def next_period_number(time: ColumnOrName, length: timedelta) -> Column:
 
 
 def period_start(number: ColumnOrName, length: timedelta) -> Column:
-    return moment(_EPOCH) + F.lit(length) * as_column(number)
+    return moment(EPOCH) + F.lit(length) * as_column(number)
 
 
 def floor_time(time: ColumnOrName, length: timedelta) -> Column:

@@ -1,4 +1,4 @@
-"""Judge every message, keep the good ones typed and set the faulty ones aside with the reason."""
+"""Check every message, keep the good ones typed and set the faulty ones aside with the reason."""
 
 import logging
 from typing import NamedTuple
@@ -35,7 +35,7 @@ def verdict(box: Box = HOME_BOX) -> Column:
         "empty": F.length("msg_value") > 0,
         "malformed": F.col("is_object"),
         "no_key": non_empty("icao24"),
-        "no_time": F.col("epoch_seconds").isNotNull(),
+        "no_time": F.col("timestamp").isNotNull(),
         "no_position": inside(_WORLD, "latitude", "longitude"),
         "outside_box": inside(box, "latitude", "longitude"),
     }
@@ -61,7 +61,6 @@ def screen_messages(messages: DataFrame, warehouse: Warehouse, box: Box = HOME_B
         decode(messages)
         .withColumn("verdict", verdict(box))
         .withColumn("msg_value", F.when(is_faulty, F.col("msg_value")))
-        .withColumnRenamed("epoch_seconds", "timestamp")
     )
     counts, *_ = run_side_by_side(
         messages.sparkSession,

@@ -49,7 +49,7 @@ def archive_table(warehouse: Warehouse) -> Table:
 def archive_snapshots(polls: DataFrame, archive: Table) -> int:
     """Append the full states of the polls that the archive lacks, and return their number."""
     states = aircraft_states(_not_among(polls, archive.read()))
-    return archive.append(states.withColumn("snapshot_time", from_epoch_seconds("epoch_seconds")))
+    return archive.append(states.withColumn("snapshot_time", from_epoch_seconds("timestamp")))
 
 
 def _not_among(polls: DataFrame, done: DataFrame) -> DataFrame:

@@ -24,12 +24,14 @@ def upsert_figures(table: Table, figures: DataFrame, run_time: datetime) -> Data
     stored = table.snapshot()
     stamped = figures.withColumn("created_at", moment(run_time))
     key = table.schema.names[0]
-    merged = materialize(upsert(stored.read(), stamped, key, preserve=["created_at"]))
+    merged = upsert(stored.read(), stamped, key, preserve=["created_at"])
     table.replace(stored, merged)
     return merged
 
 
-def summarise_days(logs: DataFrame, daily: Table, days: Collection[date], run_time: datetime) -> None:
+def summarise_days(
+    logs: DataFrame, daily: Table, days: Collection[date], run_time: datetime
+) -> None:
     """Upsert the figures of the given days. A day without reports gets 0 and a null altitude."""
     wanted = logs.sparkSession.createDataFrame(pa.table({"summary_date": list(days)}))
     figures = wanted.join(daily_figures(logs), "summary_date", "left").fillna(0, ["total_flights"])
@@ -46,7 +48,7 @@ def summarise_yesterday(logs: DataFrame, daily: Table, run_time: datetime) -> No
 def backfill_days(logs: DataFrame, daily: Table, run_time: datetime) -> DataFrame:
     """Recompute every finished day in the history. Returns the table with each row's outcome."""
     finished = logs.where(F.col("created_at") < moment(start_of_day(run_time)))
-    return upsert_figures(daily, daily_figures(finished), run_time)
+    return upsert_figures(daily, materialize(daily_figures(finished)), run_time)
 
 
 def summarise_hours(logs: DataFrame, hourly: Table, run_time: datetime) -> None:

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import finite_or_null
-from flightpulse.functions.measures import believable_readings, largest, number_of, smallest, total
+from flightpulse.functions.measures import (
+    believable_readings,
+    first_label,
+    first_point,
+    largest,
+    last_point,
+    number_of,
+    total,
+)
 from flightpulse.functions.times import seconds_between
 from flightpulse.operators.joins import broadcast_if_small
 from flightpulse.operators.tracks import LEG, leg_steps, summarise_legs
@@ -40,12 +48,13 @@ def described_legs(logs: DataFrame, carrier_classes: DataFrame, min_points: int
         "climb_rate": F.when(rate >= _LEVEL_RATE, rate),
         "descent_rate": F.when(rate <= -_LEVEL_RATE, rate),
     }
-    end = F.struct("created_at", "lat", "lon", "altitude", "airline")
+    place = ("lat", "lon", "altitude")
     legs = summarise_legs(
         leg_steps(logs.withColumns(believable_readings()), "altitude").withColumn("climb", climb),
         points=number_of(),
-        first=smallest(end),
-        last=largest(end),
+        airline=first_label("airline"),
+        first=first_point(*place),
+        last=last_point(*place),
         top_altitude=largest(altitude),
         top_velocity=largest(velocity),
         **{f"{name}_sum": total(value) for name, value in averaged.items()},
@@ -53,7 +62,7 @@ def described_legs(logs: DataFrame, carrier_classes: DataFrame, min_points: int
     )
     features = [
         *(F.try_divide(f"{name}_sum", f"{name}_count") for name in averaged),
-        *(F.col(side)[name] for side in ("first", "last") for name in ("lat", "lon", "altitude")),
+        *(F.col(side)[name] for side in ("first", "last") for name in place),
         F.col("top_altitude"),
         F.col("top_velocity"),
         F.col("last.lon") - F.col("first.lon"),
@@ -62,7 +71,6 @@ def described_legs(logs: DataFrame, carrier_classes: DataFrame, min_points: int
     vector = F.array(*(F.coalesce(finite_or_null(value), F.lit(_MISSING)) for value in features))
     return (
         legs.where(F.col("points") >= min_points)
-        .withColumn("airline", F.col("first.airline"))
         .join(broadcast_if_small(carrier_classes), "airline", "left")
         .select(
             *LEG,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import clamp, evaluated_once, finite_or_null, first_that_applies
 from flightpulse.functions.times import moment, seconds_between
-from flightpulse.operators.tracks import along_tracks, can_be_flown, earlier_in_leg, track_points
+from flightpulse.operators.tracks import along_tracks, can_be_flown, earlier_in_leg
 from flightpulse.settings import LEG_GAP
 
 _AXES = ("lat", "lon")
@@ -24,8 +24,8 @@ _RIDGE = 0.01
 
 def _motions(logs: DataFrame) -> DataFrame:
     """Points with two earlier ones in their leg, with what the earlier ones say about them."""
-    p1, p2, p3 = (F.col(f"p{back}") for back in range(1, _POINTS_BACK + 1))
-    earlier = {f"p{back}": earlier_in_leg(*_AXES, steps=back) for back in range(1, _POINTS_BACK + 1)}
+    earlier = {f"p{n}": earlier_in_leg(*_AXES, steps=n) for n in range(1, _POINTS_BACK + 1)}
+    p1, p2, p3 = map(F.col, earlier)
 
     def basis(origin: Column, before: Column, earliest: Column) -> Column:
         return F.struct(origin.alias("origin"), before.alias("before"), earliest.alias("earliest"))
@@ -49,7 +49,7 @@ def _motions(logs: DataFrame) -> DataFrame:
         parts[f"straight_{axis}"] = F.coalesce(pace * ahead, F.lit(0.0))
         parts[f"bend_{axis}"] = F.coalesce(change * ahead * (ahead + last_hop), F.lit(0.0))
     return (
-        along_tracks(track_points(logs), lookback=_POINTS_BACK * LEG_GAP, **earlier)
+        along_tracks(logs, lookback=_POINTS_BACK * LEG_GAP, **earlier)
         .where(p2.isNotNull())
         .withColumn("basis", evaluated_once(chosen))
         .select("id", "created_at", *_AXES, "basis.*")

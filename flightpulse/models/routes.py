@@ -1,7 +1,7 @@
 """The usual routes, learned as k-means clusters of the flights' shapes.
 
-A shape is a fixed number of waypoints at equal distances along the flight, so speed and reception do
-not matter, while direction does.
+A shape is a fixed number of waypoints at equal distances along the flight, so speed and reception
+do not matter, while direction does.
 """
 
 import math
@@ -13,36 +13,34 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.columns import evaluated_once
-from flightpulse.functions.geo import distance_km, earth_centred
+from flightpulse.functions.geo import earth_centred
 from flightpulse.models.outlines import leg_outlines
+from flightpulse.operators.kernels import evenly_spaced
 from flightpulse.operators.tracks import LEG
 from flightpulse.session import materialize
 
 WAYPOINTS = 8
-MAX_ROUTES = 500
+MAX_ROUTES = 200
 
 # A leg that covers less ground has no route.
 MIN_LENGTH_KM = 20.0
 
 _ROUTES = (
-    "prediction int, route_id int, route_legs bigint, "
+    "prediction int, route_id int, route_legs bigint, centre array<double>, "
     "typical_path array<struct<lat:double,lon:double>>"
 )
 
 
 def cluster_routes(logs: DataFrame, routes: int | None = None, seed: int = 0) -> DataFrame:
-    """Every leg with its route, that route's size and typical path, and its mean distance from it.
+    """Every leg with its route, that route's size and typical path, and its distance from that.
 
     Routes are numbered from 1, the busiest first. Unless given, their number is the square root of
-    the number of legs, up to ``MAX_ROUTES``. The route columns are null for a leg without a shape.
+    the number of legs, up to ``MAX_ROUTES``. The distance is the root mean square over the
+    waypoints. The route columns are null for a leg without a shape.
     """
-    legs = materialize(_with_waypoints(leg_outlines(logs)).select(*LEG, "waypoints"))
-    in_space = F.flatten(F.transform("waypoints", lambda at: F.array(*earth_centred(at.lat, at.lon))))
-    shaped = legs.where(F.col("waypoints").isNotNull()).withColumn(
-        "features", array_to_vector(in_space)
-    )
-    shapeless = legs.where(F.isnull("waypoints")).withColumn("prediction", F.lit(None).cast("int"))
+    legs = materialize(leg_outlines(logs).select(*LEG, _shape().alias("shape")))
+    shaped = legs.dropna(subset="shape").withColumn("features", array_to_vector("shape"))
+    shapeless = legs.where(F.isnull("shape")).withColumn("prediction", F.lit(None).cast("int"))
 
     assigned, centres, sizes = shapeless, [], []
     if shape_count := shaped.count():
@@ -51,48 +49,25 @@ def cluster_routes(logs: DataFrame, routes: int | None = None, seed: int = 0) ->
         assigned = model.transform(shaped).drop("features").unionByName(shapeless)
         centres, sizes = model.clusterCenters(), model.summary.clusterSizes
 
-    gaps = F.zip_with(
-        "waypoints", "typical_path", lambda own, usual: distance_km(own.lat, own.lon, usual.lat, usual.lon)
-    )
-    deviation = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap) / WAYPOINTS
-    route_table = logs.sparkSession.createDataFrame(_route_rows(centres, sizes), _ROUTES)
-    return assigned.join(F.broadcast(route_table), "prediction", "left").select(
+    squares = F.zip_with("shape", "centre", lambda own, usual: F.pow(own - usual, 2))
+    deviation = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, part: sum_ + part) / WAYPOINTS)
+    one_row_per_route = logs.sparkSession.createDataFrame(_route_rows(centres, sizes), _ROUTES)
+    return assigned.join(F.broadcast(one_row_per_route), "prediction", "left").select(
         *LEG, "route_id", "route_legs", deviation.alias("deviation_km"), "typical_path"
     )
 
 
-def _with_waypoints(legs: DataFrame) -> DataFrame:
-    outline, along = F.col("outline"), F.col("along")
-
-    def hop_km(point: Column, index: Column) -> Column:
-        before = F.get(outline, F.greatest(index - 1, F.lit(0)))
-        return distance_km(before.lat, before.lon, point.lat, point.lon)
-
-    def add_hop(covered: Column, hop: Column) -> Column:
-        return F.array_append(covered, F.coalesce(F.try_element_at(covered, F.lit(-1)), hop) + hop)
+def _shape() -> Column:
+    """The x, y and z of each waypoint of the row's ``outline`` in one list; null if it is short."""
 
-    length = F.try_element_at(along, F.lit(-1))
+    @F.arrow_udf("array<double>")
+    def waypoints(courses: pa.Array) -> pa.Array:
+        points = courses.flatten().flatten().to_numpy().reshape(-1, 3)
+        spaced, km = evenly_spaced(points, courses.value_lengths().to_numpy(), WAYPOINTS)
+        return pa.array(list(spaced.reshape(len(courses), -1)), mask=km < MIN_LENGTH_KM)
 
-    def waypoint(number: Column) -> Column:
-        target = length * (number / (WAYPOINTS - 1))
-        end = F.greatest(F.size(F.filter(along, lambda covered: covered < target)), F.lit(1))
-        return F.struct(target.alias("target"), end.alias("end"))
-
-    def position(at: Column) -> Column:
-        start, end = outline[at.end - 1], outline[at.end]
-        share = F.try_divide(at.target - along[at.end - 1], along[at.end] - along[at.end - 1])
-        share = F.coalesce(share, F.lit(0.0))
-        eastward = F.pmod(end.lon - start.lon + 180, 360) - 180
-        return F.struct(
-            (start.lat + share * (end.lat - start.lat)).alias("lat"),
-            (start.lon + share * eastward).alias("lon"),
-        )
-
-    covered_km = F.aggregate(F.transform(outline, hop_km), F.array().cast("array<double>"), add_hop)
-    waypoints = F.transform(F.transform(F.lit(list(range(WAYPOINTS))), waypoint), position)
-    return legs.withColumn("along", evaluated_once(covered_km)).withColumn(
-        "waypoints", F.when(length >= MIN_LENGTH_KM, waypoints)
-    )
+    course = F.transform("outline", lambda point: F.array(*earth_centred(point.lat, point.lon)))
+    return waypoints(F.when(F.size("outline") > 0, course).otherwise(F.lit([[0.0, 0.0, 0.0]])))
 
 
 def _route_rows(centres: list[np.ndarray], sizes: list[int]) -> pa.Table:
@@ -107,6 +82,7 @@ def _route_rows(centres: list[np.ndarray], sizes: list[int]) -> pa.Table:
             "prediction": busiest_first,
             "route_id": list(range(1, len(centres) + 1)),
             "route_legs": [sizes[cluster] for cluster in busiest_first],
+            "centre": [centres[cluster].tolist() for cluster in busiest_first],
             "typical_path": [path(centres[cluster]) for cluster in busiest_first],
         }
     )

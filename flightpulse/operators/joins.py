@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightpulse.functions.measures import Measure, partials
+from flightpulse.functions.measures import Measure
 
 BROADCAST_BYTE_LIMIT = 32 * 2**20
 SALTS = 1024
@@ -44,7 +44,7 @@ def with_group_measures(
     group = Window.partitionBy(*keys)
     per_salt = (
         salted.groupBy(*keys, "_salt")
-        .agg(*partials(measures))
+        .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
         .withColumns({name: measure.merge(name).over(group) for name, measure in measures.items()})
     )
     return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")

@@ -20,6 +20,52 @@ def smallest_connected(ends_a: np.ndarray, ends_b: np.ndarray, node_count: int)
     return root
 
 
+def evenly_spaced(points: np.ndarray, lengths: np.ndarray, count: int):
+    """``count`` points at equal distances along each line, and how long each line is.
+
+    The lines lie end to end in the rows of ``points``, and ``lengths`` gives their numbers of rows.
+    """
+    last = np.cumsum(lengths) - 1
+    first = last - lengths + 1
+    along = np.append(0, np.linalg.norm(np.diff(points, axis=0), axis=1).cumsum())
+    targets = np.linspace(along[first], along[last], count, axis=1)
+    spaced = np.stack([np.interp(targets, along, axis) for axis in points.T], axis=-1)
+    return spaced, along[last] - along[first]
+
+
+def simplified_legs(
+    lengths: np.ndarray,
+    times: np.ndarray,
+    ids: np.ndarray,
+    lat: np.ndarray,
+    lon: np.ndarray,
+    gap: np.timedelta64,
+    tolerance: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut unsorted tracks, laid end to end with the given ``lengths``, into legs and simplify them.
+
+    Returns how many points each track keeps, and for each kept point its index within the track,
+    the index of its leg's first point, and its number within the leg.
+    """
+    track = np.repeat(np.arange(len(lengths)), lengths)
+    order = np.lexsort((ids, times, track))
+    is_last_of_its_time = (np.diff(track[order]) > 0) | (np.diff(times[order]) > np.timedelta64(0))
+    points = order[np.append(is_last_of_its_time, True)]
+    starts_leg = np.append(True, (np.diff(track[points]) > 0) | (np.diff(times[points]) > gap))
+    leg_lengths = np.diff(np.flatnonzero(starts_leg), append=len(points))
+
+    keep = douglas_peucker(lon[points], lat[points], leg_lengths, tolerance)
+    kept, rank = points[keep], np.arange(keep.sum())
+    first_rank = np.maximum.accumulate(np.where(starts_leg[keep], rank, 0))
+    track_offset = (np.cumsum(lengths) - lengths)[track[kept]]
+    return (
+        np.bincount(track[kept]),
+        kept - track_offset,
+        kept[first_rank] - track_offset,
+        rank - first_rank + 1,
+    )
+
+
 def douglas_peucker(x: np.ndarray, y: np.ndarray, lengths: np.ndarray, tolerance: float):
     """Which points to keep of lines laid end to end, all lines being split in step."""
     last = np.cumsum(lengths) - 1

@@ -2,9 +2,9 @@
 
 A plain window sends a whole group through one task. Here a few rows, drawn by hash, cut the
 ``(keys, order)`` range into blocks of similar size, so a hot group spreads over many blocks while
-nearly all other groups stay whole. Windows run per group and block. What has to cross a cut is tiny:
-the row at the cut, or one total per block. The draw only decides where the cuts fall; results are
-exact wherever that is.
+nearly all other groups stay whole. Windows run per group and block. What has to cross a cut is
+tiny: the row at the cut, or one total per block. The draw only decides where the cuts fall; every
+row takes part, and results are exact wherever they fall.
 """
 
 from collections.abc import Sequence
@@ -41,13 +41,15 @@ class OrderedGroups:
         self._place = F.struct(*keys, *order)
         self._carry = F.struct(*carry)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._max_cuts = min(BLOCKS_PER_SHUFFLE_PARTITION * partitions, MAX_BLOCKS) - 1
-        self._cuts = self._draw_cuts(rows)
+        max_blocks = min(BLOCKS_PER_SHUFFLE_PARTITION * partitions, MAX_BLOCKS)
+        cuts = materialize(self._draw_cuts(rows, max_blocks - 1))
+        self._cuts = cuts.scalar()
+        [(self._cut_count,)] = cuts.select(F.size("cuts")).collect()
         self.rows = self._with_block(rows)
         self.window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
 
     def previous(self) -> Column:
-        """The ``carry`` columns of the group's preceding row as a struct; null for its first row."""
+        """The ``carry`` columns of the group's preceding row as a struct; null for the first."""
         cut = self._cut(F.col(BLOCK) - 1)
         from_previous_block = F.when(cut["group"] == self._group, cut["carry"])
         return F.coalesce(F.lag(self._carry).over(self.window), from_previous_block)
@@ -57,6 +59,8 @@ class OrderedGroups:
 
         ``rows`` is ``self.rows`` or derived from it with the keys and the block kept.
         """
+        if not self._cut_count:
+            return rows.withColumns(dict.fromkeys(("_before", "_after"), F.lit(0).cast("bigint")))
         block = F.col(BLOCK)
         at_a_cut = self._group.isin(self._cut(block - 1)["group"], self._cut(block)["group"])
         blocks = Window.partitionBy("_group").orderBy(BLOCK)
@@ -81,24 +85,24 @@ class OrderedGroups:
         """The last row of block ``number``; null for the last block and outside the blocks."""
         return F.get(self._cuts, number)
 
-    def _draw_cuts(self, rows: DataFrame) -> Column:
+    def _draw_cuts(self, rows: DataFrame, max_cuts: int) -> DataFrame:
+        """One row with the sorted ``cuts``."""
         lot = F.xxhash64(self._place)
         cut = F.struct(
             self._place.alias("place"), self._group.alias("group"), self._carry.alias("carry")
         )
-        cuts = (
+        return (
             rows.where(F.pmod(lot, MIN_BLOCK_ROWS) == 0)
-            .groupBy(F.pmod(F.shiftright(lot, 20), self._max_cuts))
+            .groupBy(F.pmod(F.shiftright(lot, 20), max_cuts))
             .agg(F.min_by(cut, lot).alias("cut"))
-            .agg(F.sort_array(F.collect_list("cut")))
+            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         )
-        return materialize(cuts).scalar()
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Count the cuts before each row by binary search."""
         block = F.col(BLOCK)
         rows = rows.withColumn(BLOCK, F.lit(0))
-        for bit in reversed(range(self._max_cuts.bit_length())):
+        for bit in reversed(range(self._cut_count.bit_length())):
             step = 2**bit
             beyond = self._cut(block + (step - 1))["place"] < self._place
             rows = rows.withColumn(BLOCK, block + F.when(beyond, step).otherwise(0))

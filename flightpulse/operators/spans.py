@@ -29,3 +29,12 @@ def with_session_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) ->
     return spans.withColumn(
         "started_at", F.when(continues, None).otherwise(F.col("first_seen"))
     ).withColumn("started_at", F.max("started_at").over(in_order))
+
+
+def sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Merge the spans that overlap or lie at most ``gap`` apart."""
+    return (
+        with_session_start(spans, keys, gap)
+        .groupBy(*keys, F.col("started_at").alias("first_seen"))
+        .agg(F.max("last_seen").alias("last_seen"), F.sum("reports").alias("reports"))
+    )

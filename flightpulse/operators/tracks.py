@@ -18,6 +18,8 @@ from flightpulse.functions.geo import distance_km, has_position
 from flightpulse.functions.measures import Measure, partials
 from flightpulse.functions.text import non_empty
 from flightpulse.functions.times import period_number, seconds_between
+from flightpulse.operators.crowds import in_crowded_group
+from flightpulse.operators.keyed import latest_per_key
 from flightpulse.settings import LEG_GAP, MAX_GROUND_SPEED
 
 TRACK = ("icao24", "callsign")
@@ -26,32 +28,56 @@ LEG = (*TRACK, "started_at")
 SLICE = "_slice"
 SLICE_LENGTH = timedelta(hours=6)
 
+# One aircraft gives a slice at most 1440 reports, one per poll. Many more are mostly repeats.
+CROWDED_SLICE_ROWS = 5000
+
+
+def timed_reports(logs: DataFrame) -> DataFrame:
+    """The rows that say which aircraft was heard when, repeats included."""
+    return logs.where(non_empty("icao24") & F.col("created_at").isNotNull())
+
 
 def located_reports(logs: DataFrame) -> DataFrame:
-    """The rows that say which aircraft was where and when, repeats included."""
-    return logs.where(non_empty("icao24") & F.col("created_at").isNotNull() & has_position())
+    """The timed reports that also say where."""
+    return timed_reports(logs).where(has_position())
 
 
-def track_points(logs: DataFrame) -> DataFrame:
-    """One point per track and time: the one stored last. Tasks drop copies before they shuffle."""
-    point = ("created_at", *TRACK)
-    values = (F.max_by(name, "id").alias(name) for name in logs.columns if name not in point)
-    return located_reports(logs).groupBy(*point).agg(*values)
+def track_points(logs: DataFrame, stored_order: Sequence[str] = ("id",)) -> DataFrame:
+    """One point per track and time: the one stored last. Tasks drop repeats before they shuffle."""
+    return latest_per_key(located_reports(logs), ["created_at", *TRACK], stored_order)
 
 
 def track_slice() -> WindowSpec:
     return Window.partitionBy(*TRACK, SLICE)
 
 
-def along_tracks(points: DataFrame, lookback: timedelta = LEG_GAP, **columns: Column) -> DataFrame:
-    """Add window ``columns`` over ``track_slice()`` that look back at most ``lookback``."""
+def along_tracks(
+    logs: DataFrame,
+    lookback: timedelta = LEG_GAP,
+    stored_order: Sequence[str] = ("id",),
+    **columns: Column,
+) -> DataFrame:
+    """The track points, with window ``columns`` over ``track_slice()`` that keep to ``lookback``.
+
+    Ordinary slices drop their repeats in the sort that the windows need anyway, so the history is
+    shuffled once. Crowded slices are thinned out beforehand, by all tasks together.
+    """
     own_slice = period_number("created_at", SLICE_LENGTH)
     last_slice = period_number(F.col("created_at") + F.lit(lookback), SLICE_LENGTH)
+    next_time = F.lead("created_at").over(track_slice().orderBy("created_at", *stored_order))
+
+    reports = located_reports(logs)
+    crowded = in_crowded_group(timed_reports(logs), [*TRACK, own_slice], CROWDED_SLICE_ROWS)
+    if crowded is not None:
+        thinned = track_points(logs.where(crowded), stored_order)
+        reports = reports.where(~crowded).unionByName(thinned)
     return (
-        points.select("*", F.posexplode(F.sequence(own_slice, last_slice)).alias("_copy", SLICE))
+        reports.select("*", F.posexplode(F.sequence(own_slice, last_slice)).alias("_copy", SLICE))
+        .withColumn("_superseded", next_time.eqNullSafe(F.col("created_at")))
+        .where(~F.col("_superseded"))
         .withColumns(columns)
         .where(F.col("_copy") == 0)
-        .drop("_copy")
+        .drop("_superseded", "_copy")
     )
 
 
@@ -70,7 +96,7 @@ def earlier_in_leg(*columns: str, steps: int = 1) -> Column:
 
 def leg_steps(logs: DataFrame, *columns: str) -> DataFrame:
     """Track points with ``previous``: the time and ``columns`` of the leg's preceding point."""
-    return along_tracks(track_points(logs), previous=earlier_in_leg(*columns))
+    return along_tracks(logs, previous=earlier_in_leg(*columns))
 
 
 def step_km() -> Column:
@@ -91,7 +117,7 @@ def summarise_runs(
 
     ``steps`` come from ``along_tracks``, and ``keys`` include the track. Runs are first summarised
     within each slice, which needs no further shuffle. Then the pieces that may belong to a longer
-    run, at most two per slice, are chained along the track.
+    run, those at either end of a slice, are chained along the track.
     """
     in_slice = Window.partitionBy(*keys, SLICE)
     so_far = (Window.unboundedPreceding, Window.currentRow)
@@ -102,8 +128,7 @@ def summarise_runs(
         steps.withColumn(
             "started_at", latest_start.over(in_slice.orderBy("created_at").rowsBetween(*so_far))
         )
-        .groupBy(*keys, SLICE, "started_at")
-        .agg(*partials(measures))
+        .transform(partials, [*keys, SLICE, "started_at"], measures)
         .withColumn("_complete_in", F.when(is_complete, F.col(SLICE)))
         .withColumn("started_at", F.max("started_at").over(chain.rowsBetween(*so_far)))
         .groupBy(*keys, "_complete_in", "started_at")

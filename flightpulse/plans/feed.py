@@ -63,7 +63,8 @@ def feed_to_daily_stats(spark: SparkSession, data_dir: str, now: datetime = NOW)
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight typed fields of every message."""
     decoded = messages.decode(load(spark, data_dir, "flight_messages"))
-    return decoded.select("topic_partition", "msg_offset", *messages.FIELDS)
+    fields = decoded.select("topic_partition", "msg_offset", *schemas.REPORT_FIELDS)
+    return fields.withColumnRenamed("timestamp", "epoch_seconds")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code, airline and carrier class of every callsign on the topic."""
     return callsigns.airline_lookup(
-        messages.reports(load(spark, data_dir, "flight_messages")),
+        messages.decode(load(spark, data_dir, "flight_messages"), "callsign"),
         load(spark, data_dir, "airline_codes"),
         load(spark, data_dir, "carrier_classes"),
     )

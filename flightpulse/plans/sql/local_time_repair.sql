@@ -2,7 +2,8 @@ WITH {{points}},
 lone AS (SELECT * FROM points QUALIFY count(*) OVER (PARTITION BY track_no, started_at) = 1),
 misplaced AS (
     SELECT DISTINCT a.icao24, a.callsign, a.created_at
-    FROM lone AS a JOIN points AS b USING (track_no),
+    FROM lone AS a
+    JOIN located AS b ON a.icao24 = b.icao24 AND a.callsign IS NOT DISTINCT FROM b.callsign,
          LATERAL (SELECT abs(epoch(a.created_at - INTERVAL 9 HOUR - b.created_at)) AS seconds_apart)
     WHERE seconds_apart <= 900 AND 1000 * {{km_from_a_to_b}} <= 400 * seconds_apart
 )

@@ -28,7 +28,8 @@ def airline_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's traffic by country of registration, worldwide and in the home box."""
-    return traffic.country_traffic(reports(load(spark, data_dir, "flight_messages")))
+    messages = load(spark, data_dir, "flight_messages")
+    return traffic.country_traffic(reports(messages, "icao24", "country", "altitude"))
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,19 @@
 # level, so that one faulty state cannot spoil its neighbours.
 SNAPSHOT_BODY = "time bigint, states array<string>"
 
-# The JSON value of a topic message.
-REPORT = (
-    "timestamp bigint, icao24 string, callsign string, country string, "
-    "longitude float, latitude float, altitude float, velocity float"
-)
+# The fields of a topic message's JSON value.
+REPORT_FIELDS = {
+    "timestamp": "bigint",
+    "icao24": "string",
+    "callsign": "string",
+    "country": "string",
+    "longitude": "float",
+    "latitude": "float",
+    "altitude": "float",
+    "velocity": "float",
+}
+
+REPORT = ", ".join(f"{name} {data_type}" for name, data_type in REPORT_FIELDS.items())
 
 POLLS = "poll_id bigint, fetched_at timestamp_ntz, http_status int, body string"
 

@@ -10,14 +10,10 @@ from flightpulse.functions.times import from_epoch_seconds
 from flightpulse.settings import HOME_BOX, Box
 from flightpulse.sources.json_objects import with_json_object
 
-TEXT_FIELDS = ("icao24", "callsign", "country")
-MEASUREMENTS = ("longitude", "latitude", "altitude", "velocity")
-FIELDS = ("epoch_seconds", *TEXT_FIELDS, *MEASUREMENTS)
-
 
 def encoded_message() -> list[Column]:
-    """``msg_key`` and ``msg_value`` of a row that has the ``FIELDS``; nulls are written out."""
-    report = F.struct(F.col("epoch_seconds").alias("timestamp"), *TEXT_FIELDS, *MEASUREMENTS)
+    """``msg_key`` and ``msg_value`` of a row that has the report fields; nulls are written out."""
+    report = F.struct(*schemas.REPORT_FIELDS)
     return [
         F.col("icao24").cast("binary").alias("msg_key"),
         F.to_json(report, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
@@ -34,48 +30,44 @@ def as_text(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the ``FIELDS`` to every message, and ``is_object`` to tell whether its value was readable.
+def decode(messages: DataFrame, *fields: str) -> DataFrame:
+    """Add the named report fields, or all, and ``is_object`` to tell if the value was readable.
 
-    Bad input never fails the job: whatever is absent, mistyped or infinite is null.
+    Bad input never fails the job: whatever is absent, mistyped or infinite is null. Fields that are
+    not named are skipped unread, which saves up to half of the parsing.
     """
-    report = F.col("_report")
-    value = F.col("msg_value").cast("string")
-    return with_json_object(messages, "_report", value, schemas.REPORT).select(
-        *messages.columns,
-        report.isNotNull().alias("is_object"),
-        report["timestamp"].alias("epoch_seconds"),
-        *(report[name].alias(name) for name in TEXT_FIELDS),
-        *(
-            F.when(F.abs(report[name]) != float("inf"), report[name]).alias(name)
-            for name in MEASUREMENTS
-        ),
-    )
+    types = {name: schemas.REPORT_FIELDS[name] for name in fields or schemas.REPORT_FIELDS}
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
+    def field(name: str) -> Column:
+        value = F.col("_report")[name]
+        if types[name] == "float":
+            value = F.when(F.abs(value) != float("inf"), value)
+        return value.alias(name)
+
+    parsed = with_json_object(messages, "_report", F.col("msg_value").cast("string"), schema)
+    is_object = F.col("_report").isNotNull().alias("is_object")
+    return parsed.select(*messages.columns, is_object, *map(field, types))
 
-def as_reports(decoded: DataFrame) -> DataFrame:
-    """Decoded messages in the names and types of the tables."""
-    return decoded.select(
-        "topic_partition",
-        "msg_offset",
-        "received_at",
-        from_epoch_seconds("epoch_seconds").alias("report_time"),
-        *TEXT_FIELDS,
-        F.col("latitude").cast("double").alias("lat"),
-        F.col("longitude").cast("double").alias("lon"),
-        F.col("velocity").cast("double"),
-        F.col("altitude").cast("double"),
-    )
 
+def reports(messages: DataFrame, *details: str) -> DataFrame:
+    """One report per message of a batch or a stream, in the names and types of the tables.
 
-def reports(messages: DataFrame) -> DataFrame:
-    """One report per message, for a batch or a stream."""
-    return as_reports(decode(messages))
+    Each has its ``report_time``, ``lat`` and ``lon``, and the further fields named in ``details``.
+    """
+    measurements = [name for name in details if schemas.REPORT_FIELDS[name] == "float"]
+    return (
+        decode(messages, "timestamp", "latitude", "longitude", *details)
+        .withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
+        .withColumns({name: F.col(name).cast("double") for name in ("lat", "lon", *measurements)})
+        .withColumn("report_time", from_epoch_seconds("timestamp"))
+        .drop("msg_key", "msg_value", "is_object", "timestamp")
+    )
 
 
-def reports_in_box(messages: DataFrame, box: Box = HOME_BOX) -> DataFrame:
+def reports_in_box(messages: DataFrame, *details: str, box: Box = HOME_BOX) -> DataFrame:
     """The reports from inside ``box``. Unreadable messages have no position and drop out here."""
-    return reports(messages).where(inside(box))
+    return reports(messages, *details).where(inside(box))
 
 
 def as_history_rows(labelled_reports: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def aircraft_states(polls: DataFrame) -> DataFrame:
         .select(
             "poll_id",
             "fetched_at",
-            F.col("snapshot.time").alias("epoch_seconds"),
+            F.col("snapshot.time").alias("timestamp"),
             F.posexplode("snapshot.states").alias("state_index", "state"),
         )
         .withColumn("state", evaluated_once(state_values(F.col("state"))))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.geo import inside
 from flightpulse.functions.text import null_if_empty
-from flightpulse.functions.times import HOUR, moment, period_number, period_start, utc_now
+from flightpulse.functions.times import HOUR, moment, period_number, period_start, utc_date, utc_now
 from flightpulse.operators.joins import join_null_safe
-from flightpulse.operators.keyed import latest_per_key
-from flightpulse.operators.spans import spans_per_period, with_session_start
+from flightpulse.operators.spans import sessions, spans_per_period
 from flightpulse.operators.tracks import TRACK, along_tracks, earlier_in_leg
 from flightpulse.settings import HOME_BOX, LEG_GAP, STATE_LIFETIME, Box
 from flightpulse.sources.messages import is_trackable, reports, reports_in_box
@@ -18,7 +17,7 @@ from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.table import Batch
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
-from flightpulse.streaming.job import StreamJob
+from flightpulse.streaming.job import StreamJob, merge_into
 
 
 class LastKnown(StreamJob):
@@ -47,7 +46,7 @@ class LastKnown(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            reports_in_box(messages)
+            reports_in_box(messages, "icao24", "callsign", "velocity", "altitude")
             .where(is_trackable())
             .withColumn("callsign", null_if_empty("callsign"))
             .select("icao24", "report_time", *ARRIVAL_ORDER, *self._VALUES)
@@ -85,7 +84,8 @@ class PresenceSessions(StreamJob):
     """Each aircraft's stays in the current state: its reports up to a silence of over two hours.
 
     A stay is just its first time, last time and count, and two such spans merge into another. So a
-    late report can extend a stay or join two without any old report being kept.
+    late report can extend a stay or join two without any old report being kept. A stay across
+    midnight is stored as one piece per day, which confines a batch to the days of its own reports.
     """
 
     name = "presence_sessions"
@@ -95,33 +95,25 @@ class PresenceSessions(StreamJob):
         self.table = warehouse.table(
             self.name,
             "icao24 string, first_seen timestamp_ntz, last_seen timestamp_ntz, reports bigint",
-            TimePartitioning("last_seen"),
+            TimePartitioning("first_seen"),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return reports_in_box(messages).where(is_trackable()).select("icao24", "report_time")
+        heard = reports_in_box(messages, "icao24").where(is_trackable())
+        return heard.select("icao24", "report_time")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
+        def join_up_per_day(stored: DataFrame, spans: DataFrame) -> DataFrame:
+            pieces = stored.unionByName(spans).withColumn("date", utc_date("first_seen"))
+            return sessions(pieces, ["icao24", "date"], STATE_LIFETIME)
+
         spans = spans_per_period(rows, ["icao24"], "report_time", STATE_LIFETIME).drop("period")
-        everything, by_day = self.table.snapshot(), self.table.partitioning
-        reached = (
-            (F.col("stay.icao24") == F.col("span.icao24"))
-            & (F.col("span.first_seen") <= F.col("stay.last_seen") + F.lit(STATE_LIFETIME))
-            & (F.col("stay.first_seen") <= F.col("span.last_seen") + F.lit(STATE_LIFETIME))
-        )
-        affected = everything.read().alias("stay").join(spans.alias("span"), reached, "left_semi")
-        stored = everything.only(by_day.partitions_of(affected))
-        stays = (
-            with_session_start(stored.read().unionByName(spans), ["icao24"], STATE_LIFETIME)
-            .groupBy("icao24", F.col("started_at").alias("first_seen"))
-            .agg(F.max("last_seen").alias("last_seen"), F.sum("reports").alias("reports"))
-        )
-        self.table.replace(stored, by_day.gather(stays), batch)
+        merge_into(self.table, spans, join_up_per_day, batch)
 
     def read(self, now: datetime) -> DataFrame:
         """All stays, with whether each has ``expired`` by ``now``."""
-        expired = F.col("last_seen") < moment(now - STATE_LIFETIME)
-        return self.table.read().withColumn("expired", expired)
+        stays = sessions(self.table.read(), ["icao24"], STATE_LIFETIME)
+        return stays.withColumn("expired", F.col("last_seen") < moment(now - STATE_LIFETIME))
 
 
 class BoxCrossings(StreamJob):
@@ -151,7 +143,7 @@ class BoxCrossings(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            reports(messages)
+            reports(messages, *TRACK)
             .where(is_trackable())
             .dropna(subset=["lat", "lon"])
             .withColumnRenamed("report_time", "created_at")
@@ -186,11 +178,9 @@ class BoxCrossings(StreamJob):
         self.table.replace(stored, self.table.partitioning.gather(events), batch)
 
     def _crossings(self, points: DataFrame) -> DataFrame:
-        sided = latest_per_key(points, ["created_at", *TRACK], ARRIVAL_ORDER).withColumn(
-            "inside", inside(self.box)
-        )
+        sided = points.withColumn("inside", inside(self.box))
         return (
-            along_tracks(sided, previous=earlier_in_leg("inside"))
+            along_tracks(sided, stored_order=ARRIVAL_ORDER, previous=earlier_in_leg("inside"))
             .where(F.col("inside") != F.col("previous.inside"))
             .select(
                 *TRACK,

@@ -15,6 +15,7 @@ from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.job import StreamJob
 
 _IDENTITY = ["report_time", "icao24"]
+_DETAILS = ("icao24", "callsign", "velocity", "altitude")
 
 
 class UniqueReports(StreamJob):
@@ -37,7 +38,7 @@ class UniqueReports(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return reports(messages).where(is_trackable()).select(*self.table.schema.names)
+        return reports(messages, *_DETAILS).where(is_trackable()).select(*self.table.schema.names)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         by_hour = self.table.partitioning
@@ -63,7 +64,7 @@ class RecentlyUniqueReports(UniqueReports):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            reports(messages)
+            reports(messages, *_DETAILS)
             .where(is_trackable())
             .withColumn("arrival", F.timestamp_seconds(epoch_seconds("received_at")))
             .withWatermark("arrival", f"{self.memory.total_seconds()} seconds")

@@ -60,8 +60,9 @@ class HourlyVolume(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         sent = F.col("report_time")
-        on_time = sent.isNotNull() & F.col("received_at").between(sent, sent + F.lit(self.max_delay))
-        return reports_in_box(messages).select(*self.set_aside.schema.names, on_time.alias("on_time"))
+        on_time = F.col("received_at").between(sent, sent + F.lit(self.max_delay))
+        kept = reports_in_box(messages, "icao24", "callsign", "velocity", "altitude")
+        return kept.withColumn("on_time", sent.isNotNull() & on_time)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.set_aside.append(rows.where(~F.col("on_time")), batch)
@@ -91,7 +92,8 @@ class HourlyMart(StreamJob):
         )
         self.table = warehouse.table(
             self.name,
-            "stat_time timestamp_ntz, total_flights bigint, avg_velocity double, top_airline string",
+            "stat_time timestamp_ntz, total_flights bigint, avg_velocity double, "
+            "top_airline string",
             by_day,
         )
 
@@ -170,7 +172,7 @@ class BoxTraffic(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        timed = reports(messages).where(F.col("report_time").isNotNull())
+        timed = reports(messages, "altitude").where(F.col("report_time").isNotNull())
         return (
             in_boxes(timed.withColumn("hour_start", floor_time("report_time", HOUR)), self.boxes)
             .groupBy("box_id", "hour_start")
