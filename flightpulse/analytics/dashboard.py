@@ -1,6 +1,6 @@
 """The data behind the dashboard's panels and filter lists.
 
-A selection of airlines or callsigns is a list of values, or ``None`` for "All". Null matches neither.
+A selection of airlines or callsigns is a list, or ``None`` for "All". Null matches neither.
 """
 
 from collections.abc import Sequence
@@ -40,6 +40,8 @@ def flight_path(
         .where(_selected("airline", airlines) & _selected("callsign", callsigns))
         .withColumnRenamed("created_at", "report_time")
         .select("report_time", "airline", "callsign", "icao24", *_MEASUREMENTS)
+        # Sorting reads its input twice, and would otherwise scan the history twice.
+        .hint("rebalance")
         .orderBy("report_time")
     )
 
@@ -59,10 +61,7 @@ def velocity_map(state: DataFrame, now: datetime, time_range: timedelta = MAP_RA
 
 
 def airline_frames(state: DataFrame, now: datetime, time_range: timedelta = MAP_RANGE) -> DataFrame:
-    """The aircraft on the map as frame A, and as frame B those whose time was stored as local time.
-
-    The range is shifted instead of the stored time, so that both filters reach the scan.
-    """
+    """The aircraft on the map as frame A, and as frame B those stored with their local time."""
     in_utc, in_local_time = (
         on_the_map(state, clock, time_range).select(F.lit(frame).alias("frame"), "*")
         for frame, clock in (("A", now), ("B", now + LOCAL_TIME_OFFSET))

@@ -1,9 +1,9 @@
 """Reject positions that an aircraft cannot have reached from its last trusted one.
 
-Whether a point is trusted depends on all points before it, yet a long track must not be walked by one
-task. So all slices of a track are walked at once, each assuming that the point just before it was
-trusted. That nearly always holds. Where it does not, the slice is walked again from the point that
-the previous slice really ended on, until all slices agree.
+Whether a point is trusted depends on all points before it, yet a long track must not be walked by
+one task. So all slices of a track are walked at once, each assuming that the point just before it
+was trusted. That nearly always holds. Where it does not, the slice is walked again from the point
+that the previous slice really ended on, until all slices agree.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,22 +27,30 @@ def rejected_points(logs: DataFrame, max_speed: float = MAX_GROUND_SPEED) -> Dat
     A leg's first point is trusted, and a rejected point never serves as a starting point.
     """
     slices = materialize(_first_walk(logs, max_speed))
-    while True:
-        handed_on = slices.select(
-            *TRACK, (F.col(SLICE) + 1).alias(SLICE), F.col("walk.trusted").alias("handed")
-        )
-        checked = join_null_safe(slices, handed_on, [*TRACK, SLICE], "left")
-        stale = F.col("entry.id") != F.col("handed.id")
-        if checked.where(stale).isEmpty():
-            break
-        corrections = {"entry": F.col("handed"), "walk": _walk(F.col("handed"), max_speed)}
-        slices = materialize(
-            checked.withColumns(
-                {name: F.when(stale, new).otherwise(F.col(name)) for name, new in corrections.items()}
-            ).drop("handed")
-        )
-    return slices.select(*TRACK, F.inline("walk.rejected")).select(
-        "id", *TRACK, "created_at", "trusted_id", "needed_velocity"
+    continuing, changed = slices.where(F.col("entry").isNotNull()), slices
+    while not changed.isEmpty():
+        continuing = materialize(_walk_again(continuing, changed, max_speed))
+        changed = continuing.where("walked_again")
+    return (
+        slices.where(F.isnull("entry"))
+        .unionByName(continuing.drop("walked_again"))
+        .select(*TRACK, F.inline("walk.rejected"))
+        .select("id", *TRACK, "created_at", "trusted_id", "needed_velocity")
+    )
+
+
+def _walk_again(slices: DataFrame, changed: DataFrame, max_speed: float) -> DataFrame:
+    """Redo the slices that did not start from the end of the ``changed`` slice before them."""
+    handed_on = changed.select(
+        *TRACK, (F.col(SLICE) + 1).alias(SLICE), F.col("walk.trusted").alias("handed")
+    )
+    handed, again = F.col("handed"), F.col("walked_again")
+    return (
+        join_null_safe(slices, handed_on, [*TRACK, SLICE], "left")
+        .withColumn("walked_again", F.col("entry.id") != handed.id)
+        .withColumn("entry", F.when(again, handed).otherwise(F.col("entry")))
+        .withColumn("walk", F.when(again, _walk(handed, max_speed)).otherwise(F.col("walk")))
+        .drop("handed")
     )
 
 

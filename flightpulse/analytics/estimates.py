@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, whose size does not grow with the history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.text import non_empty
@@ -44,13 +44,17 @@ def aircraft_counts(sketches: DataFrame) -> DataFrame:
 
 def airline_quantiles(logs: DataFrame) -> DataFrame:
     """The median and upper percentiles of velocity and of altitude per airline."""
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+
+    def summary(measure: str) -> Column:
+        quantiles = F.percentile_approx(measure, list(QUANTILES.values()), QUANTILE_ACCURACY)
+        named = (quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+        return F.struct(F.count(measure).alias("n"), *named).alias(measure)
+
+    measures = ["velocity", "altitude"]
     return (
-        logs.unpivot("airline", ["velocity", "altitude"], "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("airline", "measure")
-        .agg(
-            F.count("*").alias("n"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+        logs.groupBy("airline")
+        .agg(*map(summary, measures))
+        .unpivot("airline", measures, "measure", "summary")
+        .select("airline", "measure", "summary.*")
+        .where(F.col("n") > 0)
     )

@@ -13,24 +13,16 @@ from flightpulse.functions.measures import (
     mean_parts,
     merged_mean,
     number_of,
-    smallest,
     total,
     velocity_band,
 )
-from flightpulse.functions.text import non_empty
 from flightpulse.functions.times import next_period_number, period_number, period_start
-from flightpulse.operators.components import with_component
-from flightpulse.operators.joins import with_group_measures
+from flightpulse.operators.areas import CELL, with_area
 from flightpulse.operators.keyed import first_per_key, latest_per_key
-from flightpulse.operators.tracks import located_reports
+from flightpulse.operators.tracks import located_reports, timed_reports
 from flightpulse.session import materialize
 from flightpulse.settings import MAP_RANGE, STATE_LIFETIME
 
-_CELL = ["cell_row", "cell_col"]
-
-# Half of a cell's eight neighbours; the other half find the cell from their side.
-_FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
 
 def map_replay(logs: DataFrame, step: timedelta = timedelta(minutes=15)) -> DataFrame:
     """What the live map showed at every multiple of ``step``: each aircraft's latest position."""
@@ -62,7 +54,7 @@ def active_timeline(logs: DataFrame, step: timedelta = timedelta(minutes=10)) ->
 
     taken_over_at = F.lead("first_mark").over(Window.partitionBy("icao24").orderBy("first_mark"))
     return (
-        logs.where(non_empty("icao24") & F.col("created_at").isNotNull())
+        timed_reports(logs)
         .groupBy("icao24", next_period_number("created_at", step).alias("first_mark"))
         .agg(F.max("created_at").alias("heard_at"))
         .withColumn("last_mark", F.least(last_mark_within(STATE_LIFETIME), taken_over_at - 1))
@@ -109,14 +101,14 @@ def map_sample(
     rows = logs.where(has_position()).select(
         *grid_cell(cells_per_degree), "id", "lat", "lon", "velocity"
     )
-    weights = rows.groupBy(*_CELL).agg(
+    weights = rows.groupBy(*CELL).agg(
         F.greatest(F.count("*") / per_cell, F.lit(1.0)).alias("weight")
     )
     lots = rows.withColumn("lot", F.xxhash64("id", F.lit(seed)))
     return (
-        first_per_key(lots, _CELL, ["lot", "id"], per_cell, "slot")
-        .join(weights, _CELL)
-        .select(*_CELL, "slot", "weight", "id", "lat", "lon", "velocity")
+        first_per_key(lots, CELL, ["lot", "id"], per_cell, "slot")
+        .join(weights, CELL)
+        .select(*CELL, "slot", "weight", "id", "lat", "lon", "velocity")
     )
 
 
@@ -127,35 +119,13 @@ def traffic_hotspots(
 
     A hotspot is named after its smallest cell.
     """
-
-    def cell_name(row_step: int = 0, col_step: int = 0) -> Column:
-        row, col = F.try_add("cell_row", F.lit(row_step)), F.try_add("cell_col", F.lit(col_step))
-        return F.concat_ws(":", row, col)
-
     cells = materialize(
         logs.where(has_position())
         .groupBy(*grid_cell(cells_per_degree))
         .agg(F.count("*").alias("reports"))
     )
-    threshold = times_the_mean * cells.agg(F.avg("reports")).scalar()
-    dense = cells.where(F.col("reports") >= threshold).withColumn("cell", cell_name())
-    neighbours = F.array(*(cell_name(*step) for step in _FORWARD_NEIGHBOURS))
-    touching = dense.select("cell", F.explode(neighbours).alias("neighbour")).join(
-        dense.select(F.col("cell").alias("neighbour")), "neighbour", "left_semi"
-    )
-    hotspots = with_group_measures(
-        with_component(dense, "cell", touching),
-        ["component"],
-        "cell",
-        hotspot=smallest(F.struct(*_CELL)),
-        hotspot_cells=number_of(),
-        hotspot_reports=total("reports"),
-    )
-    return hotspots.select(
-        *_CELL,
-        "reports",
-        F.col("hotspot.cell_row").alias("hotspot_row"),
-        F.col("hotspot.cell_col").alias("hotspot_col"),
-        "hotspot_cells",
-        "hotspot_reports",
+    dense = cells.where(F.col("reports") >= times_the_mean * cells.agg(F.avg("reports")).scalar())
+    totals = {"hotspot_cells": number_of(), "hotspot_reports": total("reports")}
+    return with_area(dense, "hotspot", **totals).select(
+        *CELL, "reports", "hotspot_row", "hotspot_col", *totals
     )

@@ -16,10 +16,7 @@ from flightpulse.operators.tracks import (
     summarise_runs,
     track_slice,
 )
-from flightpulse.settings import LEG_GAP
-
-# From this velocity, in metres per second, an aircraft counts as flying.
-FLYING_VELOCITY = 50.0
+from flightpulse.settings import FLYING_VELOCITY, LEG_GAP
 
 # A loop takes this long, ends this near its start, and turns this far away from it.
 LOOP_DURATION = (timedelta(seconds=180), timedelta(seconds=600))

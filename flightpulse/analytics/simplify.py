@@ -73,7 +73,8 @@ def _kept_points(reports: DataFrame, line: Sequence[str], tolerance: float) -> D
     @F.arrow_udf("array<struct<index:bigint,leg_start:bigint,point_no:bigint>>")
     def picks(lines: pa.Array) -> pa.Array:
         columns = (lines.flatten().field(name).to_numpy() for name in _POINT)
-        counts, *fields = simplified_legs(lines.value_lengths().to_numpy(), *columns, gap, tolerance)
+        lengths = lines.value_lengths().to_numpy()
+        counts, *fields = simplified_legs(lengths, *columns, gap, tolerance)
         picked = pa.StructArray.from_arrays(fields, ["index", "leg_start", "point_no"])
         return pa.ListArray.from_arrays([0, *counts.cumsum()], picked)
 

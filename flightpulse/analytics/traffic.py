@@ -1,5 +1,9 @@
 """How much traffic there was, by time, airline and country."""
 
+from collections.abc import Collection
+from datetime import date
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,12 @@ def daily_figures(logs: DataFrame) -> DataFrame:
     )
 
 
+def figures_of_days(logs: DataFrame, days: Collection[date]) -> DataFrame:
+    """The daily figures of just these days. One without reports gets 0 and a null altitude."""
+    wanted = logs.sparkSession.createDataFrame(pa.table({"summary_date": list(days)}))
+    return wanted.join(daily_figures(logs), "summary_date", "left").fillna(0, ["total_flights"])
+
+
 def hourly_airline_tallies(reports: DataFrame, time: str) -> DataFrame:
     """What ``hourly_figures`` needs per hour and airline, from a table or a stream."""
     return (
@@ -98,7 +108,7 @@ def traffic_rollup(logs: DataFrame, carrier_classes: DataFrame) -> DataFrame:
 
 
 def airline_daily_ranking(logs: DataFrame) -> DataFrame:
-    """Each airline's reports per day, with its share, its rank and the change from the day before."""
+    """Each airline's reports per day, with its share, rank and change from the day before."""
     reports = F.col("reports")
     day = Window.partitionBy("report_date")
     day_before = (

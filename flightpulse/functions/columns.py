@@ -16,7 +16,8 @@ def as_column(value: ColumnOrName) -> Column:
 def first_that_applies(cases: Iterable[tuple[Column, object]], otherwise=None) -> Column:
     """The value of the first ``(condition, value)`` case whose condition is true."""
     first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(otherwise)
+    chain = reduce(lambda so_far, case: so_far.when(*case), others, F.when(*first))
+    return chain.otherwise(otherwise)
 
 
 def is_finite(number: ColumnOrName) -> Column:

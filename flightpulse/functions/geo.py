@@ -45,7 +45,9 @@ def earth_centred(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[
     return [from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_KM * F.sin(lat)]
 
 
-def grid_cell(per_degree: int, lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
+def grid_cell(
+    per_degree: int, lat: ColumnOrName = "lat", lon: ColumnOrName = "lon"
+) -> list[Column]:
     """``cell_row`` and ``cell_col`` in a flat grid with ``per_degree`` cells to the degree."""
     return [
         F.floor(as_column(lat) * per_degree).alias("cell_row"),

@@ -87,7 +87,7 @@ def last_point(*columns: str) -> Measure:
 
 
 def first_label(column: str) -> Measure:
-    """The earliest point's text. Spark groups by text in a hash table, but sorts to aggregate it."""
+    """The earliest point's text. Grouping by text is cheap; aggregating it makes Spark sort."""
     since = F.struct(F.min("created_at").alias("since"), column)
     return Measure(since, lambda parts: F.min(parts)[column], split_by=(column,))
 

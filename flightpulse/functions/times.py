@@ -36,6 +36,11 @@ def start_of_day(value: datetime) -> datetime:
     return datetime.combine(value.date(), datetime.min.time())
 
 
+def day_before(value: datetime) -> tuple[datetime, datetime]:
+    """The first and the last instant of the day before ``value``."""
+    return start_of_day(value) - DAY, start_of_day(value) - INSTANT
+
+
 def moment(value: datetime) -> Column:
     """A time literal."""
     return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import first_that_applies
-from flightpulse.functions.times import INSTANT, within
+from flightpulse.functions.times import moment
 from flightpulse.sources.partitioning import Partition, partition_of_folder
 from flightpulse.sources.table import Snapshot, Table
 
@@ -42,8 +42,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each partition's small files into few; returns by how many files the table shrank.
 
     Folders whose files reach half the target are left alone, so a run costs little more than what
-    has arrived since the last. New files are sorted by time, which lets time filters skip most of
-    each. Their rows are counted before they replace the old, and a stream may keep appending.
+    has arrived since the last. New files are sorted by time, which compresses well. Their rows are
+    counted before they replace the old, and a stream may keep appending meanwhile.
     """
     everything = table.snapshot()
     small = {
@@ -71,10 +71,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
 def _file_number(table: Table, planned: dict[Partition, int]) -> Column:
     """Each partition owns a range of numbers, over which its rows are spread by hash."""
-    time, length = table.partitioning
     cases, first = [], 0
     for start, count in planned.items():
-        holds = F.isnull(time) if start is None else within(time, start, start + (length - INSTANT))
+        holds = table.partitioning.start().eqNullSafe(start and moment(start))
         cases.append((holds, first + F.pmod(F.hash(*table.schema.names), count)))
         first += count
     return first_that_applies(cases)

@@ -1,15 +1,18 @@
 """Fill the daily and hourly tables, which outlive the history."""
 
-from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.estimates import daily_aircraft_sketches
-from flightpulse.analytics.traffic import daily_figures, hourly_airline_tallies, hourly_figures
-from flightpulse.functions.times import DAY, INSTANT, moment, start_of_day, within
+from flightpulse.analytics.traffic import (
+    daily_figures,
+    figures_of_days,
+    hourly_airline_tallies,
+    hourly_figures,
+)
+from flightpulse.functions.times import day_before, moment, start_of_day, within
 from flightpulse.operators.keyed import upsert
 from flightpulse.session import materialize
 from flightpulse.sources.table import Table
@@ -29,20 +32,15 @@ def upsert_figures(table: Table, figures: DataFrame, run_time: datetime) -> Data
     return merged
 
 
-def summarise_days(
-    logs: DataFrame, daily: Table, days: Collection[date], run_time: datetime
-) -> None:
-    """Upsert the figures of the given days. A day without reports gets 0 and a null altitude."""
-    wanted = logs.sparkSession.createDataFrame(pa.table({"summary_date": list(days)}))
-    figures = wanted.join(daily_figures(logs), "summary_date", "left").fillna(0, ["total_flights"])
-    upsert_figures(daily, figures, run_time)
+def yesterdays_figures(logs: DataFrame, run_time: datetime) -> DataFrame:
+    """The one row for the day before ``run_time``, also if that day has no reports."""
+    first, last = day_before(run_time)
+    return figures_of_days(logs.where(within("created_at", first, last)), [first.date()])
 
 
 def summarise_yesterday(logs: DataFrame, daily: Table, run_time: datetime) -> None:
-    """The daily job. Only the day before ``run_time`` is read."""
-    today = start_of_day(run_time)
-    yesterdays = logs.where(within("created_at", today - DAY, today - INSTANT))
-    summarise_days(yesterdays, daily, [(today - DAY).date()], run_time)
+    """The daily job: upsert the figures of the day before ``run_time``."""
+    upsert_figures(daily, yesterdays_figures(logs, run_time), run_time)
 
 
 def backfill_days(logs: DataFrame, daily: Table, run_time: datetime) -> DataFrame:

@@ -38,7 +38,8 @@ def score_flights(logs: DataFrame) -> DataFrame:
     A score is the number of standard deviations by which the flight is odder than the average one.
     Being more ordinary than average in one aspect does not make up for another.
     """
-    samples = _samples(materialize(leg_outlines(logs).where(F.size("outline") >= MIN_OUTLINE_POINTS)))
+    legs = materialize(leg_outlines(logs).where(F.size("outline") >= MIN_OUTLINE_POINTS))
+    samples = _samples(legs)
     lanes = samples.groupBy(*_LANE).agg(
         F.count_distinct(F.xxhash64(*LEG)).alias("flights"), *_norm("altitude")
     )

@@ -34,5 +34,5 @@ def leg_outlines(logs: DataFrame) -> DataFrame:
         paced=set_of(F.when(steady & opens_period, point)),
         last=largest(F.when(steady, point)),
     )
-    outline = F.array_distinct(F.array_compact(F.concat(F.array("first"), "paced", F.array("last"))))
-    return legs.select(*LEG, "ended_at", "points", outline.alias("outline"))
+    outline = F.array_compact(F.concat(F.array("first"), "paced", F.array("last")))
+    return legs.select(*LEG, "ended_at", "points", F.array_distinct(outline).alias("outline"))

@@ -48,10 +48,11 @@ def learn_phases(logs: DataFrame, phases: int = 5, seed: int = 0) -> PhaseModel:
     if None in means:
         return PhaseModel([[0.0, 0.0]], scales)
 
-    bins = [
-        F.floor(clamp((F.col(name) - mean) / scale, -_DEVIATIONS, _DEVIATIONS) * _BINS_PER_DEVIATION)
+    scaled = (
+        clamp((F.col(name) - mean) / scale, -_DEVIATIONS, _DEVIATIONS)
         for name, mean, scale in zip(_FEATURES, means, scales, strict=True)
-    ]
+    )
+    bins = [F.floor(feature * _BINS_PER_DEVIATION) for feature in scaled]
     histogram = (
         rows.groupBy(velocity_band().alias("band"), *bins)
         .agg(F.count("*").alias("rows"), *(F.avg(name).alias(name) for name in _FEATURES))
@@ -94,7 +95,9 @@ def _group_means(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) ->
     return np.array([np.average(points[member], 0, weights[member]) for member in members])
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     for _ in range(_MAX_ITERATIONS):
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)
         previous, centres = centres, _group_means(points, weights, distances.argmin(axis=1))

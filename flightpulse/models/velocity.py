@@ -1,7 +1,7 @@
 """Estimate a report's velocity from its altitude, position and airline.
 
-The model is a sum of effects: one for the altitude, one for the place within a layer of altitudes and
-one for the airline within such a layer. Each is the mean of what the effects before it left
+The model is a sum of effects: one for the altitude, one for the place within a layer of altitudes
+and one for the airline within such a layer. Each is the mean of what the effects before it left
 unexplained, shrunk towards zero where few reports back it. Training reads the history once, and an
 input that is missing or new simply has no effect.
 """
@@ -63,9 +63,10 @@ def learn_velocity(training_logs: DataFrame) -> VelocityModel:
     mean = groups.agg(F.sum("unexplained") / F.sum("reports")).first()[0] or 0.0
     effects, explained = {}, F.lit(mean)
     for name, keys in _EFFECTS.items():
-        groups = groups.withColumn("unexplained", F.col("unexplained") - F.col("reports") * explained)
-        effect = F.sum("unexplained") / (F.sum("reports") + _SHRINKAGE)
-        effects[name] = broadcast_if_small(materialize(groups.groupBy(*keys).agg(effect.alias(name))))
+        left_over = F.col("unexplained") - F.col("reports") * explained
+        groups = groups.withColumn("unexplained", left_over)
+        effect = (F.sum("unexplained") / (F.sum("reports") + _SHRINKAGE)).alias(name)
+        effects[name] = broadcast_if_small(materialize(groups.groupBy(*keys).agg(effect)))
         groups, explained = join_null_safe(groups, effects[name], keys), F.col(name)
     return VelocityModel(mean, effects)
 

@@ -41,6 +41,7 @@ def forecast_volume(logs: DataFrame, day: datetime, training_days: int = 7) -> D
         .withColumn("hour_start", moment(day) + F.lit(HOUR) * F.col("hour"))
         .join(F.broadcast(curve_of_24_hours), "hour", "left")
         .join(hourly, ["airline", "hour_start"], "left")
-        .select("airline", "hour_start", "actual", (F.col("share") * F.col("usual")).alias("forecast"))
+        .withColumn("forecast", F.col("share") * F.col("usual"))
+        .select("airline", "hour_start", "actual", "forecast")
         .fillna(0)
     )

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size and diameter.
 
-The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), turn every component into a star around its smallest node in a logarithmic number of passes.
-Before each pass, every task contracts its own share of the edges, which saves most of the passes.
+The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014), turn every component into a star around its smallest node in few passes. Before each
+pass, every task collapses its own share of the edges into stars, which saves most of those passes.
 """
 
 import math
@@ -38,7 +38,7 @@ def _stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     while True:
         edges = materialize(edges.distinct())
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        edges = materialize(_contract_per_task(edges.repartitionByRange(tasks, "high", "low")))
+        edges = materialize(_collapse_per_task(edges.repartitionByRange(tasks, "high", "low")))
         if tasks == 1 or _are_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
@@ -77,8 +77,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contract_per_task(edges: DataFrame) -> DataFrame:
-    def contract(batches):
+def _collapse_per_task(edges: DataFrame) -> DataFrame:
+    def collapse(batches):
         batches = list(batches)
         if batches:
             ends = pa.concat_arrays([batch[side] for side in ("high", "low") for batch in batches])
@@ -88,4 +88,4 @@ def _contract_per_task(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
-    return edges.mapInArrow(contract, edges.schema.toNullable())
+    return edges.mapInArrow(collapse, edges.schema.toNullable())

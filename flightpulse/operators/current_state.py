@@ -1,4 +1,4 @@
-"""The rules of the current state: one row per aircraft, the latest report wins, idle rows expire."""
+"""The current state's rules: one row per aircraft, the latest report wins, idle rows expire."""
 
 from datetime import datetime
 
@@ -23,7 +23,7 @@ def state_from_reports(reports: DataFrame) -> DataFrame:
 
 
 def state_from_history(logs: DataFrame, now: datetime) -> DataFrame:
-    """What the state should hold at ``now``. Only the last two hours of the history are read."""
+    """What the state should hold at ``now``, which depends on the last two hours alone."""
     recent = logs.where(non_empty("icao24") & within("created_at", now - STATE_LIFETIME, now))
     return latest_per_key(recent, ["icao24"], ["created_at", "id"]).select(
         *REPORT_COLUMNS, F.col("created_at").alias("updated_at")

@@ -13,3 +13,8 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def summary(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).partition("\n")[0]

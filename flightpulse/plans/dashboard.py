@@ -10,7 +10,8 @@ from flightpulse.analytics import dashboard, saved_views
 from flightpulse.jobs.panels import refresh_dashboard
 from flightpulse.plans.defaults import NOW, SELECTED_AIRLINES
 from flightpulse.session import new_work_folder
-from flightpulse.sources.dataset import load
+from flightpulse.settings import PATH_RANGE
+from flightpulse.sources.dataset import load, load_history
 
 
 def flight_path(
@@ -21,7 +22,8 @@ def flight_path(
     callsigns: dashboard.Selection = None,
 ) -> DataFrame:
     """The last hour's points of the selected airlines and callsigns, in time order."""
-    return dashboard.flight_path(load(spark, data_dir, "flight_logs"), now, airlines, callsigns)
+    logs = load_history(spark, data_dir, now - PATH_RANGE, now)
+    return dashboard.flight_path(logs, now, airlines, callsigns)
 
 
 def saved_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightpulse import schemas
-from flightpulse.analytics import audits, callsigns, feed_quality
+from flightpulse.analytics import audits, callsigns, feed_quality, history_quality
 from flightpulse.functions.times import utc_date
 from flightpulse.jobs import snapshots
 from flightpulse.jobs.end_to_end import process_polls
@@ -17,6 +17,7 @@ from flightpulse.sources.airline_lists import default_airline_codes
 from flightpulse.sources.dataset import load, stream
 from flightpulse.sources.topic import FolderTopic
 from flightpulse.sources.warehouse import Warehouse
+from flightpulse.streaming.ingest import labelled_reports
 from flightpulse.streaming.relay import SnapshotRelay
 
 
@@ -67,6 +68,13 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.withColumnRenamed("timestamp", "epoch_seconds")
 
 
+def home_box_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest job would store: the reports from inside the box, with their airlines."""
+    return labelled_reports(
+        load(spark, data_dir, "flight_messages"), load(spark, data_dir, "airline_codes")
+    )
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the messages into accepted and quarantined ones and give each one's verdict."""
     warehouse = Warehouse.scratch(spark, "quarantine")
@@ -106,6 +114,16 @@ def feed_outages(
     return audits.feed_outages(load(spark, data_dir, "flight_logs"), since, now)
 
 
+def history_faults(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Missing and impossible values in the history, per day."""
+    return history_quality.daily_faults(load(spark, data_dir, "flight_logs"), now)
+
+
+def reception_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably flights are heard, by place and altitude."""
+    return history_quality.reception_coverage(load(spark, data_dir, "flight_logs"))
+
+
 def _as_published(topic: FolderTopic) -> DataFrame:
     """Each message's key and fields, at the full precision in which they were sent."""
     report = F.from_json("value_text", schemas.REPORT.replace("float", "double"))

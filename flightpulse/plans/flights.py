@@ -9,6 +9,7 @@ from flightpulse.analytics import (
     callsigns,
     despike,
     flights,
+    movements,
     paths,
     patterns,
     proximity,
@@ -42,11 +43,31 @@ def box_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every take-off and landing."""
+    return movements.movements(load(spark, data_dir, "flight_logs"))
+
+
+def airfield_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take-offs, landings and the busiest hour per airfield and day."""
+    return movements.airfield_traffic(airfield_movements(spark, data_dir))
+
+
+def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stood on the ground between a landing and the next take-off."""
+    return movements.turnarounds(airfield_movements(spark, data_dir))
+
+
 def trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's daily path as one list of points."""
     return paths.trajectories(load(spark, data_dir, "flight_logs"))
 
 
+def trajectory_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's daily path in pages of a hundred points, however long it is."""
+    return paths.trajectory_segments(load(spark, data_dir, "flight_logs"))
+
+
 def track_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, speed and climb rate between each address's consecutive reports."""
     return paths.track_motion(load(spark, data_dir, "flight_logs"))

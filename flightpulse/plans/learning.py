@@ -47,7 +47,7 @@ def carrier_class_model(
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, day: datetime = FORECAST_DAY) -> DataFrame:
-    """Each airline's hourly reports on one day, as forecast from the week before and as they were."""
+    """Each airline's hourly reports on one day, next to their forecast from the week before."""
     return volume.forecast_volume(load(spark, data_dir, "flight_logs"), day)
 
 

@@ -1,6 +1,6 @@
 """What the plans return, stated a second time in plain DuckDB SQL for the tests to compare with.
 
-A statement reads the exported tables by name. ``{{name}}`` stands for the text of ``parts/name.sql``.
+A statement reads the exported tables by name. ``{{name}}`` stands for ``parts/name.sql``.
 """
 
 import re

@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightpulse.analytics import audits
-from flightpulse.functions.times import start_of_day, utc_date
+from flightpulse.functions.times import day_before, start_of_day, utc_date
 from flightpulse.jobs import repair, retention, state, statistics
 from flightpulse.jobs.restore import scratch_copy
 from flightpulse.plans.defaults import DAILY_RUNS, NOW
+from flightpulse.plans.feed import home_box_reports
 from flightpulse.schemas import HISTORY
-from flightpulse.sources.dataset import load
+from flightpulse.settings import STATE_LIFETIME
+from flightpulse.sources.dataset import load, load_history
 from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
-from flightpulse.streaming.ingest import labelled_reports
 
 
 def active_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole topic into the current state at once, telling what happened to each row."""
     table = scratch_copy(spark, data_dir, "active_flights").state
-    return state.merge_backlog(table, _backlog(spark, data_dir)).drop(*ARRIVAL_ORDER)
+    return state.merge_backlog(table, home_box_reports(spark, data_dir)).drop(*ARRIVAL_ORDER)
 
 
 def active_expire(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -35,22 +36,21 @@ def active_expire(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
 def active_rebuild(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The current state, written anew from the history."""
     table = Warehouse.scratch(spark, "rebuild").state
-    state.rebuild_state(table, load(spark, data_dir, "flight_logs"), now)
+    state.rebuild_state(table, load_history(spark, data_dir, now - STATE_LIFETIME, now), now)
     return table.read().drop(*ARRIVAL_ORDER)
 
 
 def active_audit(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Where the current state disagrees with the history."""
-    return audits.active_audit(
-        load(spark, data_dir, "active_flights"), load(spark, data_dir, "flight_logs"), now
-    )
+    logs = load_history(spark, data_dir, now - STATE_LIFETIME, now)
+    return audits.active_audit(load(spark, data_dir, "active_flights"), logs, now)
 
 
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after several runs of the daily job."""
     daily = scratch_copy(spark, data_dir, "daily_stats").daily
-    logs = load(spark, data_dir, "flight_logs")
     for run_time in DAILY_RUNS:
+        logs = load_history(spark, data_dir, *day_before(run_time))
         statistics.summarise_yesterday(logs, daily, run_time)
     return daily.read()
 
@@ -123,17 +123,11 @@ def local_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_missed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topic's reports that the history lacks, and list them."""
     history = scratch_copy(spark, data_dir, "flight_logs").history
-    return repair.add_missed_reports(history, _backlog(spark, data_dir)).select(
+    return repair.add_missed_reports(history, home_box_reports(spark, data_dir)).select(
         "icao24", "callsign", "created_at", "lat", "lon", "velocity", "altitude", "airline"
     )
 
 
-def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_reports(
-        load(spark, data_dir, "flight_messages"), load(spark, data_dir, "airline_codes")
-    )
-
-
 def _per_day(spark: SparkSession, counts: dict[date, int]) -> DataFrame:
     days, numbers = pa.array(counts.keys(), pa.date32()), pa.array(counts.values(), pa.int64())
     return spark.createDataFrame(pa.table({"day": days, "count": numbers}))

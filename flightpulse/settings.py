@@ -19,6 +19,9 @@ HOME_BOX = Box(lat_min=33.0, lat_max=39.0, lon_min=124.0, lon_max=132.0)
 # How far the home airspace's clocks are ahead of UTC.
 LOCAL_TIME_OFFSET = timedelta(hours=9)
 
+# How often the position feed is polled.
+POLL_PERIOD = timedelta(seconds=15)
+
 # How long a silent aircraft stays in the current state, and a report in the history.
 STATE_LIFETIME = timedelta(hours=2)
 HISTORY_RETENTION = timedelta(days=3)
@@ -33,6 +36,9 @@ LEG_GAP = timedelta(minutes=15)
 # Lower edges of the velocity map's colour bands, in metres per second.
 VELOCITY_BANDS = (0, 50, 100, 200, 300)
 
+# From this velocity, in metres per second, an aircraft counts as flying.
+FLYING_VELOCITY = 50.0
+
 # No airliner covers more metres per second over the ground, or flies more metres high.
 MAX_GROUND_SPEED = 400.0
 MAX_ALTITUDE = 15_000.0

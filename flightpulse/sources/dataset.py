@@ -3,15 +3,22 @@
 An export has each table as a Parquet file or folder called ``NAME.parquet``.
 """
 
+import logging
 import math
+from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightpulse import schemas
+from flightpulse.functions.times import within
 from flightpulse.sources.airline_lists import default_airline_codes, default_carrier_classes
 from flightpulse.sources.files import Folder, read_parquet, stream_parquet
 from flightpulse.sources.table import Table, is_table
 from flightpulse.sources.topic import ARRIVAL_ORDER
+from flightpulse.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 SCHEMAS = {
     "flight_logs": schemas.HISTORY,
@@ -19,6 +26,7 @@ SCHEMAS = {
     "feed_snapshots": schemas.POLLS,
     "active_flights": schemas.STATE,
     "daily_stats": schemas.DAILY_STATS,
+    "hourly_flight_stats": schemas.HOURLY_STATS,
     "airline_codes": schemas.AIRLINE_CODES,
     "carrier_classes": schemas.CARRIER_CLASSES,
     "watch_boxes": schemas.WATCH_BOXES,
@@ -42,11 +50,26 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if is_table(spark, f"{data_dir}/{name}"):
             return Table(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
         if name in _BUILT_IN:
+            log.info("%s has no %s; using the built-in list", data_dir, name)
             return _BUILT_IN[name](spark)
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     return _spread_for_parsing(read_parquet(spark, SCHEMAS[name], export.path), name, export)
 
 
+def load_history(spark: SparkSession, data_dir: str, first: datetime, last: datetime) -> DataFrame:
+    """The history from ``first`` to ``last``. In a warehouse, other days are not even listed."""
+    if is_table(spark, f"{data_dir}/flight_logs"):
+        return Warehouse(spark, data_dir).history.read_range(first, last)
+    return load(spark, data_dir, "flight_logs").where(within("created_at", first, last))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the folder has available to ``spark.sql`` under its name."""
+    for name in SCHEMAS:
+        with suppress(FileNotFoundError):
+            load(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An exported table as a stream."""
     export = Folder(spark, f"{data_dir}/{name}.parquet")

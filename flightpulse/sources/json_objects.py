@@ -9,15 +9,16 @@ from flightpulse.functions.columns import evaluated_once
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is exactly one complete JSON object.
 
-    A field of the wrong type is null and leaves the others alone. The text is read as the only
-    element of an array, because on its own Spark would overlook anything that follows the object
-    and would not tell broken text from an object without the wanted fields.
+    A field of the wrong type is null and leaves the others alone. On its own, Spark would overlook
+    whatever follows the object, and would not tell broken text from an object without the wanted
+    fields. So the text is read as the first element of an array that has to go on with a null.
     """
     elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
+        F.concat(F.lit("["), text, F.lit(",null]")),
         f"array<struct<{schema}>>",
         {"allowSingleQuotes": "false"},
     )
+    stands_alone = (F.size(name) == 2) & F.get(name, 1).isNull()
     return rows.withColumn(name, evaluated_once(elements)).withColumn(
-        name, F.when(F.size(name) == 1, F.get(name, 0))
+        name, F.when(stands_alone, F.get(name, 0))
     )

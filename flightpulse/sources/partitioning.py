@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.times import DAY, HOUR, floor_time, period_number, utc_date
+from flightpulse.functions.times import DAY, HOUR, floor_time, period_number, utc_date, within
 
 # A partition is named by the time at which it starts. The one for null times is named None.
 Partition = datetime | None
@@ -15,29 +15,34 @@ _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TimePartitioning(NamedTuple):
-    """One folder per UTC day or hour of ``column``, and one for null times."""
+    """One folder per UTC day or hour of ``column``.
+
+    One more holds the rows whose time is null or outside the years 1 to 9999.
+    """
 
     column: str
     length: timedelta = DAY
 
     def folder_columns(self) -> dict[str, Column]:
         """The values that make up a row's folder name."""
-        day = {"day": utc_date(self.column)}
-        hour = {"hour": F.pmod(period_number(self.column, HOUR), 24)}
+        day = {"day": utc_date(self._time())}
+        hour = {"hour": F.pmod(period_number(self._time(), HOUR), 24)}
         return {DAY: day, HOUR: day | hour}[self.length]
 
+    def start(self) -> Column:
+        """The row's partition."""
+        return floor_time(self._time(), self.length)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
-        starts = rows.select(floor_time(self.column, self.length)).distinct()
-        return {start for (start,) in starts.collect()}
+        return {start for (start,) in rows.select(self.start()).distinct().collect()}
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that a partition is written as few files; Spark splits the large ones."""
-        return (
-            rows.withColumn("_partition", period_number(self.column, self.length))
-            .hint("rebalance", "_partition")
-            .drop("_partition")
-        )
+        return rows.withColumn("_start", self.start()).hint("rebalance", "_start").drop("_start")
+
+    def _time(self) -> Column:
+        return F.when(within(self.column, datetime.min, datetime.max), F.col(self.column))
 
 
 def partition_of_folder(folder: str) -> Partition:

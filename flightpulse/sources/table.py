@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightpulse.functions.times import within
 from flightpulse.sources.files import Folder
 from flightpulse.sources.partitioning import Partition, TimePartitioning, partition_of_folder
 
@@ -119,6 +120,14 @@ class Table:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
+    def read_range(self, first: datetime, last: datetime) -> DataFrame:
+        """The rows from ``first`` to ``last``, read from their partitions alone.
+
+        Prefer this to filtering ``read()``: Spark uses no Parquet statistics of zoneless times.
+        """
+        rows = self.snapshot().covering(first, last).read()
+        return rows.where(within(self.partitioning.column, first, last))
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether this stream batch has been committed before."""
         if batch is None:

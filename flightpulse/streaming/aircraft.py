@@ -90,8 +90,9 @@ class PresenceSessions(StreamJob):
 
     name = "presence_sessions"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, now: datetime | None = None):
         super().__init__(warehouse)
+        self.now = now
         self.table = warehouse.table(
             self.name,
             "icao24 string, first_seen timestamp_ntz, last_seen timestamp_ntz, reports bigint",
@@ -110,17 +111,18 @@ class PresenceSessions(StreamJob):
         spans = spans_per_period(rows, ["icao24"], "report_time", STATE_LIFETIME).drop("period")
         merge_into(self.table, spans, join_up_per_day, batch)
 
-    def read(self, now: datetime) -> DataFrame:
-        """All stays, with whether each has ``expired`` by ``now``."""
+    def read(self) -> DataFrame:
+        """All stays, with whether each has ``expired`` by now."""
+        cutoff = moment((self.now or utc_now()) - STATE_LIFETIME)
         stays = sessions(self.table.read(), ["icao24"], STATE_LIFETIME)
-        return stays.withColumn("expired", F.col("last_seen") < moment(now - STATE_LIFETIME))
+        return stays.withColumn("expired", F.col("last_seen") < cutoff)
 
 
 class BoxCrossings(StreamJob):
     """An event whenever a flight's next report lies on the other side of the box's edge.
 
     A late report can add an event or undo one, so the points are kept. A batch redoes the events
-    of its own tracks in the hours that its points can affect, and leaves all others alone.
+    of its own tracks in the quarter hours that its points can affect, and leaves all others alone.
     """
 
     name = "box_crossings"
@@ -151,28 +153,24 @@ class BoxCrossings(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        # A point decides its own event and that of its successor, at most a leg gap later.
-        hours_affected = F.sequence(
-            period_number("created_at", HOUR),
-            period_number(F.col("created_at") + F.lit(LEG_GAP), HOUR),
-        )
-        redone = rows.select(*TRACK, F.explode(hours_affected).alias("hour")).distinct()
-        hours = self.table.partitioning.partitions_of(
-            redone.select(period_start("hour", HOUR).alias("crossed_at"))
+        period = period_number("created_at", LEG_GAP)
+
+        def track_periods(first: int, last: int) -> DataFrame:
+            periods = F.explode(F.sequence(period + first, period + last))
+            return rows.select(*TRACK, periods.alias("period")).distinct()
+
+        # A point decides its own event and its successor's, and an event needs the point before it.
+        redone, needed = track_periods(0, 1), track_periods(-1, 1)
+        hours = self.points.partitioning.partitions_of(
+            needed.select(period_start("period", LEG_GAP).alias("created_at"))
         )
         if not hours:
             return
 
-        def among_redone(events: DataFrame, how: str) -> DataFrame:
-            by_hour = events.withColumn("hour", period_number("crossed_at", HOUR))
-            return join_null_safe(by_hour, redone, [*TRACK, "hour"], how)
-
-        hours_before = {hour - HOUR for hour in hours if hour > datetime.min}
-        known = self.points.snapshot().only(hours | hours_before).read()
-        known = join_null_safe(known, redone.select(*TRACK), TRACK, "left_semi")
+        known = _among(self.points.snapshot().only(hours).read(), "created_at", needed)
         stored = self.table.snapshot().only(hours)
-        events = among_redone(stored.read(), "left_anti").unionByName(
-            among_redone(self._crossings(known.unionByName(rows)), "left_semi")
+        events = _among(stored.read(), "crossed_at", redone, "left_anti").unionByName(
+            _among(self._crossings(known.unionByName(rows)), "crossed_at", redone)
         )
         self.points.append(self.points.partitioning.gather(rows), batch)
         self.table.replace(stored, self.table.partitioning.gather(events), batch)
@@ -191,3 +189,9 @@ class BoxCrossings(StreamJob):
                 "lon",
             )
         )
+
+
+def _among(rows: DataFrame, time: str, periods: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Filter by whether a row's track and quarter hour is one of ``periods``."""
+    by_period = rows.withColumn("period", period_number(time, LEG_GAP))
+    return join_null_safe(by_period, periods, [*TRACK, "period"], how).drop("period")

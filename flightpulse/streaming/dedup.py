@@ -3,15 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightpulse.functions.times import HOUR, epoch_seconds
+from flightpulse.functions.times import HOUR
 from flightpulse.operators.keyed import latest_per_key
 from flightpulse.sources.messages import is_trackable, reports
 from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.table import Batch
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
+from flightpulse.streaming.arrivals import MAX_READ_LAG, with_arrival_watermark
 from flightpulse.streaming.job import StreamJob
 
 _IDENTITY = ["report_time", "icao24"]
@@ -58,7 +58,7 @@ class RecentlyUniqueReports(UniqueReports):
 
     name = "recently_unique_reports"
 
-    def __init__(self, warehouse: Warehouse, memory: timedelta = timedelta(hours=12)):
+    def __init__(self, warehouse: Warehouse, memory: timedelta = MAX_READ_LAG):
         super().__init__(warehouse)
         self.memory = memory
 
@@ -66,11 +66,10 @@ class RecentlyUniqueReports(UniqueReports):
         return (
             reports(messages, *_DETAILS)
             .where(is_trackable())
-            .withColumn("arrival", F.timestamp_seconds(epoch_seconds("received_at")))
-            .withWatermark("arrival", f"{self.memory.total_seconds()} seconds")
+            .transform(with_arrival_watermark, self.memory)
             .dropDuplicatesWithinWatermark(_IDENTITY)
             .select(*self.table.schema.names)
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(self.table.partitioning.gather(rows), batch)
+        self.table.append(rows, batch)

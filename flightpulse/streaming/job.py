@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting, resuming, restarting and merging a batch into a table."""
+"""What all streaming jobs share: starting, restarting, and merging a batch into a table."""
 
 import logging
 import time
@@ -26,11 +26,12 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class StreamJob(ABC):
     """A job that turns topic messages into tables of a warehouse.
 
-    Progress is kept in the warehouse under ``name``. After a stop Spark delivers the unfinished batch
-    again, so ``store`` must give the same tables when called twice with one batch.
+    Progress is kept in the warehouse under ``name``. After a stop Spark delivers the unfinished
+    batch again, so ``store`` must give the same tables when called twice with one batch.
     """
 
     name: str
+    table: Table
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
@@ -44,6 +45,10 @@ class StreamJob(ABC):
     def store(self, rows: DataFrame, batch: Batch) -> None:
         """Write one batch of transformed rows, which are cached meanwhile."""
 
+    def read(self) -> DataFrame:
+        """The job's result so far."""
+        return self.table.read()
+
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, or without it until all waiting messages are done."""
         writer = (

@@ -27,3 +27,6 @@ class SnapshotRelay(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.topic.publish(rows, label=f"{batch.stream}-{batch.number}")
+
+    def read(self) -> DataFrame:
+        return self.topic.read()

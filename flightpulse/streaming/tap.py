@@ -14,7 +14,8 @@ def tap_to_console(
 ) -> StreamingQuery:
     """Print the first ``rows`` messages of each batch in full."""
     writer = as_text(messages).writeStream.trigger(**trigger(every))
-    return writer.start(format="console", checkpointLocation=checkpoint, truncate=False, numRows=rows)
+    console = writer.format("console").options(truncate=False, numRows=rows)
+    return console.start(checkpointLocation=checkpoint)
 
 
 def tap_to_folder(
