@@ -1,8 +1,8 @@
 """A small made-up export that is awkward on purpose.
 
-One track holds a third of the history and never pauses for a day. Others fly across the date line and
-near the pole, through the hour that a daylight-saving change skips, and before 1970. Times fall on
-boundaries and between seconds, any column may be null, and some messages are corrupted.
+One track holds a third of the history and never pauses for a day. Others fly across the date line
+and near the pole, through the hour that a daylight-saving change skips, and before 1970. Times fall
+on boundaries and between seconds, any column may be null, and some messages are corrupted.
 """
 
 import json
@@ -20,7 +20,14 @@ EPOCH = datetime(1970, 1, 1)
 ADDRESSES = ["000001", "a1", "a1 ", "A1", "b2", "c3", "d4", "e5", "é6", "😀7", "ｚ8", "", None]
 CALLSIGNS = ["QVM1", "qvm1", "QTL22", " QTL2", "ZZZ9", "ßX1", "　AB", "😀AB", "   ", "", None]
 AIRLINES = ["Velmoran Air", "T'ollo Air", "Unknown", "ZZZ", "ｚ", "😀", "", None]
-PLACES = [(36.0, 127.0), (36.02, 127.02), (38.95, 131.95), (0.0, 179.95), (89.9, 10.0), (-40.0, -70.0)]
+PLACES = [
+    (36.0, 127.0),
+    (36.02, 127.02),
+    (38.95, 131.95),
+    (0.0, 179.95),
+    (89.9, 10.0),
+    (-40.0, -70.0),
+]
 STARTS = [
     datetime(1969, 12, 31, 23, 50),
     datetime(2025, 3, 9, 1, 55),
@@ -32,11 +39,18 @@ STARTS = [
     NOW - timedelta(minutes=30),
 ]
 PAUSES = [0, 0.25, *[15] * 6, *[30] * 6, 60, 60, 900, 900.5, 7200]
+DELAYS = [-1, 0, 2.5, 900, 7200, 7200.5]
+
+
+def write_export(folder: Path, content: dict[str, pa.Table]) -> str:
+    for name, table in content.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
-def write_awkward_export(folder: Path, seed: int = 1) -> None:
+def tables(seed: int = 1) -> dict[str, pa.Table]:
     dice = random.Random(seed)
-    tables = {
+    content = {
         "flight_logs": _history(dice),
         "flight_messages": _messages(dice),
         "feed_snapshots": _polls(dice),
@@ -50,8 +64,9 @@ def write_awkward_export(folder: Path, seed: int = 1) -> None:
             ]
         ],
         "airline_codes": [
-            {"code": code, "airline": name}
-            for code, name in [("QVM", "Velmoran Air"), ("QTL", "T'ollo Air"), ("QT2", "T'ollo Air")]
+            {"code": "QVM", "airline": "Velmoran Air"},
+            {"code": "QTL", "airline": "T'ollo Air"},
+            {"code": "QT2", "airline": "T'ollo Air"},
         ],
         "carrier_classes": [
             {"airline": "Velmoran Air", "carrier_class": "Home"},
@@ -60,8 +75,31 @@ def write_awkward_export(folder: Path, seed: int = 1) -> None:
         "watch_boxes": _boxes(),
         "dashboard_views": _views(),
     }
-    for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    return {name: pa.Table.from_pylist(rows) for name, rows in content.items()}
+
+
+def extreme_tables(seed: int = 2) -> dict[str, pa.Table]:
+    """The awkward tables, with some values at the limits of their types."""
+    dice = random.Random(seed)
+    reports = [
+        {"timestamp": time, "icao24": "a1", "latitude": 36, "longitude": 127, "altitude": number}
+        for time in (2**63 - 1, -(2**63), 2**70, 253402300799, -62135596800, 1762158600000)
+        for number in (1e300, "NaN", "Infinity")
+    ]
+    extremes = {
+        float: [math.nan, math.inf, -math.inf, 1e300, -1e300, -0.0, 91.0, -181.0],
+        datetime: [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59, 59)],
+        bytes: [b"\xff\xfe{", b"[" * 5000, *(json.dumps(report).encode() for report in reports)],
+    }
+
+    def pushed(value):
+        is_pushed = type(value) in extremes and dice.random() < 0.03
+        return dice.choice(extremes[type(value)]) if is_pushed else value
+
+    return {
+        name: pa.table([list(map(pushed, column.to_pylist())) for column in table], table.schema)
+        for name, table in tables().items()
+    }
 
 
 def _flight(dice: random.Random, start: datetime, length: int, pauses: list[float]) -> list[dict]:
@@ -93,6 +131,21 @@ def _flight(dice: random.Random, start: datetime, length: int, pauses: list[floa
     return reports
 
 
+def _shuttle(dice: random.Random, address: str) -> list[dict]:
+    """Hops between airfields, two of which lie in touching grid cells."""
+    time, (lat, lon), reports = dice.choice(STARTS), PLACES[0], []
+    for _ in range(8):
+        identity = {"icao24": address, "callsign": dice.choice(CALLSIGNS)}
+        for altitude in (dice.choice([None, 0.0, 500.0]), 1500.0, dice.choice([None, 499.0])):
+            if altitude == 1500:
+                lat, lon = dice.choice([(35.99, 126.99), *PLACES[:3]])
+            position = {"lat": lat, "lon": lon, "velocity": 10.0, "altitude": altitude}
+            reports.append(identity | position | {"airline": "ZZZ", "created_at": time})
+            time += timedelta(minutes=10)
+        time += timedelta(minutes=dice.choice([6, 45]))
+    return reports
+
+
 def _with_holes(dice: random.Random, row: dict) -> dict:
     return {name: None if dice.random() < 0.01 else value for name, value in row.items()}
 
@@ -104,6 +157,8 @@ def _history(dice: random.Random) -> list[dict]:
     ]
     for _ in range(140):
         rows += _flight(dice, dice.choice(STARTS), dice.choice([1, 2, 20, 40, 80]), PAUSES)
+    for address in ("f1", "f2", "f3", "f3"):
+        rows += _shuttle(dice, address)
     rows = [_with_holes(dice, row) for row in rows]
     rows += dice.choices(rows, k=100) + [rows[5]] * 100
     ids = dice.sample(range(10 * len(rows)), len(rows))
@@ -152,13 +207,13 @@ def _messages(dice: random.Random) -> list[dict]:
         rows.append(
             {
                 "msg_offset": offset // 2,
-                "topic_partition": offset % 2,
+                "topic_partition": pa.scalar(offset % 2, pa.int32()),
                 "msg_key": None if key is None else key.encode(),
                 "msg_value": None if text is None else text.encode(),
-                "received_at": sent + timedelta(seconds=dice.choice([-1, 0, 2.5, 900, 7200, 7200.5])),
+                "received_at": sent + timedelta(seconds=dice.choice(DELAYS)),
             }
         )
-    return [row | {"topic_partition": pa.scalar(row["topic_partition"], pa.int32())} for row in rows]
+    return rows
 
 
 def _polls(dice: random.Random) -> list[dict]:
@@ -212,7 +267,5 @@ def _views() -> list[dict]:
         (None, NOW, None, None),
         (STARTS[0], STARTS[0], None, None),
     ]
-    names = ("time_from", "time_to", "airlines", "callsigns")
-    return [
-        {"view_id": number} | dict(zip(names, view, strict=True)) for number, view in enumerate(views)
-    ]
+    names = ("view_id", "time_from", "time_to", "airlines", "callsigns")
+    return [dict(zip(names, (number, *view), strict=True)) for number, view in enumerate(views)]

@@ -1,6 +1,8 @@
 """Compare query results as bags of rows, allowing for floating-point noise."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,12 +20,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
-def assert_same_result(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+def plan_text(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(
         *([tuple(row.values()) for row in rows_of(table)] for table in (actual, expected))
@@ -41,6 +49,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("<")[0]) for field in table.schema]
 

@@ -4,7 +4,21 @@ import pytest
 
 from flightpulse.session import build_session
 from flightpulse.sources.warehouse import Warehouse
-from tests.awkward import write_awkward_export
+from tests import awkward
+
+# Hundreds of small queries spend their time on compiling and bookkeeping, which these cut down.
+SMALL_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.driver.memory": "6g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -13,10 +27,10 @@ def spark(tmp_path_factory):
         "flightpulse-tests",
         "local[*]",
         {
+            **SMALL_QUERY_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -36,14 +50,28 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_export(folder)
-    return str(folder)
+    return awkward.write_export(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return awkward.write_export(tmp_path_factory.mktemp("extreme"), awkward.extreme_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    tables = {name: table.slice(0, 0) for name, table in awkward.tables().items()}
+    return awkward.write_export(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
-    """Each of the two exports in turn."""
+    """The sample and the awkward export in turn."""
     return request.getfixturevalue(request.param)

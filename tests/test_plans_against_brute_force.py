@@ -38,7 +38,8 @@ def test_linked_addresses(spark, data_dir):
 
     rows = [row for row in history(data_dir) if row["icao24"]]
     linking = [row for row in rows if row["callsign"] and row["created_at"]]
-    users = {key: {row["icao24"] for row in group} for key, group in grouped(linking, callsign_hour).items()}
+    hours = grouped(linking, callsign_hour)
+    users = {hour: {row["icao24"] for row in group} for hour, group in hours.items()}
     uses = grouped(linking, lambda row: row["icao24"])
     groups = brute_force.components(
         (row["icao24"] for row in rows),
