@@ -34,15 +34,18 @@ def flight_path(
     callsigns: Selection = None,
     time_range: timedelta = PATH_RANGE,
 ) -> DataFrame:
-    """The recent reports of the selected airlines and callsigns, oldest first."""
+    """The recent reports of the selected airlines and callsigns, oldest first.
+
+    Ties go by id, which lets several tasks share the sorting of one crowded moment.
+    """
     return (
         logs.where(within("created_at", now - time_range, now))
         .where(_selected("airline", airlines) & _selected("callsign", callsigns))
-        .withColumnRenamed("created_at", "report_time")
-        .select("report_time", "airline", "callsign", "icao24", *_MEASUREMENTS)
         # Sorting reads its input twice, and would otherwise scan the history twice.
         .hint("rebalance")
-        .orderBy("report_time")
+        .orderBy("created_at", "id")
+        .withColumnRenamed("created_at", "report_time")
+        .select("report_time", "airline", "callsign", "icao24", *_MEASUREMENTS)
     )
 
 
@@ -60,11 +63,16 @@ def velocity_map(state: DataFrame, now: datetime, time_range: timedelta = MAP_RA
     return on_the_map(state, now, time_range).withColumn("band", velocity_band())
 
 
-def airline_frames(state: DataFrame, now: datetime, time_range: timedelta = MAP_RANGE) -> DataFrame:
+def airline_frames(
+    state: DataFrame,
+    now: datetime,
+    time_range: timedelta = MAP_RANGE,
+    local_offset: timedelta = LOCAL_TIME_OFFSET,
+) -> DataFrame:
     """The aircraft on the map as frame A, and as frame B those stored with their local time."""
     in_utc, in_local_time = (
         on_the_map(state, clock, time_range).select(F.lit(frame).alias("frame"), "*")
-        for frame, clock in (("A", now), ("B", now + LOCAL_TIME_OFFSET))
+        for frame, clock in (("A", now), ("B", now + local_offset))
     )
     return in_utc.unionByName(in_local_time)
 
@@ -108,10 +116,10 @@ def daily_series(daily_stats: DataFrame) -> DataFrame:
     return daily_stats.select("summary_date", "total_flights", "avg_altitude")
 
 
-def hourly_volume(logs: DataFrame) -> DataFrame:
-    """History rows per hour, newest first; the rows without a time come before all others."""
+def hourly_volume(logs: DataFrame, grain: timedelta = HOUR) -> DataFrame:
+    """History rows per hour or other ``grain``: those without a time, then the newest first."""
     return (
-        logs.groupBy(floor_time("created_at", HOUR).alias("hour_start"))
+        logs.groupBy(floor_time("created_at", grain).alias("hour_start"))
         .agg(F.count("*").alias("reports"))
         .orderBy(F.desc_nulls_first("hour_start"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+SALTS = 1024
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -39,6 +41,11 @@ def counting(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def salt(*columns: str) -> Column:
+    """A repeatable number that spreads a hot group's rows, which ``columns`` tell apart."""
+    return F.pmod(F.xxhash64(*columns), SALTS)
+
+
 def evaluated_once(expression: Column) -> Column:
     """Keep later filters from inlining, and so recomputing, an expensive expression.
 

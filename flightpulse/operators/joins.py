@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightpulse.functions.columns import salt
 from flightpulse.functions.measures import Measure
 
 BROADCAST_BYTE_LIMIT = 32 * 2**20
-SALTS = 1024
 
 
 def broadcast_if_small(lookup: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
@@ -40,7 +40,7 @@ def with_group_measures(
     Groups are salted by ``spread_by``. Only one partial result per salt meets the others, so a hot
     group's rows never gather in a task.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    salted = rows.withColumn("_salt", salt(spread_by))
     group = Window.partitionBy(*keys)
     per_salt = (
         salted.groupBy(*keys, "_salt")

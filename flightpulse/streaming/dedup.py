@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from flightpulse.functions.columns import salt
 from flightpulse.functions.times import HOUR
 from flightpulse.operators.keyed import latest_per_key
 from flightpulse.sources.messages import is_trackable, reports
@@ -48,12 +49,15 @@ class UniqueReports(StreamJob):
 
 
 class RecentlyUniqueReports(UniqueReports):
-    """The cheaper choice where copies arrive close together: the table is never read back.
+    """For copies that arrive close together: the table is never read back.
 
     Spark's state store remembers a report until ``memory`` after it came. The watermark follows the
     time of arrival, which the broker sets, so neither a late report nor one with a wrong clock is
     lost or makes others late. A message is lost if it is read more than ``memory`` behind those
     that arrived with it, so work off a long backlog with ``UniqueReports``.
+
+    Spark shuffles a stream before it drops anything. A salted first pass therefore thins out a
+    flood of copies, which would otherwise all go to one task.
     """
 
     name = "recently_unique_reports"
@@ -67,6 +71,8 @@ class RecentlyUniqueReports(UniqueReports):
             reports(messages, *_DETAILS)
             .where(is_trackable())
             .transform(with_arrival_watermark, self.memory)
+            .withColumn("salt", salt(*ARRIVAL_ORDER))
+            .dropDuplicatesWithinWatermark([*_IDENTITY, "salt"])
             .dropDuplicatesWithinWatermark(_IDENTITY)
             .select(*self.table.schema.names)
         )

@@ -1,5 +1,6 @@
 """Every plan on four exports: it equals its SQL in DuckDB, and no input makes it fail."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,32 +9,45 @@ from flightpulse.plans import sql
 from flightpulse.plans.catalog import PLANS
 from tests.compare import assert_same_result, plan_text, run_sql
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+EXPORTS = ("sample_dir", "awkward_dir", "extreme_dir", "empty_dir")
 
 
-def test_every_statement_belongs_to_a_plan():
-    assert set(sql.names()) <= set(PLANS)
+@pytest.fixture(scope="module")
+def run(request, spark):
+    """Gives a plan's DataFrame and rows. The selected plans are run ahead, to use every core."""
 
-
-@pytest.mark.parametrize("name", PLANS)
-def test_plan(spark, sample_dir, awkward_dir, extreme_dir, empty_dir, name, subtests):
-    def run(data_dir):
+    def compute(name, data_dir):
         rows = PLANS[name](spark, data_dir)
         return rows, rows.toArrow()
 
-    exports = {"awkward": awkward_dir, "extreme": extreme_dir, "empty": empty_dir}
-    with ThreadPoolExecutor() as pool:
-        runs = {export: pool.submit(run, data_dir) for export, data_dir in exports.items()}
-        rows, result = run(sample_dir)
-
-    for export, other in runs.items():
-        with subtests.test(f"has the same columns on the {export} export"):
-            assert other.result()[0].dtypes == rows.dtypes
-    with subtests.test("pairs no rows blindly and calls no Python row by row"):
-        assert not [step for step in UNSCALABLE_STEPS if step in plan_text(rows)]
-    if name in sql.names():
-        for data_dir, actual in ((sample_dir, result), (awkward_dir, runs["awkward"].result()[1])):
-            with subtests.test("equals its SQL", data_dir=data_dir):
-                expected = run_sql(data_dir, sql.statement(name))
-                assert expected.num_rows > 0
-                assert_same_result(actual, expected)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(os.cpu_count())
+    runs = {
+        (name, export): pool.submit(compute, name, request.getfixturevalue(export))
+        for name in names
+        for export in EXPORTS
+    }
+    yield lambda name, export: runs[name, export].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("export", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", sql.names())
+def test_a_plan_equals_its_sql(request, run, name, export):
+    expected = run_sql(request.getfixturevalue(export), sql.statement(name))
+    _, result = run(name, export)
+    assert expected.num_rows > 0
+    assert_same_result(result, expected)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_a_plan_gives_the_same_columns_for_any_input(run, name):
+    assert len({tuple(run(name, export)[0].dtypes) for export in EXPORTS}) == 1
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_a_plan_pairs_no_rows_blindly_and_calls_no_python_row_by_row(run, name):
+    text = plan_text(run(name, "sample_dir")[0])
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in text

@@ -3,8 +3,10 @@
 import json
 import math
 from datetime import UTC, datetime
+from unittest.mock import ANY, patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from flightpulse import schemas
 from flightpulse.jobs.restore import restore
@@ -109,11 +111,18 @@ def test_a_delivery_that_fails_halfway_stays_invisible(spark, warehouse):
     assert warehouse.topic.read().isEmpty()
 
 
-def test_kafka_records_and_messages_convert_into_each_other(spark):
+def test_messages_come_from_and_go_to_the_kafka_connector(spark):
+    kafka = topic.KafkaTopic(spark, "host:1", "t")
     record = (b"k", b"v", 3, 42, datetime(2025, 11, 2, 5, 30, 0, 250_000, UTC))
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    received = topic.from_kafka_records(frame(spark, schema, [record]))
-
+    with patch.object(DataFrameReader, "load", return_value=frame(spark, schema, [record])) as load:
+        received = kafka.read()
+    with patch.object(DataFrameWriter, "save") as save:
+        kafka.publish(received)
+
+    broker = {"format": "kafka", "kafka.bootstrap.servers": "host:1"}
+    load.assert_called_once_with(**broker, subscribe="t", minPartitions=ANY)
+    save.assert_called_once_with(**broker, topic="t")
     expected = (42, 3, b"k", b"v", datetime(2025, 11, 2, 5, 30, 0, 250_000))
     assert_same_result(received, frame(spark, schemas.MESSAGES, [expected]))
     assert rows_of(topic.to_kafka_records(received)) == [{"key": b"k", "value": b"v"}]
