@@ -6,8 +6,8 @@ in two places at once. All other fixes are *loose* and are placed by how aircraf
 
 A fix has two *ends*, facing forward and backward in time. A loose end picks the end facing it that
 best explains the hop between them. Loose fixes that pick each other form a chain, and a chain joins
-the named track that it fits best. Short hops are settled first, so the wider searches meet only the
-few ends that are still open.
+the named track that it fits best. Short hops are tried first, and an end searches further only if
+it found nothing, so the wide searches happen where traffic is thin.
 """
 
 from datetime import timedelta
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.addresses import CONFLICT_SPREAD, conflicting_moments, position_spread
+from flightpulse.functions.columns import evaluated_once
 from flightpulse.functions.geo import earth_centred
 from flightpulse.functions.measures import believable_readings
 from flightpulse.functions.text import null_if_empty, strip
@@ -45,7 +46,7 @@ _ALTITUDE_NOISE_M = 100.0
 _USUAL_CLIMB_RATE = 8.0
 _MAX_MISFIT = 3.0
 
-_FIX = ["icao24", "created_at", "lat", "lon"]
+_FIX = ["created_at", "icao24", "lat", "lon"]
 _END = ["fix", "forward"]
 _AXES = ("x", "y", "z")
 
@@ -167,18 +168,17 @@ def _links(fixes: DataFrame) -> DataFrame:
         .withColumn("on_course", F.coalesce(beyond, "before", "after"))
         .drop("before", "after")
     )
-    pair = Window.partitionBy(F.least("fix", "partner"), F.greatest("fix", "partner"))
-    links = []
+    picks = []
     for reach in SEARCH_STEPS:
-        picks = first_per_key(_plausible_hops(ends, reach), _END, ["cost", "partner"], 1, "rank")
-        settled = materialize(
-            picks.withColumn("is_mutual", F.count("*").over(pair) == 2)
-            .where(F.col("is_mutual") | F.col("home").isNotNull())
-            .select(*_END, "partner", "home")
-        )
-        links.append(settled)
-        ends = ends.where(F.col("room") > reach.total_seconds()).join(settled, _END, "left_anti")
-    return reduce(DataFrame.unionByName, links)
+        best = first_per_key(_plausible_hops(ends, reach), _END, ["cost", "partner"], 1, "rank")
+        picks.append(materialize(best.select(*_END, "partner", "home")))
+        ends = ends.where(F.col("room") > reach.total_seconds()).join(picks[-1], _END, "left_anti")
+    pair = Window.partitionBy(F.least("fix", "partner"), F.greatest("fix", "partner"))
+    return (
+        reduce(DataFrame.unionByName, picks)
+        .withColumn("is_mutual", F.count("*").over(pair) == 2)
+        .where(F.col("is_mutual") | F.col("home").isNotNull())
+    )
 
 
 def _plausible_hops(ends: DataFrame, reach: timedelta) -> DataFrame:
@@ -194,24 +194,26 @@ def _plausible_hops(ends: DataFrame, reach: timedelta) -> DataFrame:
         cell_reaches=4,
     )
     a, b = F.col("a"), F.col("b")
-    seconds, _, can_be_flown = _hop(a.place, b.place)
+    seconds, km, can_be_flown = _hop(a.place, b.place)
     is_ahead = (a.forward == (b.place.second > a.place.second)) & (seconds > 0)
     labels_agree = F.coalesce(a.label == b.label, F.lit(True))
-    is_possible = is_ahead & (seconds <= limit) & (seconds < b.room) & can_be_flown & labels_agree
     home = F.struct("cost", "b.track_id", "b.label", "b.room")
     return (
-        pairs.withColumn("misfit", F.when(is_possible, _misfit(a, b)))
+        pairs.where(can_be_flown & is_ahead & (seconds <= limit) & (seconds < b.room))
+        .where(labels_agree)
+        .withColumns({"seconds": seconds, "km": km})
+        .withColumn("misfit", evaluated_once(_misfit()))
         .where(F.col("misfit") <= _MAX_MISFIT)
         # The longer the hop, the more room there is for a stranger to fit by chance.
-        .withColumn("cost", F.col("misfit") + 3 * F.log(seconds))
+        .withColumn("cost", F.col("misfit") + 3 * F.log("seconds"))
         .withColumn("home", F.when(b.track_id.isNotNull(), home))
         .select("a.fix", "a.forward", b.fix.alias("partner"), "cost", "home")
     )
 
 
-def _misfit(a: Column, b: Column) -> Column:
+def _misfit() -> Column:
     """How unlike steady flight a hop is. A comparison that lacks a reading counts as middling."""
-    seconds, km, _ = _hop(a.place, b.place)
+    a, b, seconds, km = map(F.col, ("a", "b", "seconds", "km"))
     expected_km = F.coalesce((a.velocity + b.velocity) / 2, a.velocity, b.velocity) * seconds / 1000
     progress = (a.place.second - b.place.second) / (b.on_course.second - b.place.second)
     drift = (

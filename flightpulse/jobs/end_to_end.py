@@ -17,7 +17,9 @@ def process_polls(
     """Bring the warehouse up to date with ``polls``, today's unfinished figures included.
 
     Every stage skips what it has done before, so polls that were already processed change nothing.
+    A day that retention has since cut short keeps its figures.
     """
     publish_snapshots(polls, warehouse.topic)
     Ingest(warehouse, airline_codes, now).catch_up(warehouse.topic.stream())
-    upsert_figures(warehouse.daily, daily_figures(warehouse.history.read()), now)
+    figures = daily_figures(warehouse.history.read())
+    upsert_figures(warehouse.daily, figures, now, never_lower=["total_flights"])

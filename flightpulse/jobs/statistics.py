@@ -1,5 +1,6 @@
 """Fill the daily and hourly tables, which outlive the history."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,15 +20,18 @@ from flightpulse.sources.table import Table
 from flightpulse.sources.warehouse import Warehouse
 
 
-def upsert_figures(table: Table, figures: DataFrame, run_time: datetime) -> DataFrame:
+def upsert_figures(
+    table: Table, figures: DataFrame, run_time: datetime, never_lower: Sequence[str] = ()
+) -> DataFrame:
     """Upsert by the table's first column and return each row with its outcome.
 
-    A new row gets ``run_time`` as its ``created_at``, and an existing one keeps its own.
+    A new row gets ``run_time`` as its ``created_at``, and an existing one keeps its own. An update
+    that would lower the ``never_lower`` columns is ignored.
     """
     stored = table.snapshot()
     stamped = figures.withColumn("created_at", moment(run_time))
     key = table.schema.names[0]
-    merged = upsert(stored.read(), stamped, key, preserve=["created_at"])
+    merged = upsert(stored.read(), stamped, key, preserve=["created_at"], version=never_lower)
     table.replace(stored, merged)
     return merged
 

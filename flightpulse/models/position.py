@@ -31,12 +31,13 @@ def _motions(logs: DataFrame) -> DataFrame:
         return F.struct(origin.alias("origin"), before.alias("before"), earliest.alias("earliest"))
 
     # One of the last points may be a spike, so the latest hop that can be flown gives the course.
+    hops = {"p2_p1": (p2, p1), "p3_p1": (p3, p1), "p3_p2": (p3, p2)}
     unknown = F.lit(None)
     chosen = first_that_applies(
         [
-            (can_be_flown(p2, p1), basis(p1, p2, F.when(can_be_flown(p3, p2), p3))),
-            (can_be_flown(p3, p1), basis(p1, p3, unknown)),
-            (can_be_flown(p3, p2), basis(p2, p3, unknown)),
+            (F.col("p2_p1"), basis(p1, p2, F.when(F.col("p3_p2"), p3))),
+            (F.col("p3_p1"), basis(p1, p3, unknown)),
+            (F.col("p3_p2"), basis(p2, p3, unknown)),
         ],
         otherwise=basis(p1, unknown, unknown),
     )
@@ -51,6 +52,7 @@ def _motions(logs: DataFrame) -> DataFrame:
     return (
         along_tracks(logs, lookback=_POINTS_BACK * LEG_GAP, **earlier)
         .where(p2.isNotNull())
+        .withColumns({name: can_be_flown(*ends) for name, ends in hops.items()})
         .withColumn("basis", evaluated_once(chosen))
         .select("id", "created_at", *_AXES, "basis.*")
         .withColumn("ahead", seconds_between(origin.created_at, "created_at"))

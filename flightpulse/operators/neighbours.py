@@ -68,6 +68,7 @@ def nearest_neighbours(points: DataFrame, key: str, count: int) -> DataFrame:
     cell = ["level", *(f"cell_{axis}" for axis in _AXES)]
 
     searchers = materialize(_with_search_level(points, gridded, cell, key, count))
+    # There are 35 levels in all, which bounds the broadcast.
     levels_in_use = F.broadcast(searchers.select("level").distinct())
     homes = gridded.join(levels_in_use, "level", "left_semi").select(
         *cell, F.col(key).alias("neighbour"), F.struct("lat", "lon").alias("there")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from flightpulse.functions.columns import salt
-from flightpulse.functions.times import HOUR
+from flightpulse.functions.times import DAY, HOUR
 from flightpulse.operators.keyed import latest_per_key
 from flightpulse.sources.messages import is_trackable, reports
 from flightpulse.sources.partitioning import TimePartitioning
@@ -28,6 +28,7 @@ class UniqueReports(StreamJob):
     """
 
     name = "unique_reports"
+    partition_length = HOUR
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -35,7 +36,7 @@ class UniqueReports(StreamJob):
             self.name,
             "icao24 string, report_time timestamp_ntz, topic_partition int, msg_offset bigint, "
             "callsign string, lat double, lon double, velocity double, altitude double",
-            TimePartitioning("report_time", HOUR),
+            TimePartitioning("report_time", self.partition_length),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ class RecentlyUniqueReports(UniqueReports):
     """
 
     name = "recently_unique_reports"
+    partition_length = DAY
 
     def __init__(self, warehouse: Warehouse, memory: timedelta = MAX_READ_LAG):
         super().__init__(warehouse)

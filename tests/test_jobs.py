@@ -194,14 +194,16 @@ def test_polls_are_archived_once(warehouse, export):
     assert early + late == archive.read().select("poll_id", "state_index").distinct().count()
 
 
-def test_the_whole_chain_can_be_repeated(warehouse, export):
-    assert_repeatable(
-        lambda: process_polls(export("feed_snapshots"), warehouse, export("airline_codes"), NOW),
-        warehouse.topic,
-        warehouse.history,
-        warehouse.state,
-        warehouse.daily,
-    )
+def test_the_whole_chain_can_be_repeated_also_after_retention(warehouse, export):
+    def process():
+        process_polls(export("feed_snapshots"), warehouse, export("airline_codes"), NOW)
+
+    assert_repeatable(process, warehouse.topic, warehouse.history, warehouse.state, warehouse.daily)
+    figures = warehouse.daily.read().toArrow()
+    deleted = retention.delete_old_rows(warehouse.history, NOW, timedelta(hours=1))
+    assert deleted[NOW.date()] > 0 < warehouse.history.read().dropna(subset="created_at").count()
+    process()
+    assert_same_result(warehouse.daily.read(), figures)
 
 
 def test_a_refresh_replaces_the_previous_panels(export, tmp_path):

@@ -166,6 +166,11 @@ def test_a_silence_of_exactly_the_gap_does_not_end_a_leg(spark):
     assert_same_rows(legs, [(1, timedelta(0)), (2, timedelta(minutes=15))])
 
 
+def test_ordinary_tracks_are_shuffled_once(spark, sample_dir):
+    steps = tracks.leg_steps(load(spark, sample_dir, "flight_logs"), "lat", "lon")
+    assert plan_text(steps).count("hashpartitioning") == 1
+
+
 def test_crowded_slices_give_the_same_legs(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(tracks, "CROWDED_SLICE_ROWS", 100)
     legs = flight_legs(load(spark, awkward_dir, "flight_logs"))
