@@ -45,6 +45,7 @@ from flightpulse.streaming.dedup import RecentlyUniqueReports, UniqueReports
 from flightpulse.streaming.ingest import Ingest, labelled_reports
 from flightpulse.streaming.job import StreamJob, supervise
 from flightpulse.streaming.relay import SnapshotRelay
+from flightpulse.streaming.screening import LiveQuarantine
 from flightpulse.streaming.tap import tap_to_console
 from flightpulse.streaming.traffic import AirlineStatus, BoxTraffic, HourlyMart, HourlyVolume
 
@@ -57,6 +58,7 @@ COMMANDS: dict[Command, dict[str, dict]] = {}
 _STREAM_JOBS = {
     job.name: (job, lookups)
     for job, *lookups in (
+        (LiveQuarantine,),
         (UniqueReports,),
         (RecentlyUniqueReports,),
         (ArrivalRate,),

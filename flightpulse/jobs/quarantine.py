@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 _WORLD = Box(lat_min=-90.0, lat_max=90.0, lon_min=-180.0, lon_max=180.0)
 
+_BY_ARRIVAL = TimePartitioning("received_at")
+
 
 class Screening(NamedTuple):
     verdicts: DataFrame
@@ -43,31 +45,40 @@ def verdict(box: Box = HOME_BOX) -> Column:
     return first_that_applies(failures, otherwise="ok")
 
 
-def screen_messages(messages: DataFrame, warehouse: Warehouse, box: Box = HOME_BOX) -> Screening:
-    """Replace the accepted and the quarantine table with the outcome for ``messages``.
-
-    A sound message from outside the box goes to neither. Each message is parsed once.
-    """
-    by_arrival = TimePartitioning("received_at")
-    accepted = warehouse.table(
-        "accepted_reports",
-        f"topic_partition int, msg_offset bigint, received_at timestamp_ntz, {schemas.REPORT}",
-        by_arrival,
-    )
-    quarantine = warehouse.table("quarantine", f"{schemas.MESSAGES}, verdict string", by_arrival)
+def is_accepted() -> Column:
+    return F.col("verdict") == "ok"
 
-    is_faulty = ~F.col("verdict").isin("ok", "outside_box")
-    judged = materialize(
-        decode(messages)
-        .withColumn("verdict", verdict(box))
-        .withColumn("msg_value", F.when(is_faulty, F.col("msg_value")))
-    )
+
+def is_faulty() -> Column:
+    """A sound message from outside the box is neither accepted nor faulty."""
+    return ~F.col("verdict").isin("ok", "outside_box")
+
+
+def with_verdict(messages: DataFrame, box: Box = HOME_BOX) -> DataFrame:
+    """Decode a batch or a stream and add ``verdict``. Only faulty messages keep their bytes."""
+    checked = decode(messages).withColumn("verdict", verdict(box))
+    return checked.withColumn("msg_value", F.when(is_faulty(), F.col("msg_value")))
+
+
+def accepted_table(warehouse: Warehouse, name: str = "accepted_reports") -> Table:
+    schema = f"topic_partition int, msg_offset bigint, received_at timestamp_ntz, {schemas.REPORT}"
+    return warehouse.table(name, schema, _BY_ARRIVAL)
+
+
+def quarantine_table(warehouse: Warehouse, name: str = "quarantine") -> Table:
+    return warehouse.table(name, f"{schemas.MESSAGES}, verdict string", _BY_ARRIVAL)
+
+
+def screen_messages(messages: DataFrame, warehouse: Warehouse, box: Box = HOME_BOX) -> Screening:
+    """Replace the accepted and the quarantine table with the outcome, parsing each message once."""
+    accepted, quarantine = accepted_table(warehouse), quarantine_table(warehouse)
+    checked = materialize(with_verdict(messages, box))
     counts, *_ = run_side_by_side(
         messages.sparkSession,
-        lambda: dict(judged.groupBy("verdict").count().collect()),
-        lambda: accepted.overwrite(judged.where(F.col("verdict") == "ok")),
-        lambda: quarantine.overwrite(judged.where(is_faulty)),
+        lambda: dict(checked.groupBy("verdict").count().collect()),
+        lambda: accepted.overwrite(checked.where(is_accepted())),
+        lambda: quarantine.overwrite(checked.where(is_faulty())),
     )
     log.info("messages per verdict: %s", counts)
-    verdicts = judged.select("topic_partition", "msg_offset", "verdict")
+    verdicts = checked.select("topic_partition", "msg_offset", "verdict")
     return Screening(verdicts, counts, accepted, quarantine)

@@ -27,6 +27,7 @@ from flightpulse.streaming.dedup import RecentlyUniqueReports, UniqueReports
 from flightpulse.streaming.ingest import Ingest
 from flightpulse.streaming.job import supervise
 from flightpulse.streaming.relay import SnapshotRelay
+from flightpulse.streaming.screening import LiveQuarantine
 from flightpulse.streaming.tap import tap_to_folder
 from flightpulse.streaming.traffic import AirlineStatus, BoxTraffic, HourlyMart, HourlyVolume
 from tests.compare import assert_same_result, assert_same_rows, run_sql
@@ -34,6 +35,7 @@ from tests.frames import fail, messages
 
 # How to make each job from a warehouse and the export's tables.
 JOBS = {
+    "stream_quarantine": lambda home, _: LiveQuarantine(home),
     "stream_dedup": lambda home, _: UniqueReports(home),
     "stream_hourly_volume": lambda home, _: HourlyVolume(home),
     "stream_hourly_mart": lambda home, table: HourlyMart(home, table("airline_codes")),
