@@ -1,9 +1,8 @@
 """Paths for drawing and playback, and the motion along them."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import counting
@@ -23,18 +22,28 @@ from flightpulse.operators.tracks import TRACK, leg_steps, located_reports, step
 LONG_PATH_POINTS = 10_000
 
 _PATH_POINT = ("created_at", "lat", "lon", "velocity", "altitude")
+_PATH_ORDER = ("created_at", "id")
 _DAILY_TRACK = (*TRACK, "report_date")
 
 
-def trajectory_segments(logs: DataFrame, max_points: int = 100) -> DataFrame:
+def trajectory_segments(
+    logs: DataFrame, max_points: int = 100, long_path_points: int = LONG_PATH_POINTS
+) -> DataFrame:
     """Each track's daily path in pages of at most ``max_points``, numbered from 1 as ``segment``.
 
     Read this instead of ``trajectories`` where a day's path may have more points than fit in a row.
     """
-    reports = located_reports(logs).withColumn("report_date", utc_date("created_at"))
-    numbered = with_row_number(reports, _DAILY_TRACK, ["created_at", "id"], "point_no")
-    paged = numbered.withColumn("segment", F.ceil(F.col("point_no") / max_points))
-    return _paths(paged, [*_DAILY_TRACK, "segment"])
+
+    def pages(numbered: DataFrame) -> DataFrame:
+        paged = numbered.withColumn("segment", F.ceil(F.col("point_no") / max_points))
+        return _paths(paged.groupBy(*_DAILY_TRACK, "segment"))
+
+    ordinary, long = _by_path_length(logs, long_path_points)
+    in_order = Window.partitionBy(*_DAILY_TRACK).orderBy(*_PATH_ORDER)
+    segments = pages(ordinary.withColumn("point_no", F.row_number().over(in_order)))
+    if long is None:
+        return segments
+    return segments.unionByName(pages(with_row_number(long, _DAILY_TRACK, _PATH_ORDER, "point_no")))
 
 
 def trajectories(logs: DataFrame, long_path_points: int = LONG_PATH_POINTS) -> DataFrame:
@@ -42,27 +51,32 @@ def trajectories(logs: DataFrame, long_path_points: int = LONG_PATH_POINTS) -> D
 
     A long path is sorted and packed in pieces by many tasks; the last step only strings them up.
     """
-    logs = logs.withColumn("report_date", utc_date("created_at"))
-    reports = located_reports(logs)
-    is_long = in_crowded_group(timed_reports(logs), _DAILY_TRACK, long_path_points)
-    if is_long is None:
-        return _paths(reports, _DAILY_TRACK)
+    ordinary, long = _by_path_length(logs, long_path_points)
+    # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
+    paths = _paths(ordinary.repartition(*_DAILY_TRACK).groupBy(*_DAILY_TRACK))
+    if long is None:
+        return paths
 
-    blocks = OrderedGroups(reports.where(is_long), _DAILY_TRACK, ["created_at", "id"]).rows
+    blocks = OrderedGroups(long, _DAILY_TRACK, _PATH_ORDER).rows
     pieces = F.sort_array(F.collect_list(F.struct(BLOCK, "path")))
-    long_paths = (
-        _paths(blocks, [*_DAILY_TRACK, BLOCK])
+    return paths.unionByName(
+        _paths(blocks.repartition(*_DAILY_TRACK, BLOCK).groupBy(*_DAILY_TRACK, BLOCK))
         .groupBy(*_DAILY_TRACK)
         .agg(F.sum("points").alias("points"), F.flatten(pieces["path"]).alias("path"))
     )
-    return _paths(reports.where(~is_long), _DAILY_TRACK).unionByName(long_paths)
 
 
-def _paths(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    entry = F.struct("created_at", "id", F.struct(*_PATH_POINT).alias("point"))
+def _by_path_length(logs: DataFrame, long_path_points: int) -> tuple[DataFrame, DataFrame | None]:
+    """The located reports of the ordinary daily paths, and of the long ones if there are any."""
+    logs = logs.withColumn("report_date", utc_date("created_at"))
+    reports = located_reports(logs)
+    is_long = in_crowded_group(timed_reports(logs), _DAILY_TRACK, long_path_points)
+    return (reports, None) if is_long is None else (reports.where(~is_long), reports.where(is_long))
+
+
+def _paths(groups: GroupedData) -> DataFrame:
+    entry = F.struct(*_PATH_ORDER, F.struct(*_PATH_POINT).alias("point"))
     path = F.sort_array(F.collect_list(entry))["point"]
-    # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
-    groups = reports.repartition(*keys).groupBy(*keys)
     return groups.agg(F.count("*").alias("points"), path.alias("path"))
 
 

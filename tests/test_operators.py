@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.flights import flight_legs
-from flightpulse.analytics.paths import trajectories
+from flightpulse.analytics.paths import trajectories, trajectory_segments
 from flightpulse.functions.measures import number_of, smallest
 from flightpulse.operators import ordered, tracks
 from flightpulse.operators.components import with_component
@@ -178,11 +178,16 @@ def test_crowded_slices_give_the_same_legs(spark, awkward_dir, monkeypatch):
     assert_same_result(legs, run_sql(awkward_dir, sql.statement("flight_legs")))
 
 
-def test_a_long_path_is_put_together_in_order(spark):
+def test_a_long_path_is_put_together_and_paged_in_order(spark):
     dice = random.Random(1)
     long = [ago(seconds=dice.randrange(50)) | {"lat": float(n)} for n in range(8000)]
-    paths = trajectories(history_rows(spark, [*long, {"icao24": "b2"}]), long_path_points=100)
+    logs = history_rows(spark, [*long, {"icao24": "b2"}])
+    paths = trajectories(logs, long_path_points=100)
     in_order = [row["lat"] for row in sorted(long, key=lambda row: row["created_at"])]
     assert_same_rows(
         paths.select("icao24", "points", "path.lat"), [("a1", 8000, in_order), ("b2", 1, [36.0])]
     )
+
+    pages = trajectory_segments(logs, max_points=3000, long_path_points=100)
+    expected = [("a1", n + 1, in_order[3000 * n : 3000 * (n + 1)]) for n in range(3)]
+    assert_same_rows(pages.select("icao24", "segment", "path.lat"), [*expected, ("b2", 1, [36.0])])
