@@ -5,7 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightpulse.llm import decontamination, language, licenses, sentence_pieces, wordpiece
+from flightpulse.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    repeats,
+    sentence_pieces,
+    toxicity,
+    voronoi,
+    wordpiece,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -28,12 +38,36 @@ def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is covered by 200-byte repeats, and a digest of the rest."""
+    return repeats.remove_repeats(_texts(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, greedy word-piece tokens and unknown words."""
     vocabulary = wordpiece.vocabulary_of_piece_model(piece_model_path(tokenizer_dir))
     return wordpiece.count_tokens(_texts(spark, data_dir), vocabulary).drop("text")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link by sharing 85% of their four-word shingles."""
+    return jaccard.jaccard_components(_texts(spark, data_dir), shingle_words=4, similarity=0.85)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id divisible by 100, the ten highest inner products, in steps of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", voronoi.quantised("embedding", 1024).alias("vector")
+    )
+    return voronoi.top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +81,13 @@ def piece_round_trip(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from three quarters of the labels."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(4, 2)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs.withColumn("held_out", held_out), model, threshold=0.3).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learnt from four fifths of the documents."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(5, 0))
