@@ -38,7 +38,8 @@ def _stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
     while True:
         edges = materialize(edges.distinct())
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        edges = materialize(_collapse_per_task(edges.repartitionByRange(tasks, "high", "low")))
+        shares = edges.repartitionByRange(tasks, "high", "low") if tasks > 1 else edges.coalesce(1)
+        edges = materialize(_collapse_per_task(shares))
         if tasks == 1 or _are_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
