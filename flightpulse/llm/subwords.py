@@ -21,7 +21,11 @@ BUCKET_BITS = 21
 DIMENSIONS = 4
 
 # The embeddings of the buckets that tell the classes apart best are trained; the others stay zero.
-TRAINED_BUCKETS = 8192
+# There is one for every other text, which is too few to learn the texts by heart.
+MIN_TRAINED_BUCKETS = 1024
+
+# Every bag also holds this many zero vectors, so that one chance n-gram cannot decide a tiny text.
+NEUTRAL_SUBWORDS = 1000
 
 STEPS = 300
 LEARNING_RATE = 0.5
@@ -82,10 +86,14 @@ class SubwordModel:
         distinct, words = _words(texts)
         parts = subwords(distinct)
         sums = words.sums_of(parts.sums_of(self._margins).astype(np.float64))
-        margin = sums / np.maximum(words.sums_of(parts.lengths), 1) + self.bias[1] - self.bias[0]
+        margin = sums / _bag_sizes(words, parts) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margin))
 
 
+def _bag_sizes(words: Ragged, parts: Ragged) -> np.ndarray:
+    return words.sums_of(parts.lengths) + NEUTRAL_SUBWORDS
+
+
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batch by batch, each text's row, its distinct buckets and their shares of its subwords."""
     for part in text_slices(texts, _TRAINING_BATCH_BYTES):
@@ -96,7 +104,7 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
         entries = np.repeat(words.row_numbers(), counts) * _BUCKETS + buckets
         entries, occurrences = np.unique(entries, return_counts=True)
         rows, buckets = np.divmod(entries, _BUCKETS)
-        yield part.start + rows, buckets, occurrences / words.sums_of(parts.lengths)[rows]
+        yield part.start + rows, buckets, occurrences / _bag_sizes(words, parts)[rows]
 
 
 def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
@@ -119,8 +127,8 @@ def fit(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> SubwordM
     """
     weights = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
     evidence = _evidence(texts, labels)
-    trained = np.argsort(-evidence, kind="stable")[:TRAINED_BUCKETS]
-    pace = (evidence[trained, None] / max(evidence.max(), 1)) ** 2
+    trained = np.argsort(-evidence, kind="stable")[: max(len(texts) // 2, MIN_TRAINED_BUCKETS)]
+    pace = evidence[trained, None] / max(evidence.max(), 1)
     place = np.full(_BUCKETS, -1, np.int32)
     place[trained] = np.arange(len(trained))
     entries = (
