@@ -20,7 +20,9 @@ DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
 _FIRST_SECOND = (datetime.min - EPOCH) // SECOND
-_LAST_SECOND = (datetime.max - EPOCH) // SECOND
+
+# A time holds 9.2 trillion seconds either side of 1970. The rest is left as room for arithmetic.
+_FARTHEST_SECOND = 9_100_000_000_000
 
 
 def utc_now() -> datetime:
@@ -61,9 +63,14 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    """The time of an epoch second, or null if it lies outside the years 1 to 9999."""
-    seconds = as_column(seconds)
-    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), period_start(seconds, SECOND))
+    """The time of an epoch second, or null if it is more than 288,000 years away."""
+    is_a_time = as_column(seconds).between(-_FARTHEST_SECOND, _FARTHEST_SECOND)
+    return F.when(is_a_time, period_start(seconds, SECOND))
+
+
+def in_calendar(time: ColumnOrName) -> Column:
+    """``time`` if it lies in the years 1 to 9999, which Python and databases can hold, or null."""
+    return F.when(within(time, datetime.min, datetime.max), as_column(time))
 
 
 def period_number(time: ColumnOrName, length: timedelta) -> Column:

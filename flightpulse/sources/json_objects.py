@@ -1,24 +1,29 @@
 """Strict reading of JSON objects."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import evaluated_once
 
+# A field name that no sender can know, and so cannot forge.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is exactly one complete JSON object.
 
     A field of the wrong type is null and leaves the others alone. On its own, Spark would overlook
     whatever follows the object, and would not tell broken text from an object without the wanted
-    fields. So the text is read as the first element of an array that has to go on with a null.
+    fields. So the text is read as the first element of an array that has to go on with an end mark.
     """
     elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        f"array<struct<{schema}>>",
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')),
+        f"array<struct<{schema}, {_END_MARK} boolean>>",
         {"allowSingleQuotes": "false"},
     )
-    stands_alone = (F.size(name) == 2) & F.get(name, 1).isNull()
+    stands_alone = (F.size(name) == 2) & F.get(name, 1)[_END_MARK]
     return rows.withColumn(name, evaluated_once(elements)).withColumn(
         name, F.when(stands_alone, F.get(name, 0))
     )

@@ -33,19 +33,22 @@ def as_text(messages: DataFrame) -> DataFrame:
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """Add the named report fields, or all, and ``is_object`` to tell if the value was readable.
 
-    Bad input never fails the job: whatever is absent, mistyped or infinite is null. Fields that are
-    not named are skipped unread, which saves up to half of the parsing.
+    Bad input never fails the job: whatever is absent or mistyped is null. Fields that are not named
+    are skipped unread, which saves up to half of the parsing.
     """
+    text = F.col("msg_value").cast("string")
     types = {name: schemas.REPORT_FIELDS[name] for name in fields or schemas.REPORT_FIELDS}
     schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
     def field(name: str) -> Column:
         value = F.col("_report")[name]
         if types[name] == "float":
-            value = F.when(F.abs(value) != float("inf"), value)
+            # Spark reads "NaN" only along with "Infinity", which a second look tells from 1e39.
+            number = F.from_json(text, f"{name} float", {"allowNonNumericNumbers": "false"})[name]
+            value = F.when(F.abs(value) == float("inf"), number).otherwise(value)
         return value.alias(name)
 
-    parsed = with_json_object(messages, "_report", F.col("msg_value").cast("string"), schema)
+    parsed = with_json_object(messages, "_report", text, schema)
     is_object = F.col("_report").isNotNull().alias("is_object")
     return parsed.select(*messages.columns, is_object, *map(field, types))
 
@@ -53,7 +56,8 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
 def reports(messages: DataFrame, *details: str) -> DataFrame:
     """One report per message of a batch or a stream, in the names and types of the tables.
 
-    Each has its ``report_time``, ``lat`` and ``lon``, and the further fields named in ``details``.
+    Each has its ``report_time``, the ``timestamp`` that this was sent as, ``lat`` and ``lon``, and
+    the further fields named in ``details``.
     """
     measurements = [name for name in details if schemas.REPORT_FIELDS[name] == "float"]
     return (
@@ -61,7 +65,7 @@ def reports(messages: DataFrame, *details: str) -> DataFrame:
         .withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
         .withColumns({name: F.col(name).cast("double") for name in ("lat", "lon", *measurements)})
         .withColumn("report_time", from_epoch_seconds("timestamp"))
-        .drop("msg_key", "msg_value", "is_object", "timestamp")
+        .drop("msg_key", "msg_value", "is_object")
     )
 
 

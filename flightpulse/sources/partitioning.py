@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.times import DAY, HOUR, floor_time, period_number, utc_date, within
+from flightpulse.functions.times import DAY, HOUR, floor_time, in_calendar, period_number, utc_date
 
 # A partition is named by the time at which it starts. The one for null times is named None.
 Partition = datetime | None
@@ -42,7 +42,7 @@ class TimePartitioning(NamedTuple):
         return rows.withColumn("_start", self.start()).hint("rebalance", "_start").drop("_start")
 
     def _time(self) -> Column:
-        return F.when(within(self.column, datetime.min, datetime.max), F.col(self.column))
+        return in_calendar(self.column)
 
 
 def partition_of_folder(folder: str) -> Partition:

@@ -39,20 +39,29 @@ def with_snapshot(polls: DataFrame) -> DataFrame:
 
 
 def state_values(state: Column) -> Column:
-    """The values of one state as text; null if the state is no array."""
-    return F.from_json(state, "array<string>")
+    """The values of one state, each with its JSON type; null if the state is no array."""
+    return F.from_json(state, "array<variant>")
 
 
 def state_text(values: Column, name: str) -> Column:
     """One of the ``STATE_FIELDS`` as text; null beyond the end of a short state."""
+    return _state_value(values, name).cast("string")
+
+
+def _state_value(values: Column, name: str) -> Column:
     return F.get(values, list(STATE_FIELDS).index(name))
 
 
 def _typed(values: Column, name: str) -> Column:
-    text, data_type = state_text(values, name), STATE_FIELDS[name]
+    """Text keeps its quotes as JSON, so it never passes for a number or a truth value."""
+    as_json, data_type = F.to_json(_state_value(values, name)), STATE_FIELDS[name]
+    if data_type == "string":
+        return state_text(values, name)
+    if data_type == "boolean":
+        return F.when(as_json.isin("true", "false"), as_json == "true")
     if data_type.startswith("array"):
-        return F.from_json(text, data_type).alias(name)
-    return text.try_cast(data_type).alias(name)
+        return F.from_json(as_json, data_type)
+    return as_json.try_cast(data_type)
 
 
 def aircraft_states(polls: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def aircraft_states(polls: DataFrame) -> DataFrame:
             F.posexplode("snapshot.states").alias("state_index", "state"),
         )
         .withColumn("state", evaluated_once(state_values(F.col("state"))))
-        .select("*", *(_typed(F.col("state"), name) for name in STATE_FIELDS))
+        .select("*", *(_typed(F.col("state"), name).alias(name) for name in STATE_FIELDS))
         .where(non_empty("icao24"))
         .withColumn("callsign", strip("callsign"))
         .drop("state")

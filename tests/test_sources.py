@@ -16,6 +16,7 @@ from flightpulse.plans.feed import home_box_reports
 from flightpulse.settings import PATH_RANGE
 from flightpulse.sources import dataset, topic
 from flightpulse.sources.messages import as_history_rows, as_text, decode, reports_in_box
+from flightpulse.sources.snapshots import STATE_FIELDS, aircraft_states
 from tests.compare import assert_same_result, assert_same_rows, rows_of
 from tests.frames import fail, frame, messages
 
@@ -39,6 +40,7 @@ def test_anything_but_one_complete_object_has_only_null_fields(spark):
     whole = json.dumps(REPORT)
     broken = [None, "", "null", "busy", whole[:-1], whole + "x", f"[{whole}]", f"{whole},{whole}"]
     broken += [whole.replace('"', "'"), whole + "]", whole + whole]
+    broken += [whole + ",null] junk", whole + ",{}] junk"]
     assert decoded(spark, *broken) == [dict.fromkeys(REPORT)] * len(broken)
     assert decode(messages(spark, broken)).where("is_object").isEmpty()
 
@@ -60,6 +62,23 @@ def test_a_mistyped_field_spoils_no_other(spark, field, value):
     assert decoded(spark, json.dumps(REPORT | {field: value})) == [REPORT | {field: None}]
 
 
+def test_a_number_too_large_for_single_precision_rounds_to_infinity(spark):
+    sent = REPORT | {"altitude": 1e39, "velocity": -1e39, "latitude": "-Infinity"}
+    rounded = {"altitude": math.inf, "velocity": -math.inf, "latitude": None}
+    assert decoded(spark, json.dumps(sent)) == [REPORT | rounded]
+
+
+def test_only_json_numbers_and_truth_values_are_read_from_a_snapshot(spark):
+    states = [
+        ["a1", None, 7, "1", 2.5, "12.5d", "Infinity", "12.5", "y"],
+        ["b2", None, "", 1, -2, 12.5, 1e-7, 12, True],
+        ["c3", None, None, True, [], {}, None, False, 1],
+    ]
+    polls = frame(spark, schemas.POLLS, [(1, NOW, 200, json.dumps({"states": states}))])
+    typed = aircraft_states(polls).select(*list(STATE_FIELDS)[:9])
+    assert_same_rows(typed, [("a1", None, "7", *[None] * 6), states[1], ("c3", *[None] * 8)])
+
+
 def test_names_match_by_case_and_at_the_top_level_only(spark):
     [report] = decoded(spark, '{"ICAO24": "x", "more": {"icao24": "y"}, "altitude": "NaN"}')
     assert report["icao24"] is None
