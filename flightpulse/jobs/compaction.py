@@ -25,6 +25,8 @@ class FolderSize(NamedTuple):
 
 def folder_sizes(snapshot: Snapshot) -> dict[str, FolderSize]:
     """What each folder holds, from Spark's file listing; no file is opened."""
+    if not snapshot.folders:
+        return {}
     files = snapshot.table.spark.read.load(snapshot.paths(), format="binaryFile")
     folder = F.regexp_extract("path", r".*/data/(.+)/[^/]+$", 1)
     sizes = files.groupBy(folder).agg(F.count("*"), F.sum("length"))
@@ -43,7 +45,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
     Folders whose files reach half the target are left alone, so a run costs little more than what
     has arrived since the last. New files are sorted by time, which compresses well. Their rows are
-    counted before they replace the old, and a stream may keep appending meanwhile.
+    counted before they replace the old, and a stream may keep appending meanwhile. Partial results
+    are folded on the way.
     """
     everything = table.snapshot()
     small = {
@@ -61,7 +64,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         return 0
 
     scattered = everything.only(planned).narrowed(lambda folder: folder in small)
-    rows = scattered.read()
+    rows = table.fold(scattered.read()) if table.fold else scattered.read()
     gathered = rows.repartitionById(sum(planned.values()), _file_number(table, planned))
     table.replace(scattered, gathered, expected_rows=rows.count(), sort=True)
     saved = sum(files[partition] - count for partition, count in planned.items())

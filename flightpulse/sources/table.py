@@ -32,6 +32,8 @@ from flightpulse.sources.partitioning import Partition, TimePartitioning, partit
 # No job is expected to read or write a table for longer. Replaced files are kept this long.
 LONGEST_JOB = timedelta(hours=12)
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentChange(RuntimeError):
     """Another job replaced the same rows first. Running the job again is safe."""
@@ -91,7 +93,14 @@ class Snapshot:
 
 
 class Table:
-    """The table in the folder ``path``. It is empty until first written."""
+    """The table in the folder ``path``. It is empty until first written.
+
+    A table that is appended partial results has a ``fold``, which merges rows without changing what
+    they add up to. Compaction applies it.
+    """
+
+    # With a number here, files are in time order and their pages hold at most so many rows.
+    page_rows: int | None = None
 
     def __init__(
         self,
@@ -100,12 +109,14 @@ class Table:
         schema: str | StructType,
         partitioning: TimePartitioning | None = None,
         longest_job: timedelta = LONGEST_JOB,
+        fold: Fold | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
         self.longest_job = longest_job
+        self.fold = fold
         self._data = Folder(spark, f"{self.path}/data")
         self._commits = Folder(spark, f"{self.path}/commits")
         self._committing = threading.Lock()
@@ -213,9 +224,12 @@ class Table:
             .observe(counter, F.count("*").alias("rows"))
             .withColumns(folder_columns)
         )
-        if sort:
+        if sort or self.page_rows:
             rows = rows.sortWithinPartitions(*folder_columns, self.partitioning.column)
-        rows.write.partitionBy(*folder_columns).parquet(f"{self._data.path}/{write}")
+        writer = rows.write.partitionBy(*folder_columns)
+        if self.page_rows:
+            writer = writer.option("parquet.page.row.count.limit", self.page_rows)
+        writer.parquet(f"{self._data.path}/{write}")
         row_count = counter.get["rows"]
         if not row_count:
             self._data.remove(write)

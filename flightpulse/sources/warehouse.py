@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from flightpulse import schemas
 from flightpulse.session import new_work_folder
+from flightpulse.sources.minutes import MinuteTable
 from flightpulse.sources.partitioning import TimePartitioning
-from flightpulse.sources.table import Table
+from flightpulse.sources.table import Fold, Table
 from flightpulse.sources.topic import FolderTopic
 
 
@@ -25,9 +26,16 @@ class Warehouse:
         return cls(spark, new_work_folder(spark, purpose))
 
     def table(
-        self, name: str, schema: str | StructType, partitioning: TimePartitioning | None = None
+        self,
+        name: str,
+        schema: str | StructType,
+        partitioning: TimePartitioning | None = None,
+        fold: Fold | None = None,
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partitioning)
+        return Table(self.spark, f"{self.root}/{name}", schema, partitioning, fold=fold)
+
+    def minute_table(self, name: str, schema: str, time: str) -> MinuteTable:
+        return MinuteTable(self.spark, f"{self.root}/{name}", schema, time)
 
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its progress."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.geo import inside
 from flightpulse.functions.text import null_if_empty
-from flightpulse.functions.times import HOUR, moment, period_number, period_start, utc_date, utc_now
+from flightpulse.functions.times import moment, utc_date, utc_now
 from flightpulse.operators.joins import join_null_safe
 from flightpulse.operators.spans import sessions, spans_per_period
 from flightpulse.operators.tracks import TRACK, along_tracks, earlier_in_leg
@@ -17,7 +17,7 @@ from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.table import Batch
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
-from flightpulse.streaming.job import StreamJob, merge_into
+from flightpulse.streaming.job import StreamJob, summed
 
 
 class LastKnown(StreamJob):
@@ -84,8 +84,8 @@ class PresenceSessions(StreamJob):
     """Each aircraft's stays in the current state: its reports up to a silence of over two hours.
 
     A stay is just its first time, last time and count, and two such spans merge into another. So a
-    late report can extend a stay or join two without any old report being kept. A stay across
-    midnight is stored as one piece per day, which confines a batch to the days of its own reports.
+    batch only appends its own spans, and a late report extends a stay or joins two when they are
+    read. Compaction merges the spans of each day.
     """
 
     name = "presence_sessions"
@@ -97,6 +97,7 @@ class PresenceSessions(StreamJob):
             self.name,
             "icao24 string, first_seen timestamp_ntz, last_seen timestamp_ntz, reports bigint",
             TimePartitioning("first_seen"),
+            fold=self._joined_per_day,
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -104,12 +105,12 @@ class PresenceSessions(StreamJob):
         return heard.select("icao24", "report_time")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        def join_up_per_day(stored: DataFrame, spans: DataFrame) -> DataFrame:
-            pieces = stored.unionByName(spans).withColumn("date", utc_date("first_seen"))
-            return sessions(pieces, ["icao24", "date"], STATE_LIFETIME)
+        self.table.append(spans_per_period(rows, ["icao24"], "report_time", STATE_LIFETIME), batch)
 
-        spans = spans_per_period(rows, ["icao24"], "report_time", STATE_LIFETIME).drop("period")
-        merge_into(self.table, spans, join_up_per_day, batch)
+    @staticmethod
+    def _joined_per_day(spans: DataFrame) -> DataFrame:
+        dated = spans.withColumn("date", utc_date("first_seen"))
+        return sessions(dated, ["icao24", "date"], STATE_LIFETIME)
 
     def read(self) -> DataFrame:
         """All stays, with whether each has ``expired`` by now."""
@@ -121,26 +122,30 @@ class PresenceSessions(StreamJob):
 class BoxCrossings(StreamJob):
     """An event whenever a flight's next report lies on the other side of the box's edge.
 
-    A late report can add an event or undo one, so the points are kept. A batch redoes the events
-    of its own tracks in the quarter hours that its points can affect, and leaves all others alone.
+    A late report can add an event or undo one, so the points are kept. A batch looks up its own
+    tracks in the quarter hour on either side of its points. It appends the events that its points
+    add with a ``change`` of 1, and those that they undo with -1.
     """
 
     name = "box_crossings"
 
+    _EVENT = (*TRACK, "crossed_at", "direction", "previous_at", "lat", "lon")
+
     def __init__(self, warehouse: Warehouse, box: Box = HOME_BOX):
         super().__init__(warehouse)
         self.box = box
-        self.points = warehouse.table(
+        self.points = warehouse.minute_table(
             f"{self.name}_points",
             "icao24 string, callsign string, created_at timestamp_ntz, "
             "msg_offset bigint, topic_partition int, lat double, lon double",
-            TimePartitioning("created_at", HOUR),
+            "created_at",
         )
         self.table = warehouse.table(
             self.name,
             "icao24 string, callsign string, crossed_at timestamp_ntz, direction string, "
-            "previous_at timestamp_ntz, lat double, lon double",
-            TimePartitioning("crossed_at", HOUR),
+            "previous_at timestamp_ntz, lat double, lon double, change bigint",
+            TimePartitioning("crossed_at"),
+            fold=self._net_changes,
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -148,34 +153,27 @@ class BoxCrossings(StreamJob):
             reports(messages, *TRACK)
             .where(is_trackable())
             .dropna(subset=["lat", "lon"])
-            .withColumnRenamed("report_time", "created_at")
-            .select(*self.points.schema.names)
+            .select(*TRACK, F.col("report_time").alias("created_at"), *ARRIVAL_ORDER, "lat", "lon")
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        period = period_number("created_at", LEG_GAP)
+        nearby, tracks = self.points.read_around(rows, LEG_GAP), rows.select(*TRACK).distinct()
+        known = join_null_safe(nearby, tracks, TRACK, "left_semi").persist()
+        try:
+            changes = self._crossings(known, -1).union(self._crossings(known.union(rows), 1))
+            # The events go first: once the points are stored, they change nothing any more.
+            self.table.append(self._net_changes(changes), batch)
+            self.points.append(rows, batch)
+        finally:
+            known.unpersist()
 
-        def track_periods(first: int, last: int) -> DataFrame:
-            periods = F.explode(F.sequence(period + first, period + last))
-            return rows.select(*TRACK, periods.alias("period")).distinct()
+    def read(self) -> DataFrame:
+        return self._net_changes(self.table.read()).drop("change")
 
-        # A point decides its own event and its successor's, and an event needs the point before it.
-        redone, needed = track_periods(0, 1), track_periods(-1, 1)
-        hours = self.points.partitioning.partitions_of(
-            needed.select(period_start("period", LEG_GAP).alias("created_at"))
-        )
-        if not hours:
-            return
+    def _net_changes(self, changes: DataFrame) -> DataFrame:
+        return summed(changes, self._EVENT).where(F.col("change") != 0)
 
-        known = _among(self.points.snapshot().only(hours).read(), "created_at", needed)
-        stored = self.table.snapshot().only(hours)
-        events = _among(stored.read(), "crossed_at", redone, "left_anti").unionByName(
-            _among(self._crossings(known.unionByName(rows)), "crossed_at", redone)
-        )
-        self.points.append(self.points.partitioning.gather(rows), batch)
-        self.table.replace(stored, self.table.partitioning.gather(events), batch)
-
-    def _crossings(self, points: DataFrame) -> DataFrame:
+    def _crossings(self, points: DataFrame, change: int) -> DataFrame:
         sided = points.withColumn("inside", inside(self.box))
         return (
             along_tracks(sided, stored_order=ARRIVAL_ORDER, previous=earlier_in_leg("inside"))
@@ -187,11 +185,6 @@ class BoxCrossings(StreamJob):
                 F.col("previous.created_at").alias("previous_at"),
                 "lat",
                 "lon",
+                F.lit(change).alias("change"),
             )
         )
-
-
-def _among(rows: DataFrame, time: str, periods: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Filter by whether a row's track and quarter hour is one of ``periods``."""
-    by_period = rows.withColumn("period", period_number(time, LEG_GAP))
-    return join_null_safe(by_period, periods, [*TRACK, "period"], how).drop("period")

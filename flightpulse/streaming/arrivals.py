@@ -5,46 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.times import SECOND, epoch_seconds, from_epoch_seconds
+from flightpulse.functions.times import floor_time
 from flightpulse.sources.messages import decode
 from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.table import Batch
 from flightpulse.sources.warehouse import Warehouse
-from flightpulse.streaming.job import StreamJob, merge_into, supersede
-
-# How far reading one part of the topic may fall behind reading another.
-MAX_READ_LAG = timedelta(hours=12)
-
-# Spark's watermark starts in 1970 and drops all that is earlier, so its clock is set ahead.
-_CLOCK_LEAD_SECONDS = timedelta(weeks=110_000) // SECOND
-
-
-def with_arrival_watermark(messages: DataFrame, delay: timedelta) -> DataFrame:
-    """Add ``arrival`` and set the watermark on it, which Spark allows only on a zoned time."""
-    arrival = F.timestamp_seconds(epoch_seconds("received_at") + _CLOCK_LEAD_SECONDS)
-    threshold = f"{delay.total_seconds()} seconds"
-    return messages.withColumn("arrival", arrival).withWatermark("arrival", threshold)
+from flightpulse.streaming.job import StreamJob, add_up, merge_into
 
 
 class ArrivalRate(StreamJob):
     """What each topic partition receives per window, which shows a stalled or garbling sender.
 
-    Spark's state store forgets a window once the watermark has passed it, so the state stays small.
-    A message that is read more than ``max_read_lag`` behind the others is no longer counted.
+    Each batch's counts are added to the stored ones, so a message counts however far its partition
+    lags. A day has one row per window and partition, whatever the traffic.
     """
 
     name = "arrival_rate"
-    output_mode = "update"
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        length: str = "10 minutes",
-        max_read_lag: timedelta = MAX_READ_LAG,
-    ):
+    def __init__(self, warehouse: Warehouse, length: timedelta = timedelta(minutes=10)):
         super().__init__(warehouse)
-        self.window = F.window("arrival", length)
-        self.max_read_lag = max_read_lag
+        self.length = length
         self.table = warehouse.table(
             self.name,
             "window_start timestamp_ntz, topic_partition int, messages bigint, "
@@ -53,18 +33,13 @@ class ArrivalRate(StreamJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        start = from_epoch_seconds(F.unix_seconds("window.start") - _CLOCK_LEAD_SECONDS)
-        return (
-            with_arrival_watermark(decode(messages, "timestamp"), self.max_read_lag)
-            .groupBy(self.window, "topic_partition")
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(~F.col("is_object")).alias("unreadable"),
-                F.sum(F.coalesce(F.length("msg_value"), F.lit(0))).alias("value_bytes"),
-            )
-            .withColumn("window_start", start)
-            .drop("window")
+        return decode(messages, "timestamp").select(
+            floor_time("received_at", self.length).alias("window_start"),
+            "topic_partition",
+            F.lit(1).alias("messages"),
+            (~F.col("is_object")).cast("int").alias("unreadable"),
+            F.coalesce(F.length("msg_value"), F.lit(0)).alias("value_bytes"),
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        merge_into(self.table, rows, supersede(["window_start", "topic_partition"]), batch)
+        merge_into(self.table, rows, add_up(["window_start", "topic_partition"]), batch)

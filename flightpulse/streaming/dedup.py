@@ -3,81 +3,91 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import salt
-from flightpulse.functions.times import DAY, HOUR
+from flightpulse.functions.text import non_empty
+from flightpulse.functions.times import utc_now, within
 from flightpulse.operators.keyed import latest_per_key
-from flightpulse.sources.messages import is_trackable, reports
-from flightpulse.sources.partitioning import TimePartitioning
+from flightpulse.sources.messages import reports
 from flightpulse.sources.table import Batch
 from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
-from flightpulse.streaming.arrivals import MAX_READ_LAG, with_arrival_watermark
 from flightpulse.streaming.job import StreamJob
 
-_IDENTITY = ["report_time", "icao24"]
-_DETAILS = ("icao24", "callsign", "velocity", "altitude")
+# The seconds as they were sent also tell apart the reports whose number is no possible time.
+_IDENTITY = ["timestamp", "icao24"]
 
 
 class UniqueReports(StreamJob):
-    """Append each report once, however late its copies come.
+    """Append each report once, however late its copies come and however odd its time is.
 
     The table itself is the memory of what has been seen. A batch is compared with the two key
-    columns of the hours that it touches, so there is no state store to outgrow and no watermark to
-    lose reports behind.
+    columns of the minutes that it touches, so there is no state store to outgrow.
     """
 
     name = "unique_reports"
-    partition_length = HOUR
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(
+        self.table = warehouse.minute_table(
             self.name,
             "icao24 string, report_time timestamp_ntz, topic_partition int, msg_offset bigint, "
-            "callsign string, lat double, lon double, velocity double, altitude double",
-            TimePartitioning("report_time", self.partition_length),
+            "callsign string, lat double, lon double, velocity double, altitude double, "
+            "timestamp bigint",
+            "report_time",
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return reports(messages, *_DETAILS).where(is_trackable()).select(*self.table.schema.names)
+        decoded = reports(messages, "icao24", "callsign", "velocity", "altitude")
+        return decoded.where(non_empty("icao24") & F.isnotnull("timestamp")).drop("received_at")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        by_hour = self.table.partitioning
-        seen = self.table.snapshot().only(by_hour.partitions_of(rows)).read()
-        new = latest_per_key(rows, _IDENTITY, ARRIVAL_ORDER).join(seen, _IDENTITY, "left_anti")
-        self.table.append(by_hour.gather(new), batch)
+        self._append_unseen(latest_per_key(rows, _IDENTITY, ARRIVAL_ORDER), rows, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("timestamp", "minute")
+
+    def _append_unseen(self, unique: DataFrame, doubtful: DataFrame, batch: Batch) -> None:
+        seen = self.table.read_around(doubtful)
+        self.table.append(unique.join(seen, _IDENTITY, "left_anti"), batch)
 
 
 class RecentlyUniqueReports(UniqueReports):
-    """For copies that arrive close together: the table is never read back.
+    """For a live feed: copies of fresh reports are dropped without reading the table back.
 
-    Spark's state store remembers a report until ``memory`` after it came. The watermark follows the
-    time of arrival, which the broker sets, so neither a late report nor one with a wrong clock is
-    lost or makes others late. A message is lost if it is read more than ``memory`` behind those
-    that arrived with it, so work off a long backlog with ``UniqueReports``.
+    Spark's state store remembers a report until ``memory`` after it was read. The watermark follows
+    the time of reading, so no message falls behind it, however far its topic partition lags. A
+    report more than ``fresh_within`` from now may have been forgotten, and is also looked up in the
+    table. So only a sender whose clock is ahead by nearly all of ``memory`` can get a copy in.
 
     Spark shuffles a stream before it drops anything. A salted first pass therefore thins out a
     flood of copies, which would otherwise all go to one task.
     """
 
     name = "recently_unique_reports"
-    partition_length = DAY
 
-    def __init__(self, warehouse: Warehouse, memory: timedelta = MAX_READ_LAG):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        memory: timedelta = timedelta(hours=12),
+        fresh_within: timedelta = timedelta(hours=1),
+    ):
         super().__init__(warehouse)
         self.memory = memory
+        self.fresh_within = fresh_within
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            reports(messages, *_DETAILS)
-            .where(is_trackable())
-            .transform(with_arrival_watermark, self.memory)
-            .withColumn("salt", salt(*ARRIVAL_ORDER))
+            super()
+            .transform(messages)
+            .withColumns({"salt": salt(*ARRIVAL_ORDER), "read_at": F.current_timestamp()})
+            .withWatermark("read_at", f"{self.memory.total_seconds()} seconds")
             .dropDuplicatesWithinWatermark([*_IDENTITY, "salt"])
             .dropDuplicatesWithinWatermark(_IDENTITY)
-            .select(*self.table.schema.names)
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows, batch)
+        now = utc_now()
+        is_fresh = within("report_time", now - self.fresh_within, now + self.fresh_within)
+        self._append_unseen(rows, rows.where(~is_fresh.eqNullSafe(True)), batch)

@@ -49,6 +49,10 @@ class StreamJob(ABC):
         """The job's result so far."""
         return self.table.read()
 
+    def tables(self) -> list[Table]:
+        """The tables that are the job's own."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, or without it until all waiting messages are done."""
         writer = (
@@ -114,12 +118,13 @@ def merge_into(table: Table, changes: DataFrame, combine: Combine, batch: Batch)
 
 def add_up(keys: Sequence[str]) -> Combine:
     """Combine by summing all other columns per key."""
+    return lambda stored, changes: summed(stored.unionByName(changes), keys)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(column).alias(column) for column in stored.columns if column not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
 
-    return combine
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sums of all other columns."""
+    sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def supersede(keys: Sequence[str]) -> Combine:

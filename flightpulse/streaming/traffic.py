@@ -1,38 +1,25 @@
 """Traffic figures kept current from the stream. A report counts however late it comes.
 
 Totals with a few rows per hour are streaming aggregations. Those with a row per aircraft would
-outgrow a state store that no watermark trims, and are added up in a partitioned table instead.
+outgrow a state store that no watermark trims, and are appended to a table as partial sums instead.
 """
 
-from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.traffic import hourly_airline_tallies, hourly_figures
-from flightpulse.functions.measures import mean_parts, merged_mean
-from flightpulse.functions.text import non_empty
-from flightpulse.functions.times import HOUR, floor_time
+from flightpulse.functions.measures import distinct_aircraft, mean_parts, merged_mean
+from flightpulse.functions.times import HOUR, floor_time, moment
 from flightpulse.operators.boxes import in_boxes
 from flightpulse.sources.messages import reports, reports_in_box
-from flightpulse.sources.partitioning import Partition, TimePartitioning
-from flightpulse.sources.table import Batch, Table
+from flightpulse.sources.partitioning import TimePartitioning
+from flightpulse.sources.table import Batch
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.ingest import labelled_reports
-from flightpulse.streaming.job import StreamJob, add_up, merge_into, supersede
-
-
-def _recompute(
-    table: Table,
-    tallies: Table,
-    partitions: set[Partition],
-    figures: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Derive partitions of ``table`` anew from the same partitions of ``tallies``."""
-    if partitions:
-        rows = figures(tallies.snapshot().only(partitions).read())
-        table.replace(table.snapshot().only(partitions), table.partitioning.gather(rows))
+from flightpulse.streaming.job import StreamJob, add_up, merge_into, summed, supersede
 
 
 class HourlyVolume(StreamJob):
@@ -102,58 +89,67 @@ class HourlyMart(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         days = merge_into(self.tallies, rows, supersede(["stat_time", "airline"]), batch)
-        _recompute(self.table, self.tallies, days, hourly_figures)
+        if days:
+            figures = hourly_figures(self.tallies.snapshot().only(days).read())
+            stored = self.table.snapshot().only(days)
+            self.table.replace(stored, self.table.partitioning.gather(figures))
 
 
 class AirlineStatus(StreamJob):
-    """Reports, exact aircraft count and mean velocity per airline in sliding windows."""
+    """Reports, exact aircraft count and mean velocity per airline in sliding windows.
+
+    A batch only appends its own tallies per aircraft and ``slide``. Reading adds them up to windows
+    of ``slides`` slides.
+    """
 
     name = "airline_status"
 
+    _KEYS = ("slide_start", "airline", "icao24")
+
     def __init__(
         self,
         warehouse: Warehouse,
         airline_codes: DataFrame,
-        length: str = "15 minutes",
-        slide: str = "5 minutes",
+        slide: timedelta = timedelta(minutes=5),
+        slides: int = 3,
     ):
         super().__init__(warehouse)
         self.airline_codes = airline_codes
-        self.window = F.window("report_time", length, slide)
-        by_hour = TimePartitioning("window_start", HOUR)
-        self.tallies = warehouse.table(
-            f"{self.name}_tallies",
-            "window_start timestamp_ntz, airline string, icao24 string, reports bigint, "
-            "velocity_sum double, velocity_count bigint",
-            by_hour,
-        )
+        self.slide = slide
+        self.slides = slides
         self.table = warehouse.table(
             self.name,
-            "window_start timestamp_ntz, airline string, reports bigint, aircraft bigint, "
-            "avg_velocity double",
-            by_hour,
+            "slide_start timestamp_ntz, airline string, icao24 string, reports bigint, "
+            "velocity_sum double, velocity_count bigint",
+            TimePartitioning("slide_start"),
+            fold=partial(summed, keys=self._KEYS),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return (
-            labelled_reports(messages, self.airline_codes)
-            .withColumn("window", self.window)
-            .select(F.col("window.start").alias("window_start"), "airline", "icao24", "velocity")
-        )
+        slide_start = floor_time("report_time", self.slide).alias("slide_start")
+        timed = labelled_reports(messages, self.airline_codes).dropna(subset="report_time")
+        return timed.select(slide_start, "airline", "icao24", "velocity")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        keys = ["window_start", "airline", "icao24"]
-        tallies = rows.groupBy(*keys).agg(F.count("*").alias("reports"), *mean_parts("velocity"))
-        hours = merge_into(self.tallies, tallies, add_up(keys), batch)
-        _recompute(self.table, self.tallies, hours, self._figures)
-
-    @staticmethod
-    def _figures(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("window_start", "airline").agg(
-            F.sum("reports").alias("reports"),
-            F.count_if(non_empty("icao24")).alias("aircraft"),
-            merged_mean("velocity").alias("avg_velocity"),
+        tallies = rows.groupBy(*self._KEYS).agg(
+            F.count("*").alias("reports"), *mean_parts("velocity")
+        )
+        self.table.append(tallies, batch)
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All windows, or those that start at or after ``since``, read from their days alone."""
+        tallies = self.table.read_range(since, datetime.max) if since else self.table.read()
+        starts = (F.col("slide_start") - F.lit(self.slide * back) for back in range(self.slides))
+        windows = (
+            tallies.withColumn("window_start", F.explode(F.array(*starts)))
+            .groupBy("window_start", "airline")
+            .agg(
+                F.sum("reports").alias("reports"),
+                distinct_aircraft().alias("aircraft"),
+                merged_mean("velocity").alias("avg_velocity"),
+            )
         )
+        return windows.where(F.col("window_start") >= moment(since)) if since else windows
 
 
 class BoxTraffic(StreamJob):

@@ -2,12 +2,15 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -30,6 +33,23 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds the rows that the block's jobs ``read`` from files and have ``written``."""
+    context, label, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(label, label)
+    try:
+        yield moved
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _columns(actual) == _columns(expected)

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flightpulse import schemas
-from flightpulse.functions.times import EPOCH, SECOND, moment
+from flightpulse.functions.times import EPOCH, HOUR, SECOND, epoch_seconds, moment, utc_now
+from flightpulse.jobs.compaction import compact
 from flightpulse.jobs.restore import restore
 from flightpulse.jobs.snapshots import snapshot_messages
 from flightpulse.plans import sql
@@ -20,6 +21,7 @@ from flightpulse.plans.defaults import NOW
 from flightpulse.sources.airline_lists import default_airline_codes
 from flightpulse.sources.dataset import load
 from flightpulse.sources.files import stream_parquet
+from flightpulse.sources.table import Batch, Snapshot
 from flightpulse.sources.warehouse import Warehouse
 from flightpulse.streaming.aircraft import BoxCrossings, LastKnown, PresenceSessions
 from flightpulse.streaming.arrivals import ArrivalRate
@@ -30,13 +32,15 @@ from flightpulse.streaming.relay import SnapshotRelay
 from flightpulse.streaming.screening import LiveQuarantine
 from flightpulse.streaming.tap import tap_to_folder
 from flightpulse.streaming.traffic import AirlineStatus, BoxTraffic, HourlyMart, HourlyVolume
-from tests.compare import assert_same_result, assert_same_rows, run_sql
+from tests.compare import assert_same_result, assert_same_rows, rows_moved, run_sql
 from tests.frames import fail, messages
 
 # How to make each job from a warehouse and the export's tables.
 JOBS = {
     "stream_quarantine": lambda home, _: LiveQuarantine(home),
     "stream_dedup": lambda home, _: UniqueReports(home),
+    "stream_dedup_watermark": lambda home, _: RecentlyUniqueReports(home),
+    "stream_arrival_rate": lambda home, _: ArrivalRate(home),
     "stream_hourly_volume": lambda home, _: HourlyVolume(home),
     "stream_hourly_mart": lambda home, table: HourlyMart(home, table("airline_codes")),
     "stream_airline_status": lambda home, table: AirlineStatus(home, table("airline_codes")),
@@ -46,6 +50,8 @@ JOBS = {
     "stream_presence_sessions": lambda home, _: PresenceSessions(home, NOW),
 }
 
+DEDUPS = ("stream_dedup", "stream_dedup_watermark")
+
 
 def report(**changes):
     position = {"latitude": 36, "longitude": 127}
@@ -81,18 +87,21 @@ def survivors(spark, awkward_dir, tmp_path_factory):
     }
     with ThreadPoolExecutor() as pool:
         return {
-            name: pool.submit(run_with_crashes, job, job.table, table("flight_messages"))
+            name: pool.submit(
+                run_with_crashes, job, getattr(job, "points", job.table), table("flight_messages")
+            )
             for name, job in jobs.items()
         }
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_dedup"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEDUPS])
 def test_a_job_ends_as_if_it_had_run_undisturbed(survivors, awkward_dir, name):
     assert_same_result(survivors[name].result().read(), run_sql(awkward_dir, sql.statement(name)))
 
 
-def test_one_whole_message_survives_of_each_report(spark, survivors, awkward_dir):
-    kept = survivors["stream_dedup"].result().read()
+@pytest.mark.parametrize("name", DEDUPS)
+def test_one_whole_message_survives_of_each_report(spark, survivors, awkward_dir, name):
+    kept = survivors[name].result().read()
     trackable = sql.with_parts("WITH {{reports}} SELECT * FROM reports WHERE trackable")
     sent = spark.createDataFrame(run_sql(awkward_dir, trackable).select(kept.columns), kept.schema)
     assert kept.exceptAll(sent).isEmpty()
@@ -154,27 +163,83 @@ def test_a_job_that_keeps_dying_is_given_up(spark, warehouse):
         assert supervised() == 1
 
 
-def test_the_watermark_drops_copies_but_no_report_with_a_wrong_clock(spark, warehouse):
-    times = [[2_000_000_000, 1000, 1000], [1000, 0], [2_000_000_000, 5]]
-    for delivery in times:
+@pytest.mark.parametrize("name", DEDUPS)
+def test_copies_are_dropped_but_no_report_with_a_wrong_clock(spark, warehouse, name):
+    milliseconds, no_time = 1_762_160_000_000, 2**62
+    deliveries = [
+        [2_000_000_000, 1000, 1000, milliseconds, no_time],
+        [2_000_000_000, 1000, 0, milliseconds, no_time, no_time + 1],
+    ]
+    for delivery in deliveries:
         warehouse.topic.publish(messages(spark, [report(timestamp=time) for time in delivery]))
-        job = RecentlyUniqueReports(warehouse).catch_up(warehouse.topic.stream())
-    expected = [(EPOCH + time * SECOND,) for time in (0, 5, 1000, 2_000_000_000)]
-    assert_same_rows(job.read().select("report_time"), expected)
-
-
-def test_the_arrival_rate_revises_open_windows_and_forgets_old_ones(spark, warehouse, awkward_dir):
-    topic_messages = load(spark, awkward_dir, "flight_messages")
-    early = F.col("received_at") < moment(NOW - timedelta(minutes=25))
-    job = ArrivalRate(warehouse)
-    for delivery in (topic_messages.where(early), topic_messages.where(~early)):
-        warehouse.topic.publish(delivery)
-        query = job.start(warehouse.topic.stream())
-        query.awaitTermination()
-
-    expected = run_sql(awkward_dir, sql.statement("stream_arrival_rate"))
-    assert_same_result(job.read(), expected)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < expected.num_rows
+        job = JOBS[name](warehouse, None).catch_up(warehouse.topic.stream())
+    expected = zip([0, 1000, 2_000_000_000, milliseconds, None, None])
+    assert_same_rows(job.read().select(epoch_seconds("report_time")), expected)
+
+
+def test_copies_of_fresh_reports_are_dropped_without_reading_the_table(spark, warehouse):
+    fresh, job = report(timestamp=(utc_now() - EPOCH) // SECOND), RecentlyUniqueReports(warehouse)
+    with patch.object(Snapshot, "paths", return_value=[]):
+        for _ in range(2):
+            warehouse.topic.publish(messages(spark, [fresh, fresh]))
+            job.catch_up(warehouse.topic.stream())
+    assert job.read().count() == 1
+
+
+def test_nothing_is_lost_when_topic_partitions_lag_by_a_day(spark, warehouse, sample_dir):
+    topic_messages = load(spark, sample_dir, "flight_messages")
+    for third in range(3):
+        warehouse.topic.publish(topic_messages.where(F.col("topic_partition") % 3 == third))
+    unique, rate = (
+        job(warehouse).catch_up(warehouse.topic.stream(files_per_batch=1)).read()
+        for job in (RecentlyUniqueReports, ArrivalRate)
+    )
+    assert unique.count() == run_sql(sample_dir, sql.statement("stream_dedup")).num_rows
+    assert_same_result(rate, run_sql(sample_dir, sql.statement("stream_arrival_rate")))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_dedup", "stream_airline_status", "stream_presence_sessions", "stream_box_crossings"],
+)
+def test_a_batch_costs_the_same_early_and_late_in_the_hour(spark, tmp_path, name):
+    """Every four minutes, 64 new aircraft come, and they cross the box's edge at each poll."""
+
+    def store(job, number, polls):
+        values = (
+            report(timestamp=15 * poll, icao24=f"{poll // 16}-{n}", latitude=39 + poll % 2)
+            for poll in polls
+            for n in range(64)
+        )
+        job.store(job.transform(messages(spark, values)), Batch("polls", number))
+
+    def cost_after(minutes):
+        job = JOBS[name](Warehouse(spark, tmp_path / str(minutes)), lambda _: codes)
+        store(job, 0, range(4 * minutes))
+        with rows_moved(spark) as moved:
+            store(job, 1, [4 * minutes - 1, 4 * minutes])
+        return moved
+
+    codes = default_airline_codes(spark)
+    early, late = cost_after(20), cost_after(56)
+    assert late["written"] == early["written"] > 0
+    assert late["read"] <= 1.2 * early["read"]
+
+
+@pytest.mark.parametrize(
+    "name", [*DEDUPS, "stream_airline_status", "stream_presence_sessions", "stream_box_crossings"]
+)
+def test_compacting_a_live_table_keeps_its_result(survivors, name):
+    job = survivors[name].result()
+    result, rows = job.read().toArrow(), job.table.read().count()
+    assert all(compact(table) > 0 for table in job.tables())
+    assert_same_result(job.read(), result)
+    assert (job.table.read().count() < rows) == (job.table.fold is not None)
+
+
+def test_the_airline_status_can_be_read_from_a_time_on(survivors):
+    job, since = survivors["stream_airline_status"].result(), NOW - HOUR / 3
+    assert_same_result(job.read(since), job.read().where(F.col("window_start") >= moment(since)))
 
 
 def test_a_poll_that_is_archived_again_is_not_published_again(
