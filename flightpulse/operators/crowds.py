@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import ColumnOrName
+from flightpulse.operators.joins import broadcast_if_small
+from flightpulse.session import materialize
 
 MAX_NAMED_CROWDS = 1000
 
@@ -15,12 +17,13 @@ def in_crowded_group(
 ) -> Column | None:
     """A condition that holds for every group of more than ``max_rows`` rows; None without any.
 
-    Only the key columns are read, and tasks count before they shuffle. The condition never splits
-    a group, but may hold for smaller ones too: beyond ``max_named`` crowds, it holds for all.
+    Only the key columns are read, and tasks count before they shuffle. Up to ``max_named`` crowds
+    are listed in the condition itself; with more, it is a join against the table of crowds.
     """
     group = F.xxhash64(*keys)
-    crowds = rows.groupBy(group.alias("crowd")).count().where(F.col("count") > max_rows)
-    named = [row.crowd for row in crowds.orderBy("crowd").take(max_named + 1)]
-    if not named:
-        return None
-    return group.isin(named) if len(named) <= max_named else F.lit(True)
+    counts = rows.groupBy(group.alias("_crowd")).count()
+    crowds = counts.where(F.col("count") > max_rows).select("_crowd")
+    named = [crowd for (crowd,) in crowds.orderBy("_crowd").take(max_named + 1)]
+    if len(named) <= max_named:
+        return group.isin(named) if named else None
+    return broadcast_if_small(materialize(crowds)).where(F.col("_crowd") == group.outer()).exists()

@@ -12,12 +12,12 @@ BROADCAST_BYTE_LIMIT = 32 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Mark a table of text, numbers and times for broadcast once it has been measured as small.
+    """Mark a table without nested columns for broadcast once it has been measured as small.
 
     A larger one is returned as it is and takes part in a shuffle join, whose hot keys Spark's
     adaptive execution splits.
     """
-    texts = [name for name, data_type in lookup.dtypes if data_type == "string"]
+    texts = [name for name, data_type in lookup.dtypes if data_type in ("string", "binary")]
     row_bytes = 8 * (len(lookup.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
     [(size,)] = lookup.agg(F.sum(row_bytes)).collect()
     return F.broadcast(lookup) if (size or 0) <= byte_limit else lookup

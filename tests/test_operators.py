@@ -79,12 +79,15 @@ def test_the_latest_row_is_picked_before_the_shuffle(spark, skewed):
     assert_same_rows(latest, [group[-1] for group in by_key(skewed)])
 
 
-def test_crowds_are_named_up_to_a_limit_beyond_which_all_rows_count(spark, skewed):
+@pytest.mark.parametrize("max_named", [1, 1000])
+def test_only_crowds_count_whether_they_are_named_or_joined(spark, skewed, max_named):
     rows = frame(spark, SKEWED, skewed)
-    assert in_crowded_group(rows, ["key"], 15_000) is None
-    crowded = rows.where(in_crowded_group(rows, ["key"], 1000))
+    assert in_crowded_group(rows, ["key"], 15_000, max_named) is None
+    is_crowded = in_crowded_group(rows, ["key"], 1000, max_named)
+    crowded, others = rows.where(is_crowded), rows.where(~is_crowded)
     assert_same_rows(crowded.select("key").distinct(), [("hot",), (None,)])
-    assert rows.where(in_crowded_group(rows, ["key"], 1000, max_named=1)).count() == len(skewed)
+    assert crowded.count() + others.count() == len(skewed)
+    assert "NestedLoop" not in plan_text(others)
 
 
 def test_a_lookup_is_marked_for_broadcast_only_below_the_limit(spark):
