@@ -125,6 +125,19 @@ def hourly_volume(logs: DataFrame, grain: timedelta = HOUR) -> DataFrame:
     )
 
 
+def volume_and_labels(logs: DataFrame, grain: timedelta = HOUR) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the ``hourly_volume``, and the pairs of airline and callsign for the lists."""
+    volume, labels = ["hour_start"], ["airline", "callsign"]
+    counts = materialize(
+        logs.withColumn("hour_start", floor_time("created_at", grain))
+        .groupingSets([volume, labels], *volume, *labels)
+        .agg(F.count("*").alias("reports"), (F.grouping("hour_start") == 0).alias("is_volume"))
+    )
+    per_period = counts.where("is_volume").select(*volume, "reports")
+    pairs = counts.where(~F.col("is_volume")).select(*labels)
+    return per_period.orderBy(F.desc_nulls_first("hour_start")), pairs
+
+
 def airline_options(logs: DataFrame) -> DataFrame:
     """The airline filter list."""
     return _option_list(logs, "airline")

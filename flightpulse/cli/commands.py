@@ -15,6 +15,7 @@ from flightpulse.cli.options import (
     POLLS,
     TABLES,
     TOPIC,
+    VIEW,
     WAREHOUSE,
     Run,
     iso_time,
@@ -38,6 +39,7 @@ from flightpulse.settings import STATE_LIFETIME
 from flightpulse.sources.database_tables import DatabaseTables
 from flightpulse.sources.dataset import register_views
 from flightpulse.sources.files import stream_parquet
+from flightpulse.sources.table import Table
 from flightpulse.streaming.aircraft import BoxCrossings, LastKnown, PresenceSessions
 from flightpulse.streaming.arrivals import ArrivalRate
 from flightpulse.streaming.database_ingest import DatabaseIngest
@@ -72,14 +74,16 @@ _STREAM_JOBS = {
     )
 }
 
-_PLAN_PARAMETERS = NOW | {
+_PLAN_PARAMETERS = {
+    **NOW,
+    **VIEW,
     "--since": {"type": iso_time, "help": "where the feed checks start"},
     "--training-end": {"type": iso_time, "help": "models learn from what came before"},
     "--day": {"type": iso_time, "help": "the day to forecast"},
-    "--airlines": {"nargs": "*", "help": "the selected airlines; name none for All"},
-    "--callsigns": {"nargs": "*", "help": "the selected callsigns; name none for All"},
 }
 
+_NAMED_TABLES = {"--tables": {"nargs": "+", "help": "only these of the warehouse's tables"}}
+
 _OUTPUT = {"--output": {"help": "write the result to this new Parquet folder"}}
 
 
@@ -192,10 +196,11 @@ def rebuild_state(run: Run) -> None:
     print(f"{state.rebuild_state(run.warehouse.state, logs, run.now)} aircraft are active")
 
 
-@command(WAREHOUSE)
+@command(WAREHOUSE, _NAMED_TABLES)
 def compact(run: Run) -> None:
-    """Merge the history's small files."""
-    print(f"{compaction.compact(run.warehouse.history)} fewer files")
+    """Merge the small files and partial results of the history and the live tables."""
+    appended_to = (table for table in _chosen_tables(run) if table.partitioning)
+    print(f"{sum(map(compaction.compact, appended_to))} fewer files")
 
 
 @command(WAREHOUSE)
@@ -230,11 +235,10 @@ def import_tables(run: Run) -> None:
     restore.restore(run.warehouse, run.options.export, *restore.RESTORABLE)
 
 
-@command(WAREHOUSE)
+@command(WAREHOUSE, _NAMED_TABLES)
 def unused_folders(run: Run) -> None:
-    """List the main tables' data folders that no job needs any more. Nothing is deleted."""
-    warehouse = run.warehouse
-    for table in (warehouse.history, warehouse.state, warehouse.daily, warehouse.hourly):
+    """List the data folders that no job needs any more. Nothing is deleted."""
+    for table in _chosen_tables(run):
         for folder in table.unused_folders():
             print(folder)
 
@@ -246,12 +250,11 @@ def watchdog(run: Run) -> None:
         raise SystemExit(f"no report since {run.now - CHECK_INTERVAL}")
 
 
-@command(WAREHOUSE, NOW)
+@command(WAREHOUSE, NOW, VIEW)
 def dashboard(run: Run) -> None:
     """Write the data of every dashboard panel to the warehouse."""
-    warehouse = run.warehouse
-    tables = (table.read() for table in (warehouse.history, warehouse.state, warehouse.daily))
-    panels.refresh_dashboard(*tables, run.now, f"{warehouse.root}/dashboard")
+    root = run.warehouse.root
+    panels.refresh_dashboard(run.spark, root, f"{root}/dashboard", run.now, **run.given(VIEW))
 
 
 @command()
@@ -264,13 +267,10 @@ def plans(_: Run) -> None:
 @command({"plan": {"choices": PLANS, "metavar": "PLAN"}}, TABLES, _PLAN_PARAMETERS, _OUTPUT)
 def query(run: Run) -> None:
     """Run a plan. It reads the folder's tables and never changes them."""
-    plan, arguments = PLANS[run.options.plan], {}
-    for option in _PLAN_PARAMETERS:
-        name = option.removeprefix("--").replace("-", "_")
-        if (value := getattr(run.options, name)) is not None:
-            if name not in inspect.signature(plan).parameters:
-                raise SystemExit(f"{run.options.plan} takes no {option}")
-            arguments[name] = value or None
+    plan, arguments = PLANS[run.options.plan], run.given(_PLAN_PARAMETERS)
+    for name in arguments:
+        if name not in inspect.signature(plan).parameters:
+            raise SystemExit(f"{run.options.plan} takes no --{name.replace('_', '-')}")
     _deliver(run, plan(run.spark, run.options.folder, **arguments))
 
 
@@ -281,6 +281,18 @@ def sql(run: Run) -> None:
     _deliver(run, run.spark.sql(run.options.statement))
 
 
+def _chosen_tables(run: Run) -> list[Table]:
+    """The named tables, or else all that the commands write."""
+    home = run.warehouse
+    jobs = [job(home, *(None for _ in lookups)) for job, lookups in _STREAM_JOBS.values()]
+    tables = [home.history, home.state, home.daily, home.hourly, snapshots.archive_table(home)]
+    tables += [table for job in jobs for table in job.tables()]
+    by_name = {table.path.rpartition("/")[2]: table for table in tables}
+    if unknown := set(run.options.tables or ()) - by_name.keys():
+        raise SystemExit(f"no table {min(unknown)}; choose from {', '.join(by_name)}")
+    return [by_name[name] for name in run.options.tables or by_name]
+
+
 def _run_stream(run: Run, job: StreamJob, source: DataFrame) -> None:
     supervise(lambda: job.start(source, run.options.every))
 

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from flightpulse import schemas
-from flightpulse.functions.times import as_utc, utc_now
+from flightpulse.functions.times import DAY, HOUR, MINUTE, SECOND, as_utc, utc_now
 from flightpulse.session import build_session
 from flightpulse.sources.database import Database
 from flightpulse.sources.dataset import load
@@ -26,6 +26,14 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def duration(text: str) -> timedelta:
+    """A whole number of seconds, minutes, hours or days, such as ``15m``."""
+    unit = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}.get(text[-1:])
+    if unit is None or int(text[:-1]) < 1:
+        raise ValueError(f"{text} is no duration")
+    return int(text[:-1]) * unit
+
+
 def json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -37,6 +45,12 @@ NOW = {"--now": {"type": iso_time, "help": "run as of this time, in UTC unless i
 POLLS = {"--polls": {"required": True, "help": "Parquet file or folder of archived snapshots"}}
 LOOKUPS = {"--lookups": {"help": "folder with the airline codes and boxes, if not the warehouse"}}
 EVERY = {"--every": {"type": seconds, "help": "keep running, with a batch every so many seconds"}}
+VIEW = {
+    "--airlines": {"nargs": "*", "help": "the selected airlines; name none for All"},
+    "--callsigns": {"nargs": "*", "help": "the selected callsigns; name none for All"},
+    "--time-range": {"type": duration, "help": "how far back paths and maps look, such as 6h"},
+    "--grain": {"type": duration, "help": "the length of the volume's periods, such as 1m"},
+}
 TOPIC = {
     "--kafka": {"metavar": "SERVERS", "help": "use Kafka instead of a folder as the topic"},
     "--kafka-topic": {"default": "flight_messages", "help": "default: %(default)s"},
@@ -85,5 +99,11 @@ class Run:
         url = self.options.jdbc_url
         return Database(self.spark, url, self.options.jdbc_properties) if url else None
 
+    def given(self, group: dict[str, dict]) -> dict:
+        """The group's options that were given, by parameter name. An empty list means "All"."""
+        names = (option.removeprefix("--").replace("-", "_") for option in group)
+        values = {name: getattr(self.options, name) for name in names}
+        return {name: value or None for name, value in values.items() if value is not None}
+
     def lookup(self, name: str) -> DataFrame:
         return load(self.spark, self.options.lookups or self.options.folder, name)

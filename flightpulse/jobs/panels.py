@@ -1,38 +1,55 @@
 """Write the data of every dashboard panel for one moment."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from flightpulse.analytics import dashboard
+from flightpulse.functions.times import HOUR
 from flightpulse.session import run_side_by_side
+from flightpulse.settings import MAP_RANGE, PATH_RANGE
+from flightpulse.sources.dataset import load, load_history
 from flightpulse.sources.table import Table
 
 
 def refresh_dashboard(
-    logs: DataFrame, state: DataFrame, daily_stats: DataFrame, now: datetime, folder: str
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    now: datetime,
+    airlines: dashboard.Selection = None,
+    callsigns: dashboard.Selection = None,
+    time_range: timedelta | None = None,
+    grain: timedelta = HOUR,
 ) -> dict[str, Table]:
-    """Replace each panel's table below ``folder``, with all airlines and callsigns selected.
+    """Replace each panel's table below ``folder`` from a warehouse's or an export's tables.
 
-    The panels are computed side by side, and each switches to its new rows in one step.
+    A ``time_range`` takes the place of the path panel's and the maps' own. The history is scanned
+    once in full, and once for the path panel's days. The panels are written side by side, and each
+    switches to its new rows in one step.
     """
+    path_range, map_range = time_range or PATH_RANGE, time_range or MAP_RANGE
+    names = ("flight_logs", "active_flights", "daily_stats", "carrier_classes")
+    logs, state, daily_stats, classes = (load(spark, data_dir, name) for name in names)
+    recent = load_history(spark, data_dir, now - path_range, now)
+    volume, labels = dashboard.volume_and_labels(logs, grain)
     panels = {
-        "flight_path": lambda: dashboard.flight_path(logs, now),
-        "velocity_map": lambda: dashboard.velocity_map(state, now),
-        "airline_map": lambda: dashboard.airline_frames(state, now),
+        "flight_path": lambda: dashboard.flight_path(recent, now, airlines, callsigns, path_range),
+        "velocity_map": lambda: dashboard.velocity_map(state, now, map_range),
+        "airline_map": lambda: dashboard.airline_map(state, classes, now, map_range),
         "total_flights": lambda: dashboard.daily_series(daily_stats).drop("avg_altitude"),
         "avg_altitude": lambda: dashboard.daily_series(daily_stats).drop("total_flights"),
-        "hourly_volume": lambda: dashboard.hourly_volume(logs),
-        "airlines": lambda: dashboard.airline_options(logs),
-        "callsigns": lambda: dashboard.callsign_options(logs),
+        "hourly_volume": lambda: volume,
+        "airlines": lambda: dashboard.airline_options(labels),
+        "callsigns": lambda: dashboard.callsign_options(labels, airlines),
     }
 
     def write(panel: str) -> Table:
         rows = panels[panel]()
-        table = Table(logs.sparkSession, f"{folder}/{panel}", rows.schema.toNullable())
+        table = Table(spark, f"{folder}/{panel}", rows.schema.toNullable())
         table.overwrite(rows)
         return table
 
-    tables = run_side_by_side(logs.sparkSession, *(partial(write, panel) for panel in panels))
+    tables = run_side_by_side(spark, *(partial(write, panel) for panel in panels))
     return dict(zip(panels, tables, strict=True))

@@ -1,16 +1,17 @@
 """The dashboard's panels and filter lists."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightpulse.analytics import dashboard, saved_views
+from flightpulse.functions.times import HOUR
 from flightpulse.jobs.panels import refresh_dashboard
 from flightpulse.plans.defaults import NOW, SELECTED_AIRLINES
 from flightpulse.session import new_work_folder
-from flightpulse.settings import PATH_RANGE
+from flightpulse.settings import MAP_RANGE, PATH_RANGE
 from flightpulse.sources.dataset import load, load_history
 
 
@@ -20,10 +21,11 @@ def flight_path(
     now: datetime = NOW,
     airlines: dashboard.Selection = SELECTED_AIRLINES,
     callsigns: dashboard.Selection = None,
+    time_range: timedelta = PATH_RANGE,
 ) -> DataFrame:
-    """The last hour's points of the selected airlines and callsigns, in time order."""
-    logs = load_history(spark, data_dir, now - PATH_RANGE, now)
-    return dashboard.flight_path(logs, now, airlines, callsigns)
+    """The recent points of the selected airlines and callsigns, in time order."""
+    logs = load_history(spark, data_dir, now - time_range, now)
+    return dashboard.flight_path(logs, now, airlines, callsigns, time_range)
 
 
 def saved_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +35,19 @@ def saved_view_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def velocity_map(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The aircraft heard in the last 15 minutes, with their velocity bands."""
-    return dashboard.velocity_map(load(spark, data_dir, "active_flights"), now)
+def velocity_map(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, time_range: timedelta = MAP_RANGE
+) -> DataFrame:
+    """The aircraft heard recently, with their velocity bands."""
+    return dashboard.velocity_map(load(spark, data_dir, "active_flights"), now, time_range)
 
 
-def airline_map(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The aircraft heard in the last 15 minutes of UTC or of local time, by carrier class."""
-    return dashboard.airline_map(
-        load(spark, data_dir, "active_flights"), load(spark, data_dir, "carrier_classes"), now
-    )
+def airline_map(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, time_range: timedelta = MAP_RANGE
+) -> DataFrame:
+    """The aircraft heard recently by UTC or by local time, with their carrier classes."""
+    state, classes = (load(spark, data_dir, name) for name in ("active_flights", "carrier_classes"))
+    return dashboard.airline_map(state, classes, now, time_range)
 
 
 def status_by_airline(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -62,9 +67,9 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.daily_series(load(spark, data_dir, "daily_stats"))
 
 
-def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows per hour, newest first."""
-    return dashboard.hourly_volume(load(spark, data_dir, "flight_logs"))
+def hourly_volume(spark: SparkSession, data_dir: str, grain: timedelta = HOUR) -> DataFrame:
+    """History rows per hour or other grain, newest first."""
+    return dashboard.hourly_volume(load(spark, data_dir, "flight_logs"), grain)
 
 
 def airline_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +84,18 @@ def callsign_options(
     return dashboard.callsign_options(load(spark, data_dir, "flight_logs"), airlines)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    airlines: dashboard.Selection = None,
+    callsigns: dashboard.Selection = None,
+    time_range: timedelta | None = None,
+    grain: timedelta = HOUR,
+) -> DataFrame:
     """Write every panel's data and count the rows as written."""
-    tables = refresh_dashboard(
-        load(spark, data_dir, "flight_logs"),
-        load(spark, data_dir, "active_flights"),
-        load(spark, data_dir, "daily_stats"),
-        now,
-        new_work_folder(spark, "dashboard"),
-    )
+    folder = new_work_folder(spark, "dashboard")
+    tables = refresh_dashboard(spark, data_dir, folder, now, airlines, callsigns, time_range, grain)
     counts = (
         table.read().agg(F.lit(panel).alias("panel"), F.count("*").alias("row_count"))
         for panel, table in tables.items()

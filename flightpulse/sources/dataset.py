@@ -4,7 +4,6 @@ An export has each table as a Parquet file or folder called ``NAME.parquet``.
 """
 
 import logging
-import math
 from contextlib import suppress
 from datetime import datetime
 
@@ -15,7 +14,6 @@ from flightpulse.functions.times import within
 from flightpulse.sources.airline_lists import default_airline_codes, default_carrier_classes
 from flightpulse.sources.files import Folder, read_parquet, stream_parquet
 from flightpulse.sources.table import Table, is_table
-from flightpulse.sources.topic import ARRIVAL_ORDER
 from flightpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,27 +31,26 @@ SCHEMAS = {
     "dashboard_views": schemas.DASHBOARD_VIEWS,
 }
 
-_BUILT_IN = {"airline_codes": default_airline_codes, "carrier_classes": default_carrier_classes}
-
-# The tables that hold JSON, with columns that spread their rows evenly if they have any.
-_JSON_TABLES = {"flight_messages": ARRIVAL_ORDER, "feed_snapshots": ()}
+_MAIN_TABLES = ("flight_logs", "active_flights", "daily_stats")
 
-# Compressed JSON is worth a task from the first size; from the second, Spark splits it unaided.
-_MIN_TASK_BYTES = 512 * 2**10
-_SPLIT_BYTES = 32 * 2**20
+_BUILT_IN = {"airline_codes": default_airline_codes, "carrier_classes": default_carrier_classes}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the ``SCHEMAS``' tables. A missing airline list is replaced by the built-in one."""
+    """One of the ``SCHEMAS``' tables. A missing airline list is replaced by the built-in one.
+
+    A warehouse's main tables are empty until their jobs first write them.
+    """
     export = Folder(spark, f"{data_dir}/{name}.parquet")
     if not export.exists():
-        if is_table(spark, f"{data_dir}/{name}"):
+        signs = _MAIN_TABLES if name in _MAIN_TABLES else [name]
+        if any(is_table(spark, f"{data_dir}/{table}") for table in signs):
             return Table(spark, f"{data_dir}/{name}", SCHEMAS[name]).read()
         if name in _BUILT_IN:
             log.info("%s has no %s; using the built-in list", data_dir, name)
             return _BUILT_IN[name](spark)
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    return _spread_for_parsing(read_parquet(spark, SCHEMAS[name], export.path), name, export)
+    return read_parquet(spark, SCHEMAS[name], export.path)
 
 
 def load_history(spark: SparkSession, data_dir: str, first: datetime, last: datetime) -> DataFrame:
@@ -72,19 +69,4 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An exported table as a stream."""
-    export = Folder(spark, f"{data_dir}/{name}.parquet")
-    return _spread_for_parsing(stream_parquet(spark, SCHEMAS[name], export.path), name, export)
-
-
-def _spread_for_parsing(rows: DataFrame, name: str, export: Folder) -> DataFrame:
-    """Deal out the JSON of one file that is too small to give every core a piece.
-
-    Parsing costs far more than reading. Folders and large files are left as they are.
-    """
-    if name not in _JSON_TABLES or not export.is_file():
-        return rows
-    size, cores = export.file_size(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    if tasks < 2 or size >= cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, *_JSON_TABLES[name])
+    return stream_parquet(spark, SCHEMAS[name], f"{data_dir}/{name}.parquet")

@@ -52,9 +52,6 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._file_system.isFile(self._locate(name))
 
-    def file_size(self, name: str = "") -> int:
-        return self._file_system.getFileStatus(self._locate(name)).getLen()
-
     def create(self) -> None:
         self._file_system.mkdirs(self._locate(""))
 

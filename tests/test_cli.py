@@ -8,7 +8,8 @@ from flightpulse.plans import sql
 from flightpulse.plans.catalog import PLANS
 from flightpulse.sources.database import Database
 from flightpulse.streaming.traffic import BoxTraffic
-from tests.compare import assert_same_result, run_sql
+from tests.compare import assert_same_result, assert_same_rows, run_sql
+from tests.frames import ago, history_rows, messages
 
 AT_NINE = "--now=2025-11-03T18:00+09:00"
 
@@ -98,6 +99,36 @@ def test_plans_and_sql_read_a_warehouse(run, awkward_dir, expected, tmp_path):
         run("query hourly_volume", AT_NINE)
 
 
+def test_the_dashboard_takes_a_range_a_grain_and_a_selection(spark, run, warehouse):
+    def panel(name, schema):
+        return warehouse.table(f"dashboard/{name}", schema).read()
+
+    ages = [ago(hours=6), ago(hours=6, seconds=1), ago(hours=1)]
+    rows = [{"airline": "Korean Air", "callsign": "KAL1"} | age for age in ages]
+    warehouse.history.append(history_rows(spark, [*rows, {"airline": "Z"} | ages[0]]))
+    run("rebuild-state", AT_NINE)
+    run("dashboard", AT_NINE, "--time-range=6h", "--grain=1d", "--airlines", "Korean Air")
+
+    path = panel("flight_path", "report_time timestamp_ntz")
+    assert_same_rows(path, [ages[0].values(), ages[2].values()])
+    assert_same_rows(panel("hourly_volume", "reports bigint"), [(4,)])
+    assert_same_rows(panel("airlines", "airline string"), [("Korean Air",), ("Z",)])
+    assert_same_rows(panel("callsigns", "callsign string"), [("KAL1",)])
+    assert_same_rows(panel("airline_map", "carrier_class string"), [("Korean FCO",)])
+    assert "KAL1" not in run("query velocity_map", AT_NINE)
+    assert "KAL1" in run("query velocity_map", AT_NINE, "--time-range=60m")
+
+
+def test_any_table_can_be_compacted_by_name(spark, run, warehouse):
+    for _ in range(2):
+        warehouse.topic.publish(messages(spark, ["broken"]))
+        run("stream live_quarantine")
+    assert run("compact", "--tables", "flight_logs") == "0 fewer files"
+    assert run("compact", "--tables", "live_quarantine") == "1 fewer files"
+    with pytest.raises(SystemExit, match="no table absent"):
+        run("compact", "--tables", "absent")
+
+
 def test_a_stream_job_is_chosen_by_name(run, warehouse, topic, lookups, expected):
     run("stream box_traffic", topic, lookups)
     assert_same_result(BoxTraffic(warehouse, boxes=None).read(), expected("stream_box_traffic"))

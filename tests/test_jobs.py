@@ -13,7 +13,7 @@ from flightpulse.plans.defaults import NOW
 from flightpulse.plans.feed import home_box_reports
 from flightpulse.sources.dataset import load
 from flightpulse.sources.files import Folder
-from tests.compare import assert_same_result, assert_same_rows
+from tests.compare import assert_same_result, assert_same_rows, rows_moved
 from tests.frames import ago, fail, history_rows
 
 MIDNIGHT = datetime(2025, 11, 3)
@@ -206,11 +206,19 @@ def test_the_whole_chain_can_be_repeated_also_after_retention(warehouse, export)
     assert_same_result(warehouse.daily.read(), figures)
 
 
-def test_a_refresh_replaces_the_previous_panels(export, tmp_path):
-    tables = [export(name) for name in RESTORABLE]
-    before = refresh_dashboard(*tables, NOW, tmp_path)
+def test_a_refresh_scans_the_history_once_and_today_once_more(spark, filled, tmp_path):
+    with rows_moved(spark) as before:
+        refresh_dashboard(spark, filled.root, tmp_path, NOW)
+    filled.history.append(history_rows(spark, [ago(days=2)] * 1000))
+    with rows_moved(spark) as after:
+        refresh_dashboard(spark, filled.root, tmp_path, NOW)
+    assert after["read"] - before["read"] == pytest.approx(1000, abs=20)
+
+
+def test_a_refresh_replaces_the_previous_panels(spark, awkward_dir, tmp_path):
+    before = refresh_dashboard(spark, awkward_dir, tmp_path, NOW)
     sizes = {panel: table.read().count() for panel, table in before.items()}
-    after = refresh_dashboard(*tables, NOW + timedelta(days=30), tmp_path)
+    after = refresh_dashboard(spark, awkward_dir, tmp_path, NOW + timedelta(days=30))
 
     assert all(sizes.values())
     emptied = dict.fromkeys(["flight_path", "velocity_map", "airline_map"], 0)
