@@ -3,21 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightpulse.analytics.addresses import conflicting_moments
 from flightpulse.functions.geo import grid_cell
 from flightpulse.functions.measures import (
     believable_readings,
     first_label,
-    first_point,
     largest,
-    last_point,
     most_frequent,
+    smallest,
+    total,
 )
 from flightpulse.functions.times import HOUR, floor_time, seconds_between, utc_date
 from flightpulse.operators.areas import CELL, with_area
+from flightpulse.operators.joins import broadcast_if_small
 from flightpulse.operators.ordered import with_previous
-from flightpulse.operators.tracks import TRACK, leg_steps, step_km, summarise_legs
+from flightpulse.operators.tracks import TRACK, can_be_flown, leg_steps, step_km, summarise_legs
 from flightpulse.session import materialize
-from flightpulse.settings import FLYING_VELOCITY
+from flightpulse.settings import FACTORY_ADDRESS, FLYING_VELOCITY
 
 # In metres: a leg has flown if it reached the first height, and is at an airfield below the second.
 FLOWN_FROM = 1500.0
@@ -26,15 +28,23 @@ AIRFIELD_BELOW = 500.0
 # A take-off within this distance of the last landing is from the same airfield.
 AIRFIELD_KM = 20.0
 
+# Fewer movements in an area are more likely faulty reports than an airfield.
+MIN_AIRFIELD_MOVEMENTS = 3
+
 
 def movements(logs: DataFrame) -> DataFrame:
-    """A take-off for each flown leg that starts at an airfield, and a landing if it ends at one."""
+    """A take-off for each flown leg that starts at an airfield, and a landing if it ends at one.
+
+    A leg starts and ends with a step that can be flown, so a position that jumped is passed over.
+    """
     readings = ("lat", "lon", "velocity", "altitude")
+    previous, point, steady = F.col("previous"), F.struct("created_at", *readings), F.col("steady")
+    steps = leg_steps(logs.withColumns(believable_readings()), *readings)
     legs = summarise_legs(
-        leg_steps(logs.withColumns(believable_readings())),
+        steps.withColumn("steady", can_be_flown(previous, point)),
         airline=first_label("airline"),
-        take_off=first_point(*readings),
-        landing=last_point(*readings),
+        take_off=smallest(F.when(steady, previous)),
+        landing=largest(F.when(steady, point)),
         top_altitude=largest("altitude"),
     )
     return (
@@ -51,14 +61,21 @@ def _at_airfield(point: Column) -> Column:
     return F.coalesce(point.altitude < AIRFIELD_BELOW, point.velocity < FLYING_VELOCITY)
 
 
-def turnarounds(movements: DataFrame) -> DataFrame:
-    """Each landing whose address next took off from the same airfield, with the time between."""
+def turnarounds(logs: DataFrame) -> DataFrame:
+    """Each landing whose address next took off from the same airfield, with the time between.
+
+    ``shared_address`` warns that these may have been two aircraft: the address is the factory
+    default, or was in two places at once at some time.
+    """
+    conflicts = materialize(conflicting_moments(logs).groupBy("icao24").count())
+    is_shared = F.isnotnull("count") | (F.col("icao24") == FACTORY_ADDRESS)
     previous = F.col("previous")
     carried = ["movement", "callsign", "moved_at", "lat", "lon"]
     return (
-        with_previous(materialize(movements), ["icao24"], ["moved_at", "callsign"], carried)
+        with_previous(materialize(movements(logs)), ["icao24"], ["moved_at", "callsign"], carried)
         .where((previous.movement == "landing") & (F.col("movement") == "take_off"))
         .where(step_km() <= AIRFIELD_KM)
+        .join(broadcast_if_small(conflicts), "icao24", "left")
         .select(
             "icao24",
             previous.callsign.alias("arrived_as"),
@@ -68,15 +85,18 @@ def turnarounds(movements: DataFrame) -> DataFrame:
             seconds_between(previous.moved_at, "moved_at").alias("ground_seconds"),
             "lat",
             "lon",
+            is_shared.alias("shared_address"),
         )
     )
 
 
-def airfield_traffic(movements: DataFrame, cells_per_degree: int = 16) -> DataFrame:
+def airfield_traffic(
+    movements: DataFrame, cells_per_degree: int = 16, min_movements: int = MIN_AIRFIELD_MOVEMENTS
+) -> DataFrame:
     """Take-offs, landings and the busiest hour per airfield and day.
 
     No list of airfields is needed: one is an area of touching grid cells with movements, named
-    after its smallest cell.
+    after its smallest cell. Areas with under ``min_movements`` count together, as a null airfield.
     """
     counts = {"take_offs": "take_off", "landings": "landing"}
     hourly = materialize(
@@ -84,11 +104,15 @@ def airfield_traffic(movements: DataFrame, cells_per_degree: int = 16) -> DataFr
         .agg(*(F.count_if(F.col("movement") == kind).alias(name) for name, kind in counts.items()))
     )
     totals = [F.sum(name).alias(name) for name in counts]
+    both, airfield = F.col("take_offs") + F.col("landings"), ("airfield_row", "airfield_col")
+    areas = with_area(hourly.groupBy(*CELL).agg(*totals), "airfield", in_area=total(both))
+    is_airfield = F.col("in_area") >= min_movements
+    names = (F.when(is_airfield, F.col(part)).alias(part) for part in airfield)
     return (
-        hourly.join(with_area(hourly.select(*CELL).distinct(), "airfield"), CELL)
-        .groupBy("airfield_row", "airfield_col", "hour")
+        hourly.join(areas.select(*CELL, *names), CELL)
+        .groupBy(*airfield, "hour")
         .agg(*totals)
-        .withColumn("movements", F.col("take_offs") + F.col("landings"))
-        .groupBy("airfield_row", "airfield_col", utc_date("hour").alias("report_date"))
+        .withColumn("movements", both)
+        .groupBy(*airfield, utc_date("hour").alias("report_date"))
         .agg(*totals, most_frequent("hour", "movements").alias("busiest_hour"))
     )

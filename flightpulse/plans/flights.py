@@ -55,7 +55,7 @@ def airfield_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long aircraft stood on the ground between a landing and the next take-off."""
-    return movements.turnarounds(airfield_movements(spark, data_dir))
+    return movements.turnarounds(load(spark, data_dir, "flight_logs"))
 
 
 def trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ HOME_BOX = Box(lat_min=33.0, lat_max=39.0, lon_min=124.0, lon_max=132.0)
 # How far the home airspace's clocks are ahead of UTC.
 LOCAL_TIME_OFFSET = timedelta(hours=9)
 
+# The address that transponders send until they are set up, and so many aircraft at once.
+FACTORY_ADDRESS = "000001"
+
 # How often the position feed is polled.
 POLL_PERIOD = timedelta(seconds=15)
 
