@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import first_that_applies
 from flightpulse.functions.geo import grid_cell
-from flightpulse.models.outlines import leg_outlines
+from flightpulse.functions.measures import believable_readings, largest, number_of, total
+from flightpulse.functions.times import seconds_between
 from flightpulse.operators.joins import broadcast_if_small
-from flightpulse.operators.tracks import LEG
+from flightpulse.operators.tracks import LEG, SLICE, TRACK, can_be_flown, leg_steps, summarise_legs
 from flightpulse.session import materialize
+from flightpulse.settings import POLL_PERIOD
 
 ASPECTS = ("path", "speed", "altitude")
 
-# A shorter outline says too little to be scored.
-MIN_OUTLINE_POINTS = 5
+# An aspect that was observed for this many seconds counts half, as so little can be odd by chance.
+HALF_WEIGHT_SECONDS = 300
 
 _CELLS_PER_DEGREE = 4
 _DIRECTIONS = 8
 _LEVEL_METRES = 500
 
+# A leg's first point has no direction. Such points make a lane of their own in each cell.
+_NO_DIRECTION = -1
+
 # Spreads are taken to be at least this wide, so that a thinly sampled group cannot seem exact.
 _LEAST_SPREAD = {"velocity": 10.0, "altitude": 300.0}
 
@@ -33,27 +38,13 @@ _FLIGHT = [*LEG, "ended_at", "points"]
 
 
 def score_flights(logs: DataFrame) -> DataFrame:
-    """Per flight, a score for each of the ``ASPECTS``, their sum, and the ``main_reason``.
+    """For every leg, a score for each of the ``ASPECTS``, their sum, and the ``main_reason``.
 
-    A score is the number of standard deviations by which the flight is odder than the average one.
+    A score is the number of standard deviations by which the flight is odder than the average one,
+    discounted if it was seen only briefly, and 0 if its reports say nothing about the aspect.
     Being more ordinary than average in one aspect does not make up for another.
     """
-    legs = materialize(leg_outlines(logs).where(F.size("outline") >= MIN_OUTLINE_POINTS))
-    samples = _samples(legs)
-    lanes = samples.groupBy(*_LANE).agg(
-        F.count_distinct(F.xxhash64(*LEG)).alias("flights"), *_norm("altitude")
-    )
-    levels = samples.groupBy("level").agg(*_norm("velocity"))
-    departures = materialize(
-        samples.join(broadcast_if_small(materialize(lanes)), _LANE)
-        .join(broadcast_if_small(materialize(levels)), "level", "left")
-        .groupBy(*_FLIGHT)
-        .agg(
-            F.avg(-F.log("flights")).alias("path"),
-            _departure("velocity").alias("speed"),
-            _departure("altitude").alias("altitude"),
-        )
-    )
+    departures = materialize(_departures(materialize(_steps(logs))))
     means, spreads = departures.agg(
         F.struct(*(F.avg(aspect).alias(aspect) for aspect in ASPECTS)),
         F.struct(*(F.stddev_pop(aspect).alias(aspect) for aspect in ASPECTS)),
@@ -62,6 +53,7 @@ def score_flights(logs: DataFrame) -> DataFrame:
         aspect: F.greatest(
             F.try_divide(F.col(aspect) - F.lit(means[aspect]), F.lit(spreads[aspect])), F.lit(0.0)
         )
+        * (1 - HALF_WEIGHT_SECONDS / (F.col(f"{aspect}_seconds") + HALF_WEIGHT_SECONDS))
         for aspect in ASPECTS
     }
     highest = F.greatest(*scores.values())
@@ -81,29 +73,67 @@ def oddest_flights(logs: DataFrame, count: int = 100) -> DataFrame:
     return listed.select(F.row_number().over(Window.orderBy(*oddest_first)).alias("rank"), "*")
 
 
-def _samples(legs: DataFrame) -> DataFrame:
-    """One row per outline point after the first, with its lane and level."""
-    hops = F.arrays_zip(
-        F.slice("outline", 1, F.size("outline") - 1).alias("before"),
-        F.slice("outline", 2, F.size("outline") - 1).alias("here"),
-    )
-    before, here = F.col("before"), F.col("here")
+def _steps(logs: DataFrame) -> DataFrame:
+    """Every point with its lane, level and ``seconds``. One that was jumped to has no lane."""
+    before, here = F.col("previous"), F.struct("created_at", "lat", "lon")
     heading = F.atan2((here.lon - before.lon) * F.cos(F.radians(here.lat)), here.lat - before.lat)
-    return legs.select(*_FLIGHT, F.inline(hops)).select(
-        *_FLIGHT,
-        *grid_cell(_CELLS_PER_DEGREE, here.lat, here.lon),
-        F.pmod(F.floor(heading / math.tau * _DIRECTIONS + 0.5), _DIRECTIONS).alias("direction"),
-        F.floor(here.altitude / _LEVEL_METRES).alias("level"),
-        "here.velocity",
-        "here.altitude",
+    compass = F.pmod(F.floor(heading / math.tau * _DIRECTIONS + 0.5), _DIRECTIONS)
+    direction = F.when(before.isNull(), _NO_DIRECTION).when(can_be_flown(before, here), compass)
+    seconds = seconds_between(before.created_at, "created_at")
+    return leg_steps(logs.withColumns(believable_readings()), "lat", "lon").select(
+        *TRACK,
+        SLICE,
+        "created_at",
+        "previous",
+        *grid_cell(_CELLS_PER_DEGREE),
+        direction.alias("direction"),
+        F.floor(F.col("altitude") / _LEVEL_METRES).alias("level"),
+        F.coalesce(seconds, F.lit(POLL_PERIOD.total_seconds())).alias("seconds"),
+        "velocity",
+        "altitude",
     )
 
 
+def _departures(steps: DataFrame) -> DataFrame:
+    """Per leg, each aspect's mean over time and the seconds that it rests on.
+
+    Readings are averaged as squares, so that a short but large excursion stands out.
+    """
+    lanes = (
+        steps.where(F.col("direction").isNotNull())
+        .groupBy(*_LANE)
+        .agg(F.count_distinct(F.xxhash64(*TRACK, SLICE)).alias("flights"), *_norm("altitude"))
+    )
+    levels = steps.groupBy("level").agg(*_norm("velocity"))
+    per_step = {
+        "path": F.when(F.col("direction") != _NO_DIRECTION, -F.log("flights")),
+        "speed": _squared_departure("velocity"),
+        "altitude": _squared_departure("altitude"),
+    }
+    legs = summarise_legs(
+        steps.join(broadcast_if_small(materialize(lanes)), _LANE, "left").join(
+            broadcast_if_small(materialize(levels)), "level", "left"
+        ),
+        ended_at=largest("created_at"),
+        points=number_of(),
+        **{f"{aspect}_sum": total(value * F.col("seconds")) for aspect, value in per_step.items()},
+        **{f"{aspect}_seconds": total(_seconds_of(value)) for aspect, value in per_step.items()},
+    )
+    path, speed, altitude = (F.try_divide(f"{name}_sum", f"{name}_seconds") for name in ASPECTS)
+    return legs.withColumns({"path": path, "speed": F.sqrt(speed), "altitude": F.sqrt(altitude)})
+
+
+def _seconds_of(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.col("seconds")).otherwise(0.0)
+
+
 def _norm(reading: str) -> list[Column]:
-    spread = F.greatest(F.stddev_pop(reading), F.lit(_LEAST_SPREAD[reading]))
-    return [F.avg(reading).alias(f"usual_{reading}"), spread.alias(f"{reading}_spread")]
+    """The reading's mean and spread over time."""
+    value, seconds = F.col(reading), _seconds_of(F.col(reading))
+    mean, square = (F.try_divide(F.sum(value**n * seconds), F.sum(seconds)) for n in (1, 2))
+    spread = F.sqrt(F.greatest(square - mean**2, F.lit(_LEAST_SPREAD[reading] ** 2)))
+    return [mean.alias(f"usual_{reading}"), spread.alias(f"{reading}_spread")]
 
 
-def _departure(reading: str) -> Column:
-    """The mean distance of a flight's readings from the usual ones, in spreads."""
-    return F.avg(F.abs(F.col(reading) - F.col(f"usual_{reading}")) / F.col(f"{reading}_spread"))
+def _squared_departure(reading: str) -> Column:
+    return ((F.col(reading) - F.col(f"usual_{reading}")) / F.col(f"{reading}_spread")) ** 2

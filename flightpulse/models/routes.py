@@ -1,62 +1,88 @@
-"""The usual routes, learned as k-means clusters of the flights' shapes.
+"""The usual routes, learned from the flights' shapes alone.
 
-A shape is a fixed number of waypoints at equal distances along the flight, so speed and reception
-do not matter, while direction does.
+A *shape* is a fixed number of waypoints at equal distances along the flight, so speed and reception
+do not matter, while direction does. Flights that start, pass their middle and end in the same grid
+cells form a *bundle*. Each bundle follows the busiest bundle that stays near it all the way, and
+those that follow the same one are a route. There are only so many cells, so more flights on the
+same routes give neither more routes nor more comparisons.
 """
 
-import math
-
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.geo import earth_centred
 from flightpulse.models.outlines import leg_outlines
 from flightpulse.operators.kernels import evenly_spaced
+from flightpulse.operators.keyed import first_per_key
+from flightpulse.operators.neighbours import candidates_within_reach
+from flightpulse.operators.ordered import with_row_number
 from flightpulse.operators.tracks import LEG
 from flightpulse.session import materialize
 
-WAYPOINTS = 8
-MAX_ROUTES = 200
+WAYPOINTS = 9
+
+# Paths are variants of one route if no two of their waypoints are further apart.
+ROUTE_WIDTH_KM = 50.0
 
 # A leg that covers less ground has no route.
 MIN_LENGTH_KM = 20.0
 
-_ROUTES = (
-    "prediction int, route_id int, route_legs bigint, centre array<double>, "
-    "typical_path array<struct<lat:double,lon:double>>"
-)
+# Where a shape has the x, y and z of each waypoint.
+_PLACES = [range(3 * waypoint, 3 * waypoint + 3) for waypoint in range(WAYPOINTS)]
 
 
-def cluster_routes(logs: DataFrame, routes: int | None = None, seed: int = 0) -> DataFrame:
+def cluster_routes(logs: DataFrame, width_km: float = ROUTE_WIDTH_KM) -> DataFrame:
     """Every leg with its route, that route's size and typical path, and its distance from that.
 
-    Routes are numbered from 1, the busiest first. Unless given, their number is the square root of
-    the number of legs, up to ``MAX_ROUTES``. The distance is the root mean square over the
+    Routes are numbered from 1, the busiest first. The distance is the root mean square over the
     waypoints. The route columns are null for a leg without a shape.
     """
+    shape = F.col("shape")
+    marks = (*_PLACES[0], *_PLACES[WAYPOINTS // 2], *_PLACES[-1])
+    bundle = F.xxhash64(*(F.floor(shape[place] / (width_km / 2)) for place in marks))
     legs = materialize(leg_outlines(logs).select(*LEG, _shape().alias("shape")))
-    shaped = legs.dropna(subset="shape").withColumn("features", array_to_vector("shape"))
-    shapeless = legs.where(F.isnull("shape")).withColumn("prediction", F.lit(None).cast("int"))
-
-    assigned, centres, sizes = shapeless, [], []
-    if shape_count := shaped.count():
-        k = max(2, routes or min(math.isqrt(shape_count), MAX_ROUTES))
-        model = KMeans(k=k, seed=seed, maxIter=15, tol=1.0).fit(shaped)
-        assigned = model.transform(shaped).drop("features").unionByName(shapeless)
-        centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-
-    squares = F.zip_with("shape", "centre", lambda own, usual: F.pow(own - usual, 2))
-    deviation = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, part: sum_ + part) / WAYPOINTS)
-    one_row_per_route = logs.sparkSession.createDataFrame(_route_rows(centres, sizes), _ROUTES)
-    return assigned.join(F.broadcast(one_row_per_route), "prediction", "left").select(
-        *LEG, "route_id", "route_legs", deviation.alias("deviation_km"), "typical_path"
+    shaped = legs.where(shape.isNotNull()).withColumns({"bundle": bundle, "legs": F.lit(1)})
+
+    followers = materialize(_with_leader(materialize(_merged(shaped, "bundle")), width_km))
+    routes = materialize(_merged(followers, "leader").withColumn("rarity", -F.col("legs")))
+    numbered = with_row_number(routes, [], ["rarity", "leader"], "route_id").select(
+        "leader", "route_id", F.col("legs").alias("route_legs"), shape.alias("centre")
+    )
+    by_bundle = materialize(followers.select("bundle", "leader").join(numbered, "leader"))
+    deviation = F.sqrt(sum(_squared_distances(shape, F.col("centre"))) / WAYPOINTS)
+    return (
+        shaped.join(by_bundle, "bundle")
+        .withColumns({"deviation_km": deviation, "typical_path": _path(F.col("centre"))})
+        .select(*LEG, "route_id", "route_legs", "deviation_km", "typical_path")
+        .unionByName(legs.where(shape.isNull()).select(*LEG), allowMissingColumns=True)
     )
 
 
+def _merged(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the number of ``legs`` and their mean ``shape``."""
+    sums = (F.sum(F.col("shape")[place] * F.col("legs")) for place in range(3 * WAYPOINTS))
+    mean = F.array(*(weighted / F.sum("legs") for weighted in sums))
+    return rows.groupBy(key).agg(F.sum("legs").alias("legs"), mean.alias("shape"))
+
+
+def _with_leader(bundles: DataFrame, width_km: float) -> DataFrame:
+    """Bundles meet by where they start and end, and are then compared along their whole way."""
+    ends = [(F.col("shape")[place], width_km) for place in (*_PLACES[0], *_PLACES[-1])]
+    widest = F.greatest(*_squared_distances(F.col("a.shape"), F.col("b.shape")))
+    near = (
+        candidates_within_reach(bundles, bundles, [], ends, cell_reaches=4)
+        .where((widest <= width_km**2) | (F.col("a.bundle") == F.col("b.bundle")))
+        .select("a.bundle", F.col("b.bundle").alias("leader"), F.col("b.legs").alias("weight"))
+    )
+    busiest = first_per_key(near, ["bundle"], [F.desc("weight"), "leader"], 1, "rank")
+    return bundles.join(busiest.select("bundle", "leader"), "bundle")
+
+
+def _squared_distances(one: Column, other: Column) -> list[Column]:
+    return [sum((one[place] - other[place]) ** 2 for place in places) for places in _PLACES]
+
+
 def _shape() -> Column:
     """The x, y and z of each waypoint of the row's ``outline`` in one list; null if it is short."""
 
@@ -70,19 +96,9 @@ def _shape() -> Column:
     return waypoints(F.when(F.size("outline") > 0, course).otherwise(F.lit([[0.0, 0.0, 0.0]])))
 
 
-def _route_rows(centres: list[np.ndarray], sizes: list[int]) -> pa.Table:
-    def path(centre: np.ndarray) -> list[dict]:
-        x, y, z = centre.reshape(WAYPOINTS, 3).T
-        lats, lons = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
-        return [{"lat": lat, "lon": lon} for lat, lon in zip(lats, lons, strict=True)]
-
-    busiest_first = sorted(range(len(centres)), key=lambda cluster: -sizes[cluster])
-    return pa.table(
-        {
-            "prediction": busiest_first,
-            "route_id": list(range(1, len(centres) + 1)),
-            "route_legs": [sizes[cluster] for cluster in busiest_first],
-            "centre": [centres[cluster].tolist() for cluster in busiest_first],
-            "typical_path": [path(centres[cluster]) for cluster in busiest_first],
-        }
-    )
+def _path(shape: Column) -> Column:
+    def position(x: Column, y: Column, z: Column) -> Column:
+        lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+        return F.struct(lat.alias("lat"), lon.alias("lon"))
+
+    return F.array(*(position(*(shape[place] for place in places)) for places in _PLACES))

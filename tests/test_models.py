@@ -42,8 +42,8 @@ def flight(name, start, end, velocity=230.0, altitude=10_000.0):
     ]
 
 
-def usual_traffic():
-    flights = (flight(f"{name}-{n}", *ends) for name, ends in ROUTES.items() for n in range(20))
+def usual_traffic(count=20):
+    flights = (flight(f"{name}-{n}", *ends) for name, ends in ROUTES.items() for n in range(count))
     return [row for rows in flights for row in rows]
 
 
@@ -130,13 +130,14 @@ def test_a_prediction_does_not_see_its_own_position(spark):
     assert predicted.where("lon = 130").first().predicted_lon == pytest.approx(true_lon)
 
 
-def test_routes_tell_directions_apart_and_leave_out_short_hops(spark):
-    logs = history_rows(spark, [*usual_traffic(), {"icao24": "parked-0"}])
-    legs = table(routes.cluster_routes(logs, routes=len(ROUTES)))
+@pytest.mark.parametrize("count", [20, 2000])
+def test_routes_tell_directions_apart_and_leave_out_short_hops(spark, count):
+    logs = history_rows(spark, [*usual_traffic(count), {"icao24": "parked-0"}])
+    legs = table(routes.cluster_routes(logs))
     by_route = legs.groupby(legs.icao24.str.partition("-")[0])
 
     assert by_route.route_id.nunique().to_dict() == dict.fromkeys(ROUTES, 1) | {"parked": 0}
-    assert set(legs.route_legs.dropna()) == {20}
+    assert set(legs.route_legs.dropna()) == {count}
     assert legs.deviation_km.max() < 10
     for name, (start, end) in ROUTES.items():
         first, *_, last = by_route.typical_path.first()[name]
@@ -154,6 +155,20 @@ def test_the_oddest_flights_are_the_planted_ones(spark):
     assert_same_rows(oddest.select("icao24", "main_reason"), expected)
 
 
+def test_an_altitude_excursion_of_one_minute_is_found(spark):
+    planted = flight("excursion", *ROUTES["east"])
+    planted[13]["altitude"] -= 2500
+    [oddest] = anomalies.oddest_flights(history_rows(spark, usual_traffic() + planted), 1).collect()
+    assert (oddest.icao24, oddest.main_reason) == ("excursion", "altitude")
+
+
+def test_every_leg_is_scored_on_all_its_points(spark, data_dir):
+    scored = anomalies.score_flights(load(spark, data_dir, "flight_logs")).where("score >= 0")
+    legs = brute_force.legs(brute_force.history(data_dir))
+    expected = [(*leg, len(points)) for leg, points in legs.items()]
+    assert_same_rows(scored.select("icao24", "callsign", "started_at", "points"), expected)
+
+
 def test_flights_forced_onto_one_address_are_told_apart(spark, sample_dir):
     """A third of the flights lose their callsign altogether, and the others in some reports."""
     dice, rows = random.Random(1), []
