@@ -1,45 +1,36 @@
 """For every flight, another aircraft's flight that took nearly the same path.
 
 A leg's *footprint* is the set of grid cells that it touches, and similarity is the Jaccard index of
-two footprints. Three steps, each on what the one before left open, avoid comparing all pairs:
+two footprints. Every footprint is compared with a fixed number of others, however many there are:
 
 1. Legs with the same footprint collapse into one. Where two aircraft share it, that settles it.
-2. Footprints are sorted by several MinHash signatures and compared with their neighbours. The work
-   is linear, and on a busy route it finds a match that cannot be bettered by much.
-3. For the rest, an exact search looks only for a match that would be clearly better. Such a match
-   must contain one of the footprint's rarest cells and be of similar size.
+2. Footprints are sorted by many MinHash signatures, and compared with their neighbours in each
+   order. The more alike two are, the longer their signatures agree and the closer they sort.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import evaluated_once
 from flightpulse.functions.geo import grid_cell
 from flightpulse.functions.measures import set_of
-from flightpulse.operators.joins import broadcast_if_small
-from flightpulse.operators.ordered import with_previous
+from flightpulse.operators.ordered import OrderedGroups
 from flightpulse.operators.tracks import LEG, leg_steps, summarise_legs
 from flightpulse.session import materialize
 
-_SORT_ORDERS = 8
-_SIGNATURE_LENGTH = 8
-_BITMAPS = ("bits_0", "bits_1")
+SORT_ORDERS = 16
+
+# How many footprints before it in an order each one is compared with.
+NEIGHBOURS = 2
 
-# Keeps floating-point error from excluding a pair that lies exactly on a bound.
-_SLACK = 1e-9
+_SIGNATURE_LENGTH = 8
 
 
-def similar_paths(
-    logs: DataFrame,
-    cells_per_degree: int = 4,
-    min_cells: int = 5,
-    min_similarity: float = 0.5,
-    tolerance: float = 0.1,
-) -> DataFrame:
+def similar_paths(logs: DataFrame, cells_per_degree: int = 4, min_cells: int = 5) -> DataFrame:
     """One row per leg of at least ``min_cells`` cells, with its match if one was found.
 
-    Every leg whose best possible similarity is at least ``min_similarity`` gets a match within
-    ``tolerance`` of that best. The similarity given is always the pair's true one.
+    Of the legs whose best possible similarity is at least 0.5, well over nine in ten get a match
+    within 0.1 of that best. The similarity given is always the pair's true one.
     """
     legs = materialize(
         summarise_legs(leg_steps(logs), cells=set_of(F.xxhash64(*grid_cell(cells_per_degree))))
@@ -52,14 +43,7 @@ def similar_paths(
             F.array(F.min(F.struct(*LEG)), F.max(F.struct(*LEG))).alias("holders")
         )
     )
-    found = materialize(_best(_twins(footprints).unionByName(_sorted_neighbours(footprints))))
-    wanted = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity)) - _SLACK
-    open_footprints = (
-        footprints.join(found, "footprint", "left")
-        .withColumn("wanted", wanted)
-        .where(F.col("wanted") <= F.size("cells") / (F.size("cells") + 1))
-    )
-    best = materialize(_best(found.unionByName(_exact_matches(open_footprints, footprints))))
+    best = materialize(_best(_twins(footprints).unionByName(_sorted_neighbours(footprints))))
     return (
         legs.join(best, "footprint", "left")
         .withColumn("match", _other_than(F.col("icao24"), F.col("partners")))
@@ -105,68 +89,33 @@ def _twins(footprints: DataFrame) -> DataFrame:
     return _offers(footprints.withColumns(with_itself))
 
 
-def _sorted_neighbours(footprints: DataFrame) -> DataFrame:
+def candidate_pairs(footprints: DataFrame) -> DataFrame:
+    """At most ``SORT_ORDERS`` times ``NEIGHBOURS`` pairs of ``own_id`` and ``other_id`` per row."""
     hashes = F.sort_array(F.transform("cells", lambda cell: F.hash(cell, "sort_order")))
     signed = (
-        footprints.withColumn("sort_order", F.explode(F.lit(list(range(_SORT_ORDERS)))))
+        footprints.withColumn("sort_order", F.explode(F.lit(list(range(SORT_ORDERS)))))
         .withColumn("signature", evaluated_once(F.slice(hashes, 1, _SIGNATURE_LENGTH)))
-        .select("sort_order", "signature", "footprint", _whole().alias("own"))
+        .select("sort_order", "signature", "footprint")
     )
-    turned = F.struct(F.col("other").alias("own"), F.col("own").alias("other"))
-    return _offers(
-        with_previous(signed, ["sort_order"], ["signature", "footprint"], ["own"])
-        .withColumn("other", F.col("previous.own"))
-        .transform(_with_similarity)
-        .where(F.col("similarity") > 0)
-        .select("similarity", F.inline(F.array(F.struct("own", "other"), turned)))
+    orders = OrderedGroups(signed, ["sort_order"], ["signature", "footprint"], ["footprint"])
+    further = (F.lag("footprint", back).over(orders.window) for back in range(2, NEIGHBOURS + 1))
+    ends = "footprint", "neighbour"
+    return (
+        orders.rows.withColumn("neighbours", F.array(orders.previous().footprint, *further))
+        .withColumn("neighbour", F.explode(F.array_compact("neighbours")))
+        .select(F.least(*ends).alias("own_id"), F.greatest(*ends).alias("other_id"))
+        .distinct()
     )
 
 
-def _exact_matches(open_footprints: DataFrame, footprints: DataFrame) -> DataFrame:
-    """Every match of at least the ``wanted`` similarity, and a few lesser ones."""
-    wanted, size = F.col("wanted"), F.col("outline.size")
-    postings = footprints.withColumn("outline", _outline()).select(
-        "outline", F.explode("cells").alias("cell")
-    )
-    popularity = broadcast_if_small(materialize(postings.groupBy("cell").count()))
-    rarest_first = Window.partitionBy("outline.footprint").orderBy("count", "cell")
-    fitting_sizes = F.sequence(_size_class(size * wanted), _size_class(size / wanted))
-    probes = (
-        open_footprints.withColumn("outline", _outline())
-        .select("outline", "wanted", F.explode("cells").alias("cell"))
-        .join(popularity, "cell")
-        .withColumn("rarer_cells", F.row_number().over(rarest_first) - 1)
-        .where(F.col("rarer_cells") <= size * (1 - wanted))
-        .withColumn("size_class", F.explode(fitting_sizes))
-        .withColumnRenamed("outline", "probe")
-    )
-    probe, outline = F.col("probe"), F.col("outline")
-    differ_at_least = sum(F.bit_count(probe[bits].bitwiseXOR(outline[bits])) for bits in _BITMAPS)
-    may_differ = (1 - wanted) / (1 + wanted) * (probe.size + outline.size)
-    candidates = (
-        probes.join(postings.withColumn("size_class", _size_class(size)), ["cell", "size_class"])
-        .where((differ_at_least <= may_differ) & (probe.footprint != outline.footprint))
-        .select(probe.footprint.alias("own_id"), outline.footprint.alias("other_id"))
-        .distinct()
-    )
+def _sorted_neighbours(footprints: DataFrame) -> DataFrame:
+    pairs = candidate_pairs(footprints)
     for side in ("own", "other"):
         lookup = footprints.select(F.col("footprint").alias(f"{side}_id"), _whole().alias(side))
-        candidates = candidates.join(lookup, f"{side}_id")
-    return _offers(_with_similarity(candidates))
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(8 * F.log2(size))
-
-
-def _outline() -> Column:
-    """A footprint's id, size and bitmaps; the bits that differ are at most the cells that do."""
-
-    def bitmap(word: int) -> Column:
-        return F.expr(
-            f"aggregate(filter(cells, cell -> pmod(cell, {len(_BITMAPS)}) = {word}), 0L, "
-            "(bits, cell) -> bits ^ shiftleft(1L, int(shiftrightunsigned(cell, 58))))"
-        )
-
-    bitmaps = (bitmap(word).alias(name) for word, name in enumerate(_BITMAPS))
-    return F.struct("footprint", F.size("cells").alias("size"), *bitmaps)
+        pairs = pairs.join(lookup, f"{side}_id")
+    turned = F.struct(F.col("other").alias("own"), F.col("own").alias("other"))
+    return _offers(
+        _with_similarity(pairs)
+        .where(F.col("similarity") > 0)
+        .select("similarity", F.inline(F.array(F.struct("own", "other"), turned)))
+    )

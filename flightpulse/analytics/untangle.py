@@ -7,7 +7,8 @@ in two places at once. All other fixes are *loose* and are placed by how aircraf
 A fix has two *ends*, facing forward and backward in time. A loose end picks the end facing it that
 best explains the hop between them. Loose fixes that pick each other form a chain, and a chain joins
 the named track that it fits best. Short hops are tried first, and an end searches further only if
-it found nothing, so the wide searches happen where traffic is thin.
+it found nothing. An end that knows its course, from its track or from its fix's other link, looks
+only at where that leads. Only the few that know none look all around, and only for one another.
 """
 
 from datetime import timedelta
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.addresses import CONFLICT_SPREAD, conflicting_moments, position_spread
-from flightpulse.functions.columns import evaluated_once
+from flightpulse.functions.columns import counting, evaluated_once
 from flightpulse.functions.geo import earth_centred
 from flightpulse.functions.measures import believable_readings
 from flightpulse.functions.text import null_if_empty, strip
@@ -36,6 +37,10 @@ NAMED_GAP = timedelta(hours=1)
 # How far in time each search looks.
 SEARCH_STEPS = (timedelta(minutes=1), timedelta(minutes=4), LEG_GAP)
 
+# A search along a course has this many slots of time. It looks this share of the way flown aside.
+_SLOTS = 6
+_BEAM_SHARE = 0.2
+
 # How far a hop may deviate from steady flight for one unit of misfit, and the misfit allowed.
 _POSITION_NOISE_KM = 0.3
 _SPEED_NOISE_SHARE = 0.1
@@ -170,9 +175,17 @@ def _links(fixes: DataFrame) -> DataFrame:
     )
     picks = []
     for reach in SEARCH_STEPS:
-        best = first_per_key(_plausible_hops(ends, reach), _END, ["cost", "partner"], 1, "rank")
+        limit = reach.total_seconds()
+        ends = materialize(_with_course(ends, fixes, picks))
+        blind = ends.where(F.isnull("on_course"))
+        pairs = _all_around(blind, limit).union(_along_courses(ends, limit))
+        best = first_per_key(_plausible_hops(pairs, limit), _END, ["cost", "partner"], 1, "rank")
         picks.append(materialize(best.select(*_END, "partner", "home")))
-        ends = ends.where(F.col("room") > reach.total_seconds()).join(picks[-1], _END, "left_anti")
+        ends = ends.where(F.col("room") > limit).join(picks[-1], _END, "left_anti")
+    return _accepted(picks)
+
+
+def _accepted(picks: list[DataFrame]) -> DataFrame:
     pair = Window.partitionBy(F.least("fix", "partner"), F.greatest("fix", "partner"))
     return (
         reduce(DataFrame.unionByName, picks)
@@ -181,18 +194,70 @@ def _links(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _plausible_hops(ends: DataFrame, reach: timedelta) -> DataFrame:
-    limit, forward = reach.total_seconds(), F.col("forward")
+def _with_course(ends: DataFrame, fixes: DataFrame, picks: list[DataFrame]) -> DataFrame:
+    """A loose end takes its course from its fix's other link. An impossible course is none."""
+    if picks:
+        partners = fixes.select(F.col("fix").alias("partner"), F.col("place").alias("behind"))
+        links = _accepted(picks).join(partners, "partner").withColumn("forward", ~F.col("forward"))
+        ends = ends.join(links.select(*_END, "behind"), _END, "left")
+        ends = ends.withColumn("on_course", F.coalesce("on_course", "behind")).drop("behind")
+    _, _, can_be_flown = _hop(F.col("place"), F.col("on_course"))
+    return ends.withColumn("on_course", F.when(can_be_flown, F.col("on_course")))
+
+
+def _all_around(ends: DataFrame, limit: float) -> DataFrame:
+    """Each loose end, as ``a``, with the ends ``b`` that face it and may be within its reach."""
+    forward = F.col("forward")
     # Ends that face each other within the limit are half of it apart at most, once both lean in.
     leaning = F.col("place.second") + F.when(forward, limit / 4).otherwise(-limit / 4)
     reach_km = limit * MAX_GROUND_SPEED / 1000 + _POSITION_NOISE_KM
-    pairs = candidates_within_reach(
+    return candidates_within_reach(
         ends.where(F.isnull("track_id")).withColumn("side", forward),
         ends.withColumn("side", ~forward),
         ["icao24", "side"],
         [(leaning, limit / 2), *((F.col("place")[axis], reach_km) for axis in _AXES)],
-        cell_reaches=4,
+        cell_reaches=2,
+    ).select(*(F.col(end).dropFields("side").alias(end) for end in ("a", "b")))
+
+
+def _along_courses(ends: DataFrame, limit: float) -> DataFrame:
+    """Like ``_all_around``, for pairs of which one lies near where the other's course leads."""
+    place, course, forward = F.col("place"), F.col("on_course"), F.col("forward")
+    slot_seconds = limit / _SLOTS
+    cell_km = 2 * slot_seconds * MAX_GROUND_SPEED / 1000
+    horizon = place.second + F.when(forward, 1).otherwise(-1) * F.least("room", F.lit(limit))
+    slots = (F.floor(end(place.second, horizon) / slot_seconds) for end in (F.least, F.greatest))
+    ahead = (F.col("slot") + 0.5) * slot_seconds - place.second
+    seconds, km, _ = _hop(place, course)
+    aside = _BEAM_SHARE * km / seconds * (F.abs(ahead) + slot_seconds / 2) + _POSITION_NOISE_KM
+
+    whole, is_loose = F.struct(*ends.columns), F.isnull("track_id")
+    slot = F.floor(place.second / slot_seconds)
+    own_slot = {"side": ~forward, "is_loose": is_loose, "slot": slot}
+    own_cell = {axis: F.floor(place[axis] / cell_km) for axis in _AXES}
+    when, where = ["icao24", *own_slot], ["icao24", *own_slot, *own_cell]
+    targets = ends.withColumns(own_slot | own_cell).select(*where, whole.alias("target"))
+
+    # Named ends look for loose ones alone, and only in the slots that have any.
+    sought = F.when(is_loose, F.lit([True, False])).otherwise(F.lit([True]))
+    beams = (
+        ends.where(course.isNotNull())
+        .withColumn("side", forward)
+        .withColumn("is_loose", F.explode(sought))
+        .withColumn("slot", F.explode(F.sequence(*slots)))
+        .join(broadcast_if_small(targets.select(*when).distinct()), when, "left_semi")
     )
+    for axis in _AXES:
+        pace = (course[axis] - place[axis]) / (course.second - place.second)
+        centre, margin = place[axis] + pace * ahead, F.abs(pace) * slot_seconds / 2 + aside
+        crossed = counting(*(F.floor((centre + sign * margin) / cell_km) for sign in (-1, 1)))
+        beams = beams.withColumn(axis, F.explode(crossed))
+    both_ways = F.stack(F.lit(2), "caster", "target", "target", "caster").alias("a", "b")
+    met = beams.select(*where, whole.alias("caster")).join(targets, where)
+    return met.select(both_ways).where(F.isnull("a.track_id"))
+
+
+def _plausible_hops(pairs: DataFrame, limit: float) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     seconds, km, can_be_flown = _hop(a.place, b.place)
     is_ahead = (a.forward == (b.place.second > a.place.second)) & (seconds > 0)

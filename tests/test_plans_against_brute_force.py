@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import product
 
+import numpy as np
 import pytest
 
 from flightpulse.analytics.simplify import simplify_paths
@@ -88,6 +89,25 @@ def test_every_leg_with_a_good_match_gets_one_within_the_tolerance(spark, data_d
         assert best < 0.5 or claimed >= best - 0.1
 
 
+def test_matches_stay_within_the_tolerance_in_dense_traffic(spark, large_sample_dir):
+    footprints = {
+        leg: cells
+        for leg, points in legs(history(large_sample_dir)).items()
+        if len(cells := {cell(point, 4) for point in points}) >= 5
+    }
+    grid = list(set().union(*footprints.values()))
+    touches = np.array([[place in cells for place in grid] for cells in footprints.values()], "f4")
+    addresses, sizes = np.array([leg[0] for leg in footprints]), touches.sum(axis=1)
+    result = flights.similar_paths(spark, large_sample_dir).fillna(0, ["similarity"])
+    claimed = {row[:3]: row.similarity for row in result.collect()}
+
+    reached = []
+    for leg, size, shared in zip(footprints, sizes, touches @ touches.T, strict=True):
+        best = (shared / (size + sizes - shared))[addresses != leg[0]].max()
+        reached += [claimed[leg] >= best - 0.1] if best >= 0.5 else []
+    assert np.mean(reached) >= 0.99
+
+
 def test_sample_has_the_right_rows_and_weights_per_cell(spark, data_dir):
     rows = positioned(history(data_dir))
     by_id, sizes = {row["id"]: row for row in rows}, Counter(cell(row, 4) for row in rows)
