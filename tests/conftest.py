@@ -46,13 +46,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample exports", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

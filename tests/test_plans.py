@@ -1,9 +1,12 @@
 """Every plan on four exports: it equals its SQL in DuckDB, and no input makes it fail."""
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from flightpulse.plans import sql
 from flightpulse.plans.catalog import PLANS
@@ -13,18 +16,60 @@ EXPORTS = ("sample_dir", "awkward_dir", "extreme_dir", "empty_dir")
 
 
 @pytest.fixture(scope="module")
-def run(request, spark):
-    """Gives a plan's DataFrame and rows. The selected plans are run ahead, to use every core."""
+def notes(spark):
+    """While a thread has ``notes.plans``, it adds the plan of all that it computes or writes."""
+    notes, frame = threading.local(), type(spark.range(0))
 
-    def compute(name, data_dir):
+    def noting(action):
+        def noted(subject, *arguments, **options):
+            if getattr(notes, "plans", None) is not None:
+                rows = subject if isinstance(subject, frame) else subject._df
+                notes.plans.append(plan_text(rows))
+            return action(subject, *arguments, **options)
+
+        return noted
+
+    def handing_on(start):
+        """A stream's batches run in another thread, which is to take the same notes."""
+
+        def started(writer, store):
+            plans = getattr(notes, "plans", None)
+
+            def noted(rows, number):
+                notes.plans = plans
+                store(rows, number)
+
+            return start(writer, noted)
+
+        return started
+
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(frame, action, noting(getattr(frame, action)))
+        patch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet))
+        patch.setattr(DataStreamWriter, "foreachBatch", handing_on(DataStreamWriter.foreachBatch))
+        yield notes
+
+
+@pytest.fixture(scope="module")
+def run(request, spark, notes):
+    """Gives a plan's DataFrame, its rows and, for the sample, the query plans of all its steps.
+
+    The selected plans are run ahead, to use every core.
+    """
+
+    def compute(name, data_dir, takes_notes):
+        notes.plans = [] if takes_notes else None
         rows = PLANS[name](spark, data_dir)
-        return rows, rows.toArrow()
+        return rows, rows.toArrow(), notes.plans
 
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(os.cpu_count())
     runs = {
-        (name, export): pool.submit(compute, name, request.getfixturevalue(export))
+        (name, export): pool.submit(
+            compute, name, request.getfixturevalue(export), export == "sample_dir"
+        )
         for name in names
         for export in EXPORTS
     }
@@ -47,7 +92,7 @@ def test_a_plan_gives_the_same_columns_for_any_input(run, name):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_a_plan_pairs_no_rows_blindly_and_calls_no_python_row_by_row(run, name):
-    text = plan_text(run(name, "sample_dir")[0])
+def test_no_step_of_a_plan_pairs_rows_blindly_or_calls_python_row_by_row(run, name):
+    text = "".join(run(name, "sample_dir")[2])
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in text
