@@ -23,7 +23,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightpulse.functions.measures import largest, smallest, total
 from flightpulse.llm import tiles
 from flightpulse.llm.arrays import Ragged, offsets_of
 from flightpulse.llm.frames import (
@@ -36,7 +35,7 @@ from flightpulse.llm.frames import (
 )
 from flightpulse.llm.shingles import bitmaps, shingle_sets
 from flightpulse.operators.components import with_component
-from flightpulse.operators.joins import broadcast_if_small, with_group_measures
+from flightpulse.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -52,8 +51,8 @@ _USUAL_SHINGLES = 1000
 _STRIPE_COUNTERS = 1024
 
 _SIGNATURE = (
-    "size long, digest binary, bitmap binary, commonness int,"
-    " prefix array<struct<token long, leads boolean, is_frequent boolean>>"
+    "size long, digest binary, bitmap binary,"
+    " prefix array<long>, n_leading int, n_rare int, commonness int"
 )
 
 
@@ -104,7 +103,11 @@ def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
 
 
 class _Join:
-    """The steps of one run. Tables that several steps read are written to ``folder``."""
+    """The steps of one run. Tables that several steps read are written to ``folder``.
+
+    So are the totals of groups, before they are joined back to their rows: Spark splits the hot keys
+    of a join only if neither side comes straight from an aggregation.
+    """
 
     def __init__(
         self, docs: DataFrame, words: int, similarity: Fraction, block_documents: int, folder: str
@@ -152,10 +155,10 @@ class _Join:
     def links(self, signatures: DataFrame) -> DataFrame:
         """Pairs of similar documents that connect whatever all such pairs would."""
         linkable = signatures.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
-        copies = with_group_measures(
-            linkable.select("doc_id", "digest"), ["digest"], "doc_id", other_id=smallest("doc_id")
-        )
-        candidates = self.keep(self._candidates(linkable), "candidates")
+        copies = self.keep(self._links_between_copies(linkable), "copies")
+        later_copies = broadcast_if_small(copies.select("doc_id", "digest"))
+        distinct = linkable.join(later_copies, ["doc_id", "digest"], "anti")
+        candidates = self.keep(self._candidates(distinct), "candidates")
         core = self.keep(self._links_to_leaders(candidates), "core")
         blocks = self.keep(self._blocks(candidates, core), "blocks")
         screened = _by_tile(self._tile_rows(blocks)).mapInArrow(
@@ -165,46 +168,59 @@ class _Join:
         others = self._exact_links(self.keep(screened, "screened"))
         return copies.select("doc_id", "other_id").union(core).union(others)
 
-    def _candidates(self, linkable: DataFrame) -> DataFrame:
-        """The distinct sets that may share a prefix shingle, with those ``tokens`` and a family.
+    def _links_between_copies(self, signatures: DataFrame) -> DataFrame:
+        ids = signatures.groupBy("digest").agg(
+            F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")
+        )
+        copied = self.keep(ids.where(F.col("other_id") < F.col("last_id")), "copied")
+        later = signatures.join(copied, "digest").where(F.col("doc_id") > F.col("other_id"))
+        return later.select("doc_id", "digest", "other_id")
+
+    def _candidates(self, distinct: DataFrame) -> DataFrame:
+        """The sets that may share a prefix shingle, with those ``tokens`` and their ``family``.
 
         The family is the document with the commonest prefix among all that share one of the tokens.
         In a group of near copies, that is the one with the fewest shingles of its own.
         """
-        described = ("size", "bitmap", "commonness", "prefix")
-        distinct = linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), *(F.any_value(name).alias(name) for name in described)
+        tokens = distinct.select("*", F.posexplode("prefix").alias("place", "token")).select(
+            "token",
+            "doc_id",
+            "commonness",
+            (F.col("place") < F.col("n_leading")).alias("leads"),
+            (F.col("place") >= F.col("n_rare")).alias("is_frequent"),
         )
-        # A token's counter bounds its documents. Frequent tokens are kept without being gathered.
+        # A token's counter bounds its documents, so only frequent ones are too many to gather.
         holders = Window.partitionBy("token", F.when(F.col("is_frequent"), F.col("doc_id")))
-        shared = (
-            distinct.select("doc_id", "commonness", F.inline("prefix"))
-            .withColumn("is_shared", F.col("is_frequent") | (F.count("*").over(holders) > 1))
-            .where("is_shared")
-            .select("token", "leads", "commonness", "doc_id")
+        leader = F.max(F.struct("commonness", "doc_id"))
+        shared = self.keep(
+            tokens.withColumn("holders", F.count("*").over(holders))
+            .where(F.col("is_frequent") | (F.col("holders") > 1))
+            .select("token", "doc_id", "commonness", "leads"),
+            "shared",
         )
-        leader = largest(F.struct("commonness", "doc_id"))
+        leaders = self.keep(shared.groupBy("token").agg(leader.alias("leader")), "leaders")
         families = (
-            with_group_measures(self.keep(shared, "shared"), ["token"], "doc_id", leader=leader)
+            shared.join(leaders, "token")
             .groupBy("doc_id")
             .agg(
                 F.max("leader")["doc_id"].alias("family"),
-                F.collect_list(F.struct("token", "leads")).alias("tokens"),
+                F.collect_set(F.struct("token", "leads")).alias("tokens"),
             )
         )
-        return families.join(distinct.select("doc_id", "size", "bitmap"), "doc_id")
+        sets = distinct.select("doc_id", "size", "bitmap")
+        return families.join(sets, "doc_id").dropDuplicates(sets.columns)
 
     def _with_block(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Deal each group to as many ``blocks`` as it needs, and name each row's ``block``."""
-        weight = total(F.greatest("size", F.lit(_USUAL_SHINGLES)))
-        blocks = F.ceil(F.col("weight") / (_USUAL_SHINGLES * self.block_documents))
-        block = F.xxhash64(*keys, F.pmod(F.hash("doc_id"), blocks))
-        weighed = with_group_measures(rows, keys, "doc_id", weight=weight)
-        return weighed.withColumns({"blocks": blocks, "block": block})
+        """Name each row's ``block``. A group that needs several has their number in ``blocks``."""
+        weight = F.sum(F.greatest("size", F.lit(_USUAL_SHINGLES)))
+        needed = F.ceil(weight / (_USUAL_SHINGLES * self.block_documents))
+        large = rows.groupBy(*keys).agg(needed.alias("blocks")).where(F.col("blocks") > 1)
+        large = broadcast_if_small(self.keep(large, "large-by-" + "-".join(keys)))
+        block = F.xxhash64(*keys, F.pmod(F.hash("doc_id"), F.col("blocks")))
+        return rows.join(large, list(keys), "left").withColumn("block", block)
 
     def _links_to_leaders(self, candidates: DataFrame) -> DataFrame:
-        dealt = self._with_block(candidates.select("doc_id", "size", "family"), "family")
-        crowd = self.keep(dealt.where(F.col("blocks") > 1), "crowd")
+        crowd = self._with_block(candidates, "family").where(F.col("blocks") > 1)
         followers = crowd.select("block", F.lit(tiles.LEFT), "doc_id")
         leaders = crowd.select("block", F.lit(tiles.RIGHT), "family").distinct()
         rows = followers.union(leaders).toDF("tile", "side", "doc_id")
@@ -213,13 +229,8 @@ class _Join:
     def _blocks(self, candidates: DataFrame, core: DataFrame) -> DataFrame:
         """Similar sets differ in size by at most a band's ratio, so their bands are neighbours."""
         band = F.floor(F.log(1.000001 / float(self.similarity), "size"))
-        leaders = core.groupBy("doc_id").agg(F.min("other_id").alias("core_of"))
-        labelled = candidates.join(leaders, "doc_id", "left").withColumns(
-            {
-                "band": band,
-                "is_core": F.col("core_of").isNotNull(),
-                "family": F.coalesce("core_of", "family"),
-            }
+        labelled = candidates.join(core.toDF("doc_id", "core_of"), "doc_id", "left").withColumns(
+            {"band": band, "is_core": F.col("core_of").isNotNull()}
         )
         return self._with_block(labelled, "family", "is_core", "band")
 
@@ -281,30 +292,24 @@ def _stripe_rows(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def _describe(texts: pa.Array, sets_of, counts: np.ndarray, bar: Fraction) -> tuple:
-    """The signature columns. Of two similar sets, the smaller has a shared token that ``leads``."""
+    """The signature columns. Similar sets share one of the smaller one's leading prefix tokens."""
     sets = sets_of(texts)
     sizes, usage = sets.lengths, Ragged(counts[_counter_of(sets, counts)], sets.offsets)
 
     def prefix_lengths(needed: Fraction) -> np.ndarray:
         return np.minimum(sizes, sizes + (-sizes * needed.numerator // needed.denominator) + 1)
 
-    lengths, leading = prefix_lengths(bar), prefix_lengths(2 * bar / (1 + bar))
+    lengths = prefix_lengths(bar)
     rarest = [np.argsort(row, kind="stable")[:length] for row, length in zip(usage.rows(), lengths)]
-    prefix = Ragged(np.concatenate(rarest), offsets_of(lengths))
-    rows = prefix.row_numbers()
-    prefix = prefix._replace(values=prefix.values + sets.offsets[rows])
-    tokens = pa.StructArray.from_arrays(
-        [
-            sets.values[prefix.values].view(np.int64),
-            np.arange(len(rows)) - prefix.offsets[rows] < leading[rows],
-            usage.values[prefix.values] > 2 * counts.mean() + BLOCK_DOCUMENTS,
-        ],
-        ["token", "leads", "is_frequent"],
-    )
+    places = np.concatenate(rarest) + np.repeat(sets.offsets[:-1], lengths)
+    prefix = Ragged(places, offsets_of(lengths))
+    is_rare = usage.values[places] <= 2 * counts.mean() + BLOCK_DOCUMENTS
     return (
         sizes,
         pa.array(map(xxhash.xxh3_128_digest, sets.rows()), pa.binary()),
         bitmaps(sets).as_binary(),
+        Ragged(sets.values[places].view(np.int64), prefix.offsets).as_lists(),
+        prefix_lengths(2 * bar / (1 + bar)),
+        prefix.where(is_rare).lengths,
         prefix.sums_of(usage.values.astype(np.int64)) // np.maximum(lengths, 1),
-        Ragged(tokens, prefix.offsets).as_lists(),
     )
