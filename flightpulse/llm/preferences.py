@@ -2,18 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightpulse.functions.measures import smallest
-from flightpulse.operators.joins import with_group_measures
-
 # A conversation goes on in another row after this many turn numbers, so no row is unbounded.
 PAGE_TURNS = 1024
 
 UNKNOWN_ROLE = "unknown"
 
-_SIDES = ("chosen", "rejected")
+VERSIONS = ("chosen", "rejected")
+
 _SPANS = "array<struct<start int, end int>>"
 
 
@@ -50,15 +48,13 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    page_turns: int = PAGE_TURNS,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = PAGE_TURNS
 ) -> DataFrame:
     """Render the turns that two versions of a conversation begin with once, and each one's rest.
 
-    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``. The versions part at the first
-    turn number where they differ. The result has, for each ``conv_id`` and ``page``:
+    ``turns`` has ``conv_id``, ``version`` (chosen or rejected), ``turn``, ``role`` and ``text``.
+    The versions part at the first turn number where they differ. That is found from digests, so the
+    texts are shuffled only once. The result has, for each ``conv_id`` and ``page``:
 
     * ``prompt`` and ``n_prompt_turns``, the common turns, none of which is trained on;
     * ``chosen`` and ``rejected``, the two completions;
@@ -68,43 +64,50 @@ def format_preferences(
     Turns from 0 to below ``page_turns`` are page 0, so an ordinary conversation is one row. The
     texts of a longer one are those of its pages in order.
 
-    Equal versions are all prompt, and a conversation that one table lacks has no prompt and one
-    empty completion. A null text is empty, a null role is ``unknown``, and a row without a
-    conversation or a turn number is left out. Repeated rows count once, and different rows with one
-    turn number go by role and text. Empty tables give no rows, and other columns are ignored.
+    Equal versions are all prompt, and a conversation with one version has no prompt and one empty
+    completion. A null text is empty, a null role is ``unknown``, and a row without a conversation,
+    a turn number or one of the two versions is left out. Repeated rows count once, and different
+    rows with one turn number go by role and text. An empty table gives no rows, and other columns
+    are ignored.
     """
-    sides = [_turns(rows, side) for rows, side in zip((chosen, rejected), _SIDES)]
-    turns = (
-        DataFrame.union(*sides)
-        .groupBy("conv_id", "turn", "role", "text")
-        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES))
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", "turn", F.length(role), role, text), 256))
+    rows = (
+        turns.dropna(subset=["conv_id", "turn"])
+        .where(F.col("version").isin(*VERSIONS))
+        .withColumns({"role": role, "text": text, "digest": digest})
+        .withColumn("page", F.floor(F.col("turn") / page_turns))
     )
-    differs = ~(F.col("chosen") & F.col("rejected"))
-    pages = turns.groupBy("conv_id", F.floor(F.col("turn") / page_turns).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", *_SIDES))).alias("turns"),
-        F.min(F.when(differs, F.col("turn"))).alias("first_difference"),
+    pages = rows.groupBy("conv_id", "page").agg(
+        F.sort_array(F.collect_set(F.struct("turn", "role", "text", "digest"))).alias("turns"),
+        *(_set_in(version, F.col("digest")).alias(f"in_{version}") for version in VERSIONS),
     )
-    forked = with_group_measures(pages, ["conv_id"], "page", fork=smallest("first_difference"))
 
-    def completion(side: str) -> Column:
-        return F.filter("turns", lambda turn: turn[side] & (turn.turn >= F.col("fork")))
+    def completion(version: str) -> Column:
+        def belongs(turn: Column) -> Column:
+            return (turn.turn >= F.col("fork")) & F.array_contains(f"in_{version}", turn.digest)
+
+        return F.filter("turns", belongs)
 
     common = F.filter("turns", lambda turn: F.col("fork").isNull() | (turn.turn < F.col("fork")))
-    return forked.select(
+    return pages.join(_forks(rows), ["conv_id", "page"]).select(
         "conv_id",
         "page",
         F.size(common).alias("n_prompt_turns"),
         template.render(common).alias("prompt"),
-        *(template.render(completion(side)).alias(side) for side in _SIDES),
-        *(template.trained_spans(completion(side)).alias(f"{side}_mask") for side in _SIDES),
+        *(template.render(completion(name)).alias(name) for name in VERSIONS),
+        *(template.trained_spans(completion(name)).alias(f"{name}_mask") for name in VERSIONS),
     )
 
 
-def _turns(rows: DataFrame, side: str) -> DataFrame:
-    return rows.select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.lit(side).alias("side"),
-    ).dropna(subset=["conv_id", "turn"])
+def _set_in(version: str, value: Column) -> Column:
+    return F.collect_set(F.when(F.col("version") == version, value))
+
+
+def _forks(rows: DataFrame) -> DataFrame:
+    """For each page, its conversation's ``fork``: the first turn that only one version has."""
+    chosen, rejected = (_set_in(version, F.struct("turn", "digest")) for version in VERSIONS)
+    one_sided = F.concat(F.array_except(chosen, rejected), F.array_except(rejected, chosen))
+    pages = rows.groupBy("conv_id", "page").agg(F.array_min(one_sided["turn"]).alias("fork"))
+    # This window holds one number per page.
+    return pages.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))

@@ -9,8 +9,11 @@ from tests.frames import frame
 BRACKETS = ChatTemplate(opening="[", after_role=":", closing="]", between=" ", trained_roles=("a",))
 
 
-def turns(spark, rows):
-    return frame(spark, "conv_id long, turn long, role string, text string", rows)
+def turns(spark, chosen, rejected):
+    rows = [("chosen", *row) for row in chosen] + [("rejected", *row) for row in rejected]
+    strays = [(version, *row) for _, *row in rows[:1] for version in (None, "other")]
+    schema = "version string, conv_id long, turn long, role string, text string"
+    return frame(spark, schema, rows + strays)
 
 
 def dialogue(conv_id, *texts):
@@ -18,7 +21,7 @@ def dialogue(conv_id, *texts):
 
 
 def formatted(spark, chosen, rejected, **settings):
-    return format_preferences(turns(spark, chosen), turns(spark, rejected), BRACKETS, **settings)
+    return format_preferences(turns(spark, chosen, rejected), BRACKETS, **settings)
 
 
 def trained(row, side):
@@ -35,13 +38,9 @@ def test_the_common_turns_are_the_prompt_and_later_agreement_is_not(spark):
 
 
 def test_the_default_template_runs_no_python_and_ignores_other_columns(spark):
-    chosen, rejected = (
-        turns(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", reply)]).selectExpr(
-            "*", "'other' AS side", "7 AS chosen", "NULL AS page"
-        )
-        for reply in ("hello", "no")
-    )
-    result = format_preferences(chosen, rejected)
+    versions = ([(1, 0, "user", "hi"), (1, 1, "assistant", reply)] for reply in ("hello", "no"))
+    others = ("'other' AS digest", "7 AS chosen", "NULL AS page", "0 AS fork", "1 AS turns")
+    result = format_preferences(turns(spark, *versions).selectExpr("*", *others))
     [row] = result.collect()
     assert row.prompt == "<|im_start|>user\nhi<|im_end|>\n"
     assert row.rejected == "<|im_start|>assistant\nno<|im_end|>\n"
@@ -78,5 +77,5 @@ def test_the_pages_of_a_long_conversation_add_up_to_it(spark):
     assert sum((trained(page, "chosen") for page in pages), []) == trained(whole, "chosen")
 
 
-def test_empty_tables_give_no_rows(spark):
+def test_an_empty_table_gives_no_rows(spark):
     assert formatted(spark, [], []).collect() == []
