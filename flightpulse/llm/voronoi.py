@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightpulse.functions.columns import is_finite
-from flightpulse.llm.arrays import ranges
+from flightpulse.llm.arrays import bounded_slices, ranges
 from flightpulse.llm.frames import stored
 
-# A cell or group has about this many rows, and one that has more is split into such blocks.
-BLOCK_ROWS = 1024
+# A data cell with more components is split into blocks of about so many, and a query group into
+# blocks an eighth that size. The larger the blocks, the less often a row is replicated.
+BLOCK_VALUES = 2**20
 
 # The pivots of each side go to every task. They hold at most this many numbers.
 MAX_PIVOT_VALUES = 2**19
@@ -57,7 +58,7 @@ def quantised(vector: str, scale: float) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, data: DataFrame, k: int = 10, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -72,20 +73,22 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     queries, data = _usable(queries), _usable(data)
-    sizes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, data)]
-    dimensions = max(1, *(longest or 0 for _, longest in sizes))
-    query_pivots, data_pivots = (
-        _choose_pivots(rows, math.ceil(count / block_rows), dimensions)
-        for rows, (count, _) in zip((queries, data), sizes)
+    (query_count, query_width), (count, width) = (
+        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, data)
     )
-    members = _in_cells(data, data_pivots, block_rows)
-    summaries = _summarise(members, data_pivots, k + 1)
-    requests = _packed(_in_cells(queries, query_pivots, block_rows)).mapInArrow(
-        partial(_route, summaries=summaries),
+    dimensions = max(query_width or 1, width or 1)
+    block_rows, group_rows = (math.ceil(block_values / dimensions / share) for share in (1, 8))
+
+    pivots = _choose_pivots(data, count, block_rows, dimensions)
+    members = _in_cells(data, pivots, block_rows)
+    query_pivots = _choose_pivots(queries, query_count, group_rows, dimensions)
+    requests = _packed(_in_cells(queries, query_pivots, group_rows)).mapInArrow(
+        partial(_route, summaries=_summarise(members, pivots, k + 1)),
         "cell long, block long, queries array<struct<vec_id long, vector array<double>>>",
     )
+    # Spark cannot foresee how many requests there are, and would otherwise broadcast them.
+    tiles = requests.hint("merge").join(_packed(members), ["cell", "block"])
     solve = partial(_solve, k=k, dimensions=dimensions)
-    tiles = requests.join(_packed(members), ["cell", "block"])
     found = tiles.mapInArrow(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -104,8 +107,9 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def _choose_pivots(rows: DataFrame, wanted: int, dimensions: int) -> np.ndarray:
-    """Distinct vectors, chosen by their hash."""
+def _choose_pivots(rows: DataFrame, row_count: int, block_rows: int, dimensions: int) -> np.ndarray:
+    """Distinct vectors, chosen by their hash. Small cells prune better, large ones cost less."""
+    wanted = max(2 * row_count // block_rows, math.isqrt(row_count) // 4)
     count = max(1, min(wanted, MAX_PIVOT_VALUES // dimensions))
     draw = F.xxhash64("vector")
     chosen = rows.groupBy(F.pmod(draw, count).alias("slot")).agg(F.min_by("vector", draw))
@@ -113,11 +117,11 @@ def _choose_pivots(rows: DataFrame, wanted: int, dimensions: int) -> np.ndarray:
 
 
 def _in_cells(rows: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
-    """Add each row's ``cell``, ``distance`` from the pivot, ``length``, ``block`` and ``blocks``."""
+    """Add ``cell``, ``distance`` from the pivot, ``length``, ``block`` and ``blocks``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, squares = max(1, _MATRIX_CELLS // max(pivots.shape)), (pivots**2).sum(axis=1)
-        for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        squares, width = (pivots**2).sum(axis=1), max(pivots.shape)
+        for part in (batch[step] for batch in batches for step in _steps(len(batch), width)):
             vectors = _matrix(part["vector"], pivots.shape[1])
             cells = (squares - 2 * vectors @ pivots.T).argmin(axis=1)
             lengths = (np.linalg.norm(ends, axis=1) for ends in (vectors - pivots[cells], vectors))
@@ -140,12 +144,12 @@ def _packed(members: DataFrame) -> DataFrame:
 
 def _summarise(members: DataFrame, pivots: np.ndarray, needed: int) -> Summaries:
     """Each block is summarised first, so that no large cell is sorted in one task."""
-    reach = F.get(F.sort_array(F.collect_list("distance")), needed - 1)
+    reach = F.get(F.sort_array(F.collect_list("distance")), needed - 1).alias("reach")
     per_cell = (
         members.groupBy("cell", "blocks", "block")
-        .agg(F.max("distance").alias("radius"), F.max("length").alias("length"), reach.alias("near"))
+        .agg(F.max("distance").alias("radius"), F.max("length").alias("length"), reach)
         .groupBy("cell", "blocks")
-        .agg(F.max("radius"), F.max("length"), F.coalesce(F.min("near"), F.lit(math.inf)))
+        .agg(F.max("radius"), F.max("length"), F.coalesce(F.min("reach"), F.lit(math.inf)))
     )
     cells, blocks, *measures = (column.to_numpy() for column in per_cell.toArrow().columns)
     return Summaries(cells, blocks, pivots[cells], *measures)
@@ -167,7 +171,9 @@ def needed_cells(queries: np.ndarray, summaries: Summaries) -> np.ndarray:
 def _route(batches: Iterator[pa.RecordBatch], summaries: Summaries) -> Iterator[pa.RecordBatch]:
     """For each query group, the data blocks that it needs, each with the queries that do."""
     for group in (rows.values for batch in batches for rows in batch["rows"]):
-        needs = needed_cells(_matrix(group.field("vector"), summaries.pivots.shape[1]), summaries)
+        vectors = _matrix(group.field("vector"), summaries.pivots.shape[1])
+        steps = _steps(len(vectors), len(summaries.cells))
+        needs = np.concatenate([needed_cells(vectors[step], summaries) for step in steps])
         for cell in np.flatnonzero(needs.any(axis=0)):
             asking = group.filter(needs[:, cell])
             queries = pa.ListArray.from_arrays([0, len(asking)], asking)
@@ -183,11 +189,18 @@ def _solve(batches: Iterator[pa.RecordBatch], k: int, dimensions: int) -> Iterat
         for asking, offered in zip(batch["queries"], batch["rows"]):
             sides = asking.values, offered.values.sort(by="vec_id")
             query_ids, ids = (side.field("vec_id").to_numpy() for side in sides)
-            scores = _exact_products(*(_matrix(side.field("vector"), dimensions) for side in sides))
-            rows, columns = np.nonzero(_highest(scores, k + 1) & (query_ids[:, None] != ids))
-            yield pa.record_batch(
-                {"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores[rows, columns]}
-            )
+            queries, rows = (_matrix(side.field("vector"), dimensions) for side in sides)
+            for part in _steps(len(queries), len(rows)):
+                scores, asked_by = _exact_products(queries[part], rows), query_ids[part]
+                best = np.nonzero(_highest(scores, k + 1) & (asked_by[:, None] != ids))
+                yield pa.record_batch(
+                    {"query_id": asked_by[best[0]], "vec_id": ids[best[1]], "score": scores[best]}
+                )
+
+
+def _steps(rows: int, columns: int) -> Iterator[slice]:
+    """Slices of rows that keep a matrix with so many columns small."""
+    return bounded_slices(np.full(rows, columns), _MATRIX_CELLS)
 
 
 def _exact_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:

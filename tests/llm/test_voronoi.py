@@ -32,7 +32,8 @@ def test_clusters_ties_and_a_hot_vector_equal_brute_force(spark, spread):
     points = centres[draw.integers(0, 8, 900)] + draw.integers(-spread, spread + 1, (900, 4))
     points[::3], points[7] = points[0], 0
     rows = list(enumerate(points.astype(float).tolist()))
-    result = top_inner_products(vectors(spark, rows[::7]), vectors(spark, rows), 5, block_rows=30)
+    asking, offered = vectors(spark, rows[::7]), vectors(spark, rows)
+    result = top_inner_products(asking, offered, 5, block_values=30 * 4)
     assert_same_rows(result, by_brute_force(rows[::7], rows, 5))
     assert not any(step in plan_text(result) for step in ("Cartesian", "NestedLoop"))
 
