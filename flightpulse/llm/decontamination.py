@@ -2,14 +2,14 @@
 
 An item that may have k errors is split into k + 1 pieces, one of which any match must hold
 unchanged. One Aho-Corasick pass finds those pieces, and Myers' bit-parallel algorithm (1999)
-verifies each hit in two steps, as in Navarro and Baeza-Yates (1999): first the few pieces around it,
-for all hits of a batch at once, then the whole item.
+verifies each hit in two steps, as in Navarro and Baeza-Yates (1999): first the few pieces around
+it, for many hits at once, then the whole item.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import cached_property, reduce
-from itertools import chain, pairwise
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -118,17 +118,8 @@ class PieceIndex:
 
     def _suspect_stretches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, start and end of whatever surrounds the hits whose section matches."""
-        joined, offsets = "".join(texts), offsets_of([len(text) for text in texts])
-        hits = self._automaton.iter(joined) if self._items else ()
-        flat = chain.from_iterable((last + 1, piece) for last, pieces in hits for piece in pieces)
-        ends, numbers = np.fromiter(flat, np.int64).reshape(-1, 2).T
-        classes = np.frombuffer(joined.encode("utf-32-le"), np.uint8)[::4] % _CLASSES
-        passed = np.zeros(len(ends), bool)
-        for at in range(0, len(ends), _HITS_AT_ONCE):
-            part = slice(at, at + _HITS_AT_ONCE)
-            passed[part] = self._sections_match(classes, ends[part], self._pieces[numbers[part]])
-
-        ends, pieces = ends[passed], self._pieces[numbers[passed]]
+        ends, numbers = self._promising_hits("".join(texts))
+        pieces, offsets = self._pieces[numbers], offsets_of([len(text) for text in texts])
         rows = np.searchsorted(offsets, ends) - 1
         starts = ends - pieces["item_end"] - offsets[rows]
         rows, items, starts = np.unique(np.column_stack([rows, pieces["item"], starts]), axis=0).T
@@ -138,6 +129,17 @@ class PieceIndex:
         opens = changes(rows, items) | (starts > np.roll(ends, 1))
         return zip(rows[opens], items[opens], starts[opens], ends[np.roll(opens, -1)])
 
+    def _promising_hits(self, text: str) -> np.ndarray:
+        """The ends and the piece numbers of the exact hits whose section matches."""
+        found = self._automaton.iter(text) if self._items else ()
+        hits = ((last + 1, number) for last, numbers in found for number in numbers)
+        classes = np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] % _CLASSES
+        promising = [np.zeros((0, 2), np.int64)]
+        while len(some := np.array(list(islice(hits, _HITS_AT_ONCE)))):
+            ends, numbers = some.T
+            promising.append(some[self._sections_match(classes, ends, self._pieces[numbers])])
+        return np.concatenate(promising).T
+
     def _sections_match(self, classes: np.ndarray, ends: np.ndarray, pieces: np.ndarray):
         errors, length = pieces["section_errors"], pieces["section_chars"]
         starts, table_rows = ends - pieces["section_end"] - errors, pieces["section"] * _CLASSES

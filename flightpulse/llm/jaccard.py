@@ -105,8 +105,8 @@ def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
 class _Join:
     """The steps of one run. Tables that several steps read are written to ``folder``.
 
-    So are the totals of groups, before they are joined back to their rows: Spark splits the hot keys
-    of a join only if neither side comes straight from an aggregation.
+    So are the totals of groups, before they are joined back to their rows: Spark splits the hot
+    keys of a join only if neither side comes straight from an aggregation.
     """
 
     def __init__(

@@ -9,9 +9,9 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id % 100 = 0 AND q.vec_id <> v.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-       vec_id, score
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
 FROM scored
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 10
 """
 

@@ -148,7 +148,8 @@ def encode(
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of the column ``ids``, in place of any column of that name.
 
-    A null list gives null, an empty one the empty text, and nulls within a list are skipped.
+    A null list gives null, an empty one the empty text, and nulls within a list are skipped. An id
+    that the model does not have is an error.
     """
     model = load_model(model_path)
 

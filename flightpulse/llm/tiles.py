@@ -60,8 +60,8 @@ def link(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa
     for tiles in whole_groups(batches, "tile", _BATCH_ROWS):
         sets = from_binary(tiles["shingles"], np.uint64)
         members, sizes, links = sets.rows(), sets.lengths, []
-        labels = tiles["label"].to_numpy().copy()
-        for left, right, possible in _possible_pairs(tiles, bitmaps(sets).rows(), sizes, similarity):
+        labels, signatures = tiles["label"].to_numpy().copy(), bitmaps(sets).rows()
+        for left, right, possible in _possible_pairs(tiles, signatures, sizes, similarity):
             in_tile = labels[min(left[0], right[0]) : max(left[-1], right[-1]) + 1]
             for row, is_open in zip(left, possible):
                 for other in right[is_open & (labels[right] != labels[row])]:

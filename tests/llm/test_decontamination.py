@@ -89,7 +89,8 @@ def test_the_sample_has_the_leaks_that_plain_search_finds(spark, sample_dir):
     def plain(text):
         return " ".join(text.lower().split())
 
-    items = [plain(row.text) for row in queries.read_table(spark, sample_dir, "benchmark").collect()]
+    rows = queries.read_table(spark, sample_dir, "benchmark").collect()
+    items = [plain(row.text) for row in rows]
     texts = map(plain, by_id(queries.read_table(spark, sample_dir, "documents"), "text"))
     expected = [any(item in text for item in items) for text in texts]
     assert by_id(queries.benchmark_leaks(spark, sample_dir), "contaminated") == expected

@@ -28,7 +28,7 @@ CLASHING = (
 
 
 def benchmark_of(docs):
-    return docs.sparkSession.range(1).select(F.col("id").alias("item_id"), F.lit(prose(3)).alias("text"))
+    return docs.sparkSession.range(1).toDF("item_id").withColumn("text", F.lit(prose(3)))
 
 
 def labels_of(docs):

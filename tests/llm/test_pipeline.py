@@ -40,8 +40,12 @@ def write_tables(folder, rows):
         "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
         **{name: pa.repeat("own", len(rows)) for name in CLASHING},
     }
-    labels = {"doc_id": range(50, 120), "toxic": [int(number in TOXIC) for number in range(50, 120)]}
-    tables = {"documents": documents, "labels": labels, "benchmark": {"item_id": [0], "text": [ITEM]}}
+    labelled = range(50, 120)
+    tables = {
+        "documents": documents,
+        "labels": {"doc_id": labelled, "toxic": [int(number in TOXIC) for number in labelled]},
+        "benchmark": {"item_id": [0], "text": [ITEM]},
+    }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
     return str(folder)

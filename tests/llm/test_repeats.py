@@ -74,7 +74,7 @@ def test_every_window_is_in_one_fragment_and_equal_windows_are_anchored_alike():
 
 
 def test_a_repeat_counts_from_exactly_its_length_and_never_crosses_documents(spark):
-    long, short, split = (prose(seed, 99, "abcdefgh")[:size] for seed, size in enumerate((200, 199, 300)))
+    long, short, split = (prose(size, 99, "abcdefgh")[:size] for size in (200, 199, 300))
     texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", split[:150], split[150:], split]
     removed = by_id(remove_repeats(documents(spark, texts)), "n_removed")
     assert removed == [200, 200, 0, 0, 0, 0, 0]
