@@ -109,10 +109,14 @@ def whole_groups(
     A larger group makes a batch of its own, so the caller has to bound the groups.
     """
     unfinished = []
-    for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch])
+    for batch in filter(len, batches):
+        unfinished.append(batch)
+        if batch[key][-1] == unfinished[0][key][0]:
+            continue
+        batch = pa.concat_batches(unfinished)
         starts = np.flatnonzero(changes(batch[key].to_numpy()))
         for groups in bounded_slices(np.diff(starts), max_rows):
             yield batch[starts[groups.start] : starts[groups.stop]]
-        unfinished = [batch[start:] for start in starts[-1:]]
-    yield from unfinished
+        unfinished = [batch[starts[-1] :]]
+    if unfinished:
+        yield pa.concat_batches(unfinished)

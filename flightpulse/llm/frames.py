@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,13 @@ from flightpulse.llm.arrays import bounded_slices
 from flightpulse.session import new_work_folder
 from flightpulse.sources.files import Folder
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
 
 # What a row counts for in a batch besides its text, so that tiny texts make bounded batches too.
 _ROW_BYTES = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def all_but(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` without the named ones, whatever their case."""
@@ -32,10 +35,36 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about ``BATCH_BYTES`` at a time, unless the session names a size.
+
+    By default it hands over 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of at most ``batch_bytes`` of text, or of one longer text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return bounded_slices(sizes + _ROW_BYTES, batch_bytes)
+    return bounded_slices(_weights(texts), batch_bytes)
+
+
+def _weights(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+
+
+def _recut(batches: Iterator[pa.Array], batch_bytes: int) -> Iterator[pa.Array]:
+    """The same texts in ``text_slices``, whether they arrive in larger batches or smaller ones."""
+    waiting, weight = [], 0
+    for texts in batches:
+        waiting, weight = [*waiting, texts], weight + _weights(texts).sum()
+        if weight > batch_bytes:
+            texts = pa.concat_arrays(waiting)
+            *full, rest = (texts[part] for part in text_slices(texts, batch_bytes))
+            yield from full
+            waiting, weight = [rest], _weights(rest).sum()
+    if weight:
+        yield pa.concat_arrays(waiting)
 
 
 def with_text_results(
@@ -49,15 +78,15 @@ def with_text_results(
 
     Only the text leaves the JVM, and nothing is shuffled.
     """
+    prefer_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, batch_bytes):
-                results = pa.StructArray.from_arrays(compute(texts[part]), schema.names)
-                yield results.cast(arrow_type)
+        for texts in _recut(batches, batch_bytes):
+            results = pa.StructArray.from_arrays(compute(texts), schema.names).cast(arrow_type)
+            yield from (results[part] for part in text_slices(texts))
 
     # Spark copies a projected function into any filter on its result, but never a generator.
     results = F.inline(F.array(from_texts(valid_text() if text is None else text)))

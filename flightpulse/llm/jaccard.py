@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from flightpulse.llm import tiles
 from flightpulse.llm.arrays import Ragged, offsets_of
 from flightpulse.llm.frames import (
+    BATCH_BYTES,
     all_but,
+    prefer_small_batches,
     scratch_folder,
     stored,
     text_slices,
@@ -76,6 +79,7 @@ def jaccard_components(
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
+    prefer_small_batches(docs.sparkSession)
     with scratch_folder(docs.sparkSession, "jaccard-join") as folder:
         threshold = Fraction(similarity).limit_denominator(10**6)
         join = _Join(docs, shingle_words, threshold, block_documents, folder)
@@ -128,7 +132,7 @@ class _Join:
                 for part in text_slices(texts):
                     np.add.at(counts, _counter_of(sets_of(texts[part]), counts), 1)
             if counts.any():
-                yield _stripe_rows(dict(enumerate(counts.reshape(stripes, -1))))
+                yield from _stripe_rows(enumerate(counts.reshape(stripes, -1)))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}
@@ -136,8 +140,7 @@ class _Join:
                 rows = batch["counts"].flatten().to_numpy().reshape(-1, _STRIPE_COUNTERS)
                 for stripe, counts in zip(batch["stripe"].to_pylist(), rows):
                     sums[stripe] = sums.get(stripe, 0) + counts
-            if sums:
-                yield _stripe_rows(sums)
+            yield from _stripe_rows(iter(sums.items()))
 
         schema = "stripe long, counts array<long>"
         partial_counts = self.docs.select("text").mapInArrow(count, schema)
@@ -287,8 +290,9 @@ def _counter_of(sets: Ragged, counts: np.ndarray) -> np.ndarray:
     return (sets.values % np.uint64(len(counts))).view(np.int64)
 
 
-def _stripe_rows(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"stripe": list(stripes), "counts": list(stripes.values())})
+def _stripe_rows(stripes: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    while some := dict(islice(stripes, BATCH_BYTES // (8 * _STRIPE_COUNTERS))):
+        yield pa.record_batch({"stripe": list(some), "counts": list(some.values())})
 
 
 def _describe(texts: pa.Array, sets_of, counts: np.ndarray, bar: Fraction) -> tuple:

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flightpulse.llm.arrays import Ragged, from_binary
-from flightpulse.llm.frames import all_but, with_text_results
+from flightpulse.llm.frames import BATCH_BYTES, all_but, with_text_results
 from flightpulse.llm.words import SPACE, Words, distinct_words
 
 MARKER = "▁"
 
 # A table that outgrows this is started afresh, which costs time but changes no result.
-TABLE_BYTES = 48 * 2**20
+TABLE_BYTES = 32 * 2**20
 
 _CHUNKS_PER_CALL = 20_000
 
@@ -142,7 +142,8 @@ def encode(
         return (lists, _decoded(model, lists)) if round_trip else (lists,)
 
     fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_text_results(docs, fields, encoded)
+    # The table is searched once per batch, so larger batches save work.
+    return with_text_results(docs, fields, encoded, batch_bytes=2 * BATCH_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:

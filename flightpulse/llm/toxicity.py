@@ -77,4 +77,4 @@ def score(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) ->
         probabilities = model.probabilities(texts)
         return probabilities, (probabilities >= threshold).astype(np.int32)
 
-    return with_text_results(docs, "score double, predicted int", scored, batch_bytes=2**20)
+    return with_text_results(docs, "score double, predicted int", scored)

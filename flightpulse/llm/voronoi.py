@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from flightpulse.functions.columns import is_finite
 from flightpulse.llm.arrays import bounded_slices, ranges
-from flightpulse.llm.frames import stored
+from flightpulse.llm.frames import prefer_small_batches, stored
 
 # A data cell with more components is split into blocks of about so many, and a query group into
 # blocks an eighth that size. The larger the blocks, the less often a row is replicated.
@@ -72,6 +72,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
+    prefer_small_batches(data.sparkSession)
     queries, data = _usable(queries), _usable(data)
     (query_count, query_width), (count, width) = (
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, data)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flightpulse.llm.arrays import from_binary
-from flightpulse.llm.frames import with_text_results
+from flightpulse.llm.frames import BATCH_BYTES, with_text_results
 from flightpulse.llm.sentence_pieces import MARKER, load_model, ordinary_pieces
 from flightpulse.llm.words import PUNCTUATION, WHITE_SPACE, distinct_words, find_words
 
@@ -21,9 +21,6 @@ CONTINUATION = "##"
 # The automaton goes to every task, and has at most one state per byte of the vocabulary.
 MAX_VOCABULARY_BYTES = 4 * 2**20
 
-# A word is walked once per batch, so large batches save work.
-_BATCH_BYTES = 8 * 2**20
-
 _WORD_ROOT, _CONTINUATION_ROOT, _NOWHERE = 0, 1, -1
 
 
@@ -110,4 +107,5 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
         return words.lengths, words.sums_of(pieces + unknown), words.sums_of(unknown)
 
     fields = "n_words long, n_tokens long, n_unknown long"
-    return with_text_results(docs, fields, count, batch_bytes=_BATCH_BYTES)
+    # A word is walked once per batch, so large batches save work.
+    return with_text_results(docs, fields, count, batch_bytes=8 * BATCH_BYTES)
