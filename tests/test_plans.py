@@ -81,7 +81,7 @@ def run(request, spark, notes):
 @pytest.mark.parametrize("name", sql.names())
 def test_a_plan_equals_its_sql(request, run, name, export):
     expected = run_sql(request.getfixturevalue(export), sql.statement(name))
-    _, result = run(name, export)
+    _, result, _ = run(name, export)
     assert expected.num_rows > 0
     assert_same_result(result, expected)
 
