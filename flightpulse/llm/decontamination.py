@@ -195,10 +195,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     length in edits away from it. Items that are null or shorter than ``min_item_chars`` would match
     by chance and are not looked for. ``block_chars`` bounds the items that a task holds.
 
-    Null and empty documents are clean. Repeated items count once, and one without an id is listed
-    with a null id. Repeated documents, and those with a null or shared id, are each judged on their
-    own text. An empty table gives no rows and an empty benchmark no leaks. Other columns are passed
-    on unless a result has their name.
+    Null and empty documents are clean, and very long ones are searched whole. Repeated items count
+    once, and one without an id is listed with a null id. Repeated documents, and those with a null
+    or shared id, are each judged on their own text. An empty table gives no rows and an empty
+    benchmark no leaks. Other columns are passed on unless a result has their name.
     """
     leaks = _leaks_by_document(docs, benchmark, **settings)
     others = F.struct(*all_but(docs, "contaminated", "leaks"))

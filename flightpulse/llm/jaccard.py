@@ -73,9 +73,10 @@ def jaccard_components(
     intersection of their sets is at least ``similarity`` of the union. Shingles are compared by a
     64-bit hash, and whole sets by a 128-bit one.
 
-    A null text or one without words has an empty set and links with nothing. Rows that share an id
-    are one node, with the links of all their texts. A row without an id links with nothing and has
-    a null component. An empty table gives no rows, and other columns are ignored.
+    A null text or one without words has an empty set and links with nothing; a very long one is
+    compared whole. Rows that share an id, such as repeated rows, are one node with the links of all
+    their texts. A row without an id links with nothing and has a null component. An empty table
+    gives no rows, and other columns are ignored.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")

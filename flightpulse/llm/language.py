@@ -152,8 +152,8 @@ def identify_language(docs: DataFrame, references: dict[str, bytes]) -> DataFram
     that is null or has no letter is ``und``, with score 0 and no entropy, and so is every text if
     there are no references.
 
-    Repeated rows are judged each, an empty table gives no rows, and other columns, null or not,
-    are passed on unless a result has their name.
+    A very long text is parsed whole. Repeated rows are judged each, an empty table gives no rows,
+    and other columns, null or not, are passed on unless a result has their name.
     """
     languages = sorted(lang for lang, reference in references.items() if reference)
     automata = [SuffixAutomaton(references[lang]) for lang in languages]

@@ -82,10 +82,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the best matching ``license``, its ``dice`` coefficient, and all ``licenses`` found.
 
-    Every line, every paragraph and the whole text is a passage, so both a notice within prose and
-    a licence file are found. A passage counts for the template that it resembles most, if they
-    reach ``min_dice``; ties go to the licence that sorts first. ``templates`` has the columns
-    ``license`` and ``text``; those without a name or with under two words match nothing.
+    Every line, every paragraph and the whole text, however long, is a passage, so both a notice on
+    a line of its own and a licence file are found. A passage counts for the template that it
+    resembles most, if they reach ``min_dice``; ties go to the licence that sorts first.
+    ``templates`` has the columns ``license`` and ``text``; those without a name or with under two
+    words match nothing.
 
     A document without a match, such as a null or empty one, has a null licence and coefficient and
     an empty list. Repeated rows, and those with a null or shared id, are each judged on their own

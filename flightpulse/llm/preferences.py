@@ -62,7 +62,7 @@ def format_preferences(
       the loss, as spans from 0 with exclusive ends.
 
     Turns from 0 to below ``page_turns`` are page 0, so an ordinary conversation is one row. The
-    texts of a longer one are those of its pages in order.
+    texts of a longer one are those of its pages in order. No turn is shortened, however long.
 
     Equal versions are all prompt, and a conversation with one version has no prompt and one empty
     completion. A null text is empty, a null role is ``unknown``, and a row without a conversation,

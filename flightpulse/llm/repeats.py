@@ -40,6 +40,7 @@ MIN_REPEAT_BYTES = 200
 # The number of one anchor's fragments beyond which they are split over tasks.
 GROUP_FRAGMENTS = 2048
 
+# About this many fragments are merged at once, which keeps their symbols to sixteen bits.
 _MERGE_FRAGMENTS = 3000
 
 # The key, a hash of id and text, routes rows. With the id beside it, it identifies a document.
@@ -64,9 +65,9 @@ def remove_repeats(
     and those within one document; no match crosses documents. With ``whole_characters``, spans
     shrink to the characters that they cover entirely, so that what is kept is valid text.
 
-    A null text counts as empty. Repeated rows are copies of each other like any others, and rows
-    with a null or shared id are each judged on their own text. An empty table gives no rows. Other
-    columns are passed on unless a result has their name.
+    A null text counts as empty, and a very long one is searched whole. Repeated rows are copies of
+    each other like any others, and rows with a null or shared id are each judged on their own text.
+    An empty table gives no rows. Other columns are passed on unless a result has their name.
     """
     if min_bytes < MIN_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be at least {MIN_WINDOW_BYTES}")

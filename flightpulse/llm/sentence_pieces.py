@@ -120,7 +120,7 @@ def encode(
     add_end: bool = True,
     round_trip: bool = False,
 ) -> DataFrame:
-    """Add ``ids``, exactly those that the sentencepiece library gives for the whole text.
+    """Add ``ids``, exactly as the sentencepiece library encodes the whole text, however long.
 
     With ``round_trip``, the same pass also adds ``decoded``, the text that the ids decode to. A
     null text is encoded as an empty one, which has only the start and end ids that are asked for.

@@ -68,9 +68,10 @@ def _choose(one_class: DataFrame, max_documents: int, max_bytes: int) -> pa.Tabl
 def score(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the probability of being toxic, and ``predicted``, 1 from ``threshold`` up.
 
-    Only the text is looked at, in lower case and without ASCII punctuation. Null and empty texts
-    get the score of a text with no telling word. Repeated rows are scored each, an empty table
-    gives no rows, and other columns, null or not, are passed on unless a result has their name.
+    Only the text is looked at, all of it however long, in lower case and without ASCII punctuation.
+    Null and empty texts get the score of a text with no telling word. Repeated rows are scored
+    each, an empty table gives no rows, and other columns, null or not, are passed on unless a
+    result has their name.
     """
 
     def scored(texts: pa.Array) -> tuple:

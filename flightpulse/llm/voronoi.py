@@ -166,7 +166,8 @@ def needed_cells(queries: np.ndarray, summaries: Summaries) -> np.ndarray:
     full = np.isfinite(summaries.reach)
     assured = (at_pivot[:, full] - lengths * summaries.reach[full]).max(axis=1, initial=-np.inf)
     slack = _SLACK * lengths * (summaries.longest + summaries.radius).max(initial=0)
-    return np.maximum(ceiling + slack, _LONG.min) >= np.minimum(assured, _LONG.max)[:, None]
+    # A bound that has overflowed compares as false, and so rules nothing out.
+    return ~(np.maximum(ceiling + slack, _LONG.min) < np.minimum(assured, _LONG.max)[:, None])
 
 
 def _route(batches: Iterator[pa.RecordBatch], summaries: Summaries) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     ``vocabulary`` marks pieces that continue a word with ``##``. ASCII white space separates words,
     each ASCII punctuation mark is a word, and case is kept. A word that cannot be pieced together
-    is one unknown token. There is no longest word. Null and empty texts count zero.
+    is one unknown token. No word or text is too long. Null and empty texts count zero.
 
     Repeated rows are counted each, an empty table gives no rows, and other columns, null or not,
     are passed on unless a result has their name.
