@@ -4,8 +4,10 @@
 
 The folder holds ``documents``, ``labels`` and ``benchmark`` as ``NAME.parquet``. Each stage's
 result is written as Parquet to the shared folder and read back by the next, so a lost executor
-costs only its tasks of the current stage. All stages but the last return the columns that they are
-given, whatever their names, and an empty table passes through all of them.
+costs only its tasks of the current stage.
+
+Every stage takes texts whole, however long, and lets an empty table pass. All but the last return
+the columns that they are given, whatever their names and whether null or not.
 """
 
 import sys
@@ -29,7 +31,11 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those predicted toxic, by their text alone."""
+    """Learn from the labelled documents and drop those that score 0.3 or more by their text alone.
+
+    Repeated rows all stay or all go. Null and empty texts go only if the labels make a text without
+    any telling word toxic.
+    """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
     return _unwrapped(toxicity.score(_wrapped(docs), model).where(F.col("predicted") == 0), docs)
 
@@ -46,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every occurrence of the passages of 200 bytes or more that occur twice.
 
     A document that loses text gets a new ``n_chars``, and goes if only white space is left. Others,
-    null and empty ones among them, stay as they are.
+    null and empty ones among them, stay as they are. Repeated rows repeat each other's passages.
     """
     cut = repeats.remove_repeats(_wrapped(docs), min_bytes=200, whole_characters=True)
     rest, is_intact = F.col("kept").cast("string"), F.col("n_removed") == 0
@@ -58,14 +64,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty ones stay."""
+    """Drop every row, repeated or not, that holds a benchmark item. Null and empty texts stay."""
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by its ``ids``, their number, and whether they decode to it.
 
-    A null text is encoded as an empty one. Columns with the results' names are replaced.
+    A null text is encoded as an empty one, and repeated rows each. Columns with the results' names
+    are replaced.
     """
     encoded = sentence_pieces.encode(docs, piece_model_path(), round_trip=True)
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
