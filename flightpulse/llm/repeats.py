@@ -9,6 +9,9 @@ No index of the whole corpus is built. The corpus is divided so that equal windo
 3. A frequent anchor's fragments are split over tasks. Each part then also reports a 128-bit digest
    of each of its distinct windows, which finds the repeats between parts.
 4. The repeated ranges go back to their documents, which are cut.
+
+What a task sends where depends on which rows share a batch. Rows are therefore fully sorted first,
+so that a task which is run again after an executor's loss sends the same as before.
 """
 
 from collections.abc import Iterator
@@ -78,10 +81,9 @@ def remove_repeats(
     doc_id, text = passed[names.index("doc_id")], passed[names.index("text")]
 
     anchors = _shared_anchors(keyed.select("key", text), text, min_bytes, group_fragments)
+    cut = partial(_cut_fragments, doc_id=doc_id, text=text, window=min_bytes)
     # Both joins take all of ``keyed``, so that Spark shuffles the documents only once.
-    fragments = keyed.join(anchors, "key").mapInArrow(
-        partial(_cut_fragments, doc_id=doc_id, text=text, window=min_bytes), _FRAGMENT
-    )
+    fragments = keyed.join(anchors, "key").sortWithinPartitions("key").mapInArrow(cut, _FRAGMENT)
     found = _repeated_ranges(fragments, min_bytes)
     own = F.filter("ranges", lambda found_range: found_range.doc_id.eqNullSafe(F.col(doc_id)))
     result = _cut_out(F.col(text).cast("binary"), own, whole_characters)
@@ -159,7 +161,8 @@ def _repeated_ranges(fragments: DataFrame, window: int) -> DataFrame:
         for groups in whole_groups(batches, "group", _MERGE_FRAGMENTS):
             yield from _search_groups(groups, window)
 
-    found = fragments.repartition("group").sortWithinPartitions("group").mapInArrow(search, _RANGE)
+    in_order = fragments.repartition("group").sortWithinPartitions("group", F.col("places")[0])
+    found = in_order.mapInArrow(search, _RANGE)
     is_settled = F.col("digest").isNull()
     # A digest has at most one row from each part. Settled ranges only pass by, spread by key.
     parts = F.count("*").over(Window.partitionBy("digest", F.when(is_settled, F.col("key"))))
