@@ -33,7 +33,8 @@ _BIAS_PACE = 0.2
 _MOMENTUM, _SQUARES_MOMENTUM = 0.9, 0.99
 
 _BUCKETS = 2**BUCKET_BITS
-_TRAINING_BATCH_BYTES = 2**18
+_BUCKETS_AT_ONCE = 2**16
+_TRAINING_BATCH_BYTES = 2**16
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -94,10 +95,10 @@ def _bag_sizes(words: Ragged, parts: Ragged) -> np.ndarray:
     return words.sums_of(parts.lengths) + NEUTRAL_SUBWORDS
 
 
-def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _bags(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batch by batch, each text's row, its distinct buckets and their shares of its subwords."""
     for part in text_slices(texts, _TRAINING_BATCH_BYTES):
-        distinct, words = _words(texts[part])
+        distinct, words = _words(texts[part].combine_chunks())
         parts = subwords(distinct)
         counts = parts.lengths[words.values]
         buckets = parts.values[ranges(parts.offsets[words.values], counts)]
@@ -107,28 +108,35 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
         yield part.start + rows, buckets, occurrences / _bag_sizes(words, parts)[rows]
 
 
-def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """For each bucket, how surely (z-score) and how strongly (log ratio) it leans to one class."""
-    presence = np.zeros((2, _BUCKETS), np.float32)
+def _most_telling(texts: pa.ChunkedArray, labels: np.ndarray, count: int) -> tuple:
+    """The buckets that lean to one class most surely (z-score) times most strongly (log ratio)."""
+    presence = np.zeros((2, _BUCKETS), np.min_scalar_type(len(texts)))
     for rows, buckets, _ in _bags(texts):
-        np.add.at(presence.ravel(), labels[rows] * _BUCKETS + buckets, np.float32(1))
-    negative, positive = presence
-    share = (positive.sum() + 1) / (presence.sum() + 2)
-    seen = negative + positive
-    z_score = (positive - seen * share) / np.sqrt((seen + 1) * share * (1 - share))
-    return np.abs(z_score * np.log((positive / share + 2) / (negative / (1 - share) + 2)))
-
-
-def fit(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> SubwordModel:
+        np.add.at(presence.ravel(), labels[rows] * _BUCKETS + buckets, presence.dtype.type(1))
+    share = (presence[1].sum() + 1) / (presence.sum() + 2)
+
+    best, evidence = np.zeros(0, np.int64), np.zeros(0)
+    for first in range(0, _BUCKETS, _BUCKETS_AT_ONCE):
+        negative, positive = presence[:, first : first + _BUCKETS_AT_ONCE].astype(np.float64)
+        seen = negative + positive
+        z_score = (positive - seen * share) / np.sqrt((seen + 1) * share * (1 - share))
+        log_ratio = np.log((positive / share + 2) / (negative / (1 - share) + 2))
+        best = np.append(best, first + np.arange(len(seen)))
+        evidence = np.append(evidence, np.abs(z_score * log_ratio))
+        kept = np.argsort(-evidence, kind="stable")[:count]
+        best, evidence = best[kept], evidence[kept]
+    return best, evidence
+
+
+def fit(texts: pa.ChunkedArray, labels: np.ndarray, importance: np.ndarray) -> SubwordModel:
     """Train embeddings and softmax together, by Adam on the weighted cross-entropy of all texts.
 
     One telling word in a long text moves its mean very little, so embeddings must grow large. Each
     therefore learns at a pace set by its evidence, which keeps chance subwords from growing too.
     """
     weights = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
-    evidence = _evidence(texts, labels)
-    trained = np.argsort(-evidence, kind="stable")[: max(len(texts) // 2, MIN_TRAINED_BUCKETS)]
-    pace = evidence[trained, None] / max(evidence.max(), 1)
+    trained, evidence = _most_telling(texts, labels, max(len(texts) // 2, MIN_TRAINED_BUCKETS))
+    pace = evidence[:, None] / max(evidence.max(), 1)
     place = np.full(_BUCKETS, -1, np.int32)
     place[trained] = np.arange(len(trained))
     entries = (

@@ -45,16 +45,16 @@ def train(
         for label in (0, 1)
     )
     if not len(chosen):
-        return fit(pa.array([""]), np.zeros(1, np.int64), np.ones(1))
+        return fit(pa.chunked_array([[""]]), np.zeros(1, np.int64), np.ones(1))
     sample = (
         texts.drop("doc_id")
         .join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "draw")
         .distinct()
+        .orderBy("draw")
         .toArrow()
-        .sort_by("draw")
     )
     labels, importance = (sample[name].to_numpy() for name in ("toxic", "importance"))
-    return fit(sample["text"].combine_chunks(), labels, importance)
+    return fit(sample["text"], labels, importance)
 
 
 def _choose(one_class: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
