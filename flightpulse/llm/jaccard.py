@@ -211,8 +211,7 @@ class _Join:
                 F.collect_set(F.struct("token", "leads")).alias("tokens"),
             )
         )
-        sets = distinct.select("doc_id", "size", "bitmap")
-        return families.join(sets, "doc_id").dropDuplicates(sets.columns)
+        return families.join(distinct.select("doc_id", "size", "bitmap"), "doc_id").distinct()
 
     def _with_block(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Name each row's ``block``. A group that needs several has their number in ``blocks``."""
@@ -228,7 +227,7 @@ class _Join:
         followers = crowd.select("block", F.lit(tiles.LEFT), "doc_id")
         leaders = crowd.select("block", F.lit(tiles.RIGHT), "family").distinct()
         rows = followers.union(leaders).toDF("tile", "side", "doc_id")
-        return self._exact_links(rows.withColumn("label", F.col("doc_id")))
+        return self._exact_links(self.keep(rows.withColumn("label", F.col("doc_id")), "followers"))
 
     def _blocks(self, candidates: DataFrame, core: DataFrame) -> DataFrame:
         """Similar sets differ in size by at most a band's ratio, so their bands are neighbours."""
@@ -240,11 +239,12 @@ class _Join:
 
     def _tile_rows(self, blocks: DataFrame) -> DataFrame:
         """The documents of every tile, with their bitmaps."""
-        holdings = (
+        holdings = self.keep(
             blocks.select("block", "band", "core_of", F.inline("tokens"))
             .groupBy("token", "block", "band", "core_of")
             .agg(F.max("leads").alias("leads"))
-            .withColumn("main_core", F.mode("core_of", True).over(Window.partitionBy("token")))
+            .withColumn("main_core", F.mode("core_of", True).over(Window.partitionBy("token"))),
+            "holdings",
         )
         # A token's largest core stays off one side, so the join never forms its own pairs.
         outside = F.col("core_of").isNull() | (F.col("core_of") != F.col("main_core"))
