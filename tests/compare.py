@@ -1,11 +1,10 @@
 """Compare query results as bags of rows, allowing for floating-point noise."""
 
-import io
 import math
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -27,10 +26,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
 
 
 def plan_text(rows: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing its output instead would mix up threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 @contextmanager
@@ -45,7 +44,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
-    for number in {number for job in jobs for number in job.stageIds}:
+    # Spark soon forgets the stages that it skipped.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
 
