@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightpulse import schemas
-from flightpulse.analytics import audits, callsigns, feed_quality, history_quality
+from flightpulse.analytics import audits, callsigns, feed_quality, history_quality, schema_drift
 from flightpulse.functions.times import utc_date
 from flightpulse.jobs import snapshots
 from flightpulse.jobs.end_to_end import process_polls
@@ -114,6 +114,11 @@ def feed_outages(
     return audits.feed_outages(load(spark, data_dir, "flight_logs"), since, now)
 
 
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that arrive on the topic per hour, declared or not."""
+    return schema_drift.hourly_field_types(load(spark, data_dir, "flight_messages"))
+
+
 def history_faults(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Missing and impossible values in the history, per day."""
     return history_quality.daily_faults(load(spark, data_dir, "flight_logs"), now)

@@ -5,11 +5,14 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightpulse.functions.columns import evaluated_once
+from flightpulse.functions.columns import evaluated_once, first_that_applies
 
 # A field name that no sender can know, and so cannot forge.
 _END_MARK = f"end_{secrets.token_hex(8)}"
 
+# A JSON string, also one that is cut off, with all that follows its opening quote as a group.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is exactly one complete JSON object.
@@ -18,12 +21,46 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
     whatever follows the object, and would not tell broken text from an object without the wanted
     fields. So the text is read as the first element of an array that has to go on with an end mark.
     """
+    return _with_sole_value(rows, name, text, f"struct<{schema}, {_END_MARK} boolean>")
+
+
+def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the lists ``field_names`` and ``json_types`` of an object's top level, in written order.
+
+    Both are null unless ``text`` is exactly one complete JSON object. A number is an integer if it
+    is written without point or exponent, and else a decimal. Spark reads every value as text, so
+    strings first get a leading apostrophe to tell them from the rest.
+    """
+    marked = F.regexp_replace(text, _STRING, "\"'$1")
+    parsed = _with_sole_value(
+        rows, "_fields", marked, "map<string, string>", allowNonNumericNumbers="false"
+    )
+    names = F.transform(F.map_keys("_fields"), lambda name: F.substr(name, F.lit(2)))
+    types = F.transform(F.map_values("_fields"), _json_type)
+    return parsed.withColumns({"field_names": names, "json_types": types}).drop("_fields")
+
+
+def _json_type(value: Column) -> Column:
+    cases = [
+        (value.isNull(), "null"),
+        (value.startswith("'"), "string"),
+        (value.startswith("["), "array"),
+        (value.startswith("{"), "object"),
+        (value.isin("true", "false"), "boolean"),
+        (value.rlike(r"^-?\d+$"), "integer"),
+    ]
+    return first_that_applies(cases, "decimal")
+
+
+def _with_sole_value(
+    rows: DataFrame, name: str, text: Column, data_type: str, **options: str
+) -> DataFrame:
     elements = F.from_json(
         F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')),
-        f"array<struct<{schema}, {_END_MARK} boolean>>",
-        {"allowSingleQuotes": "false"},
+        f"array<{data_type}>",
+        {"allowSingleQuotes": "false", **options},
     )
-    stands_alone = (F.size(name) == 2) & F.get(name, 1)[_END_MARK]
+    stands_alone = (F.size(name) == 2) & F.get(name, 1)[_END_MARK].isNotNull()
     return rows.withColumn(name, evaluated_once(elements)).withColumn(
         name, F.when(stands_alone, F.get(name, 0))
     )
