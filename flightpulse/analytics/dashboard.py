@@ -126,7 +126,7 @@ def hourly_volume(logs: DataFrame, grain: timedelta = HOUR) -> DataFrame:
 
 
 def volume_and_labels(logs: DataFrame, grain: timedelta = HOUR) -> tuple[DataFrame, DataFrame]:
-    """From one scan: the ``hourly_volume``, and the pairs of airline and callsign for the lists."""
+    """From one scan: the ``hourly_volume``, and the ``reports`` per airline and callsign."""
     volume, labels = ["hour_start"], ["airline", "callsign"]
     counts = materialize(
         logs.withColumn("hour_start", floor_time("created_at", grain))
@@ -134,7 +134,7 @@ def volume_and_labels(logs: DataFrame, grain: timedelta = HOUR) -> tuple[DataFra
         .agg(F.count("*").alias("reports"), (F.grouping("hour_start") == 0).alias("is_volume"))
     )
     per_period = counts.where("is_volume").select(*volume, "reports")
-    pairs = counts.where(~F.col("is_volume")).select(*labels)
+    pairs = counts.where(~F.col("is_volume")).select(*labels, "reports")
     return per_period.orderBy(F.desc_nulls_first("hour_start")), pairs
 
 

@@ -1,23 +1,84 @@
-"""The path panel for all saved selections in one pass over the history."""
+"""The dashboard's panels for all saved views in one pass over each table.
+
+A view has an inclusive time range and lists of airlines and callsigns, a null list meaning "All".
+Null or reversed bounds and null values match nothing. Ranges are unrolled into days and lists into
+rows, so all matching is by hash lookup and a long list costs no more per row than a short one.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightpulse.functions.geo import has_position
+from flightpulse.functions.measures import velocity_band
 from flightpulse.functions.times import DAY, period_number
+from flightpulse.operators.airlines import with_carrier_class
 from flightpulse.operators.joins import broadcast_if_small, join_null_safe
 from flightpulse.operators.ordered import with_row_number
+from flightpulse.schemas import REPORT_COLUMNS
 from flightpulse.session import materialize
+from flightpulse.settings import LOCAL_TIME_OFFSET
 
 _POINT_COLUMNS = ("id", "created_at", "airline", "callsign", "icao24", "lat", "lon")
 
 
+def path_points(logs: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per view and history row in its range that has a selected airline and callsign."""
+    return (
+        _in_range(logs.dropna(subset=["airline", "callsign"]), views, "created_at")
+        .transform(_chosen, views, "airline")
+        .transform(_chosen, views, "callsign")
+        .select("view_id", *logs.columns)
+    )
+
+
 def saved_view_paths(logs: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per view and history row that it shows, numbered in time order within the view.
+    """The ``path_points``, numbered in time order within each view."""
+    shown = materialize(path_points(logs.select(*_POINT_COLUMNS), views))
+    numbered = with_row_number(shown, ["view_id"], ["created_at", "id"], "point_no")
+    return numbered.select("view_id", "point_no", *_POINT_COLUMNS)
+
+
+def velocity_maps(state: DataFrame, views: DataFrame) -> DataFrame:
+    """The aircraft with a position that were heard in each view's range, whatever its selection."""
+    return _on_the_maps(state, views).withColumn("band", velocity_band())
+
+
+def airline_maps(
+    state: DataFrame,
+    carrier_classes: DataFrame,
+    views: DataFrame,
+    local_offset: timedelta = LOCAL_TIME_OFFSET,
+) -> DataFrame:
+    """Each view's aircraft with their class: frame A by UTC, and frame B by local time."""
+    bounds = {name: F.col(name) + F.lit(local_offset) for name in ("time_from", "time_to")}
+    in_utc = _on_the_maps(state, views).withColumn("frame", F.lit("A"))
+    in_local_time = _on_the_maps(state, views.withColumns(bounds)).withColumn("frame", F.lit("B"))
+    return with_carrier_class(in_utc.unionByName(in_local_time), carrier_classes)
 
-    A view has an inclusive time range and lists of airlines and callsigns, a null list meaning
-    "All". Ranges are unrolled into days and lists into rows, so all matching is by hash lookup and
-    a long list costs no more per history row than a short one.
+
+def callsign_lists(labels: DataFrame, views: DataFrame) -> DataFrame:
+    """The callsigns of each view's airlines, null included, with their ``reports`` at any time.
+
+    ``labels`` has the ``reports`` per airline and callsign.
     """
+    itself_or_all = F.explode(F.array("airline", F.lit(None)))
+    offered = labels.dropna(subset="airline").withColumn("choice", itself_or_all)
+    return (
+        join_null_safe(offered, _choices(views, "airline"), ["choice"])
+        .groupBy("view_id", "callsign")
+        .agg(F.sum("reports").alias("reports"))
+    )
+
+
+def _on_the_maps(state: DataFrame, views: DataFrame) -> DataFrame:
+    shown = _in_range(state.where(has_position()), views, "updated_at")
+    return shown.select("view_id", *REPORT_COLUMNS, "updated_at")
+
+
+def _in_range(rows: DataFrame, views: DataFrame, time: str) -> DataFrame:
+    """Each row once for every view whose range holds its ``time``."""
     days = F.sequence(period_number("time_from", DAY), period_number("time_to", DAY))
     view_days = views.where(F.col("time_from") <= F.col("time_to")).select(
         "view_id",
@@ -27,22 +88,21 @@ def saved_view_paths(logs: DataFrame, views: DataFrame) -> DataFrame:
         F.isnull("callsigns").alias("any_callsign"),
         F.explode(days).alias("day"),
     )
-    shown = materialize(
-        logs.dropna(subset=["airline", "callsign"])
-        .withColumn("day", period_number("created_at", DAY))
+    return (
+        rows.withColumn("day", period_number(time, DAY))
         .join(broadcast_if_small(view_days), "day")
-        .where(F.col("created_at").between(F.col("time_from"), F.col("time_to")))
-        .transform(_chosen, views, "airline")
-        .transform(_chosen, views, "callsign")
-        .select("view_id", *_POINT_COLUMNS)
+        .where(F.col(time).between(F.col("time_from"), F.col("time_to")))
     )
-    numbered = with_row_number(shown, ["view_id"], ["created_at", "id"], "point_no")
-    return numbered.select("view_id", "point_no", *_POINT_COLUMNS)
+
+
+def _choices(views: DataFrame, column: str) -> DataFrame:
+    """Each view's distinct listed values. A null ``choice`` stands for "All"."""
+    listed = F.array_distinct(F.array_compact(f"{column}s"))
+    choice = F.explode(F.coalesce(listed, F.array(F.lit(None).cast("string"))))
+    return broadcast_if_small(views.select("view_id", choice.alias("choice")))
 
 
 def _chosen(rows: DataFrame, views: DataFrame, column: str) -> DataFrame:
-    """Keep the rows whose view lists their value. On both sides a null choice stands for "All"."""
-    listed = F.coalesce(F.array_compact(f"{column}s"), F.array(F.lit(None).cast("string")))
-    choices = broadcast_if_small(views.select("view_id", F.explode(listed).alias("choice")))
+    """Keep the rows whose view lists their value or selects all."""
     asked = rows.withColumn("choice", F.when(~F.col(f"any_{column}"), F.col(column)))
-    return join_null_safe(asked, choices, ["view_id", "choice"], "left_semi")
+    return join_null_safe(asked, _choices(views, column), ["view_id", "choice"], "left_semi")

@@ -1,12 +1,15 @@
-"""Write the data of every dashboard panel for one moment."""
+"""Write the data of every dashboard panel for one moment, or for chosen views."""
 
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightpulse.analytics import dashboard
-from flightpulse.functions.times import HOUR
+from flightpulse.analytics import dashboard, saved_views
+from flightpulse.functions.times import HOUR, MINUTE, SECOND, floor_time, in_calendar, moment
 from flightpulse.session import run_side_by_side
 from flightpulse.settings import MAP_RANGE, PATH_RANGE
 from flightpulse.sources.dataset import load, load_history
@@ -44,7 +47,66 @@ def refresh_dashboard(
         "airlines": lambda: dashboard.airline_options(labels),
         "callsigns": lambda: dashboard.callsign_options(labels, airlines),
     }
+    return _write_panels(spark, folder, panels)
 
+
+def refresh_views(
+    views: DataFrame, data_dir: str, folder: str, grains: Sequence[timedelta] = (HOUR, MINUTE)
+) -> dict[str, Table]:
+    """Replace the tables below ``folder`` with every view's path, maps and callsign list.
+
+    The views share the table ``volume``, which has the history's rows per period at each of the
+    ``grains``. However many views and grains there are, the history is scanned once in full, and
+    once from the first view's start to the last one's end.
+    """
+    spark = views.sparkSession
+    names = ("flight_logs", "active_flights", "carrier_classes")
+    logs, state, classes = (load(spark, data_dir, name) for name in names)
+    first, last = views.agg(in_calendar(F.min("time_from")), in_calendar(F.max("time_to"))).first()
+    in_view = load_history(spark, data_dir, first or datetime.min, last or datetime.max)
+    common_grain = math.gcd(*(grain // SECOND for grain in grains)) * SECOND
+    volume, labels = dashboard.volume_and_labels(logs, common_grain)
+    volumes = [_coarsened(volume, grain) for grain in set(grains)]
+    panels = {
+        "flight_path": lambda: saved_views.path_points(in_view, views),
+        "velocity_map": lambda: saved_views.velocity_maps(state, views),
+        "airline_map": lambda: saved_views.airline_maps(state, classes, views),
+        "callsigns": lambda: saved_views.callsign_lists(labels, views),
+        "volume": lambda: reduce(DataFrame.unionByName, volumes),
+    }
+    return _write_panels(spark, folder, panels)
+
+
+def refresh_view(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    time_from: datetime,
+    time_to: datetime,
+    grain: timedelta = HOUR,
+    airlines: dashboard.Selection = None,
+    callsigns: dashboard.Selection = None,
+) -> dict[str, Table]:
+    """Like ``refresh_views``, for one view that has not been saved. Its ``view_id`` is 0."""
+    selection = (
+        F.lit(None if values is None else list(values)).cast("array<string>").alias(name)
+        for name, values in (("airlines", airlines), ("callsigns", callsigns))
+    )
+    bounds = moment(time_from).alias("time_from"), moment(time_to).alias("time_to")
+    view = spark.range(1).select(F.col("id").alias("view_id"), *bounds, *selection)
+    return refresh_views(view, data_dir, folder, [grain])
+
+
+def _coarsened(volume: DataFrame, grain: timedelta) -> DataFrame:
+    return volume.groupBy(
+        F.lit(grain // SECOND).cast("long").alias("grain_seconds"),
+        floor_time("hour_start", grain).alias("period_start"),
+    ).agg(F.sum("reports").alias("reports"))
+
+
+def _write_panels(
+    spark: SparkSession, folder: str, panels: dict[str, Callable[[], DataFrame]]
+) -> dict[str, Table]:
     def write(panel: str) -> Table:
         rows = panels[panel]()
         table = Table(spark, f"{folder}/{panel}", rows.schema.toNullable())

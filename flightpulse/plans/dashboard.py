@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightpulse.analytics import dashboard, saved_views
-from flightpulse.functions.times import HOUR
-from flightpulse.jobs.panels import refresh_dashboard
+from flightpulse.functions.times import HOUR, MINUTE, SECOND
+from flightpulse.jobs.panels import refresh_dashboard, refresh_views
 from flightpulse.plans.defaults import NOW, SELECTED_AIRLINES
 from flightpulse.session import new_work_folder
 from flightpulse.settings import MAP_RANGE, PATH_RANGE
@@ -101,3 +101,30 @@ def dashboard_refresh(
         for panel, table in tables.items()
     )
     return reduce(DataFrame.unionByName, counts)
+
+
+def dashboard_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every saved view's panels and the volume by hour and minute; count rows per label."""
+    views, folder = load(spark, data_dir, "dashboard_views"), new_work_folder(spark, "views")
+    tables = refresh_views(views, data_dir, folder, [HOUR, MINUTE])
+    is_hourly = F.col("grain_seconds") == HOUR // SECOND
+    volume = tables["volume"].read()
+    shared = volume.select(
+        F.lit(None).cast("long").alias("view_id"),
+        F.when(is_hourly, "volume_hour").otherwise("volume_minute").alias("panel"),
+        F.substring_index(F.col("period_start").cast("string"), ":", 2).alias("label"),
+        F.col("reports").alias("row_count"),
+    )
+    per_view = (
+        tables[panel]
+        .read()
+        .groupBy("view_id", F.lit(panel).alias("panel"), label.alias("label"))
+        .agg(rows.alias("row_count"))
+        for panel, label, rows in (
+            ("flight_path", F.col("airline"), F.count("*")),
+            ("callsigns", F.col("callsign"), F.sum("reports")),
+            ("velocity_map", F.lit(None).cast("string"), F.count("*")),
+            ("airline_map", F.col("carrier_class"), F.count("*")),
+        )
+    )
+    return reduce(DataFrame.unionByName, per_view, shared)
