@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.clocks import local_time_points
+from flightpulse.analytics.naming import callsign_donors
 from flightpulse.functions.geo import has_position
 from flightpulse.operators.airlines import with_airline
 from flightpulse.operators.joins import broadcast_if_small, join_null_safe
@@ -73,6 +74,27 @@ def relabel_airlines(history: Table, airline_codes: DataFrame) -> DataFrame:
     return changes.drop("created_at")
 
 
+def fill_callsigns(history: Table) -> DataFrame:
+    """Give unnamed reports their donor's callsign and airline, rewriting only their days.
+
+    Returns every row that had no callsign as it is now, with its ``outcome`` and ``donor_id`` (see
+    ``callsign_donors``). A filled row can be a donor in a later run.
+    """
+    everything = history.snapshot()
+    verdicts = materialize(callsign_donors(everything.read()))
+    filled = verdicts.where(F.isnotnull("donor"))
+    affected = everything.only(history.partitioning.partitions_of(filled))
+    if affected.folders:
+        labels = ("callsign", "airline")
+        given = filled.select("id", *(F.col("donor")[name].alias(f"new_{name}") for name in labels))
+        changes = {name: F.nvl2("new_callsign", f"new_{name}", name) for name in labels}
+        rows = affected.read().join(broadcast_if_small(given), "id", "left")
+        history.replace(affected, rows.withColumns(changes))
+    outcomes = verdicts.select("id", "outcome", F.col("donor.id").alias("donor_id"))
+    stored = history.read().select("id", "icao24", "created_at", "callsign", "airline")
+    return stored.join(broadcast_if_small(outcomes), "id")
+
+
 def correct_local_times(history: Table, offset: timedelta = LOCAL_TIME_OFFSET) -> DataFrame:
     """Move the reports that were stored in local time back to UTC, rewriting only their days.
 
