@@ -24,6 +24,7 @@ from flightpulse.functions.times import day_before
 from flightpulse.jobs import (
     compaction,
     end_to_end,
+    export,
     panels,
     quarantine,
     repair,
@@ -82,6 +83,13 @@ _PLAN_PARAMETERS = {
     "--day": {"type": iso_time, "help": "the day to forecast"},
 }
 
+_BOUNDS = {
+    "--time-from": {"type": iso_time, "required": True, "help": "the first moment to show"},
+    "--time-to": {"type": iso_time, "required": True, "help": "the last moment to show"},
+}
+
+_CONTROLS = {name: VIEW[name] for name in ("--grain", "--airlines", "--callsigns")}
+
 _NAMED_TABLES = {"--tables": {"nargs": "+", "help": "only these of the warehouse's tables"}}
 
 _OUTPUT = {"--output": {"help": "write the result to this new Parquet folder"}}
@@ -152,11 +160,19 @@ def screen(run: Run) -> None:
 def nightly(run: Run) -> None:
     """Summarise yesterday, and only then delete old history."""
     if run.database:
-        deleted = retention.nightly_database_maintenance(DatabaseTables(run.database), run.now)
+        per_day = retention.nightly_database_maintenance(run.database, run.now)
     else:
         per_day = retention.nightly_maintenance(run.warehouse.history, run.warehouse.daily, run.now)
-        deleted = sum(per_day.values())
-    print(f"deleted {deleted} reports")
+    print(f"deleted {sum(per_day.values())} reports")
+
+
+@command(WAREHOUSE, DATABASE, NOW)
+def export_history(run: Run) -> None:
+    """Archive a database's new history rows by day, and only then delete its old ones."""
+    if not run.database:
+        raise SystemExit("export-history needs --jdbc-url")
+    done = export.export_history(run.database, export.history_archive(run.warehouse), run.now)
+    print(f"exported {done.exported} reports and deleted {done.deleted}")
 
 
 @command(WAREHOUSE, NOW)
@@ -216,6 +232,14 @@ def relabel(run: Run) -> None:
     print(f"relabelled {changes.count()} reports")
 
 
+@command(WAREHOUSE)
+def fill_callsigns(run: Run) -> None:
+    """Give the reports without a callsign the callsign and airline of their flight."""
+    outcomes = repair.fill_callsigns(run.warehouse.history).groupBy("outcome").count()
+    for outcome, count in sorted(outcomes.collect()):
+        print(f"{outcome}: {count}")
+
+
 @command(WAREHOUSE)
 def correct_local_times(run: Run) -> None:
     """Move the reports that were stored in local time back to UTC."""
@@ -257,6 +281,20 @@ def dashboard(run: Run) -> None:
     panels.refresh_dashboard(run.spark, root, f"{root}/dashboard", run.now, **run.given(VIEW))
 
 
+@command(WAREHOUSE, LOOKUPS)
+def saved_views(run: Run) -> None:
+    """Write the panels of every saved view to the warehouse."""
+    root = run.warehouse.root
+    panels.refresh_views(run.lookup("dashboard_views"), root, f"{root}/saved_views")
+
+
+@command(WAREHOUSE, _BOUNDS, _CONTROLS)
+def view(run: Run) -> None:
+    """Write the panels for one time range, grain and selection to the warehouse."""
+    root = run.warehouse.root
+    panels.refresh_view(run.spark, root, f"{root}/view", **run.given(_BOUNDS | _CONTROLS))
+
+
 @command()
 def plans(_: Run) -> None:
     """List the plans that the query command runs."""
@@ -286,7 +324,7 @@ def _chosen_tables(run: Run) -> list[Table]:
     home = run.warehouse
     jobs = [job(home, *(None for _ in lookups)) for job, lookups in _STREAM_JOBS.values()]
     tables = [home.history, home.state, home.daily, home.hourly, snapshots.archive_table(home)]
-    tables += [table for job in jobs for table in job.tables()]
+    tables += [export.history_archive(home), *(table for job in jobs for table in job.tables())]
     by_name = {table.path.rpartition("/")[2]: table for table in tables}
     if unknown := set(run.options.tables or ()) - by_name.keys():
         raise SystemExit(f"no table {min(unknown)}; choose from {', '.join(by_name)}")

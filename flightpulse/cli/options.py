@@ -43,7 +43,7 @@ WAREHOUSE = {"folder": {"metavar": "WAREHOUSE", "help": "the folder of the jobs'
 TABLES = {"folder": {"metavar": "FOLDER", "help": "a warehouse or a folder of exported tables"}}
 NOW = {"--now": {"type": iso_time, "help": "run as of this time, in UTC unless it names a zone"}}
 POLLS = {"--polls": {"required": True, "help": "Parquet file or folder of archived snapshots"}}
-LOOKUPS = {"--lookups": {"help": "folder with the airline codes and boxes, if not the warehouse"}}
+LOOKUPS = {"--lookups": {"help": "folder with the codes, boxes and views, if not the warehouse"}}
 EVERY = {"--every": {"type": seconds, "help": "keep running, with a batch every so many seconds"}}
 VIEW = {
     "--airlines": {"nargs": "*", "help": "the selected airlines; name none for All"},
@@ -58,7 +58,7 @@ TOPIC = {
     "--messages": {"help": "the topic's Parquet file or folder, if not the warehouse's own"},
 }
 DATABASE = {
-    "--jdbc-url": {"help": "write to this database instead of Parquet"},
+    "--jdbc-url": {"help": "the database that keeps the tables instead of Parquet"},
     "--jdbc-properties": {"type": json_file, "help": "JSON file with the user and password"},
 }
 

@@ -13,7 +13,10 @@ from flightpulse.jobs.restore import scratch_copy
 from flightpulse.plans.defaults import DAILY_RUNS, NOW
 from flightpulse.plans.feed import home_box_reports
 from flightpulse.schemas import HISTORY
+from flightpulse.session import materialize
 from flightpulse.settings import STATE_LIFETIME
+from flightpulse.sources.database import Database
+from flightpulse.sources.database_tables import DAILY, DatabaseTables
 from flightpulse.sources.dataset import load, load_history
 from flightpulse.sources.partitioning import TimePartitioning
 from flightpulse.sources.topic import ARRIVAL_ORDER
@@ -86,18 +89,25 @@ def nightly_maintenance(spark: SparkSession, data_dir: str, now: datetime = NOW)
     """The daily table after last midnight's run, with each day's deleted and remaining rows."""
     warehouse = scratch_copy(spark, data_dir, "flight_logs", "daily_stats")
     deleted = retention.nightly_maintenance(warehouse.history, warehouse.daily, start_of_day(now))
-    left = (
-        warehouse.history.read()
-        .groupBy(utc_date("created_at").alias("summary_date"))
-        .agg(F.count("*").alias("rows_left"))
-    )
-    return (
-        warehouse.daily.read()
-        .drop("created_at")
-        .join(_per_day(spark, deleted).toDF("summary_date", "rows_deleted"), "summary_date", "left")
-        .join(left, "summary_date", "left")
-        .fillna(0, ["rows_deleted", "rows_left"])
-    )
+    daily = warehouse.daily.read().drop("created_at")
+    return _with_row_counts(daily, deleted, warehouse.history.read())
+
+
+def nightly_database_maintenance(
+    spark: SparkSession, data_dir: str, now: datetime = NOW
+) -> DataFrame:
+    """Last midnight's run on a copy in an embedded database, and that database's daily table.
+
+    Only this process sees that database, so this plan needs local mode. On a cluster, give the job
+    a database that the executors reach.
+    """
+    with Database.embedded(spark) as database:
+        tables = DatabaseTables(database)
+        tables.append_history(load(spark, data_dir, "flight_logs"), batch_key=0)
+        tables.upsert_days(load(spark, data_dir, "daily_stats"))
+        deleted = retention.nightly_database_maintenance(database, start_of_day(now))
+        history = tables.read_history(tables.history_ids())
+        return materialize(_with_row_counts(tables.read(DAILY), deleted, history))
 
 
 def log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +125,11 @@ def airline_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.relabel_airlines(history, load(spark, data_dir, "airline_codes"))
 
 
+def callsign_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give unnamed reports their flight's callsign and airline, and list each with its outcome."""
+    return repair.fill_callsigns(scratch_copy(spark, data_dir, "flight_logs").history)
+
+
 def local_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the reports that were stored in local time back into their flights, and list them."""
     return repair.correct_local_times(scratch_copy(spark, data_dir, "flight_logs").history)
@@ -128,6 +143,14 @@ def replay_missed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _per_day(spark: SparkSession, counts: dict[date, int]) -> DataFrame:
-    days, numbers = pa.array(counts.keys(), pa.date32()), pa.array(counts.values(), pa.int64())
-    return spark.createDataFrame(pa.table({"day": days, "count": numbers}))
+def _with_row_counts(daily: DataFrame, deleted: dict[date, int], history: DataFrame) -> DataFrame:
+    days, numbers = pa.array(deleted.keys(), pa.date32()), pa.array(deleted.values(), pa.int64())
+    gone = pa.table({"summary_date": days, "rows_deleted": numbers})
+    left = history.groupBy(utc_date("created_at").alias("summary_date")).agg(
+        F.count("*").alias("rows_left")
+    )
+    return (
+        daily.join(daily.sparkSession.createDataFrame(gone), "summary_date", "left")
+        .join(left, "summary_date", "left")
+        .fillna(0, ["rows_deleted", "rows_left"])
+    )

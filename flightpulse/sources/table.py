@@ -141,9 +141,12 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this stream batch has been committed before."""
-        if batch is None:
-            return False
-        return batch.number <= self._last_commit().batches.get(batch.stream, -1)
+        last = self.last_batch(batch.stream) if batch else None
+        return last is not None and batch.number <= last
+
+    def last_batch(self, stream: str) -> int | None:
+        """The number of the stream's last committed batch, if it has one."""
+        return self._last_commit().batches.get(stream)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number, which is 0 for a batch that is already in."""

@@ -7,6 +7,7 @@ from flightpulse.cli.main import main
 from flightpulse.plans import sql
 from flightpulse.plans.catalog import PLANS
 from flightpulse.sources.database import Database
+from flightpulse.sources.database_tables import DatabaseTables
 from flightpulse.streaming.traffic import BoxTraffic
 from tests.compare import assert_same_result, assert_same_rows, run_sql
 from tests.frames import ago, history_rows, messages
@@ -76,6 +77,7 @@ def test_upkeep_reports_what_it_did(run, warehouse, awkward_dir, topic, lookups,
     assert run("compact") != run("compact") == "0 fewer files"
     assert run("remove-copies") != run("remove-copies") == "removed 0 copies"
     assert run("nightly", AT_NINE) != run("delete-old", AT_NINE) == "deleted 0 reports"
+    assert "filled: " in run("fill-callsigns")
     assert run("correct-local-times").startswith("moved")
     assert "malformed: " in run("screen", topic)
     assert run("unused-folders") == ""
@@ -142,3 +144,41 @@ def test_the_tables_can_live_in_a_database(spark, run, topic, expected):
 
         assert stored == expected("home_box_reports").num_rows
         assert printed == f"deleted {stored - database.count('flight_logs')} reports"
+
+
+def test_a_view_shows_its_range_and_selection_and_replaces_the_last_one(spark, run, warehouse):
+    def panel(name, schema):
+        return warehouse.table(f"view/{name}", schema).read()
+
+    own = {"icao24": "b2", "airline": "Korean Air", "callsign": "KAL1"}
+    rows = [own | ago(hours=1), own | ago(hours=11), own | {"callsign": None}, {"airline": "Z"}]
+    warehouse.history.append(history_rows(spark, rows))
+    run("rebuild-state", AT_NINE)
+    ten_hours = ["--time-from=2025-11-02T23:00", "--time-to=2025-11-03T09:00"]
+    run("view", *ten_hours)
+    assert_same_rows(panel("flight_path", "id bigint"), [(0,), (3,)])
+
+    run("view", *ten_hours, "--grain=1d", "--airlines", "Korean Air", "Korean Air")
+    assert_same_rows(panel("flight_path", "id bigint"), [(0,)])
+    assert_same_rows(panel("callsigns", "callsign string, reports long"), [("KAL1", 2), (None, 1)])
+    assert_same_rows(panel("volume", "grain_seconds long, reports long"), [(86400, 1), (86400, 3)])
+    assert_same_rows(
+        panel("airline_map", "frame string, carrier_class string"),
+        [(frame, label) for frame in "AB" for label in ("Korean FCO", "Z")],
+    )
+
+
+def test_the_saved_views_are_written_from_a_warehouse(run, warehouse, awkward_dir, expected):
+    run("import-tables", f"--export={awkward_dir}")
+    run("saved-views", f"--lookups={awkward_dir}")
+    points = warehouse.table("saved_views/flight_path", "view_id bigint, id bigint").read()
+    assert_same_result(points, expected("saved_view_paths").select(["view_id", "id"]))
+
+
+def test_the_export_needs_a_database_and_reports_what_it_did(spark, run):
+    with pytest.raises(SystemExit, match="needs --jdbc-url"):
+        run("export-history")
+    with Database.embedded(spark) as database:
+        DatabaseTables(database).append_history(history_rows(spark, [ago(days=4), {}]), 1)
+        answer = run("export-history", f"--jdbc-url={database.url}", AT_NINE)
+    assert answer == "exported 2 reports and deleted 1"
