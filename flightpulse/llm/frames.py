@@ -53,7 +53,7 @@ def _weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
 
 
-def _recut(batches: Iterator[pa.Array], batch_bytes: int) -> Iterator[pa.Array]:
+def recut(batches: Iterator[pa.Array], batch_bytes: int) -> Iterator[pa.Array]:
     """The same texts in ``text_slices``, whether they arrive in larger batches or smaller ones."""
     waiting, weight = [], 0
     for texts in batches:
@@ -84,7 +84,7 @@ def with_text_results(
 
     @F.arrow_udf(schema)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _recut(batches, batch_bytes):
+        for texts in recut(batches, batch_bytes):
             results = pa.StructArray.from_arrays(compute(texts), schema.names).cast(arrow_type)
             yield from (results[part] for part in text_slices(texts))
 

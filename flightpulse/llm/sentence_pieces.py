@@ -1,13 +1,18 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
 If no piece of a model runs from a word into the white-space marker after it, a text can be cut
-there, and its ids are those of its chunks in order. Each task segments every distinct chunk of its
-partition once and joins the ids back by position. The table is the task's own because shuffling a
-word costs more than segmenting it again in another task, and because no frequent word can then
-crowd a task.
+there, and its ids are those of its chunks in order.
+
+1. The distinct chunks of the whole corpus are counted, and each one that recurs is segmented once.
+2. That table goes to the tasks, which join its ids back by position. No text is shuffled, and no
+   frequent word can crowd a task.
+
+The table is bounded and prefers the commonest chunks. A task adds those that it lacks as it meets
+them, since shuffling a rare word costs more than segmenting it.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +23,31 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flightpulse.llm.arrays import Ragged, from_binary
-from flightpulse.llm.frames import BATCH_BYTES, all_but, with_text_results
+from flightpulse.llm.frames import (
+    BATCH_BYTES,
+    all_but,
+    prefer_small_batches,
+    recut,
+    scratch_folder,
+    stored,
+    valid_text,
+    with_text_results,
+)
 from flightpulse.llm.words import SPACE, Words, distinct_words
 
 MARKER = "▁"
 
-# A table that outgrows this is started afresh, which costs time but changes no result.
-TABLE_BYTES = 32 * 2**20
+# The most that the corpus's table takes, and again the most that a task adds to it. A smaller
+# table costs time but changes no result.
+TABLE_BYTES = 16 * 2**20
+
+# The table is searched once per batch, so larger batches save work.
+_BATCH_BYTES = 2 * BATCH_BYTES
 
 _CHUNKS_PER_CALL = 20_000
 
+_TABLE = pa.schema({"chunk": pa.large_binary(), "ids": pa.list_(pa.int32())})
+
 # Repeated spaces, capitals, a tab and compatibility characters: what normalising models change.
 _PROBE = "  A\tb  ﬁＡ "
 
@@ -45,40 +65,109 @@ def ordinary_pieces(model: SentencePieceProcessor) -> list[str]:
 
 
 class ChunkTable:
-    """The ids of the chunks that a task has met so far."""
-
-    def __init__(self, model: SentencePieceProcessor, max_bytes: int = TABLE_BYTES):
-        if any(MARKER in piece.lstrip(MARKER) for piece in ordinary_pieces(model)):
-            raise ValueError("the model has pieces that cross white space")
-        if model.normalize(_PROBE) != MARKER + _PROBE.replace(" ", MARKER):
-            raise ValueError("the model must add a leading marker and keep the text as it is")
+    """The ids of the ``shared`` chunks, and of the others that a task has met so far."""
+
+    def __init__(
+        self,
+        model: SentencePieceProcessor,
+        max_bytes: int = TABLE_BYTES,
+        shared: pa.Table = _TABLE.empty_table(),
+    ):
+        _require_separable(model)
         self._model, self._max_bytes = model, max_bytes
-        self._clear()
-
-    def _clear(self) -> None:
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._shared = self._table = shared.cast(_TABLE).combine_chunks()
 
     def encode(self, batch: pa.Array) -> Ragged:
-        texts = from_binary(batch)
-        distinct, chunks = distinct_words(texts, _find_chunks(texts))
+        distinct, chunks = _distinct_chunks(batch)
         ids = self._ids_of(distinct).take(chunks.values)
         return Ragged(ids.flatten().to_numpy(), ids.offsets.to_numpy()[chunks.offsets])
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
-            self._clear()
-        rows = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        if self._table.nbytes - self._shared.nbytes > self._max_bytes:
+            self._table = self._shared
+        # The batch is the smaller side, and so the one to hash.
+        places = pc.index_in(self._table["chunk"], distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
-        parts = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._segment, parts)])
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        return self._ids.take(rows)
-
-    def _segment(self, chunks: pa.Array) -> pa.Array:
-        spellings = chunks.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        return pa.array(self._model.encode(spellings, num_threads=1), self._ids.type)
+        rows[rows < 0] = len(self._table) + np.arange(len(new))
+        added = pa.table([new, _segment(self._model, new)], schema=_TABLE)
+        self._table = pa.concat_tables([self._table, added]).combine_chunks()
+        return self._table["ids"].take(rows).combine_chunks()
+
+
+def _require_separable(model: SentencePieceProcessor) -> None:
+    if any(MARKER in piece.lstrip(MARKER) for piece in ordinary_pieces(model)):
+        raise ValueError("the model has pieces that cross white space")
+    if model.normalize(_PROBE) != MARKER + _PROBE.replace(" ", MARKER):
+        raise ValueError("the model must add a leading marker and keep the text as it is")
+
+
+def _segment(model: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
+    spellings, data_type = chunks.cast(pa.large_string()), _TABLE.field("ids").type
+    parts = (
+        spellings[at : at + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for at in range(0, len(chunks), _CHUNKS_PER_CALL)
+    )
+    ids = [pa.array(model.encode(part, num_threads=1), data_type) for part in parts]
+    return pa.chunked_array(ids, data_type).combine_chunks()
+
+
+def recurring_chunks(
+    docs: DataFrame, model: SentencePieceProcessor, max_bytes: int = TABLE_BYTES
+) -> pa.Table:
+    """Each ``chunk`` that occurs more than once, with its ``ids``: the commonest that fit."""
+    _require_separable(model)
+    prefer_small_batches(docs.sparkSession)
+    counts = (
+        docs.select(valid_text().alias("text"))
+        .mapInArrow(_count_chunks, "chunk binary, count long")
+        .groupBy("chunk")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > 1)
+        # Counts are graded, so that the table's size is known from at most 256 totals.
+        .select("chunk", F.floor(4 * F.log2("count")).alias("grade"))
+    )
+
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunks in batches:
+            yield _segment(model, chunks)
+
+    # A chunk takes its bytes and two offsets, and at most an id for each byte and for its marker.
+    most_bytes = 5 * F.octet_length("chunk").cast("long") + 16
+    with scratch_folder(docs.sparkSession, "chunk-table") as folder:
+        graded = stored(counts, "chunks", folder)
+        sizes = sorted(graded.groupBy("grade").agg(F.sum(most_bytes)).collect(), reverse=True)
+        totals = accumulate(size for _, size in sizes)
+        fitting = [grade for (grade, _), total in zip(sizes, totals) if total <= max_bytes]
+        chosen = graded.where(F.col("grade").isin(fitting))
+        return chosen.select("chunk", ids_of("chunk").alias("ids")).toArrow()
+
+
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts, each added up over as many batches as ``TABLE_BYTES`` hold."""
+
+    def added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_chunk = pa.concat_tables(parts).group_by("chunk", use_threads=False)
+        sums = by_chunk.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        return sums.to_batches(_CHUNKS_PER_CALL)
+
+    waiting = []
+    for texts in recut((batch["text"] for batch in batches), _BATCH_BYTES):
+        distinct, chunks = _distinct_chunks(texts)
+        counts = np.bincount(chunks.values, minlength=len(distinct))
+        waiting.append(pa.table({"chunk": distinct.cast(pa.binary()), "count": counts}))
+        if sum(part.nbytes for part in waiting) > TABLE_BYTES:
+            yield from added_up(waiting)
+            waiting = []
+    if waiting:
+        yield from added_up(waiting)
+
+
+def _distinct_chunks(batch: pa.Array) -> tuple[pa.Array, Ragged]:
+    texts = from_binary(batch)
+    return distinct_words(texts, _find_chunks(texts))
 
 
 def _find_chunks(texts: Ragged) -> Words:
@@ -119,18 +208,20 @@ def encode(
     add_start: bool = False,
     add_end: bool = True,
     round_trip: bool = False,
+    table_bytes: int = TABLE_BYTES,
 ) -> DataFrame:
     """Add ``ids``, exactly as the sentencepiece library encodes the whole text, however long.
 
     With ``round_trip``, the same pass also adds ``decoded``, the text that the ids decode to. A
     null text is encoded as an empty one, which has only the start and end ids that are asked for.
-    A model that normalises text, or whose pieces cross white space, is refused.
+    A model that normalises text, or whose pieces cross white space, is refused. The texts are
+    read twice, first for the ``recurring_chunks``, of which ``table_bytes`` go to every task.
 
     Repeated rows are encoded each, an empty table gives no rows, and other columns, null or not,
     are passed on unless a result has their name.
     """
     model = load_model(model_path)
-    table = ChunkTable(model)
+    table = ChunkTable(model, table_bytes, recurring_chunks(docs, model, table_bytes))
 
     def encoded(texts: pa.Array) -> tuple:
         ids = table.encode(texts)
@@ -142,8 +233,7 @@ def encode(
         return (lists, _decoded(model, lists)) if round_trip else (lists,)
 
     fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    # The table is searched once per batch, so larger batches save work.
-    return with_text_results(docs, fields, encoded, batch_bytes=2 * BATCH_BYTES)
+    return with_text_results(docs, fields, encoded, batch_bytes=_BATCH_BYTES)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from flightpulse.llm import queries
-from flightpulse.llm.sentence_pieces import ChunkTable, decode, encode, load_model
+from flightpulse.llm.sentence_pieces import ChunkTable, decode, encode, load_model, recurring_chunks
 from tests.frames import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -35,6 +35,30 @@ def test_a_chunk_is_segmented_once_over_all_batches(model):
     assert segmented == ["to", "be", "or", "not", " be"]
 
 
+def test_the_corpus_table_holds_each_recurring_chunk_once_and_tasks_add_the_rest(spark, model):
+    docs = documents(spark, ["to be or", "not to", "be to", None, ""]).repartition(5)
+    shared = recurring_chunks(docs, model)
+    expected = [{"chunk": word.encode(), "ids": model.encode(word)} for word in ("be", "to")]
+    assert shared.sort_by("chunk").to_pylist() == expected
+    assert recurring_chunks(docs, model, max_bytes=40).to_pylist() == expected[1:]
+
+    table, watched = ChunkTable(model, 0, shared), mock.Mock(wraps=model)
+    with mock.patch.object(table, "_model", watched):
+        for text in ("to be or", "not to be"):
+            assert table.encode(pa.array([text])).values.tolist() == model.encode(text)
+    assert [call.args[0] for call in watched.encode.call_args_list] == [["or"], ["not"]]
+
+
+@pytest.mark.parametrize("table_bytes", [0, 2000])
+def test_the_bound_of_the_table_changes_no_result(spark, model, model_path, table_bytes):
+    texts = [prose(seed, 300) for seed in range(20)]
+    docs = documents(spark, texts)
+    assert recurring_chunks(docs, model, table_bytes).nbytes <= table_bytes
+    assert by_id(encode(docs, model_path, table_bytes=table_bytes), "ids") == model.encode(
+        texts, add_eos=True
+    )
+
+
 def test_a_model_that_cannot_be_cut_at_white_space_is_refused(model):
     with mock.patch.object(model, "id_to_piece", lambda _: "of▁the"):
         with pytest.raises(ValueError, match="cross white space"):
