@@ -155,7 +155,10 @@ def _by_content(fragments: pa.Array) -> tuple[pa.Array, Ragged]:
 
 
 def _repeated_ranges(fragments: DataFrame, window: int) -> DataFrame:
-    """For each key, the byte ``ranges`` that repeated windows cover. They may overlap."""
+    """For each key, the byte ``ranges`` that repeated windows cover. They may overlap.
+
+    Repeated rows share a key and report the same ranges, so only distinct ones are gathered.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in whole_groups(batches, "group", _MERGE_FRAGMENTS):
@@ -170,7 +173,7 @@ def _repeated_ranges(fragments: DataFrame, window: int) -> DataFrame:
         found.withColumn("is_repeated", is_settled | (parts > 1))
         .where("is_repeated")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("doc_id", "start", "end")).alias("ranges"))
+        .agg(F.collect_set(F.struct("doc_id", "start", "end")).alias("ranges"))
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightpulse.llm import bwt, queries
+from flightpulse.llm import bwt, queries, repeats
 from flightpulse.llm.arrays import from_binary
 from flightpulse.llm.fragments import find_fragments
 from flightpulse.llm.repeats import remove_repeats
@@ -127,6 +127,19 @@ def test_repeated_rows_are_copies_and_shared_or_null_ids_are_told_apart(spark):
     assert_same_rows(remove_repeats(with_ids(spark, rows)).select("doc_id", "kept"), kept)
 
 
+def test_the_ranges_of_a_row_do_not_grow_with_its_repeats(spark, monkeypatch):
+    gathered, gather = [], repeats._repeated_ranges
+
+    def watched(*arguments):
+        gathered.append(gather(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(repeats, "_repeated_ranges", watched)
+    result = remove_repeats(with_ids(spark, [(None, prose(0, 60))] * 3000))
+    assert_same_rows(result.groupBy("kept").count(), [(b"", 3000)])
+    assert len(gathered[0].first().ranges) < len(prose(0, 60))
+
+
 def test_the_sample_equals_brute_force(spark, small_dir):
     result = queries.repeated_passages(spark, small_dir)
     texts = by_id(queries.read_table(spark, small_dir, "documents"), "text")
