@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from flightpulse.llm.arrays import changes, offsets_of
 from flightpulse.llm.frames import all_but, stored, valid_text, with_text_results
 from flightpulse.llm.words import PUNCTUATION, WHITE_SPACE, normalised
-from flightpulse.operators.joins import broadcast_if_small
 
 ERROR_RATE = 0.1
 MIN_ITEM_CHARS = 30
@@ -161,30 +160,47 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _leaks_by_document(
+def _with_leaks(
     docs: DataFrame,
+    row: Column,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_item_chars: int = MIN_ITEM_CHARS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
+    """Each document's ``row`` and ``leaks``.
+
+    One block of the benchmark is searched as the rows pass by. Only what further blocks find has to
+    be joined back to them.
+    """
     if not 0 <= error_rate < 1 or min_item_chars < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_item_chars positive")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
 
-    def search_block(block: int) -> DataFrame:
+    def searched(rows: DataFrame, block: int) -> DataFrame:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
         plain = zip(table["item_id"].to_pylist(), _plain(table["text"].combine_chunks()))
         index = PieceIndex([item for item in plain if len(item[1]) >= min_item_chars], error_rate)
         return with_text_results(
-            docs.select(_identity().alias("document"), "text"),
+            rows,
             "leaks array<struct<item_id long, distance int>>",
             lambda texts: (pa.array(index.search(_plain(texts)), pa.list_(_MATCH)),),
-        ).select("document", F.explode("leaks").alias("leak"))
+        )
 
-    leaks = reduce(DataFrame.union, map(search_block, range(blocks)))
-    return leaks.groupBy("document").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    texts = docs.select(_identity().alias("document"), row.alias("row"), "text")
+    found, leaks = searched(texts, 0), F.col("leaks")
+    if blocks > 1:
+        further = (
+            reduce(DataFrame.union, (searched(texts, block) for block in range(1, blocks)))
+            .select("document", F.explode("leaks").alias("leak"))
+            .groupBy("document")
+            .agg(F.collect_set("leak").alias("further"))
+        )
+        # Once stored, their size is known, and Spark shuffles the texts only if it has to.
+        found = found.drop("text").join(stored(further, "leaks"), "document", "left")
+        leaks = F.concat(leaks, F.coalesce("further", F.array()))
+    return found.select("row", F.sort_array(F.array_distinct(leaks)).alias("leaks"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -200,22 +216,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     or shared id, are each judged on their own text. An empty table gives no rows and an empty
     benchmark no leaks. Other columns are passed on unless a result has their name.
     """
-    leaks = _leaks_by_document(docs, benchmark, **settings)
     others = F.struct(*all_but(docs, "contaminated", "leaks"))
-    return (
-        docs.select(_identity().alias("document"), others.alias("row"))
-        .join(leaks, "document", "left")
-        .select(
-            "row.*",
-            F.col("leaks").isNotNull().alias("contaminated"),
-            F.coalesce("leaks", F.array()).alias("leaks"),
-        )
-    )
+    found = _with_leaks(docs, others, benchmark, **settings)
+    return found.select("row.*", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows that ``find_leaks`` calls clean. Texts are shuffled only if very many are not."""
-    leaking = _leaks_by_document(docs, benchmark, **settings).select("document.*")
-    leaking = broadcast_if_small(stored(leaking, "leaking-documents"))
-    same_id = docs["doc_id"].eqNullSafe(leaking["id"])
-    return docs.join(leaking, same_id & (F.xxhash64(docs["text"]) == leaking["text_hash"]), "anti")
+    """The rows that ``find_leaks`` calls clean, with all their columns."""
+    found = _with_leaks(docs, F.struct(*all_but(docs)), benchmark, **settings)
+    return found.where(F.size("leaks") == 0).select("row.*")

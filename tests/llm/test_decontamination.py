@@ -4,7 +4,7 @@ import pytest
 
 from flightpulse.llm import queries
 from flightpulse.llm.decontamination import PieceIndex, drop_leaks, find_leaks
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_text
 from tests.frames import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_ids
 
@@ -77,11 +77,21 @@ def test_an_empty_benchmark_finds_nothing(spark):
     assert drop_leaks(documents(spark, [ITEM]), benchmark(spark, [])).count() == 1
 
 
-def test_rows_with_shared_or_null_ids_are_judged_on_their_own_text(spark):
+@pytest.mark.parametrize("operator", [find_leaks, drop_leaks])
+def test_one_block_takes_one_search_and_no_shuffle(spark, operator):
+    result = operator(documents(spark, [ITEM]), benchmark(spark, [(0, ITEM)]))
+    steps = plan_text(result).partition("\n\n")[0]
+    assert steps.count("ArrowEvalPython") == 1
+    assert "Exchange" not in steps
+
+
+@pytest.mark.parametrize("block_chars", [20, 10**6])
+def test_rows_with_shared_or_null_ids_are_judged_on_their_own_text(spark, block_chars):
     clean = [(1, "clean"), (1, "clean"), (None, "clean"), (2, None)]
     docs = with_ids(spark, [*clean, (1, ITEM), (None, ITEM)])
-    assert_same_rows(drop_leaks(docs, benchmark(spark, [(0, ITEM)])), clean)
-    flagged = find_leaks(docs, benchmark(spark, [(0, ITEM)])).where("contaminated")
+    items = benchmark(spark, [(0, ITEM)])
+    assert_same_rows(drop_leaks(docs, items, block_chars=block_chars), clean)
+    flagged = find_leaks(docs, items, block_chars=block_chars).where("contaminated")
     assert_same_rows(flagged.select("doc_id", "text"), [(1, ITEM), (None, ITEM)])
 
 
