@@ -298,8 +298,9 @@ def view(run: Run) -> None:
 @command()
 def plans(_: Run) -> None:
     """List the plans that the query command runs."""
+    width = max(map(len, PLANS))
     for name, plan in PLANS.items():
-        print(f"{name:26}{summary(plan)}")
+        print(f"{name:{width}}  {summary(plan)}")
 
 
 @command({"plan": {"choices": PLANS, "metavar": "PLAN"}}, TABLES, _PLAN_PARAMETERS, _OUTPUT)
