@@ -18,18 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightpulse.analytics.addresses import CONFLICT_SPREAD, conflicting_moments, position_spread
-from flightpulse.functions.columns import counting, evaluated_once
+from flightpulse.analytics.hops import best_hops, reach_km
 from flightpulse.functions.geo import earth_centred
 from flightpulse.functions.measures import believable_readings
 from flightpulse.functions.text import null_if_empty, strip
 from flightpulse.functions.times import EPOCH, moment, period_number, seconds_between
 from flightpulse.operators.components import with_component
 from flightpulse.operators.joins import broadcast_if_small
-from flightpulse.operators.keyed import first_per_key, latest_per_key
-from flightpulse.operators.neighbours import candidates_within_reach
+from flightpulse.operators.keyed import latest_per_key
 from flightpulse.operators.tracks import SLICE_LENGTH, located_reports
 from flightpulse.session import materialize
-from flightpulse.settings import LEG_GAP, MAX_GROUND_SPEED
+from flightpulse.settings import LEG_GAP
 
 # A callsign's track survives a silence this long if the aircraft can have covered the distance.
 NAMED_GAP = timedelta(hours=1)
@@ -37,20 +36,6 @@ NAMED_GAP = timedelta(hours=1)
 # How far in time each search looks.
 SEARCH_STEPS = (timedelta(minutes=1), timedelta(minutes=4), LEG_GAP)
 
-# A search along a course has this many slots of time. It looks this share of the way flown aside.
-_SLOTS = 6
-_BEAM_SHARE = 0.2
-
-# How far a hop may deviate from steady flight for one unit of misfit, and the misfit allowed.
-_POSITION_NOISE_KM = 0.3
-_SPEED_NOISE_SHARE = 0.1
-_COURSE_NOISE_SHARE = 0.15
-_VELOCITY_NOISE = 10.0
-_USUAL_ACCELERATION = 0.3
-_ALTITUDE_NOISE_M = 100.0
-_USUAL_CLIMB_RATE = 8.0
-_MAX_MISFIT = 3.0
-
 _FIX = ["created_at", "icao24", "lat", "lon"]
 _END = ["fix", "forward"]
 _AXES = ("x", "y", "z")
@@ -94,7 +79,7 @@ def _hop(start: Column, end: Column) -> tuple[Column, Column, Column]:
     """The seconds and kilometres between two places, and whether an aircraft can cover them."""
     seconds = F.abs(end.second - start.second)
     km = _length(*(end[axis] - start[axis] for axis in _AXES))
-    return seconds, km, km <= seconds * (MAX_GROUND_SPEED / 1000) + _POSITION_NOISE_KM
+    return seconds, km, km <= reach_km(seconds)
 
 
 def _with_named_track(fixes: DataFrame) -> DataFrame:
@@ -151,15 +136,15 @@ def _place_loose_fixes(fixes: DataFrame) -> DataFrame:
 
 def _with_track_neighbours(fixes: DataFrame) -> DataFrame:
     """The loose fixes, and one fix per named track and time with the places before and after."""
-    fixes = fixes.withColumn("place", _place())
-    track_slice = Window.partitionBy("track_id", period_number("created_at", SLICE_LENGTH))
-    in_order = track_slice.orderBy("created_at")
+    in_order = Window.partitionBy("track_id", "slice").orderBy("created_at")
+    loose = fixes.where(F.isnull("track_id")).withColumn("place", _place())
     return (
         latest_per_key(fixes.dropna(subset="track_id"), ["track_id", "created_at"], ["fix"])
+        .withColumns({"place": _place(), "slice": period_number("created_at", SLICE_LENGTH)})
         .withColumn("before", F.lag("place").over(in_order))
         .withColumn("after", F.lead("place").over(in_order))
-        .unionByName(fixes.where(F.isnull("track_id")), allowMissingColumns=True)
-        .drop("created_at", "lat", "lon")
+        .unionByName(loose, allowMissingColumns=True)
+        .drop("created_at", "lat", "lon", "slice")
     )
 
 
@@ -176,11 +161,8 @@ def _links(fixes: DataFrame) -> DataFrame:
     picks = []
     for reach in SEARCH_STEPS:
         limit = reach.total_seconds()
-        ends = materialize(_with_course(ends, fixes, picks))
-        blind = ends.where(F.isnull("on_course"))
-        pairs = _all_around(blind, limit).union(_along_courses(ends, limit))
-        best = first_per_key(_plausible_hops(pairs, limit), _END, ["cost", "partner"], 1, "rank")
-        picks.append(materialize(best.select(*_END, "partner", "home")))
+        ends = materialize(_with_course(ends, picks)) if picks else _with_course(ends, picks)
+        picks.append(materialize(best_hops(ends, limit)))
         ends = ends.where(F.col("room") > limit).join(picks[-1], _END, "left_anti")
     return _accepted(picks)
 
@@ -194,103 +176,11 @@ def _accepted(picks: list[DataFrame]) -> DataFrame:
     )
 
 
-def _with_course(ends: DataFrame, fixes: DataFrame, picks: list[DataFrame]) -> DataFrame:
+def _with_course(ends: DataFrame, picks: list[DataFrame]) -> DataFrame:
     """A loose end takes its course from its fix's other link. An impossible course is none."""
     if picks:
-        partners = fixes.select(F.col("fix").alias("partner"), F.col("place").alias("behind"))
-        links = _accepted(picks).join(partners, "partner").withColumn("forward", ~F.col("forward"))
-        ends = ends.join(links.select(*_END, "behind"), _END, "left")
+        links = _accepted(picks).withColumn("forward", ~F.col("forward"))
+        ends = ends.join(links.select(*_END, F.col("partner_place").alias("behind")), _END, "left")
         ends = ends.withColumn("on_course", F.coalesce("on_course", "behind")).drop("behind")
     _, _, can_be_flown = _hop(F.col("place"), F.col("on_course"))
     return ends.withColumn("on_course", F.when(can_be_flown, F.col("on_course")))
-
-
-def _all_around(ends: DataFrame, limit: float) -> DataFrame:
-    """Each loose end, as ``a``, with the ends ``b`` that face it and may be within its reach."""
-    forward = F.col("forward")
-    # Ends that face each other within the limit are half of it apart at most, once both lean in.
-    leaning = F.col("place.second") + F.when(forward, limit / 4).otherwise(-limit / 4)
-    reach_km = limit * MAX_GROUND_SPEED / 1000 + _POSITION_NOISE_KM
-    return candidates_within_reach(
-        ends.where(F.isnull("track_id")).withColumn("side", forward),
-        ends.withColumn("side", ~forward),
-        ["icao24", "side"],
-        [(leaning, limit / 2), *((F.col("place")[axis], reach_km) for axis in _AXES)],
-        cell_reaches=2,
-    ).select(*(F.col(end).dropFields("side").alias(end) for end in ("a", "b")))
-
-
-def _along_courses(ends: DataFrame, limit: float) -> DataFrame:
-    """Like ``_all_around``, for pairs of which one lies near where the other's course leads."""
-    place, course, forward = F.col("place"), F.col("on_course"), F.col("forward")
-    slot_seconds = limit / _SLOTS
-    cell_km = 2 * slot_seconds * MAX_GROUND_SPEED / 1000
-    horizon = place.second + F.when(forward, 1).otherwise(-1) * F.least("room", F.lit(limit))
-    slots = (F.floor(end(place.second, horizon) / slot_seconds) for end in (F.least, F.greatest))
-    ahead = (F.col("slot") + 0.5) * slot_seconds - place.second
-    seconds, km, _ = _hop(place, course)
-    aside = _BEAM_SHARE * km / seconds * (F.abs(ahead) + slot_seconds / 2) + _POSITION_NOISE_KM
-
-    whole, is_loose = F.struct(*ends.columns), F.isnull("track_id")
-    slot = F.floor(place.second / slot_seconds)
-    own_slot = {"side": ~forward, "is_loose": is_loose, "slot": slot}
-    own_cell = {axis: F.floor(place[axis] / cell_km) for axis in _AXES}
-    when, where = ["icao24", *own_slot], ["icao24", *own_slot, *own_cell]
-    targets = ends.withColumns(own_slot | own_cell).select(*where, whole.alias("target"))
-
-    # Named ends look for loose ones alone, and only in the slots that have any.
-    sought = F.when(is_loose, F.lit([True, False])).otherwise(F.lit([True]))
-    beams = (
-        ends.where(course.isNotNull())
-        .withColumn("side", forward)
-        .withColumn("is_loose", F.explode(sought))
-        .withColumn("slot", F.explode(F.sequence(*slots)))
-        .join(broadcast_if_small(targets.select(*when).distinct()), when, "left_semi")
-    )
-    for axis in _AXES:
-        pace = (course[axis] - place[axis]) / (course.second - place.second)
-        centre, margin = place[axis] + pace * ahead, F.abs(pace) * slot_seconds / 2 + aside
-        crossed = counting(*(F.floor((centre + sign * margin) / cell_km) for sign in (-1, 1)))
-        beams = beams.withColumn(axis, F.explode(crossed))
-    both_ways = F.stack(F.lit(2), "caster", "target", "target", "caster").alias("a", "b")
-    met = beams.select(*where, whole.alias("caster")).join(targets, where)
-    return met.select(both_ways).where(F.isnull("a.track_id"))
-
-
-def _plausible_hops(pairs: DataFrame, limit: float) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    seconds, km, can_be_flown = _hop(a.place, b.place)
-    is_ahead = (a.forward == (b.place.second > a.place.second)) & (seconds > 0)
-    labels_agree = F.coalesce(a.label == b.label, F.lit(True))
-    home = F.struct("cost", "b.track_id", "b.label", "b.room")
-    return (
-        pairs.where(can_be_flown & is_ahead & (seconds <= limit) & (seconds < b.room))
-        .where(labels_agree)
-        .withColumns({"seconds": seconds, "km": km})
-        .withColumn("misfit", evaluated_once(_misfit()))
-        .where(F.col("misfit") <= _MAX_MISFIT)
-        # The longer the hop, the more room there is for a stranger to fit by chance.
-        .withColumn("cost", F.col("misfit") + 3 * F.log("seconds"))
-        .withColumn("home", F.when(b.track_id.isNotNull(), home))
-        .select("a.fix", "a.forward", b.fix.alias("partner"), "cost", "home")
-    )
-
-
-def _misfit() -> Column:
-    """How unlike steady flight a hop is. A comparison that lacks a reading counts as middling."""
-    a, b, seconds, km = map(F.col, ("a", "b", "seconds", "km"))
-    expected_km = F.coalesce((a.velocity + b.velocity) / 2, a.velocity, b.velocity) * seconds / 1000
-    progress = (a.place.second - b.place.second) / (b.on_course.second - b.place.second)
-    drift = (
-        a.place[axis] - b.place[axis] - progress * (b.on_course[axis] - b.place[axis])
-        for axis in _AXES
-    )
-    deviations = (
-        (km - expected_km) / (_POSITION_NOISE_KM + _SPEED_NOISE_SHARE * expected_km),
-        _length(*drift) / (_POSITION_NOISE_KM + _COURSE_NOISE_SHARE * km),
-        (a.velocity - b.velocity) / (_VELOCITY_NOISE + _USUAL_ACCELERATION * seconds),
-        (a.altitude - b.altitude) / (_ALTITUDE_NOISE_M + _USUAL_CLIMB_RATE * seconds),
-    )
-    # A position that repeats exactly is one aircraft's frozen report, whatever its velocity says.
-    misfit = _length(*(F.coalesce(deviation, F.lit(1.0)) for deviation in deviations))
-    return F.when(km == 0, 0.0).otherwise(misfit)

@@ -2,6 +2,8 @@
 
 import sys
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 from pyspark import cloudpickle
 
@@ -93,3 +95,39 @@ def _from_segment(x: np.ndarray, y: np.ndarray, end_x: np.ndarray, end_y: np.nda
     squared_length = end_x * end_x + end_y * end_y
     along = np.clip((x * end_x + y * end_y) / np.where(squared_length > 0, squared_length, 1), 0, 1)
     return np.hypot(x - along * end_x, y - along * end_y)
+
+
+def spelled_out(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every integer in the ranges from ``firsts`` to ``lasts``: its range, and itself."""
+    counts = np.maximum(lasts - firsts + 1, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) + (firsts + counts - np.cumsum(counts))[owners]
+
+
+def points_in_boxes(
+    points: Sequence[np.ndarray],
+    lows: Sequence[np.ndarray],
+    highs: Sequence[np.ndarray],
+    pairs_at_once: int = 2**18,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every box with every point in it, edges included, as arrays of at most ``pairs_at_once``.
+
+    Points and corners come as one array of integers per axis. The grid that spans the points must
+    have fewer than 2 ** 63 cells.
+    """
+    if not len(points[0]):
+        return
+    boxes = np.arange(len(lows[0]))
+    cells, probes = np.zeros(len(points[0]), np.int64), np.zeros(len(boxes), np.int64)
+    for point, low, high in zip(points, lows, highs, strict=True):
+        least, most = np.int64(point.min()), np.int64(point.max())
+        kept, crossed = spelled_out(np.maximum(low[boxes], least), np.minimum(high[boxes], most))
+        cells = cells * (most - least + 1) + (point - least)
+        boxes, probes = boxes[kept], probes[kept] * (most - least + 1) + (crossed - least)
+    order = np.argsort(cells)
+    starts, stops = (np.searchsorted(cells[order], probes, side) for side in ("left", "right"))
+    so_far, total = np.cumsum(stops - starts), np.sum(stops - starts)
+    for first in range(0, total, pairs_at_once):
+        pairs = np.arange(first, min(first + pairs_at_once, total))
+        probe = np.searchsorted(so_far, pairs, "right")
+        yield boxes[probe], order[stops[probe] - (so_far[probe] - pairs)]

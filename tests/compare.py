@@ -34,7 +34,10 @@ def plan_text(rows: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards holds the rows that the block's jobs ``read`` from files and have ``written``."""
+    """Afterwards holds the rows that the block's jobs ``read`` from files and have ``written``.
+
+    ``shuffled`` counts those that they sent from one stage to the next.
+    """
     context, label, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(label, label)
     try:
@@ -48,6 +51,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update(shuffled=stage.shuffleWriteRecords())
 
 
 def assert_same_result(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
