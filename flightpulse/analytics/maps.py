@@ -1,5 +1,6 @@
 """Map layers over the whole history: replays, heat maps, samples and hotspots."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -8,21 +9,18 @@ from pyspark.sql import functions as F
 
 from flightpulse.functions.columns import counting
 from flightpulse.functions.geo import grid_cell, has_position, mercator_tile
-from flightpulse.functions.measures import (
-    distinct_aircraft,
-    mean_parts,
-    merged_mean,
-    number_of,
-    total,
-    velocity_band,
-)
+from flightpulse.functions.measures import merged_mean, number_of, total, velocity_band
+from flightpulse.functions.text import non_empty
 from flightpulse.functions.times import next_period_number, period_number, period_start
 from flightpulse.operators.areas import CELL, with_area
+from flightpulse.operators.crowds import in_crowded_group
 from flightpulse.operators.keyed import first_per_key, latest_per_key
 from flightpulse.operators.tracks import located_reports, timed_reports
 from flightpulse.session import materialize
 from flightpulse.settings import MAP_RANGE, STATE_LIFETIME
 
+TILED_ROWS_PER_TASK = 500_000
+
 
 def map_replay(logs: DataFrame, step: timedelta = timedelta(minutes=15)) -> DataFrame:
     """What the live map showed at every multiple of ``step``: each aircraft's latest position."""
@@ -68,27 +66,46 @@ def active_timeline(logs: DataFrame, step: timedelta = timedelta(minutes=10)) ->
     )
 
 
-def density_tiles(logs: DataFrame, zooms: Sequence[int] = (6, 8, 10, 12)) -> DataFrame:
+def density_tiles(
+    logs: DataFrame, zooms: Sequence[int] = (6, 8, 10, 12), rows_per_task: int = TILED_ROWS_PER_TASK
+) -> DataFrame:
     """Reports, aircraft and mean velocity per web map tile.
 
-    Only the finest zoom is computed from the history; the coarser ones are summed up from it.
+    An aircraft's reports within a tile of the coarsest zoom meet in one task, which so names it
+    once per tile at every zoom. There is a task for every ``rows_per_task`` reports, so its memory
+    does not grow with the history. Crowded addresses are summed up per finest tile beforehand.
     """
-    finest = max(zooms)
-    tiles_per_parent = F.pow(2, finest - F.col("zoom"))
+    finest, tile = max(zooms), ["tile_x", "tile_y"]
+    sums = [F.sum(name).alias(name) for name in ("reports", "velocity_sum", "velocity_count")]
+
+    def tile_at(zoom: Column, names: Sequence[str]) -> dict[str, Column]:
+        axes = (F.floor(F.col(axis) / F.pow(2, finest - zoom)).cast("int") for axis in tile)
+        return dict(zip(names, axes, strict=True))
+
     mappable = F.col("lat").between(-85, 85) & (F.col("lon") >= -180) & (F.col("lon") < 180)
+    visits = logs.where(mappable).select(
+        *mercator_tile(finest),
+        "icao24",
+        F.lit(1).alias("reports"),
+        F.col("velocity").alias("velocity_sum"),
+        F.isnotnull("velocity").cast("int").alias("velocity_count"),
+    )
+    crowded = in_crowded_group(logs, ["icao24"], rows_per_task)
+    if crowded is not None:
+        thinned = visits.where(crowded).groupBy(*tile, "icao24").agg(*sums)
+        visits = visits.where(~crowded).unionByName(thinned)
+    region, cores = ["region_x", "region_y"], logs.sparkSession.sparkContext.defaultParallelism
     return (
-        logs.where(mappable)
-        .groupBy(*mercator_tile(finest), "icao24")
-        .agg(F.count("*").alias("reports"), *mean_parts("velocity"))
+        visits.withColumns(tile_at(F.lit(min(zooms)), region))
+        .repartition(max(cores, math.ceil(logs.count() / rows_per_task)), *region, "icao24")
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .groupBy(
-            "zoom",
-            F.floor(F.col("tile_x") / tiles_per_parent).cast("int").alias("tile_x"),
-            F.floor(F.col("tile_y") / tiles_per_parent).cast("int").alias("tile_y"),
-        )
+        .withColumns(tile_at(F.col("zoom"), tile))
+        .groupBy(*region, "icao24", "zoom", *tile)
+        .agg(*sums)
+        .groupBy("zoom", *tile)
         .agg(
             F.sum("reports").alias("reports"),
-            distinct_aircraft().alias("aircraft"),
+            F.count_if(non_empty("icao24")).alias("aircraft"),
             merged_mean("velocity").alias("avg_velocity"),
         )
     )
