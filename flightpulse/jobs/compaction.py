@@ -17,6 +17,12 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# One task sorts each new file, and its memory follows the rows however well they compress.
+MAX_FILE_ROWS = 3_000_000
+
+# Several files that are smaller than this together become fewer, whatever their number of rows.
+ALWAYS_MERGED_BYTES = 64 * 2**20
+
 
 class FolderSize(NamedTuple):
     files: int
@@ -28,8 +34,7 @@ def folder_sizes(snapshot: Snapshot) -> dict[str, FolderSize]:
     if not snapshot.folders:
         return {}
     files = snapshot.table.spark.read.load(snapshot.paths(), format="binaryFile")
-    folder = F.regexp_extract("path", r".*/data/(.+)/[^/]+$", 1)
-    sizes = files.groupBy(folder).agg(F.count("*"), F.sum("length"))
+    sizes = files.groupBy(_folder_of("path")).agg(F.count("*"), F.sum("length"))
     return {name: FolderSize(count, size) for name, count, size in sizes.collect()}
 
 
@@ -40,25 +45,39 @@ def files_per_partition(table: Table) -> Counter[Partition]:
     return files
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, max_rows: int = MAX_FILE_ROWS
+) -> int:
     """Rewrite each partition's small files into few; returns by how many files the table shrank.
 
-    Folders whose files reach half the target are left alone, so a run costs little more than what
-    has arrived since the last. New files are sorted by time, which compresses well. Their rows are
-    counted before they replace the old, and a stream may keep appending meanwhile. Partial results
-    are folded on the way.
+    A new file holds about ``target_bytes`` or ``max_rows`` at most. Folders whose files reach half
+    of either are left alone, so a run costs little more than what has arrived since the last. New
+    files are sorted by time, which compresses well. Their rows are counted before they replace the
+    old, and a stream may keep appending meanwhile. Partial results are folded on the way.
     """
     everything = table.snapshot()
-    small = {
+    light = {
         folder: size
         for folder, size in folder_sizes(everything).items()
         if size.bytes / size.files < target_bytes / 2
     }
-    files, sizes = Counter(), Counter()
+    held = _rows_per_folder(everything.narrowed(lambda folder: folder in light))
+    small = {
+        folder: size
+        for folder, size in light.items()
+        if held[folder] / size.files < max_rows / 2 or size.bytes < ALWAYS_MERGED_BYTES
+    }
+    files, sizes, row_counts = Counter(), Counter(), Counter()
     for folder, size in small.items():
         files[partition_of_folder(folder)] += size.files
         sizes[partition_of_folder(folder)] += size.bytes
-    needed = {partition: math.ceil(size / target_bytes) for partition, size in sizes.items()}
+        row_counts[partition_of_folder(folder)] += held[folder]
+    needed = {}
+    for partition, size in sizes.items():
+        sorts = math.ceil(row_counts[partition] / max_rows)
+        if size < ALWAYS_MERGED_BYTES:
+            sorts = min(sorts, files[partition] - 1)
+        needed[partition] = max(math.ceil(size / target_bytes), sorts)
     planned = {partition: count for partition, count in needed.items() if count < files[partition]}
     if not planned:
         return 0
@@ -72,6 +91,18 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     return saved
 
 
+def _folder_of(path: str) -> Column:
+    return F.regexp_extract(path, r".*/data/(.+)/[^/]+$", 1)
+
+
+def _rows_per_folder(snapshot: Snapshot) -> Counter[str]:
+    """No column is read; the files' footers hold the counts."""
+    if not snapshot.folders:
+        return Counter()
+    files = snapshot.read().groupBy(F.col("_metadata.file_path").alias("path")).count()
+    return Counter(dict(files.groupBy(_folder_of("path")).sum("count").collect()))
+
+
 def _file_number(table: Table, planned: dict[Partition, int]) -> Column:
     """Each partition owns a range of numbers, over which its rows are spread by hash."""
     cases, first = [], 0

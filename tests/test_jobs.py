@@ -176,6 +176,32 @@ def test_a_large_day_is_compacted_by_several_tasks(spark, warehouse):
     assert compaction.files_per_partition(history) == {MIDNIGHT: 3}
 
 
+def test_no_task_of_a_compaction_sorts_many_more_rows_than_allowed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "ALWAYS_MERGED_BYTES", 0)
+    history = warehouse.history
+    rows = history_rows(spark, [ago(seconds=number) for number in range(1200)])
+    history.append(rows.repartition(12))
+    assert compaction.compact(history, max_rows=350) == 8
+    assert_same_result(history.read(), rows)
+    for file in history.read().inputFiles():
+        times = [row.created_at for row in spark.read.parquet(file).collect()]
+        assert times == sorted(times)
+        assert len(times) <= 350
+
+    [full] = history.snapshot().folders
+    for late_id in (1200, 1201):
+        history.append(history_rows(spark, [{}], first_id=late_id))
+    assert compaction.compact(history, max_rows=350) == 1
+    assert full in history.snapshot().folders
+
+
+def test_a_light_day_ends_in_fewer_files_however_many_rows_it_has(spark, warehouse):
+    history = warehouse.history
+    history.append(history_rows(spark, [{}] * 300).repartition(3))
+    assert compaction.compact(history, max_rows=10) == 1
+    assert compaction.files_per_partition(history) == {MIDNIGHT: 2}
+
+
 def test_faulty_messages_are_quarantined_with_their_bytes(warehouse, export):
     topic = export("flight_messages")
     verdicts, counts, accepted, quarantine = screen_messages(topic, warehouse)
