Share one shuffle between both sides of close_approaches

Symptom: close_approaches shuffled over nine times the size of its input.
Evidence: For 3.6 million reports (56 MB), each side of the grid join scanned and deduplicated the history by itself, and 2.4 million reports aloft became 9.9 million rows in the join's shuffles.
Fix: candidates_within_reach copies both sides alike, only into higher cells, and pairs rows in the lowest cell they share, so Spark reuses one scan and one exchange. Cell widths are unchanged. route_clusters uses the same join.
Effect: at 1 GB of input CPU 672 -> 456 s, shuffle 6.18 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3024 -> 2309 s, shuffle 38.23 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.04 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 474 -> 470 MB; with hot keys, at 1 GB of input CPU 623 -> 462 s, shuffle 6.11 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -28,21 +28,22 @@ def candidates_within_reach(
     """Pairs of rows, as the structs ``a`` and ``b``, that have equal keys and may be near.
 
     ``axes`` gives each coordinate with its reach. Every pair that is within reach on all axes comes
-    out exactly once, along with some others that the caller's own condition has to reject. A right
-    row lies in one cell, and a left row is copied to the cells that its reach overlaps. Cells are
-    ``cell_reaches`` reaches wide: narrower ones mean more copies and fewer false candidates.
+    out exactly once, along with some others that the caller's own condition has to reject. Cells
+    are ``cell_reaches`` reaches wide: narrower ones mean more copies and fewer false candidates.
+
+    The rows of both sides are copied only upwards, and two meet in the lowest cell that they share.
+    As the sides are treated alike, Spark can serve both with one shuffle if they are the same rows.
     """
-    probes = left.withColumn("a", F.struct(*left.columns))
-    homes = right.withColumn("b", F.struct(*right.columns))
-    cells = [f"_cell_{number}" for number in range(len(axes))]
-    for cell, (coordinate, reach) in zip(cells, axes, strict=True):
-        low, own, high = (
-            F.floor((coordinate + shift) / (cell_reaches * reach)) for shift in (-reach, 0, reach)
-        )
-        probes = probes.withColumn(cell, F.explode(F.sequence(low, high)))
-        homes = homes.withColumn(cell, own)
-    on = [*keys, *cells]
-    return probes.select(*on, "a").join(homes.select(*on, "b"), on).select("a", "b")
+    cells = {f"_cell_{number}": axis for number, axis in enumerate(axes)}
+    same_cell = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (*keys, *cells)]
+    # If both rows were copied along one axis, they also share the cell below.
+    is_lowest = F.col("a._copied_along").bitwiseAND(F.col("b._copied_along")) == 0
+    a = _copied_upwards(left, cells, cell_reaches).alias("a")
+    b = _copied_upwards(right, cells, cell_reaches).alias("b")
+    return a.join(b, [*same_cell, is_lowest]).select(
+        F.struct(*(f"a.{name}" for name in left.columns)).alias("a"),
+        F.struct(*(f"b.{name}" for name in right.columns)).alias("b"),
+    )
 
 
 def nearest_neighbours(points: DataFrame, key: str, count: int) -> DataFrame:
@@ -87,6 +88,21 @@ def nearest_neighbours(points: DataFrame, key: str, count: int) -> DataFrame:
     return nearest.select(key, "neighbour_rank", "neighbour", "distance_km")
 
 
+def _copied_upwards(
+    rows: DataFrame, cells: dict[str, tuple[Column, float]], cell_reaches: int
+) -> DataFrame:
+    """Each row in its own cell and in the higher ones within its reach.
+
+    ``_copied_along`` has a flag for each axis on which the cell is not the row's own.
+    """
+    copied_along = F.lit(0)
+    for number, (cell, (coordinate, reach)) in enumerate(cells.items()):
+        own, high = (F.floor((coordinate + shift) / (cell_reaches * reach)) for shift in (0, reach))
+        rows = rows.select("*", F.posexplode(F.sequence(own, high)).alias(f"{cell}_step", cell))
+        copied_along += F.when(F.col(f"{cell}_step") > 0, 2**number).otherwise(0)
+    return rows.withColumn("_copied_along", copied_along)
+
+
 def _in_cell_widths(axis: str) -> Column:
     return F.col(axis) / F.pow(2.0, "level")
 
