@@ -12,6 +12,8 @@ from flightpulse.functions.times import HOUR, period_number, seconds_between
 from flightpulse.settings import LEG_GAP, MAX_GROUND_SPEED
 
 _MOMENT = ("icao24", "created_at")
+_WALK = ("icao24", "hour", "salt")
+_DETAILS = ("callsign", "airline", "lat", "lon")
 
 
 def callsign_donors(logs: DataFrame, gap: timedelta = LEG_GAP) -> DataFrame:
@@ -20,9 +22,11 @@ def callsign_donors(logs: DataFrame, gap: timedelta = LEG_GAP) -> DataFrame:
     A row's candidates are the named rows of its address at most ``gap`` away, and its donor is the
     nearest in time, ties by greatest id. The outcome is unmatched without a candidate, ambiguous if
     they have several callsigns, unreachable if a position is missing or no aircraft could fly from
-    one to the other, and else filled. Only then is the donor given.
+    one to the other, and else filled. Only then is the donor given. ``logs`` is read once.
     """
-    logs = logs.withColumns({"callsign": null_if_empty("callsign"), "salt": salt("id")})
+    logs = logs.withColumn("callsign", null_if_empty("callsign"))
+    same_moment = Window.partitionBy(*_MOMENT, "salt")
+    each_copy = F.array_repeat("unnamed", F.col("unnamed.copies").cast("int"))
     donor = F.col("donor")
     metres = 1000 * distance_km("lat", "lon", donor.lat, donor.lon)
     too_far = metres > MAX_GROUND_SPEED * _seconds_from(donor.created_at)
@@ -33,8 +37,9 @@ def callsign_donors(logs: DataFrame, gap: timedelta = LEG_GAP) -> DataFrame:
     ]
     used_donor = F.when(F.col("outcome") == "filled", donor).alias("donor")
     return (
-        logs.where(F.isnull("callsign"))
-        .join(_donors_by_moment(logs, gap), [*_MOMENT, "salt"], "left")
+        _donors_by_moment(logs, gap)
+        .withColumns({name: F.max(name).over(same_moment) for name in ("donor", "is_ambiguous")})
+        .select("created_at", "donor", "is_ambiguous", F.inline(each_copy))
         .withColumn("outcome", first_that_applies(cases, "filled"))
         .select("id", "created_at", "outcome", used_donor)
     )
@@ -43,12 +48,23 @@ def callsign_donors(logs: DataFrame, gap: timedelta = LEG_GAP) -> DataFrame:
 def _donors_by_moment(logs: DataFrame, gap: timedelta) -> DataFrame:
     """The ``donor`` and ``is_ambiguous`` per address, time and salt that unnamed rows have.
 
-    An address shrinks to one row per time before anything is sorted, and is then walked hour by
-    hour, with a margin of ``gap``. No row is paired with its candidates.
+    An address shrinks to one row per time before anything is sorted. Its hours that have an unnamed
+    row are then walked, with a margin of ``gap``. No row is paired with its candidates.
+
+    The ``unnamed`` rows come along as rows of their own, still without a donor. Their salt keeps
+    them apart from the moments, so that the repeats of one report do not all land in one task.
     """
     time = F.col("created_at")
-    report = F.struct("id", "created_at", "callsign", "airline", "lat", "lon")
+    report = F.struct("named.id", time, *(f"named.{name}" for name in _DETAILS))
     hours = F.sequence(*(period_number(time + F.lit(shift), HOUR) for shift in (-gap, gap)))
+    is_moment = F.isnull("salt")
+    is_wanted = ~is_moment | (F.isnotnull("salts") & (F.col("hour") == period_number(time, HOUR)))
+    # Ordered by time so that it shares its sort with the first walk.
+    whole_hour = (
+        Window.partitionBy(*_WALK)
+        .orderBy(time)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     before, after = F.col("before"), F.col("after")
     nearness = [
         F.struct((-_seconds_from(side.created_at)).alias("time"), side.id)
@@ -57,29 +73,49 @@ def _donors_by_moment(logs: DataFrame, gap: timedelta) -> DataFrame:
     before_wins = after.isNull() | (nearness[0] > nearness[1])
     sides_differ = before.callsign != after.callsign
     return (
-        logs.where(non_empty("icao24") & time.isNotNull())
-        .groupBy(*_MOMENT)
-        .agg(
-            F.max(F.when(F.isnotnull("callsign"), report)).alias("named"),
-            (F.min("callsign") != F.max("callsign")).alias("is_mixed"),
-            F.collect_set(F.when(F.isnull("callsign"), F.col("salt"))).alias("salts"),
-        )
-        .withColumn("hour", F.explode(hours))
+        _moments_and_unnamed_rows(logs)
+        .withColumn("hour", F.explode_outer(F.when(is_moment, hours)))
+        .withColumn("is_walked", F.max(is_wanted).over(whole_hour))
+        .where("is_walked")
+        .withColumn("named", F.when(F.isnotnull("named"), report))
         .transform(_with_side, "before", time.asc(), gap)
         .transform(_with_side, "after", time.desc(), gap)
-        .where(F.col("hour") == period_number(time, HOUR))
+        .where(is_wanted)
         .select(
             *_MOMENT,
             F.explode("salts").alias("salt"),
+            "unnamed",
             F.when(before_wins, before).otherwise(after).alias("donor"),
             (F.col("mixed_before") | F.col("mixed_after") | sides_differ).alias("is_ambiguous"),
         )
     )
 
 
+def _moments_and_unnamed_rows(logs: DataFrame) -> DataFrame:
+    """One row per address and time, and one per ``unnamed`` row with its number of copies.
+
+    Only the latter have a ``salt``. A moment lists the ``salts`` of its unnamed rows, if any.
+    """
+    is_unnamed, unnamed = F.isnull("callsign"), F.col("unnamed")
+    in_moment_and_alone = F.array(F.lit(None), F.struct("id", "lat", "lon"))
+    return (
+        logs.withColumn("unnamed", F.explode_outer(F.when(is_unnamed, in_moment_and_alone)))
+        .where(unnamed.isNotNull() | (non_empty("icao24") & F.isnotnull("created_at")))
+        .groupBy(*_MOMENT, "unnamed")
+        .agg(
+            F.max(F.when(~is_unnamed, F.struct("id", *_DETAILS))).alias("named"),
+            (F.min("callsign") != F.max("callsign")).alias("is_mixed"),
+            F.nullif(F.collect_set(F.when(is_unnamed, salt("id"))), F.array()).alias("salts"),
+            F.count(unnamed).alias("copies"),
+        )
+        .withColumn("salt", F.when(unnamed.isNotNull(), salt("unnamed.id")))
+        .withColumn("unnamed", unnamed.withField("copies", F.col("copies")))
+    )
+
+
 def _with_side(moments: DataFrame, side: str, order: Column, gap: timedelta) -> DataFrame:
     """Add the nearest candidate on one ``side``, and whether that side has a second callsign."""
-    walk = Window.partitionBy("icao24", "hour").orderBy(order)
+    walk = Window.partitionBy(*_WALK).orderBy(order)
 
     def last_seen(value: Column, until: int = Window.currentRow) -> Column:
         frame = walk.rowsBetween(Window.unboundedPreceding, until)

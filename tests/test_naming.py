@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from flightpulse.analytics import naming
 from flightpulse.analytics.naming import callsign_donors
 from flightpulse.jobs.repair import fill_callsigns
-from tests.compare import assert_same_result, assert_same_rows
+from tests.compare import assert_same_result, assert_same_rows, rows_moved
 from tests.frames import ago, history_rows
 
 UNNAMED = {"callsign": None, "airline": "Unknown"}
@@ -58,3 +60,47 @@ def test_only_the_labels_of_filled_rows_change_and_only_their_days(spark, wareho
     assert_same_rows(outcomes, [(0, "filled"), (2, "unmatched"), (3, "unmatched")])
     assert_same_result(history.read(), history_rows(spark, [{"altitude": 5.0}, *others]))
     assert len(before - set(history.snapshot().folders)) == 1
+
+
+def test_donors_are_found_in_one_scan(spark, warehouse):
+    stored = warehouse.history.append(history_rows(spark, [UNNAMED, ago(minutes=1), ago(days=1)]))
+    with rows_moved(spark) as moved:
+        donors = callsign_donors(warehouse.history.read()).collect()
+    assert [(row.id, row.donor.id) for row in donors] == [(0, 1)]
+    assert moved["read"] == stored
+
+
+def test_the_walk_holds_no_needless_hours_and_no_pile_of_repeats(spark, monkeypatch):
+    walked, with_side = [], naming._with_side
+
+    def noted(moments, *arguments):
+        walked.append(moments)
+        return with_side(moments, *arguments)
+
+    monkeypatch.setattr(naming, "_with_side", noted)
+    rows = [*[UNNAMED, ago(minutes=1)] * 2000, ago(hours=5), {"icao24": "b2"}]
+    outcomes = callsign_donors(history_rows(spark, rows)).groupBy("outcome").count()
+    assert_same_rows(outcomes, [("filled", 2000)])
+    assert walked[0].where(F.isnull("unnamed")).select("icao24", "hour").distinct().count() == 1
+    assert walked[0].where(F.isnotnull("unnamed")).count() == 2000
+    assert walked[0].groupBy(*naming._WALK).count().agg(F.max("count")).first()[0] < 20
+
+
+def test_incomplete_rows_and_repeated_ids_each_get_their_outcome(spark):
+    cases = [
+        ({"id": 1}, "filled"),
+        ({"id": 1}, "filled"),
+        ({"id": 1, "lat": 50.0}, "unreachable"),
+        ({"id": None}, "filled"),
+        ({"id": None, "lat": None, "lon": None}, "unreachable"),
+        ({"id": 2, "callsign": ""}, "filled"),
+        ({"id": 3, "lat": float("nan")}, "unreachable"),
+        ({"id": 4, "icao24": None}, "unmatched"),
+        ({"id": 5, "icao24": ""}, "unmatched"),
+        ({"id": 6, "created_at": None}, "unmatched"),
+    ]
+    named = [{}, {"icao24": None}, {"icao24": ""}, {"created_at": None}]
+    logs = history_rows(spark, [*named, *(UNNAMED | row for row, _ in cases)])
+    outcomes = callsign_donors(logs).select("id", "outcome")
+    assert_same_rows(outcomes, [(row["id"], outcome) for row, outcome in cases])
+    assert callsign_donors(history_rows(spark, [])).isEmpty()
