@@ -38,15 +38,21 @@ def folder_sizes(snapshot: Snapshot) -> dict[str, FolderSize]:
     return {name: FolderSize(count, size) for name, count, size in sizes.collect()}
 
 
-def files_per_partition(table: Table) -> Counter[Partition]:
+def files_per_partition(
+    table: Table, listing: dict[str, FolderSize] | None = None
+) -> Counter[Partition]:
+    """A caller that already has the table's ``folder_sizes`` can pass them as ``listing``."""
     files = Counter()
-    for folder, size in folder_sizes(table.snapshot()).items():
+    for folder, size in (listing or folder_sizes(table.snapshot())).items():
         files[partition_of_folder(folder)] += size.files
     return files
 
 
 def compact(
-    table: Table, target_bytes: int = TARGET_FILE_BYTES, max_rows: int = MAX_FILE_ROWS
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    max_rows: int = MAX_FILE_ROWS,
+    listing: dict[str, FolderSize] | None = None,
 ) -> int:
     """Rewrite each partition's small files into few; returns by how many files the table shrank.
 
@@ -54,12 +60,16 @@ def compact(
     of either are left alone, so a run costs little more than what has arrived since the last. New
     files are sorted by time, which compresses well. Their rows are counted before they replace the
     old, and a stream may keep appending meanwhile. Partial results are folded on the way.
+
+    A caller that already has the table's ``folder_sizes`` can pass them as ``listing``. Folders
+    written since then are left to the next run.
     """
     everything = table.snapshot()
+    current = set(everything.folders)
     light = {
         folder: size
-        for folder, size in folder_sizes(everything).items()
-        if size.bytes / size.files < target_bytes / 2
+        for folder, size in (listing or folder_sizes(everything)).items()
+        if folder in current and size.bytes / size.files < target_bytes / 2
     }
     held = _rows_per_folder(everything.narrowed(lambda folder: folder in light))
     small = {
@@ -85,7 +95,9 @@ def compact(
     scattered = everything.only(planned).narrowed(lambda folder: folder in small)
     rows = table.fold(scattered.read()) if table.fold else scattered.read()
     gathered = rows.repartitionById(sum(planned.values()), _file_number(table, planned))
-    table.replace(scattered, gathered, expected_rows=rows.count(), sort=True)
+    # Only folding changes the number of rows that the old files were found to hold.
+    expected = rows.count() if table.fold else sum(held[folder] for folder in scattered.folders)
+    table.replace(scattered, gathered, expected_rows=expected, sort=True)
     saved = sum(files[partition] - count for partition, count in planned.items())
     log.info("%s: %d fewer files in %d partitions", table.path, saved, len(planned))
     return saved

@@ -13,6 +13,7 @@ from flightpulse.plans.defaults import NOW
 from flightpulse.plans.feed import home_box_reports
 from flightpulse.sources.dataset import load
 from flightpulse.sources.files import Folder
+from flightpulse.sources.table import RowCountMismatch
 from tests.compare import assert_same_result, assert_same_rows, rows_moved
 from tests.frames import ago, fail, history_rows
 
@@ -202,6 +203,49 @@ def test_a_light_day_ends_in_fewer_files_however_many_rows_it_has(spark, warehou
     assert compaction.files_per_partition(history) == {MIDNIGHT: 2}
 
 
+def test_compaction_counts_the_old_files_once(spark, warehouse):
+    history = warehouse.history
+    stored = history.append(history_rows(spark, [{}] * 300).repartition(3))
+    listing = compaction.folder_sizes(history.snapshot())
+    with rows_moved(spark) as moved:
+        assert compaction.files_per_partition(history, listing) == {MIDNIGHT: 3}
+        assert compaction.compact(history, listing=listing) == 2
+    # The old files are counted and rewritten, and the new ones are counted.
+    assert moved["read"] == 3 * stored
+
+
+def test_a_compaction_that_loses_a_row_keeps_the_old_files(spark, warehouse, monkeypatch):
+    history = warehouse.history
+    history.append(history_rows(spark, [{}] * 30).repartition(3))
+    before, write = history.snapshot(), history._write
+    monkeypatch.setattr(history, "_write", lambda rows, sort: write(rows.where("id > 0"), sort))
+    with pytest.raises(RowCountMismatch, match="29 rows, not 30"):
+        compaction.compact(history)
+    assert history.snapshot() == before
+
+
+def test_compaction_keeps_nulls_repeated_ids_and_the_days_that_it_skips(spark, warehouse):
+    history = warehouse.history
+    assert compaction.compact(history) == 0
+    odd = history_rows(spark, [{}, {"id": None}, {"created_at": None}, {"icao24": None}])
+    alone = history_rows(spark, [ago(days=2)])
+    for rows in (odd, odd, alone):
+        history.append(rows)
+    compaction.compact(history)
+    assert list(compaction.files_per_partition(history).values()) == [1, 1, 1]
+    assert_same_result(history.read(), odd.union(odd).union(alone))
+
+
+def test_compaction_with_an_outdated_listing_loses_and_doubles_nothing(spark, warehouse):
+    history = warehouse.history
+    history.append(history_rows(spark, [{}] * 30).repartition(3))
+    listing = compaction.folder_sizes(history.snapshot())
+    history.append(history_rows(spark, [{}], first_id=30))
+    saved = assert_repeatable(lambda: compaction.compact(history, listing=listing), history)
+    assert saved == (2, 0)
+    assert_same_result(history.read(), history_rows(spark, [{}] * 31))
+
+
 def test_faulty_messages_are_quarantined_with_their_bytes(warehouse, export):
     topic = export("flight_messages")
     verdicts, counts, accepted, quarantine = screen_messages(topic, warehouse)
